@@ -1,0 +1,54 @@
+"""Feeds a stored table to a streaming job, delivery by delivery, as if the rows were just arriving."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from eventlake.functions.time import at
+from eventlake.runtime import broadcast_if_small, scratch_folder
+from eventlake.sources.topic import MESSAGES_PER_FILE, FolderTopic
+
+DELIVERY = "delivery"
+
+
+def by_time(rows: DataFrame, column: str, deliveries: int = 3) -> DataFrame:
+    """Number rows into deliveries of about equal size, in the order of a timestamp."""
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = rows.agg(F.percentile_approx(column, shares, 100)).first()[0] or []
+    return rows.withColumn(DELIVERY, sum(((F.col(column) > at(cut)).cast("int") for cut in cuts), F.lit(0)))
+
+
+def by_offset(messages: DataFrame, deliveries: int = 2) -> DataFrame:
+    """Number messages into deliveries so that each partition arrives in the order of its offsets."""
+    offset = F.col("topic_offset").cast("double")
+    spans = messages.groupBy("topic_partition").agg(F.min(offset).alias("_low"), F.max(offset).alias("_high"))
+    delivery = F.floor((offset - F.col("_low")) * deliveries / (F.col("_high") - F.col("_low") + 1))
+    return messages.join(broadcast_if_small(spans), "topic_partition").select(
+        *messages.columns, delivery.alias(DELIVERY)
+    )
+
+
+def _deliver(numbered: DataFrame, start: Callable[[str], StreamingQuery], rows_per_file: int = 0) -> None:
+    """Move one delivery after the other into an inbox folder, and run the job to its end after each."""
+    scratch = scratch_folder(numbered.sparkSession, "replay")
+    waiting, inbox = scratch / "waiting", (scratch / "inbox").make()
+    numbered.write.option("maxRecordsPerFile", rows_per_file).parquet(waiting.path, partitionBy=DELIVERY)
+    deliveries = [name for name in waiting.names() if name.startswith(f"{DELIVERY}=")]
+    if not deliveries:
+        start(inbox.path).awaitTermination()
+    for name in sorted(deliveries, key=lambda name: (len(name), name)):
+        waiting.move(name, inbox, name.replace("=", "-"))
+        start(inbox.path).awaitTermination()
+
+
+def replay(numbered: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Stream numbered rows into a job. The job is stopped after each delivery and started anew."""
+    reader = numbered.sparkSession.readStream.schema(numbered.drop(DELIVERY).schema)
+    _deliver(numbered, lambda inbox: start(reader.parquet(inbox, recursiveFileLookup=True)))
+
+
+def replay_as_topic(numbered: DataFrame, start: Callable[[FolderTopic], StreamingQuery]) -> None:
+    """Like ``replay``, for a job that reads a topic and cuts its own batches."""
+    _deliver(numbered, lambda inbox: start(FolderTopic(numbered.sparkSession, inbox)), MESSAGES_PER_FILE)
