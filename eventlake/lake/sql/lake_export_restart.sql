@@ -1,0 +1,15 @@
+WITH runs AS (
+    SELECT run_number, exit_code, opening.window_start + to_minutes(minutes_on) AS window_start,
+           opening.window_start + to_minutes(minutes_on + 5) AS window_end
+    FROM {{next_export_window}} AS opening,
+         (VALUES (1, 0, 0), (2, 5, 1), (3, 5, 0), (4, 10, 0)) AS drill (run_number, minutes_on, exit_code)
+), counted AS (
+    SELECT *, (SELECT count(*) FROM raw_events WHERE ingested_at >= window_start AND ingested_at < window_end)
+                  AS window_rows
+    FROM runs
+)
+SELECT run_number, window_start, window_end, window_rows, exit_code,
+       if(exit_code = 0, window_end, window_start) AS checkpoint_end,
+       CASE WHEN exit_code = 0 THEN (SELECT count(*) FROM lake_events)
+           + sum(window_rows) FILTER (exit_code = 0) OVER (ORDER BY run_number) END::BIGINT AS lake_rows
+FROM counted
