@@ -10,25 +10,25 @@ from eventlake.sources.warehouse import CHECKPOINTS, DATABASES, LANDING, Warehou
 def bootstrap(warehouse: Warehouse) -> None:
     """Create whatever is missing. Tables that exist keep their rows, so running it again is harmless."""
     for database in DATABASES:
-        warehouse.create_database(database)
+        warehouse.catalog.create_database(database)
     for spec in (LANDING, CHECKPOINTS):
         warehouse.table(spec).create()
 
 
 def describe_catalog(warehouse: Warehouse) -> DataFrame:
     """What the catalog lists in the warehouse's databases: a row per column, with the table's size."""
-    spark = warehouse.spark
-    listed = {row.namespace for row in spark.sql(f"SHOW DATABASES LIKE '{warehouse.prefix}*'").collect()}
+    spark, catalog = warehouse.spark, warehouse.catalog
+    listed = {row.namespace for row in spark.sql(f"SHOW DATABASES LIKE '{catalog.prefix}*'").collect()}
     tables = [
         f"{database}.{entry.tableName}"
         for database in DATABASES
-        if warehouse.catalog_name(database).lower() in listed
-        for entry in spark.sql(f"SHOW TABLES IN {warehouse.catalog_name(database)}").collect()
+        if catalog.name_of(database).lower() in listed
+        for entry in spark.sql(f"SHOW TABLES IN {catalog.name_of(database)}").collect()
         if not entry.isTemporary
     ]
     columns = []
     for name in tables:
-        rows = spark.table(warehouse.catalog_name(name)).drop(LOAD_COLUMN, DAY_COLUMN)
+        rows = spark.table(catalog.name_of(name)).drop(LOAD_COLUMN, DAY_COLUMN)
         size = rows.count()
         columns += [(name, column, place, kind, size) for place, (column, kind) in enumerate(rows.dtypes, 1)]
     return small_frame(

@@ -1,6 +1,6 @@
 """Full rebuilds of bronze, silver and gold, and the checks that go with them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.measures import money_sum, or_zero, revenue
 from eventlake.operators import multiset
+from eventlake.plans.bootstrap import bootstrap
 from eventlake.plans.evolution import fitted_to, silver_table
 from eventlake.plans.layers import GOLD_MODELS, GoldModel, to_bronze, to_silver
 from eventlake.quality.data_tests import TEST_RESULTS, declared_for, evaluate, evaluate_declared, offends
@@ -17,7 +18,6 @@ from eventlake.sources.table import Table, TableSpec
 from eventlake.sources.warehouse import BRONZE, SILVER, Warehouse
 
 EVENT_LAYERS = (BRONZE, SILVER)
-LAYERS = (*EVENT_LAYERS, *(model.spec for model in GOLD_MODELS))
 
 QUARANTINE = TableSpec("dwh.quarantined_events", "Normalised rows kept out of bronze by its tests", EVENT)
 
@@ -85,6 +85,14 @@ def run_declared_tests(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(TEST_RESULTS).replace(outcomes).read()
 
 
+def run_main_path(warehouse: Warehouse, load: Callable[[], object]) -> DataFrame:
+    """Create what is missing, ``load`` the landing table, rebuild all layers, and return the test results."""
+    bootstrap(warehouse)
+    load()
+    build(warehouse, warehouse.read(LANDING))
+    return run_declared_tests(warehouse)
+
+
 def control_totals(tables: Sequence[Table]) -> DataFrame:
     """Rows, events and revenue of each stored layer, to see at a glance that nothing was lost."""
 

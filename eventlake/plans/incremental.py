@@ -6,11 +6,19 @@ from pyspark.sql import functions as F
 from eventlake.functions.measures import COUNTED_TYPE, money_sum, sums
 from eventlake.operators.upsert import upsert
 from eventlake.plans.evolution import fitted_to, silver_table
-from eventlake.plans.layers import GOLD_MODELS, PREFERENCE, GoldModel, identifiable, minute_figures, to_silver
+from eventlake.plans.layers import (
+    GOLD_MODELS,
+    PREFERENCE,
+    GoldModel,
+    identifiable,
+    minute_figures,
+    to_bronze,
+    to_silver,
+)
 from eventlake.runtime import broadcast_if_small, concurrently, materialise, union_all
 from eventlake.schema import EVENT_COLUMNS, MINUTE_FIGURES
 from eventlake.sources.table import Marks, Table, TableSpec
-from eventlake.sources.warehouse import SILVER, Warehouse
+from eventlake.sources.warehouse import BRONZE, LANDING, SILVER, Warehouse
 
 MINUTE_TOTALS = TableSpec(
     "meta.minute_totals", "The additive figures behind the gold tables", MINUTE_FIGURES, listed=False
@@ -24,6 +32,33 @@ def merge_into_silver(warehouse: Warehouse, bronze_batch: DataFrame, marks: Mark
     upsert(silver, fitted_to(silver, bronze_batch), "event_id", to_silver, marks)
 
 
+def refresh_layers(warehouse: Warehouse) -> list[Table]:
+    """Carry what has landed since the last refresh through bronze, silver and gold; return these tables.
+
+    Bronze and silver note which landing folders they hold. A table without that note, or whose folders
+    have been compacted since, is rebuilt once.
+    """
+    landing, bronze, silver = warehouse.open(LANDING.name), warehouse.table(BRONZE), silver_table(warehouse)
+    landed = landing.folders()
+    marks = {LANDING.name: landed}
+
+    def news_for(table: Table) -> DataFrame | None:
+        held = table.mark(LANDING.name)
+        in_step = held is not None and set(held) <= set(landed)
+        return to_bronze(landing.read(set(landed).difference(held))) if in_step else None
+
+    if (news := news_for(bronze)) is None:
+        bronze.replace(to_bronze(landing.read(landed)), marks)
+    else:
+        bronze.append(news, marks)
+    if (news := news_for(silver)) is None:
+        silver.replace(fitted_to(silver, to_silver(bronze.read())), marks)
+    else:
+        merge_into_silver(warehouse, news, marks)
+    refresh_gold(warehouse)
+    return [bronze, silver, *(warehouse.table(model.spec) for model in GOLD_MODELS)]
+
+
 def with_merge_actions(before: DataFrame, bronze_batch: DataFrame, after: DataFrame) -> DataFrame:
     """Label each row of silver after a merge as 'inserted', 'updated' or 'unchanged' by that batch."""
     arrivals = identifiable(bronze_batch)

@@ -89,10 +89,7 @@ def rerun_safety_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main path from messages to tested gold tables, and show those side by side."""
     warehouse = Warehouse.scratch(spark)
-    bootstrap(warehouse)
-    load_stored_messages(dataset.topic_messages(spark, data_dir), warehouse)
-    build.build(warehouse, warehouse.read(LANDING))
-    build.run_declared_tests(warehouse)
+    build.run_main_path(warehouse, lambda: load_stored_messages(dataset.topic_messages(spark, data_dir), warehouse))
     return gold_side_by_side(warehouse)
 
 
@@ -121,6 +118,15 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.with_merge_actions(before, batch, warehouse.read(SILVER))
 
 
+def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from the landed rows, land the messages, refresh all five tables, and report control totals."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(LANDING).append(dataset.raw_events(spark, data_dir))
+    incremental.refresh_layers(warehouse)
+    land(warehouse, prepare(dataset.topic_messages(spark, data_dir)))
+    return build.control_totals(incremental.refresh_layers(warehouse))
+
+
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the messages to stored silver and gold, and list every gold figure that changed."""
     warehouse = _with_silver(spark, data_dir)

@@ -3,13 +3,15 @@
 The entries are external tables: changing or dropping one never touches a file.
 """
 
+import re
+import threading
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField
 
 from eventlake.schema import same_columns
-from eventlake.sources.table import DAY_COLUMN, LOAD_COLUMN, NO_DAY, Table
+from eventlake.sources.folder import Folder
+from eventlake.sources.table import DAY_COLUMN, LOAD_COLUMN, NO_DAY, Snapshot, Table
 
 _LAYOUT_TYPES = {LOAD_COLUMN: "string", DAY_COLUMN: "date"}
 
@@ -31,28 +33,63 @@ def _partitions(folders: Iterable[str]) -> list[str]:
     return [f"PARTITION ({', '.join(map(setting, folder.split('/')))})" for folder in sorted(folders)]
 
 
-def create_database(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
-
-
-def register(table: Table, name: str) -> None:
-    """Make the catalog entry ``name`` show the table's published schema, comments and folders."""
-    spark, spec, current = table.spark, table.spec, table.snapshot()
-    known = spark.catalog.tableExists(name)
-    if known and not same_columns(spark.table(name).drop(*spec.layout_columns).schema, current.schema):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+class Catalog:
+    """The catalog entries of one warehouse. ``prefix`` goes before each database name."""
+
+    def __init__(self, root: Folder, prefix: str):
+        if not re.fullmatch(r"[a-z0-9_]*", prefix):
+            raise ValueError(f"not a prefix for database names: {prefix!r}")
+        self.prefix = prefix
+        self._root = root
+        self._spark = root.spark
+        self._databases: set[str] = set()
+        self._shown: dict[str, Snapshot] = {}
+        self._lock = threading.Lock()
+
+    def name_of(self, name: str) -> str:
+        """What a database or a table of the warehouse is called in SQL."""
+        return self.prefix + name
+
+    def create_database(self, name: str) -> None:
+        with self._lock:
+            if name not in self._databases:
+                location = _quoted(f"{self._root.path}/{name}")
+                self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name_of(name)} LOCATION {location}")
+                self._databases.add(name)
+
+    def show(self, table: Table, current: Snapshot) -> None:
+        """Make a table's entry show the schema, comments and folders of a snapshot."""
+        if not table.spec.listed:
+            return
+        name = self.name_of(table.spec.name)
+        self.create_database(table.spec.database)
+        shown = self._shown.pop(name, None) or self._existing_entry(table, name)
+        if shown and not same_columns(shown.schema, current.schema):
+            self._spark.sql(f"DROP TABLE {name}")
+            shown = None
+        if not shown:
+            self._create_entry(table, name, current)
+        listed = set(shown.folders if shown else ())
+        if added := _partitions(set(current.folders) - listed):
+            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+        if dropped := _partitions(listed - set(current.folders)):
+            self._spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(dropped)}")
+        self._shown[name] = current
+
+    def _existing_entry(self, table: Table, name: str) -> Snapshot | None:
+        """What an entry from an earlier run shows. Somebody else's table of that name is left alone."""
+        if not self._spark.catalog.tableExists(name):
+            return None
+        details = {row.col_name: row.data_type for row in self._spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        if details.get("Type") != "EXTERNAL" or Folder(self._spark, details["Location"]).path != table.home.path:
             raise ValueError(f"the catalog holds another table named {name}")
-        spark.sql(f"DROP TABLE {name}")
-        known = False
-    if not known:
-        layout = ", ".join(f"{column} {_LAYOUT_TYPES[column]}" for column in spec.layout_columns)
-        spark.sql(
+        schema = self._spark.table(name).drop(*table.spec.layout_columns).schema
+        return Snapshot(0, schema, [row[0] for row in self._spark.sql(f"SHOW PARTITIONS {name}").collect()])
+
+    def _create_entry(self, table: Table, name: str, current: Snapshot) -> None:
+        layout = ", ".join(f"{column} {_LAYOUT_TYPES[column]}" for column in table.spec.layout_columns)
+        self._spark.sql(
             f"CREATE TABLE {name} ({', '.join(map(_definition, current.schema))}) "
             f"USING parquet OPTIONS (compression 'zstd') PARTITIONED BY ({layout}) "
-            f"COMMENT {_quoted(spec.description)} LOCATION {_quoted(table.home.path)}"
+            f"COMMENT {_quoted(table.spec.description)} LOCATION {_quoted(table.home.path)}"
         )
-    listed = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()} if known else set()
-    if added := _partitions(set(current.folders) - listed):
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
-    if dropped := _partitions(listed - set(current.folders)):
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(dropped)}")

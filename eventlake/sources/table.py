@@ -25,6 +25,8 @@ LOAD_COLUMN = "load_id"
 DAY_COLUMN = "day"
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+_RECORDS = "_published"
+
 Marks = Mapping[str, Any]
 
 
@@ -84,24 +86,41 @@ def in_ranges(rows: DataFrame, order: Sequence[str], files: int | None = None) -
     return rows.repartitionByRange(files, *keys) if files else rows.repartitionByRange(*keys)
 
 
+def _latest_record(records: Folder) -> dict[str, Any] | None:
+    names = [name for name in records.names() if name.endswith(".json")]
+    return json.loads(records.read_text(names[-1])) if names else None
+
+
+def stored_spec(name: str, home: Folder) -> TableSpec | None:
+    """The declaration of the table in a folder, or None if nothing was published there."""
+    record = _latest_record(home / _RECORDS)
+    return record and TableSpec(
+        name,
+        record["description"],
+        StructType.fromJson(record["schema"]),
+        dated_by=record["dated_by"],
+        sort_by=tuple(record["sort_by"]),
+        listed=record["listed"],
+    )
+
+
 class Table:
     """A stored table. A DataFrame read from it keeps its rows when the table changes afterwards."""
 
-    def __init__(self, spec: TableSpec, home: Folder, on_publish: Callable[["Table"], None]):
+    def __init__(self, spec: TableSpec, home: Folder, on_publish: Callable[["Table", Snapshot], None]):
         self.spec = spec
         self.home = home
         self.spark = home.spark
         self._on_publish = on_publish
-        self._published = home / "_published"
+        self._published = home / _RECORDS
         self._own_folders: set[str] = set()
         self._own_records: list[str] = []
 
     def snapshot(self) -> Snapshot:
-        records = [name for name in self._published.names() if name.endswith(".json")]
-        if not records:
+        record = _latest_record(self._published)
+        if record is None:
             return Snapshot(0, self.spec.schema)
-        record = json.loads(self._published.read_text(records[-1]))
-        return Snapshot(**{**record, "schema": StructType.fromJson(record["schema"])})
+        return Snapshot(record["version"], StructType.fromJson(record["schema"]), record["folders"], record["marks"])
 
     def exists(self) -> bool:
         return self.snapshot().version > 0
@@ -140,7 +159,7 @@ class Table:
     def create(self) -> "Table":
         """Create the table, empty, unless it exists."""
         if self.exists():
-            self._on_publish(self)
+            self._on_publish(self, self.snapshot())
         else:
             self.publish()
         return self
@@ -202,9 +221,11 @@ class Table:
 
     def _record(self, snapshot: Snapshot) -> None:
         name = f"{snapshot.version:012d}.json"
-        self._published.write_new_text(name, json.dumps({**vars(snapshot), "schema": snapshot.schema.jsonValue()}))
+        declaration = {key: getattr(self.spec, key) for key in ("description", "dated_by", "sort_by", "listed")}
+        record = {**declaration, **vars(snapshot), "schema": snapshot.schema.jsonValue()}
+        self._published.write_new_text(name, json.dumps(record))
         self._own_records.append(name)
-        self._on_publish(self)
+        self._on_publish(self, snapshot)
 
     def discard_superseded(self) -> None:
         """Remove what this very object wrote and the table no longer uses.

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.runtime import scratch_folder
 from eventlake.schema import CHECKPOINT, EVENT, FUNNEL_COUNTS, GOLD_FIGURES, ORDER_COUNTS, subset
-from eventlake.sources import catalog
+from eventlake.sources.catalog import Catalog
 from eventlake.sources.folder import Folder
-from eventlake.sources.table import Table, TableSpec
+from eventlake.sources.table import Table, TableSpec, stored_spec
 
 DATABASES = ("ods", "dwh", "analytics", "meta")
 
+_TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*\.[a-z][a-z0-9_]*")
+
 
 def by_event_id(rows: DataFrame) -> DataFrame:
     """Hash rows by event id into evenly sized files; Spark splits the share of a stuck id."""
@@ -56,7 +58,7 @@ CHECKPOINTS = TableSpec(
 
 def check_table_name(name: str) -> None:
     """Names become paths and SQL, so only plain ``database.table`` names are let through."""
-    if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", name, re.ASCII):
+    if not _TABLE_NAME.fullmatch(name.lower()):
         raise ValueError(f"not a table name of the form database.table: {name!r}")
 
 
@@ -64,13 +66,10 @@ class Warehouse:
     """Tables under one root folder, listed in the session's catalog as ``<prefix>database.table``."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
-        if not re.fullmatch(r"\w*", prefix, re.ASCII):
-            raise ValueError(f"not a prefix for database names: {prefix!r}")
         self.spark = spark
         self.root = Folder(spark, root)
-        self.prefix = prefix
+        self.catalog = Catalog(self.root, prefix)
         self._tables: dict[TableSpec, Table] = {}
-        self._databases: set[str] = set()
         self._lock = threading.Lock()
 
     @classmethod
@@ -78,35 +77,39 @@ class Warehouse:
         """An empty warehouse with its own folder and database names, for a run that must stay apart."""
         return cls(spark, scratch_folder(spark, "warehouse").path, f"run_{uuid.uuid4().hex[:12]}_")
 
-    def catalog_name(self, name: str) -> str:
-        return self.prefix + name
-
-    def create_database(self, name: str) -> None:
-        with self._lock:
-            if name not in self._databases:
-                catalog.create_database(self.spark, self.catalog_name(name), f"{self.root.path}/{name}")
-                self._databases.add(name)
-
     def table(self, spec: TableSpec) -> Table:
-        check_table_name(spec.name)
+        """The table of a declaration, whether or not it exists yet."""
         with self._lock:
             if spec not in self._tables:
-                home = self.root / f"{spec.database}/{spec.short_name}"
-                self._tables[spec] = Table(spec, home, self._list_in_catalog)
+                self._tables[spec] = Table(spec, self._home(spec.name), self.catalog.show)
             return self._tables[spec]
 
+    def open(self, name: str) -> Table:
+        """A table that must exist, as it was declared when it was last written."""
+        spec = stored_spec(name, self._home(name))
+        if spec is None:
+            raise FileNotFoundError(f"there is no table {name} in {self.root.path}")
+        return self.table(spec)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of a table that must exist."""
-        table = self.table(spec)
-        if not table.exists():
-            raise FileNotFoundError(f"there is no table {spec.name} in {self.root.path}")
-        return table.read()
+        return self.open(spec.name).read()
+
+    def stored_tables(self) -> list[Table]:
+        """Every table under the root."""
+        names = [f"{database}.{name}" for database in self.root.names() for name in (self.root / database).names()]
+        specs = [stored_spec(name, self._home(name)) for name in names if _TABLE_NAME.fullmatch(name)]
+        return [self.table(spec) for spec in specs if spec]
+
+    def attach(self) -> None:
+        """List every stored table in the catalog, for a session that has no lasting metastore."""
+        for table in self.stored_tables():
+            self.catalog.show(table, table.snapshot())
 
     def stream_folder(self, job: str) -> str:
         """Where a streaming job keeps its committed progress."""
         return f"{self.root.path}/_streams/{job}"
 
-    def _list_in_catalog(self, table: Table) -> None:
-        if table.spec.listed:
-            self.create_database(table.spec.database)
-            catalog.register(table, self.catalog_name(table.spec.name))
+    def _home(self, name: str) -> Folder:
+        check_table_name(name)
+        return self.root / name.lower().replace(".", "/")
