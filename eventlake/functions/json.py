@@ -1,6 +1,8 @@
 """Strict parsing of JSON objects and lenient typing of their members, all inside the JVM."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,14 +57,14 @@ def members_for(columns: StructType) -> StructType:
     )
 
 
-def with_members(rows: DataFrame, text: str, members: DataType, name: str = "members") -> DataFrame:
+def with_members(rows: DataFrame, text: Column | str, members: DataType, name: str = "members") -> DataFrame:
     """Add the top-level members of a JSON text column; null unless the text is exactly one object.
 
     Spark's parser stops at the end of the first value, so the text is parsed as the first item of a
     two-item list: whatever trails it then breaks the list. The result passes through a generator, which
     keeps the optimizer from copying the parse into each later filter condition.
     """
-    framed = F.concat(F.lit('{"items":['), F.col(text), F.lit(",null]}"))
+    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
     frame = StructType([StructField("items", ArrayType(members)), StructField("broken", TEXT)])
     parsed = rows.withColumn(name, F.explode(F.array(F.from_json(framed, frame, _STRICT_SYNTAX))))
     items = F.col(name)["items"]
@@ -70,6 +72,11 @@ def with_members(rows: DataFrame, text: str, members: DataType, name: str = "mem
     return parsed.withColumn(name, F.when(whole, F.get(items, 0)))
 
 
+def may_name(text: str, names: Iterable[str]) -> Column:
+    """False only if a JSON text cannot have a member with one of these plain names. Far cheaper than parsing."""
+    return reduce(or_, [F.col(text).contains(f'"{name}"') for name in names], F.col(text).contains("\\u"))
+
+
 def typed(member: Column, target: DataType) -> Column:
     """Convert a member to a column type. Numbers may be quoted; what does not fit gives null."""
     text = member.cast(TEXT)

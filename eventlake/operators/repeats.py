@@ -1,0 +1,41 @@
+"""Separates the rows whose key is unique from the rest, so that only the rest has to be shuffled."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The broadcast bitmap never has more 64-bit words than this: 32 MB with their positions.
+MAX_WORDS = 2**21
+# Two bits per row keep false alarms at a few percent when a tenth of the keys repeat.
+_ROWS_PER_WORD = 32
+# With more rows per word than this, most bits would be set and the bitmap would save nothing.
+_SATURATING_ROWS_PER_WORD = 256
+
+
+def split_repeats(rows: DataFrame, key: str, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Split rows into some whose key occurs only once, and all others. No key is in both parts.
+
+    Counting the keys' hashes shuffles eight bytes per key instead of whole rows. The hashes that repeat
+    set bits in a bitmap of bounded size, which is broadcast and filters the rows where they are read. A
+    collision merely moves a unique row to the second part. For a table too large for any such bitmap, the
+    counting is skipped and the second part is the whole table.
+
+    The rows are read several times, so they should come straight from columnar files.
+    """
+    total = rows.count()
+    if total > max_words * _SATURATING_ROWS_PER_WORD:
+        return rows.limit(0), rows
+    words = min(total // _ROWS_PER_WORD + 1, max_words)
+
+    def word(digest: Column) -> Column:
+        return F.pmod(F.shiftright(digest, 6), F.lit(words))
+
+    def bit(digest: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+
+    digest = F.xxhash64(key)
+    repeated = rows.groupBy(digest.alias("digest")).count().where("count > 1")
+    bitmap = F.broadcast(
+        repeated.groupBy(word(F.col("digest")).alias("_word")).agg(F.bit_or(bit(F.col("digest"))).alias("_bits"))
+    )
+    marked = (word(digest) == F.col("_word")) & (F.col("_bits").bitwiseAND(bit(digest)) != 0)
+    return rows.join(bitmap, marked, "left_anti"), rows.join(bitmap, marked, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlake.functions.json import canonical_text, exact_members, text_members, with_members
+from eventlake.functions.json import canonical_text, exact_members, may_name, text_members, with_members
 from eventlake.ingest.parsing import is_accepted, parse_messages
 from eventlake.schema import EVENT, OPTIONAL, OPTIONAL_FIELDS, same_columns
 from eventlake.sources.table import Table
@@ -21,7 +21,7 @@ _PRESENCE_FLAGS = {"has_campaign": "campaign_id", "has_voucher": "voucher_code",
 
 def with_optional_fields(events: DataFrame, names: tuple[str, ...] = OPTIONAL_FIELDS) -> DataFrame:
     """Add optional fields as columns; null where the payload lacks them or cannot be read."""
-    parsed = with_members(events, "raw_payload", text_members(names))
+    parsed = with_members(events, F.when(may_name("raw_payload", names), F.col("raw_payload")), text_members(names))
     return parsed.withColumns({name: F.col("members")[name] for name in names}).drop("members")
 
 

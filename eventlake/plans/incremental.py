@@ -11,6 +11,7 @@ from eventlake.plans.layers import (
     PREFERENCE,
     GoldModel,
     identifiable,
+    latest_deliveries,
     minute_figures,
     to_bronze,
     to_silver,
@@ -29,7 +30,7 @@ _ADDITIVE = tuple(MINUTE_FIGURES.names[1:])
 def merge_into_silver(warehouse: Warehouse, bronze_batch: DataFrame, marks: Marks | None = None) -> None:
     """Upsert deliveries. A stale one never replaces a newer row, so merging twice changes nothing."""
     silver = silver_table(warehouse)
-    upsert(silver, fitted_to(silver, bronze_batch), "event_id", to_silver, marks)
+    upsert(silver, fitted_to(silver, bronze_batch), "event_id", latest_deliveries, marks)
 
 
 def refresh_layers(warehouse: Warehouse) -> list[Table]:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField
 from eventlake.functions.measures import COUNTED_TYPE, cancellation_rate, is_type, or_zero, revenue, type_counts
 from eventlake.functions.time import MINUTE, period_number, period_start
 from eventlake.operators.ranking import greatest_per_key
+from eventlake.operators.repeats import split_repeats
 from eventlake.runtime import union_all
 from eventlake.schema import EVENT, EVENT_COLUMNS, FUNNEL_COUNTS, MINUTE_FIGURES, ORDER_COUNTS
 from eventlake.sources import dataset
@@ -49,9 +50,15 @@ def identifiable(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull())
 
 
-def to_silver(bronze: DataFrame) -> DataFrame:
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Keep the latest delivery of each event, whole: it may change the type, the user or the minute."""
-    return greatest_per_key(identifiable(bronze), ["event_id"], PREFERENCE)
+    return greatest_per_key(identifiable(deliveries), ["event_id"], PREFERENCE)
+
+
+def to_silver(bronze: DataFrame) -> DataFrame:
+    """The ``latest_deliveries`` of a stored table. Events that came only once, as most do, are not shuffled."""
+    once, others = split_repeats(bronze, "event_id")
+    return identifiable(once).unionByName(latest_deliveries(others))
 
 
 def silver_stamps(bronze: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from eventlake.functions.measures import or_zero
 from eventlake.functions.time import MINUTE, date_of, period_number
 from eventlake.operators.ranking import top_per_key
-from eventlake.plans.layers import GOLD_MODELS, silver_stamps, to_silver
+from eventlake.operators.repeats import split_repeats
+from eventlake.plans.layers import GOLD_MODELS, latest_deliveries, silver_stamps
 from eventlake.runtime import small_frame, union_all
 from eventlake.schema import EVENT_COLUMNS
 
@@ -49,9 +50,10 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def repeated_ids(bronze: DataFrame) -> DataFrame:
     """Every event id with several deliveries, and how far these disagree.
 
-    The one shuffle of whole rows is keyed by all columns, so the rows of a stuck id spread over all tasks.
+    Only rows of ids that may repeat are shuffled, and by all columns, so a stuck id spreads over all tasks.
     """
-    versions = bronze.groupBy(*EVENT_COLUMNS).count()
+    _, candidates = split_repeats(bronze, "event_id")
+    versions = candidates.groupBy(*EVENT_COLUMNS).count()
     kinds = versions.groupBy("event_id", "event_type", period_number("event_time", MINUTE).alias("minute")).agg(
         F.sum("count").alias("deliveries"),
         F.count("*").alias("distinct_rows"),
@@ -76,23 +78,24 @@ def repeated_ids(bronze: DataFrame) -> DataFrame:
 
 def row_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and exact distinct event ids per layer and ingestion day, and per layer under a null day."""
-    stacked = union_all(
-        rows.select(F.lit(name).alias("layer"), date_of("ingested_at").alias("day"), "event_id")
-        for name, rows in layers.items()
-    )
-    daily = stacked.groupBy("layer", "event_id", "day").count()
-    first_day = F.row_number().over(Window.partitionBy("event_id", "layer").orderBy("day")) == 1
+    return union_all(_row_counts(rows).select(F.lit(name).alias("layer"), "*") for name, rows in layers.items())
+
+
+def _row_counts(rows: DataFrame) -> DataFrame:
+    """An id counts towards the total on its first day only, so the total needs no second distinct count."""
+    daily = rows.groupBy("event_id", date_of("ingested_at").alias("day")).count()
+    first_day = F.row_number().over(Window.partitionBy("event_id").orderBy("day")) == 1
     days = (
         daily.withColumn("new_id", F.when(first_day, F.col("event_id")))
-        .groupBy("layer", "day")
+        .groupBy("day")
         .agg(F.sum("count").alias("rows"), F.count("event_id").alias("ids"), F.count("new_id").alias("new_ids"))
     )
     day_and_total = F.stack(F.lit(2), "day", "ids", F.lit(None), "new_ids").alias("ingest_date", "ids")
-    every_layer = small_frame(stacked.sparkSession, [(name,) for name in layers], "layer string")
+    empty_total = small_frame(rows.sparkSession, [(0, 0)], "rows bigint, ids bigint")
     return (
-        union_all([days.select("layer", "rows", day_and_total), every_layer])
-        .groupBy("layer", "ingest_date")
-        .agg(or_zero(F.sum("rows")).alias("row_count"), or_zero(F.sum("ids")).alias("distinct_event_ids"))
+        union_all([days.select("rows", day_and_total), empty_total])
+        .groupBy("ingest_date")
+        .agg(F.sum("rows").alias("row_count"), F.sum("ids").alias("distinct_event_ids"))
     )
 
 
@@ -107,7 +110,7 @@ def newest_rows(events: DataFrame, layer: str, count: int) -> DataFrame:
 def newest_silver(bronze: DataFrame, count: int) -> DataFrame:
     """The silver rows that ``newest_rows`` would pick, deduplicating only their own ``count`` ids."""
     ids = silver_stamps(bronze).orderBy(F.desc("ingested_at"), "event_id").limit(count).select("event_id")
-    return to_silver(bronze.join(ids, "event_id", "left_semi"))
+    return latest_deliveries(bronze.join(ids, "event_id", "left_semi"))
 
 
 def newest_gold_minutes(figures: DataFrame, count: int) -> DataFrame:
