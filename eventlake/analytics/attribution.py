@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.measures import amount, first_event, is_type, or_zero
-from eventlake.functions.time import HOUR, WEEK, period_number
+from eventlake.functions.time import MINUTE, WEEK, period_number
 from eventlake.operators.asof import asof_join
 from eventlake.operators.markov import removal_effects
 from eventlake.operators.running import with_running
@@ -46,7 +46,7 @@ def journey_steps(silver: DataFrame) -> DataFrame:
         F.max,
         {"before": F.struct("event_time", "session_id", "source", "converts")},
         keys=["user_id"],
-        block=period_number("event_time", HOUR),
+        block=period_number("event_time", MINUTE),
         order=["event_time", "session_id"],
         include_own_row=False,
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.measures import amount, first_event, is_type, money_sum
 from eventlake.functions.time import DAY, HOUR, at, date_of, period_number, plus_seconds
+from eventlake.operators.skew import hot_keys, salted_join
 from eventlake.runtime import materialise
 from eventlake.schema import MONEY
 
@@ -75,29 +76,26 @@ def abandoned_carts(silver: DataFrame, patience: int = CART_PATIENCE_SECONDS) ->
 
     Additions whose time has not run out by the newest event are undecided and left out.
     """
-    events = materialise(
-        silver.select("event_id", "event_type", "event_time", "user_id", "session_id", "product_id", "quantity", "price")
-    )
+    keys = ("event_id", "user_id", "session_id", "product_id")
+    events = materialise(silver.select(*keys, "event_type", "event_time", amount().cast(MONEY).alias("amount")))
     newest = events.agg(F.max("event_time")).first()[0] or datetime.min
     lines = events.dropna(subset="product_id").withColumn("period", period_number("event_time", patience))
     deadline = plus_seconds("event_time", patience)
     carts = lines.where(is_type("add_to_cart") & (deadline <= at(newest)))
     followed_up = (F.col("last_in_period") >= F.col("event_time")) | (F.col("first_in_next") <= deadline)
+    abandoned = salted_join(carts, _purchase_bounds(lines), ["user_id", "product_id", "period"], "left").where(
+        ~F.coalesce(followed_up, F.lit(False))
+    )
     checkouts = (
         events.where(is_type("checkout_started")).groupBy("session_id").agg(F.max("event_time").alias("last_checkout"))
     )
-    return (
-        carts.join(_purchase_bounds(lines), ["user_id", "product_id", "period"], "left")
-        .where(~F.coalesce(followed_up, F.lit(False)))
-        .join(checkouts, "session_id", "left")
-        .select(
-            "event_id",
-            "user_id",
-            "product_id",
-            F.col("event_time").alias("carted_at"),
-            amount().cast(MONEY).alias("amount"),
-            F.coalesce(F.col("last_checkout") >= F.col("event_time"), F.lit(False)).alias("reached_checkout"),
-        )
+    return salted_join(abandoned, checkouts, ["session_id"], "left", hot_keys(carts.select("session_id"))).select(
+        "event_id",
+        "user_id",
+        "product_id",
+        F.col("event_time").alias("carted_at"),
+        "amount",
+        F.coalesce(F.col("last_checkout") >= F.col("event_time"), F.lit(False)).alias("reached_checkout"),
     )
 
 

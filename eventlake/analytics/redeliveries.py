@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.measures import amount, is_type, money_sum
 from eventlake.functions.time import date_of
+from eventlake.operators.prefilter import split_repeats
 from eventlake.operators.ranking import greatest_per_key
-from eventlake.operators.repeats import split_repeats
 from eventlake.plans.layers import PREFERENCE, identifiable
 from eventlake.runtime import union_all
 

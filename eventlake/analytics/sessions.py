@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.measures import first_event, is_type, revenue
-from eventlake.functions.time import HOUR, date_of, period_number
+from eventlake.functions.time import date_of
+from eventlake.operators.skew import salted_join
+from eventlake.runtime import materialise
 
 FUNNEL_STAGES = ("page_view", "add_to_cart", "checkout_started", "order_paid")
 SAMPLE_SEED = 20250310
@@ -38,33 +40,39 @@ def summary(silver: DataFrame) -> DataFrame:
 def ordered_funnel(silver: DataFrame) -> DataFrame:
     """Per entry day and source, the sessions that view, cart, check out and pay, in that order.
 
-    No session is sorted as a whole. Each hour of a session is reduced to the stage at which it leaves a
-    session for each stage it may find it in, and these small tables are then chained hour by hour.
+    No session is sorted. Its first view and its last payment bound the chain from both ends, and the
+    chain closes if the first cart after that view comes no later than the last checkout before that payment.
     """
-
-    def advance(reached: Column, step: Column) -> Column:
-        return F.when(step["stage"] == reached + 1, step["stage"]).otherwise(reached)
-
-    stage = F.array_position(F.lit(list(FUNNEL_STAGES)), F.col("event_type")).cast("int")
-    hours = (
-        silver.where(is_type(*FUNNEL_STAGES))
-        .groupBy("session_id", period_number("event_time", HOUR).alias("hour"))
+    time = F.col("event_time")
+    view, cart, checkout, payment = map(is_type, FUNNEL_STAGES)
+    steps = materialise(
+        silver.where(is_type(*FUNNEL_STAGES)).select("session_id", "event_id", "event_type", "event_time", "source")
+    )
+    ends = materialise(
+        steps.where(view | payment)
+        .groupBy("session_id")
+        .agg(first_event("source", where=view).alias("entry"), F.max(F.when(payment, time)).alias("last_payment"))
+        .dropna(subset="entry")
+        .select("session_id", F.col("entry.event_time").alias("entered"), "entry.source", "last_payment")
+    )
+    middles = (
+        salted_join(steps.where(cart | checkout).select("session_id", "event_type", time), ends, ["session_id"])
+        .groupBy("session_id")
         .agg(
-            first_event("source", where=is_type(FUNNEL_STAGES[0])).alias("entry"),
-            F.sort_array(F.collect_set(F.struct("event_time", stage.alias("stage")))).alias("steps"),
+            F.min(F.when(cart & (time >= F.col("entered")), time)).alias("carted"),
+            F.max(F.when(checkout, time)).alias("last_checkout"),
+            F.max(F.when(checkout & (time <= F.col("last_payment")), time)).alias("last_paid_checkout"),
         )
     )
-    leads_to = F.array(*[F.aggregate("steps", F.lit(found), advance) for found in range(len(FUNNEL_STAGES) + 1)])
-    sessions = hours.groupBy("session_id").agg(
-        F.min("entry").alias("entry"),
-        F.sort_array(F.collect_list(F.struct("hour", leads_to.alias("leads_to")))).alias("hours"),
-    )
-    counts = ("viewed_sessions", "carted_sessions", "checkout_sessions", "paid_sessions")
     return (
-        sessions.where(F.isnotnull("entry"))
-        .withColumn("reached", F.aggregate("hours", F.lit(0), lambda reached, hour: hour["leads_to"][reached]))
-        .groupBy(date_of("entry.event_time").alias("entry_date"), "entry.source")
-        .agg(*[F.count_if(F.col("reached") >= number).alias(name) for number, name in enumerate(counts, 1)])
+        ends.join(middles, "session_id", "left")
+        .groupBy(date_of("entered").alias("entry_date"), "source")
+        .agg(
+            F.count("*").alias("viewed_sessions"),
+            F.count("carted").alias("carted_sessions"),
+            F.count_if(F.col("carted") <= F.col("last_checkout")).alias("checkout_sessions"),
+            F.count_if(F.col("carted") <= F.col("last_paid_checkout")).alias("paid_sessions"),
+        )
         .withColumn("conversion_rate", F.col("paid_sessions") / F.col("viewed_sessions"))
     )
 

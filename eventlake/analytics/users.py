@@ -9,6 +9,7 @@ from eventlake.functions.measures import is_type, revenue
 from eventlake.functions.time import date_of, exact_seconds
 from eventlake.operators.components import connected_components
 from eventlake.operators.quantiles import quantile, with_positions
+from eventlake.operators.skew import salted_join
 from eventlake.runtime import control_rows, materialise
 
 GRADES = 5
@@ -78,7 +79,7 @@ def identity_clusters(silver: DataFrame) -> DataFrame:
     presence = materialise(silver.groupBy("session_id", "user_id").agg(F.count("*").alias("events")))
     # Linking a session's users to its lowest one connects them all without pairing them up.
     shared = presence.groupBy("session_id").agg(F.min("user_id").alias("anchor"), F.count("*").alias("users"))
-    links = presence.join(shared.where("users > 1"), "session_id").select("user_id", "anchor")
+    links = salted_join(presence, shared.where("users > 1"), ["session_id"]).select("user_id", "anchor")
     components = connected_components(links).withColumnRenamed("node", "user_id")
     members = materialise(
         presence.groupBy("user_id")
@@ -89,4 +90,4 @@ def identity_clusters(silver: DataFrame) -> DataFrame:
     clusters = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_users"), F.sum("events").alias("cluster_events")
     )
-    return members.join(clusters, "cluster_id").select("user_id", "cluster_id", "cluster_users", "cluster_events")
+    return salted_join(members, clusters, ["cluster_id"]).select("user_id", *clusters.columns)

@@ -6,7 +6,8 @@ from datetime import timedelta
 from eventlake.cli.context import FAILED, OK, Context, add_command, checking_settings
 from eventlake.lake import compaction, reconcile
 from eventlake.lake.checkpoints import KEY_COLUMNS, backlog
-from eventlake.lake.export import WINDOW_MINUTES, Exporter, ExportJob, export_once, stored_source
+from eventlake.lake.export import WINDOW_MINUTES, Exporter, ExportJob, export_once
+from eventlake.lake.origins import stored_source
 from eventlake.lake.tables import DEFAULT_TARGET
 from eventlake.runtime import materialise
 from eventlake.sources.table import Table

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from eventlake.cli.context import FAILED, OK, Context, add_command
 from eventlake.functions.time import utc_now
-from eventlake.plans import build, evolution, incremental
+from eventlake.plans import build, incremental, silver
 from eventlake.plans.bootstrap import bootstrap, describe_catalog
 from eventlake.plans.layers import GOLD_MODELS
 from eventlake.quality.freshness import freshness
@@ -73,7 +73,7 @@ def run_freshness(context: Context) -> int:
 
 def run_backfill(context: Context) -> None:
     """Promote the optional payload fields to columns of silver, for all history."""
-    evolution.backfill_optional_fields(context.warehouse)
+    silver.backfill_optional_fields(context.warehouse)
 
 
 def run_sql(context: Context) -> None:

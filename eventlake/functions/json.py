@@ -98,6 +98,19 @@ def json_type(member: Column) -> Column:
     return F.coalesce(lookup(names, spark_type), F.lit("number"))
 
 
+def is_absent(member: Column) -> Column:
+    """Whether an exact member is missing or null."""
+    return member.isNull() | F.is_variant_null(member)
+
+
+def is_string(member: Column) -> Column:
+    return F.schema_of_variant(member) == "STRING"
+
+
+def is_number(member: Column) -> Column:
+    return json_type(member) == "number"
+
+
 def is_int32_literal(member: Column) -> Column:
     """Whether an exact member is written as a whole number, without quotes, point or exponent."""
     return (F.schema_of_variant(member) == "BIGINT") & member.try_cast("int").isNotNull()

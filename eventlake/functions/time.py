@@ -30,6 +30,10 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def whole_minute(moment: datetime) -> datetime:
+    return moment.replace(second=0, microsecond=0)
+
+
 def at(moment: datetime) -> Column:
     """A zoneless timestamp literal."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")

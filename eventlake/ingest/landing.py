@@ -1,15 +1,17 @@
 """Stores a batch of messages: events in the landing table, the rest in quarantine, and a log of both."""
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from eventlake.functions.json import canonical_text, exact_members
 from eventlake.functions.measures import or_zero, sums
 from eventlake.functions.time import at, utc_now
 from eventlake.ingest.parsing import is_accepted, parse_messages
-from eventlake.runtime import broadcast_if_small, cached, concurrently
+from eventlake.runtime import broadcast_if_small
 from eventlake.schema import (
     COUNT,
     EVENT_COLUMNS,
@@ -56,9 +58,9 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).where(~is_accepted()).select(*REJECTS.schema.names)
 
 
-def prepare(messages: DataFrame) -> DataFrame:
-    """Parse messages for ``land``. Only a rejected message keeps its body."""
-    return parse_messages(messages).select(
+def prepare(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parse messages for ``land``. Only a rejected one keeps its body; members to ``keep`` stay as JSON text."""
+    return parse_messages(messages, also=exact_members(keep)).select(
         *MESSAGE_POSITION,
         *EVENT_COLUMNS,
         "reason",
@@ -66,30 +68,26 @@ def prepare(messages: DataFrame) -> DataFrame:
         "msg_key",
         F.when(~is_accepted(), F.col("msg_value")).alias("msg_value"),
         F.octet_length("msg_value").alias("message_bytes"),
+        *[canonical_text(F.col("members")[name]).alias(name) for name in keep],
     )
 
 
 def land(warehouse: Warehouse, prepared: DataFrame, batch_id: int = 0, marks: Marks | None = None) -> None:
-    """Store one batch. The log entry comes last, so a logged batch is complete in both other tables."""
+    """Store one cached or stored batch. The log entry comes last, so a logged batch is complete."""
     began = time.monotonic()
-    with cached(prepared):
-        routes = [(LANDING, is_accepted()), (REJECTS, ~is_accepted())]
-        concurrently(
-            warehouse.spark,
-            lambda route: warehouse.table(route[0]).append(prepared.where(route[1]), marks),
-            routes,
-        )
-        entries = prepared.groupBy("topic_partition").agg(
-            F.lit(batch_id).cast(COUNT).alias("batch_id"),
-            F.min("topic_offset").alias("first_offset"),
-            F.max("topic_offset").alias("last_offset"),
-            F.count_if(is_accepted()).alias("loaded_rows"),
-            F.count("reason").alias("rejected_rows"),
-            or_zero(F.sum("message_bytes")).alias("message_bytes"),
-            at(utc_now()).alias("committed_at"),
-            F.lit(time.monotonic() - began).alias("duration_seconds"),
-        )
-        warehouse.table(LOAD_LOG).append(entries.coalesce(1), marks)
+    warehouse.table(LANDING).append(prepared.where(is_accepted()), marks)
+    warehouse.table(REJECTS).append(prepared.where(~is_accepted()), marks)
+    entries = prepared.groupBy("topic_partition").agg(
+        F.lit(batch_id).cast(COUNT).alias("batch_id"),
+        F.min("topic_offset").alias("first_offset"),
+        F.max("topic_offset").alias("last_offset"),
+        F.count_if(is_accepted()).alias("loaded_rows"),
+        F.count("reason").alias("rejected_rows"),
+        or_zero(F.sum("message_bytes")).alias("message_bytes"),
+        at(utc_now()).alias("committed_at"),
+        F.lit(time.monotonic() - began).alias("duration_seconds"),
+    )
+    warehouse.table(LOAD_LOG).append(entries, marks)
 
 
 def partition_progress(log: DataFrame, messages: DataFrame) -> DataFrame:

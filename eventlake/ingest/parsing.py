@@ -37,6 +37,11 @@ def is_accepted() -> Column:
     return F.isnull("reason")
 
 
+def is_object() -> Column:
+    """Whether a parsed message is one JSON object, usable or not."""
+    return is_accepted() | (F.col("reason") == "required_field")
+
+
 def landed_rows(messages: DataFrame) -> DataFrame:
     """The landing rows of the accepted messages."""
     return parse_messages(messages).where(is_accepted()).select(*EVENT_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.labels import labels_that_apply, lookup
 from eventlake.functions.measures import is_type
 from eventlake.functions.time import to_wire_time
-from eventlake.schema import EVENT_TYPES, OPTIONAL_FIELDS, PENDING_EVENT, STATUS_BY_TYPE, TEXT, extended
+from eventlake.schema import EVENT_TYPES, LINE_FIELDS, OPTIONAL_FIELDS, PENDING_EVENT, STATUS_BY_TYPE, TEXT, extended
 from eventlake.sources.registry import Contract
 from eventlake.sources.table import TableSpec
 from eventlake.sources.topic import Topic
@@ -23,13 +23,10 @@ UNPUBLISHED = TableSpec(
     extended(PENDING_EVENT, ("problems", TEXT, "Everything that is wrong with the event, joined by commas")),
 )
 
-# Fields that only events about an order line fill. Elsewhere they are sent as explicit nulls.
-_LINE_FIELDS = ("order_id", "product_id", "quantity", "price")
-
 
 def problems() -> Column:
     """What keeps a pending event from being published; empty text if nothing does."""
-    required = [name for name in PENDING_EVENT.names if name not in (*_LINE_FIELDS, *OPTIONAL_FIELDS)]
+    required = [name for name in PENDING_EVENT.names if name not in (*LINE_FIELDS, *OPTIONAL_FIELDS)]
     return labels_that_apply(
         {
             **{f"missing_{name}": F.isnull(name) for name in required},
@@ -43,7 +40,7 @@ def _json_object(names: Iterable[str]) -> Column:
     """Compact JSON with sorted names. ``to_json`` leaves SQL nulls out, but writes a JSON null."""
 
     def member(name: str) -> Column:
-        if name not in _LINE_FIELDS:
+        if name not in LINE_FIELDS:
             return F.col(name)
         return F.coalesce(F.col(name).cast("variant"), F.parse_json(F.lit("null"))).alias(name)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from eventlake.functions.json import ALL_MEMBERS, is_int32_literal, json_type, with_members
+from eventlake.functions.json import ALL_MEMBERS, is_absent, is_int32_literal, is_number, is_string, with_members
 from eventlake.runtime import cached
 from eventlake.schema import MESSAGE, TEXT, extended
 from eventlake.sources.registry import Contract, ContractField
@@ -20,16 +20,14 @@ INVALID_MESSAGES = TableSpec(
     extended(MESSAGE, ("violations", _VIOLATIONS, "Each violated field and what is wrong with it")),
 )
 
-# The JSON type that each field type of a contract needs.
-_JSON_TYPES = {"string": "string", "enum": "string", "int": "number", "double": "number"}
+# The JSON values that each field type of a contract takes.
+_FITS = {"string": is_string, "enum": is_string, "int": is_int32_literal, "double": is_number}
 
 
-def _violation(field: ContractField, found_type: Column) -> Column:
+def _violation(field: ContractField) -> Column:
     member = F.col("members")[field.name]
-    verdict = F.when(found_type == "null", None if field.nullable else "missing")
-    verdict = verdict.when(found_type != _JSON_TYPES[field.kind], "wrong_type")
-    if field.kind == "int":
-        return verdict.when(~is_int32_literal(member), "wrong_type")
+    verdict = F.when(is_absent(member), None if field.nullable else "missing")
+    verdict = verdict.when(~_FITS[field.kind](member), "wrong_type")
     if field.kind == "enum":
         return verdict.when(~member.cast(TEXT).isin(*field.symbols), "not_in_enum")
     return verdict
@@ -45,16 +43,16 @@ def with_violations(messages: DataFrame, contract: Contract | None) -> DataFrame
     A field is 'missing', of the 'wrong_type' or 'not_in_enum'; a body that is no JSON object violates
     '$' as 'not_object'. Members that the contract does not declare pass, as do fields of unknown types.
     """
-    fields = [field for field in (contract.fields if contract else ()) if field.kind in _JSON_TYPES]
-    found = {f"_type_{place}": field for place, field in enumerate(fields)}
-    parsed = with_members(messages, "msg_value", ALL_MEMBERS).withColumns(
-        {column: json_type(F.col("members")[field.name]) for column, field in found.items()}
+    fields = contract.fields if contract else ()
+    verdicts = {field.name: _violation(field) for field in fields if field.kind in _FITS}
+    entries = F.array(*[_entry(name, verdict) for name, verdict in verdicts.items()]).cast(_VIOLATIONS)
+    # Spark interprets a lambda, so compiled code first rules out the many messages without a violation.
+    violations = (
+        F.when(F.isnull("members"), F.array(_entry("$", F.lit("not_object"))))
+        .when(F.concat_ws("", *verdicts.values()) == "", F.array())
+        .otherwise(F.filter(entries, lambda entry: entry["violation"].isNotNull()))
     )
-    entries = F.array(*[_entry(field.name, _violation(field, F.col(column))) for column, field in found.items()])
-    not_object = F.array(_entry("$", F.lit("not_object")))
-    verdicts = F.when(F.isnull("members"), not_object).otherwise(entries.cast(_VIOLATIONS))
-    violations = F.filter(verdicts, lambda entry: entry["violation"].isNotNull())
-    return parsed.select(*messages.columns, violations.alias("violations"))
+    return with_members(messages, "msg_value", ALL_MEMBERS).select(*messages.columns, violations.alias("violations"))
 
 
 def validate(messages: DataFrame, contract: Contract | None, warehouse: Warehouse) -> DataFrame:

@@ -11,15 +11,17 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.time import at, plus_seconds, seconds_between, utc_now, within
+from eventlake.functions.time import WEEK, at, plus_seconds, seconds_between, utc_now, whole_minute
 from eventlake.lake.checkpoints import Checkpoint, CheckpointStore, JobKey
+from eventlake.lake.origins import ExportSource
 from eventlake.lake.tables import DEFAULT_TARGET, lake_spec, to_lake
-from eventlake.runtime import concurrently
+from eventlake.operators.running import with_running
+from eventlake.runtime import cached, concurrently
 from eventlake.schema import same_columns
-from eventlake.sources.table import SchemaMismatch, Table, day_of
+from eventlake.sources.table import SchemaMismatch, Table
 from eventlake.sources.warehouse import BRONZE, DATABASES, Warehouse, check_table_name
 
 log = logging.getLogger(__name__)
@@ -60,43 +62,6 @@ class ExportedWindow(NamedTuple):
     row_count: int
 
 
-class ExportSource:
-    """Events to export, given as a DataFrame."""
-
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
-
-    def between(self, start: datetime, end: datetime) -> DataFrame:
-        return self.rows.where(within("ingested_at", start, end))
-
-    def extent(self) -> tuple[datetime | None, datetime | None]:
-        """The minutes of the oldest and the newest row; None if there is no row."""
-        ends = self.rows.agg(F.min("ingested_at"), F.max("ingested_at")).first()
-        return tuple(moment and _whole_minute(moment) for moment in ends)
-
-
-class DatedSource(ExportSource):
-    """A stored table with a folder per ingestion day, of which only the days in question are opened."""
-
-    def __init__(self, table: Table):
-        self.table = table
-        days = {day_of(folder) for folder in table.folders()} - {None}
-        outermost = {min(days), max(days)} if days else set()
-        super().__init__(table.read(table.folders(on_days=outermost.__contains__)))
-
-    def between(self, start: datetime, end: datetime) -> DataFrame:
-        folders = self.table.folders(on_days=lambda day: day is not None and start.date() <= day <= end.date())
-        return self.table.read(folders).where(within("ingested_at", start, end))
-
-
-def stored_source(table: Table) -> ExportSource:
-    return DatedSource(table) if table.spec.dated_by == "ingested_at" else ExportSource(table.read())
-
-
-def _whole_minute(moment: datetime) -> datetime:
-    return moment.replace(second=0, microsecond=0)
-
-
 class Exporter:
     """Runs export jobs. It keeps no state of its own: every run starts from what is stored."""
 
@@ -175,25 +140,25 @@ class Exporter:
             self.checkpoints.save([self._checkpoint(job, last)])
         return _window_report(lake.read(written), start, job.window, windows, rows_before)
 
-    def next_window(self, job: ExportJob, checkpoint: Checkpoint | None) -> ExportedWindow:
-        """The window that a run from this checkpoint exports."""
-        source = self.sources[job.source_table]
+    def next_window(self, job: ExportJob, checkpoint: Checkpoint | None) -> tuple[datetime, datetime]:
+        """The start and the end of the window that a run from this checkpoint exports."""
         if checkpoint and checkpoint.last_success_end:
             end = checkpoint.last_success_end + job.window
         else:
-            _, newest = source.extent()
-            end = newest + timedelta(minutes=1) if newest else _whole_minute(self.clock())
-        return ExportedWindow(end - job.window, end, source.between(end - job.window, end).count())
+            _, newest = self.sources[job.source_table].extent()
+            end = newest + timedelta(minutes=1) if newest else whole_minute(self.clock())
+        return end - job.window, end
 
     def _append_next(self, job: ExportJob, checkpoint: Checkpoint | None) -> ExportedWindow:
         lake = self._prepared_lake(job)
         if unsaved := self._unsaved_window(job, checkpoint):
             log.info("%s holds %s to %s already", job.target_table, unsaved.start, unsaved.end)
             return unsaved
-        window = self.next_window(job, checkpoint)
-        if window.row_count:
-            rows = self.sources[job.source_table].between(window.start, window.end)
-            self._publish(job, checkpoint, window, lake.write(to_lake(rows)))
+        start, end = self.next_window(job, checkpoint)
+        with cached(to_lake(self.sources[job.source_table].between(start, end))) as rows:
+            window = ExportedWindow(start, end, rows.count())
+            if window.row_count:
+                self._publish(job, checkpoint, window, lake.write(rows))
         log.info("%s: %s to %s, %d rows", job.target_table, *window)
         return window
 
@@ -241,12 +206,20 @@ def _window_report(appended: DataFrame, start: datetime, window: timedelta, coun
     length = int(window.total_seconds())
     counted = appended.groupBy(F.floor(seconds_between(at(start), "ingested_at") / length).alias("id")).count()
     windows = appended.sparkSession.range(count).join(counted, "id", "left").fillna(0)
-    # One row per window is left by now, a few hundred per day, so a single running sum is no burden.
-    return windows.select(
+    grown = with_running(
+        windows,
+        F.sum,
+        {"appended": F.col("count")},
+        keys=[],
+        block=F.floor(F.col("id") * length / WEEK),
+        order=["id"],
+        include_own_row=True,
+    )
+    return grown.select(
         plus_seconds(at(start), F.col("id") * length).alias("window_start"),
         plus_seconds(at(start), (F.col("id") + 1) * length).alias("window_end"),
         F.col("count").alias("row_count"),
-        (F.sum("count").over(Window.orderBy("id")) + rows_before).alias("lake_rows"),
+        (F.col("appended") + rows_before).alias("lake_rows"),
     )
 
 

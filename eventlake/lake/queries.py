@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.lake import compaction, reconcile
 from eventlake.lake.checkpoints import Checkpoint, CheckpointStore, backlog
-from eventlake.lake.export import Exporter, ExportJob, ExportSource, export_once
+from eventlake.lake.export import Exporter, ExportJob, export_once
+from eventlake.lake.origins import DeduplicatedSource, ExportSource
 from eventlake.lake.tables import adopt
-from eventlake.plans.layers import bronze_of, silver_of, silver_stamps
-from eventlake.runtime import materialise, small_frame
+from eventlake.plans.layers import bronze_of, silver_stamps
+from eventlake.runtime import small_frame
 from eventlake.sources import dataset
 from eventlake.sources.warehouse import BRONZE, CHECKPOINTS, SILVER, Warehouse
 
@@ -54,10 +55,8 @@ def lake_export_next_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_export_all_jobs(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Export one window for every registered job and for the backup job; return the checkpoints."""
-    sources = {
-        BRONZE.name: ExportSource(bronze_of(spark, data_dir)),
-        SILVER.name: ExportSource(materialise(silver_of(spark, data_dir))),
-    }
+    bronze = bronze_of(spark, data_dir)
+    sources = {BRONZE.name: ExportSource(bronze), SILVER.name: DeduplicatedSource(bronze)}
     warehouse = Warehouse.scratch(spark)
     warehouse.table(CHECKPOINTS).replace(dataset.job_checkpoints(spark, data_dir))
     Exporter(warehouse, sources, clock=lambda: run_time).run_all([BACKUP_JOB])
@@ -71,10 +70,11 @@ def lake_export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = observer.checkpoints.get(MAIN_JOB.key)
     for number, store in enumerate([CheckpointStore, _UnwritableCheckpoints, CheckpointStore, CheckpointStore], 1):
         window = observer.next_window(MAIN_JOB, checkpoint)
+        window_rows = observer.sources[MAIN_JOB.source_table].between(*window).count()
         exit_code = export_once(Exporter(warehouse, observer.sources, store(warehouse)), MAIN_JOB)
         checkpoint = observer.checkpoints.get(MAIN_JOB.key)
         lake_rows = None if exit_code else observer.lake(MAIN_JOB).read().count()
-        runs.append((number, *window, exit_code, checkpoint and checkpoint.last_success_end, lake_rows))
+        runs.append((number, *window, window_rows, exit_code, checkpoint and checkpoint.last_success_end, lake_rows))
     return small_frame(
         spark,
         runs,

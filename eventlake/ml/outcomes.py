@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.measures import amount, first_event, is_type, or_zero
-from eventlake.functions.time import HOUR, at, period_number
+from eventlake.functions.time import MINUTE, at, period_number
 from eventlake.ml import classifier
 from eventlake.operators.running import with_running
 from eventlake.runtime import materialise, union_all
@@ -45,7 +45,7 @@ def session_examples(silver: DataFrame) -> DataFrame:
         F.sum,
         {"visits": 1 - F.col("is_purchase"), "purchases": F.col("is_purchase")},
         keys=["user_id"],
-        block=period_number("time", HOUR),
+        block=period_number("time", MINUTE),
         order=["time", "is_purchase", "first.event_id"],
         include_own_row=False,
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.operators.skew import HotKeys, hot_keys, salted_join
 from eventlake.runtime import materialise
 
 
@@ -12,12 +13,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one type; direction, repeats and loops do not matter. This alternates the
     large-star and small-star steps of Kiveris et al. (2014), which never add to the number of edges and
     need a logarithmic number of passes even on a long chain. A hub's neighbours are only ever reduced
-    with ``min`` and joined, never gathered.
+    with ``min`` and joined with a salt, never gathered.
     """
     one, other = edges.columns
     links = materialise(_downward(edges.select(F.greatest(one, other), F.least(one, other))))
     while not _only_stars(links):
-        links = materialise(_small_star(_large_star(links)))
+        hubs = hot_keys(_ends(links).select("node"))
+        links = materialise(_small_star(_large_star(links, hubs), hubs))
     return links.toDF("node", "component")
 
 
@@ -25,24 +27,27 @@ def _downward(edges: DataFrame) -> DataFrame:
     return edges.toDF("high", "low").where("high > low").distinct()
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.posexplode(F.array("low", "high")).alias("points", "node"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _with_lowest_neighbour(links: DataFrame, end: str, hubs: HotKeys) -> DataFrame:
+    """Add the ``lowest`` of the nodes that one end of each link points at; null if it points at none."""
+    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    return salted_join(links, lowest.withColumnRenamed("node", end), [end], "left", hubs)
+
+
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Attach each node's higher neighbours to the lowest among it and its neighbours."""
-    joined = links.join(_lowest_neighbours(links), F.col("low") == F.col("node"), "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+    return _with_lowest_neighbour(links, "low", hubs).select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
-    joined = links.join(_lowest_neighbours(links), F.col("high") == F.col("node"))
-    return _downward(joined.select(F.explode(F.array("high", "low")), "lowest"))
+    return _downward(_with_lowest_neighbour(links, "high", hubs).select(F.explode(F.array("high", "low")), "lowest"))
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node either points at exactly one lower node or is only pointed at."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("points", "node"))
-    degrees = ends.groupBy("node").agg(F.sum("points").alias("outgoing"), F.count("*").alias("edges"))
+    degrees = _ends(links).groupBy("node").agg(F.sum("points").alias("outgoing"), F.count("*").alias("edges"))
     return degrees.where("outgoing > 0 AND edges > 1").isEmpty()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.operators.skew import salted_join
 from eventlake.runtime import materialise
 
 _ITEMS_PER_TILE = 256
@@ -20,7 +21,7 @@ def repeated_pairs(lines: DataFrame) -> DataFrame:
     two withheld baskets only the smaller can hold both items, which one lookup settles.
     """
     sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = lines.join(sizes, "basket")
+    sized = salted_join(lines, sizes, ["basket"])
     items = materialise(
         sized.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("withheld"))

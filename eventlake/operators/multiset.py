@@ -1,4 +1,8 @@
-"""Comparisons of tables in which repeats count and nulls are alike."""
+"""Comparisons of tables in which repeats count and nulls are alike.
+
+A row is represented by two independent 64-bit hashes, so that a comparison moves sixteen bytes of it
+however wide it is. Among a trillion different rows, the chance that any two are confused is about 1e-15.
+"""
 
 from collections.abc import Mapping
 
@@ -7,9 +11,14 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.measures import or_zero
 
+_HASHES = ("_first_hash", "_second_hash")
+
 
-def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)))
+def _fingerprinted(left: DataFrame, right: DataFrame) -> DataFrame:
+    both = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)))
+    # Spark's hash skips nulls, so a value that moved to a null neighbour would go unnoticed without flags.
+    content = [*left.columns, *map(F.isnull, left.columns)]
+    return both.withColumns({name: F.xxhash64(F.lit(seed), *content) for seed, name in enumerate(_HASHES)})
 
 
 def compare(left: DataFrame, right: DataFrame, by: Mapping[str, Column] | None = None) -> DataFrame:
@@ -18,13 +27,14 @@ def compare(left: DataFrame, right: DataFrame, by: Mapping[str, Column] | None =
     The result has one row for each value of the named expressions ``by``, or one in all. Copies of a row
     are counted before the shuffle, so their number does not matter.
     """
+    by = by or {}
     copies = (
-        _side_by_side(left, right)
-        .groupBy(*left.columns)
+        _fingerprinted(left, right)
+        .groupBy(*_HASHES, *[value.alias(name) for name, value in by.items()])
         .agg(F.count_if("_left").alias("_in_left"), F.count_if(~F.col("_left")).alias("_in_right"))
     )
     surplus = F.col("_in_left") - F.col("_in_right")
-    return copies.groupBy(*[value.alias(name) for name, value in (by or {}).items()]).agg(
+    return copies.groupBy(*by).agg(
         or_zero(F.sum("_in_left")).alias("left_rows"),
         or_zero(F.sum("_in_right")).alias("right_rows"),
         or_zero(F.sum(F.greatest(surplus, F.lit(0)))).alias("left_only"),
@@ -33,12 +43,10 @@ def compare(left: DataFrame, right: DataFrame, by: Mapping[str, Column] | None =
 
 
 def same_checksum(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables agree in row count and in the sum of their rows' 64-bit hashes.
+    """Whether two tables agree in row count and in the sums of their rows' hashes.
 
     This shuffles no rows, which makes it the affordable way to confirm a copy.
     """
-    # Spark's hash skips nulls, so a value that moved to a null neighbour would go unnoticed without flags.
-    row_hash = F.xxhash64(*left.columns, *[F.isnull(name) for name in left.columns])
     sign = F.when(F.col("_left"), 1).otherwise(-1)
-    balance = _side_by_side(left, right).agg(F.sum(sign), F.sum(row_hash.cast("decimal(20,0)") * sign))
-    return not any(balance.first())
+    hash_sums = [F.sum(F.col(name).cast("decimal(20,0)") * sign) for name in _HASHES]
+    return not any(_fingerprinted(left, right).agg(F.sum(sign), *hash_sums).first())

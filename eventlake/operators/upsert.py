@@ -3,9 +3,8 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from eventlake.runtime import fits_broadcast
+from eventlake.operators.prefilter import selective_join, split_repeats
 from eventlake.sources.table import Marks, Table
 
 
@@ -16,26 +15,15 @@ def upsert(
     combine: Callable[[DataFrame], DataFrame],
     marks: Marks | None = None,
 ) -> None:
-    """Merge a batch into a table of one row per key; ``combine`` reduces rows to one per key.
+    """Merge a stored or cached batch into a table of one row per key.
 
-    A scan of the key column finds the folders that hold a key of the batch, however old they are, and
-    only those are rewritten. A batch of new keys rewrites nothing. If the batch's keys are few enough to
-    broadcast, the other rows of those folders are copied without a shuffle.
+    ``combine`` reduces rows to one per key, and must leave a key's only row as it is. A scan of the key
+    column finds the folders that hold a key of the batch, however old they are, and only those are
+    rewritten. Rows whose key has no rival are copied without a shuffle.
     """
     if table.has(marks):
         return
     batch = batch.select(*table.spec.schema.names)
-    if not table.folders():
-        table.append(combine(batch), marks)
-        return
-    keys = batch.select(key)
-    few_keys = fits_broadcast(keys)
-    keys = F.broadcast(keys) if few_keys else keys.distinct()
-    touched = table.folders_holding(keys)
-    stored = table.read(touched)
-    if few_keys:
-        contested, others = stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti")
-        merged = combine(contested.unionByName(batch)).unionByName(others)
-    else:
-        merged = combine(stored.unionByName(batch))
-    table.exchange(touched, merged, marks)
+    touched = table.folders_of(lambda stored: selective_join(stored, batch.select(key), key, "left_semi"))
+    alone, rivals = split_repeats(table.read(touched).unionByName(batch), key, batch.count() if touched else None)
+    table.exchange(touched, alone.unionByName(table.regrouped(combine(rivals))), marks)

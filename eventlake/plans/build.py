@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from eventlake.functions.measures import money_sum, or_zero, revenue
 from eventlake.operators import multiset
 from eventlake.plans.bootstrap import bootstrap
-from eventlake.plans.evolution import fitted_to, silver_table
-from eventlake.plans.layers import GOLD_MODELS, GoldModel, to_bronze, to_silver
+from eventlake.plans.layers import GOLD_MODELS, GoldModel, to_bronze
+from eventlake.plans.silver import rebuild_silver
 from eventlake.quality.data_tests import TEST_RESULTS, declared_for, evaluate, evaluate_declared, offends
 from eventlake.runtime import concurrently, union_all
 from eventlake.schema import EVENT, MONEY
@@ -38,8 +38,8 @@ def _write_layers(warehouse: Warehouse, landed: DataFrame, gold: Sequence[GoldMo
     """Replace one layer after the other, each from the stored one before it, pausing after each."""
     bronze = warehouse.table(BRONZE).replace(to_bronze(landed))
     yield [bronze]
-    silver = silver_table(warehouse)
-    yield [silver.replace(fitted_to(silver, to_silver(bronze.read())))]
+    silver = rebuild_silver(warehouse, bronze.read())
+    yield [silver]
     events = silver.read()
     yield concurrently(
         warehouse.spark, lambda model: warehouse.table(model.spec).replace(model.from_silver(events)), gold

@@ -1,20 +1,14 @@
 """Handles the optional fields of newer messages, which reach the warehouse only inside raw_payload."""
 
-from dataclasses import replace
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from eventlake.functions.json import canonical_text, exact_members, may_name, text_members, with_members
-from eventlake.ingest.parsing import is_accepted, parse_messages
-from eventlake.schema import EVENT, OPTIONAL, OPTIONAL_FIELDS, same_columns
-from eventlake.sources.table import Table
-from eventlake.sources.warehouse import SILVER, Warehouse
-
-WIDE_SILVER = replace(SILVER, schema=StructType(EVENT.fields + OPTIONAL.fields))
+from eventlake.ingest.parsing import is_accepted, is_object
+from eventlake.schema import OPTIONAL_FIELDS
 
 _PRESENCE_FLAGS = {"has_campaign": "campaign_id", "has_voucher": "voucher_code", "has_city": "shipping_city"}
 
@@ -25,33 +19,15 @@ def with_optional_fields(events: DataFrame, names: tuple[str, ...] = OPTIONAL_FI
     return parsed.withColumns({name: F.col("members")[name] for name in names}).drop("members")
 
 
-def backfill_optional_fields(warehouse: Warehouse) -> Table:
-    """Widen stored silver by the optional fields, filled for all history, in one pass without a shuffle."""
-    widened = with_optional_fields(warehouse.read(SILVER))
-    table = warehouse.table(WIDE_SILVER)
-    return table.replace(widened, table.snapshot().marks)
-
-
-def silver_table(warehouse: Warehouse) -> Table:
-    """Silver as it is stored. Once it has been widened, rebuilds and merges keep it so."""
-    stored = warehouse.table(SILVER).snapshot().schema
-    return warehouse.table(WIDE_SILVER if same_columns(stored, WIDE_SILVER.schema) else SILVER)
-
-
-def fitted_to(silver: Table, events: DataFrame) -> DataFrame:
-    """Give events the optional columns if this silver table has them."""
-    return with_optional_fields(events) if silver.spec == WIDE_SILVER else events
-
+def message_shapes(prepared: DataFrame) -> DataFrame:
+    """Per combination of optional fields: the messages, those that land, and those that keep the fields.
 
-def message_shapes(messages: DataFrame) -> DataFrame:
-    """Per combination of optional fields: the messages, those that land, and those that keep the fields."""
-    optional = exact_members(OPTIONAL_FIELDS)
-    objects = parse_messages(messages, also=optional).where(F.col("members").isNotNull())
-    sent = {name: canonical_text(F.col("members")[name]) for name in OPTIONAL_FIELDS}
-    kept = [canonical_text(F.col("payload")[name]) == value for name, value in sent.items()]
+    The messages must have been prepared for landing with ``keep=OPTIONAL_FIELDS``.
+    """
+    kept = [canonical_text(F.col("payload")[name]) == F.col(name) for name in OPTIONAL_FIELDS]
     return (
-        with_members(objects, "raw_payload", optional, "payload")
-        .groupBy(*[(sent[name] != "null").alias(flag) for flag, name in _PRESENCE_FLAGS.items()])
+        with_members(prepared.where(is_object()), "raw_payload", exact_members(OPTIONAL_FIELDS), "payload")
+        .groupBy(*[(F.col(name) != "null").alias(flag) for flag, name in _PRESENCE_FLAGS.items()])
         .agg(
             F.count("*").alias("messages"),
             F.count_if(is_accepted()).alias("landed_rows"),

@@ -4,21 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.measures import COUNTED_TYPE, money_sum, sums
-from eventlake.operators.upsert import upsert
-from eventlake.plans.evolution import fitted_to, silver_table
-from eventlake.plans.layers import (
-    GOLD_MODELS,
-    PREFERENCE,
-    GoldModel,
-    identifiable,
-    latest_deliveries,
-    minute_figures,
-    to_bronze,
-    to_silver,
-)
-from eventlake.runtime import broadcast_if_small, concurrently, materialise, union_all
-from eventlake.schema import EVENT_COLUMNS, MINUTE_FIGURES
-from eventlake.sources.table import Marks, Table, TableSpec
+from eventlake.plans.layers import GOLD_MODELS, GoldModel, minute_figures, to_bronze
+from eventlake.plans.silver import merge_into_silver, rebuild_silver, silver_table
+from eventlake.runtime import concurrently, union_all
+from eventlake.schema import MINUTE_FIGURES
+from eventlake.sources.table import Table, TableSpec
 from eventlake.sources.warehouse import BRONZE, LANDING, SILVER, Warehouse
 
 MINUTE_TOTALS = TableSpec(
@@ -27,12 +17,6 @@ MINUTE_TOTALS = TableSpec(
 _ADDITIVE = tuple(MINUTE_FIGURES.names[1:])
 
 
-def merge_into_silver(warehouse: Warehouse, bronze_batch: DataFrame, marks: Marks | None = None) -> None:
-    """Upsert deliveries. A stale one never replaces a newer row, so merging twice changes nothing."""
-    silver = silver_table(warehouse)
-    upsert(silver, fitted_to(silver, bronze_batch), "event_id", latest_deliveries, marks)
-
-
 def refresh_layers(warehouse: Warehouse) -> list[Table]:
     """Carry what has landed since the last refresh through bronze, silver and gold; return these tables.
 
@@ -53,32 +37,13 @@ def refresh_layers(warehouse: Warehouse) -> list[Table]:
     else:
         bronze.append(news, marks)
     if (news := news_for(silver)) is None:
-        silver.replace(fitted_to(silver, to_silver(bronze.read())), marks)
+        rebuild_silver(warehouse, bronze.read(), marks)
     else:
         merge_into_silver(warehouse, news, marks)
     refresh_gold(warehouse)
     return [bronze, silver, *(warehouse.table(model.spec) for model in GOLD_MODELS)]
 
 
-def with_merge_actions(before: DataFrame, bronze_batch: DataFrame, after: DataFrame) -> DataFrame:
-    """Label each row of silver after a merge as 'inserted', 'updated' or 'unchanged' by that batch."""
-    arrivals = identifiable(bronze_batch)
-    contested = before.join(broadcast_if_small(arrivals.select("event_id").distinct()), "event_id", "left_semi")
-    row = F.struct(*PREFERENCE)
-    best = (
-        union_all(
-            [contested.select("event_id", row.alias("stored")), arrivals.select("event_id", row.alias("new"))]
-        )
-        .groupBy("event_id")
-        .agg(F.max("stored").alias("stored"), F.max("new").alias("new"))
-    )
-    action = F.when(F.isnull("stored"), "inserted").when(F.col("new") > F.col("stored"), "updated")
-    changes = materialise(best.select("event_id", action.alias("merge_action")).dropna())
-    return after.join(broadcast_if_small(changes), "event_id", "left").select(
-        *EVENT_COLUMNS, F.coalesce("merge_action", F.lit("unchanged")).alias("merge_action")
-    )
-
-
 def refresh_gold(warehouse: Warehouse) -> None:
     """Bring the gold tables in line with stored silver.
 

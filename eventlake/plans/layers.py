@@ -2,23 +2,26 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from eventlake.functions.measures import COUNTED_TYPE, cancellation_rate, is_type, or_zero, revenue, type_counts
 from eventlake.functions.time import MINUTE, period_number, period_start
+from eventlake.operators.prefilter import split_repeats
 from eventlake.operators.ranking import greatest_per_key
-from eventlake.operators.repeats import split_repeats
 from eventlake.runtime import union_all
 from eventlake.schema import EVENT, EVENT_COLUMNS, FUNNEL_COUNTS, MINUTE_FIGURES, ORDER_COUNTS
 from eventlake.sources import dataset
 from eventlake.sources.table import TableSpec
 from eventlake.sources.warehouse import GOLD_CANCELLATION, GOLD_FUNNEL, GOLD_REVENUE, Warehouse
 
-_LOWER_CASE = ("event_type", "status", "payment_method", "device", "source")
-_UPPER_CASE = ("currency",)
-_EMPTY_MEANS_NULL = ("order_id", "product_id")
+# What bronze does to a column beyond giving it its declared type.
+_CANONICAL = {
+    **dict.fromkeys(("event_type", "status", "payment_method", "device", "source"), "lower({})"),
+    **dict.fromkeys(("order_id", "product_id"), "nullif({}, '')"),
+    "currency": "upper({})",
+}
 
 # Among the deliveries of an event, the greatest in these columns wins. The two clocks decide; the other
 # columns only make the choice total, so that reruns, merges and streams all pick the same row.
@@ -28,21 +31,15 @@ PREFERENCE = tuple(dict.fromkeys((*_CLOCKS, "raw_payload", *EVENT_COLUMNS[1:])))
 GOLD_COLUMNS = (*FUNNEL_COUNTS, "gross_revenue", *ORDER_COUNTS, "cancellation_rate")
 
 
-def _canonical(field: StructField) -> Column:
-    value = F.col(field.name).try_cast(field.dataType.simpleString())
-    if field.name in _LOWER_CASE:
-        return F.lower(value)
-    if field.name in _UPPER_CASE:
-        return F.upper(value)
-    if field.name in _EMPTY_MEANS_NULL:
-        return F.nullif(value, F.lit(""))
-    return value
+def _canonical(field: StructField) -> str:
+    typed = f"try_cast({field.name} AS {field.dataType.simpleString()})"
+    return f"{_CANONICAL.get(field.name, '{}').format(typed)} AS {field.name}"
 
 
 def to_bronze(landed: DataFrame) -> DataFrame:
     """Give the event columns of landed rows canonical types and case. No row is dropped or shuffled."""
     present = set(landed.columns)
-    return landed.select(*[_canonical(field).alias(field.name) for field in EVENT if field.name in present])
+    return landed.selectExpr(*[_canonical(field) for field in EVENT if field.name in present])
 
 
 def identifiable(bronze: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.ingest.landing import land, prepare
 from eventlake.ingest.parsing import landed_rows
-from eventlake.plans import build, evolution, incremental, layers
+from eventlake.plans import build, evolution, incremental, layers, silver
 from eventlake.plans.bootstrap import bootstrap, describe_catalog
 from eventlake.plans.layers import bronze_of, gold_side_by_side, silver_of, to_bronze
-from eventlake.runtime import concurrently, materialise, small_frame
+from eventlake.runtime import cached, concurrently, materialise, small_frame
 from eventlake.schema import OPTIONAL_FIELDS
 from eventlake.sources import dataset
 from eventlake.sources.warehouse import BRONZE, CHECKPOINTS, LANDING, SILVER, Warehouse
@@ -16,7 +16,7 @@ from eventlake.streaming.load import load_stored_messages
 
 def _with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    warehouse.table(SILVER).replace(silver_of(spark, data_dir))
+    silver.rebuild_silver(warehouse, bronze_of(spark, data_dir))
     return warehouse
 
 
@@ -98,15 +98,16 @@ def schema_evolution_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every table refuses rows that differ from its declared schema, so the build itself is part of the check.
     """
-    warehouse, messages = Warehouse.scratch(spark), dataset.topic_messages(spark, data_dir)
-    land(warehouse, prepare(messages))
+    warehouse = Warehouse.scratch(spark)
+    messages = materialise(prepare(dataset.topic_messages(spark, data_dir), keep=OPTIONAL_FIELDS))
+    land(warehouse, messages)
     build.build(warehouse, warehouse.read(LANDING))
     return evolution.message_shapes(messages)
 
 
 def evolved_columns_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote the optional payload fields to columns of stored silver, and show them per event."""
-    widened = evolution.backfill_optional_fields(_with_silver(spark, data_dir))
+    widened = silver.backfill_optional_fields(_with_silver(spark, data_dir))
     return widened.read().select("event_id", "event_type", "event_time", *OPTIONAL_FIELDS)
 
 
@@ -114,8 +115,8 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the messages into stored silver, and return it with what the merge did to each row."""
     warehouse, batch = _with_silver(spark, data_dir), _new_deliveries(spark, data_dir)
     before = warehouse.read(SILVER)
-    incremental.merge_into_silver(warehouse, batch)
-    return incremental.with_merge_actions(before, batch, warehouse.read(SILVER))
+    silver.merge_into_silver(warehouse, batch)
+    return silver.with_merge_actions(before, batch, warehouse.read(SILVER))
 
 
 def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,8 @@ def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = Warehouse.scratch(spark)
     warehouse.table(LANDING).append(dataset.raw_events(spark, data_dir))
     incremental.refresh_layers(warehouse)
-    land(warehouse, prepare(dataset.topic_messages(spark, data_dir)))
+    with cached(prepare(dataset.topic_messages(spark, data_dir))) as messages:
+        land(warehouse, messages)
     return build.control_totals(incremental.refresh_layers(warehouse))
 
 
@@ -132,6 +134,6 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _with_silver(spark, data_dir)
     incremental.refresh_gold(warehouse)
     old_gold = gold_side_by_side(warehouse)
-    incremental.merge_into_silver(warehouse, _new_deliveries(spark, data_dir))
+    silver.merge_into_silver(warehouse, _new_deliveries(spark, data_dir))
     incremental.refresh_gold(warehouse)
     return incremental.changed_figures(old_gold, gold_side_by_side(warehouse))

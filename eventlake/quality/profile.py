@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.measures import or_zero
 from eventlake.functions.time import MINUTE, date_of, period_number
+from eventlake.operators.prefilter import split_repeats
 from eventlake.operators.ranking import top_per_key
-from eventlake.operators.repeats import split_repeats
 from eventlake.plans.layers import GOLD_MODELS, latest_deliveries, silver_stamps
 from eventlake.runtime import small_frame, union_all
-from eventlake.schema import EVENT_COLUMNS
+from eventlake.schema import EVENT_COLUMNS, TEXT_WIDTHS
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -47,6 +47,20 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def width_overflows(rows: DataFrame, widths: Mapping[str, int] = TEXT_WIDTHS) -> DataFrame:
+    """Per text column, the values that exceed its agreed width. Parquet holds them; a VARCHAR would not."""
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(width).alias("allowed_bytes"),
+            F.max(F.octet_length(name)).alias("max_bytes"),
+            F.count_if(F.octet_length(name) > width).alias("oversized_rows"),
+        )
+        for name, width in widths.items()
+    ]
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def repeated_ids(bronze: DataFrame) -> DataFrame:
     """Every event id with several deliveries, and how far these disagree.
 

@@ -63,6 +63,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(dataset.raw_events(spark, data_dir))
 
 
+def column_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the landed values that are wider than their column is agreed to be."""
+    return profile.width_overflows(dataset.raw_events(spark, data_dir))
+
+
 def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every event id that was delivered more than once."""
     return profile.repeated_ids(bronze_of(spark, data_dir))

@@ -21,6 +21,17 @@ CONTROL_ROWS = 100_000
 _ROW_OVERHEAD_BYTES = 32
 _PARALLEL_STEPS = 8
 
+# Ids and JSON texts hardly repeat and no filter uses the range of a JSON text, so dictionaries and
+# statistics for them only slow the write. Bounded row groups let several tasks share one file.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.row.count.limit": "100000",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in ("event_id", "msg_key", "raw_payload", "msg_value")},
+    **{f"parquet.column.statistics.enabled#{name}": "false" for name in ("raw_payload", "msg_value")},
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -41,6 +52,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, shared).make_temporary(f"eventlake-{purpose}")
 
 
+@contextmanager
+def brief_scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new scratch folder that is removed as soon as the block ends."""
+    parent = scratch_folder(spark, purpose)
+    try:
+        yield (parent / purpose).make()
+    finally:
+        parent.remove(purpose)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back.
 
@@ -48,7 +69,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows').path}/data"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -31,6 +31,9 @@ PAYMENT_METHODS = ("card", "paypal", "bank_transfer", "cash_on_delivery")
 DEVICES = ("web", "ios", "android")
 SOURCES = ("direct", "email", "ads", "organic")
 
+# Fields that only events about an order line fill. Elsewhere they are sent as explicit nulls.
+LINE_FIELDS = ("order_id", "product_id", "quantity", "price")
+
 # Fields of newer message versions. They have no column in the landing table and live in raw_payload.
 OPTIONAL_FIELDS = ("campaign_id", "voucher_code", "shipping_city")
 
@@ -84,6 +87,21 @@ EVENT = described(
 EVENT_COLUMNS = tuple(EVENT.names)
 REQUIRED_COLUMNS = ("event_id", "event_type", "event_time", "user_id", "session_id", "ingested_at")
 
+# The widths in bytes that consumers with fixed-width text columns can count on.
+TEXT_WIDTHS = {
+    "event_id": 64,
+    "event_type": 32,
+    "user_id": 64,
+    "session_id": 64,
+    "order_id": 64,
+    "product_id": 64,
+    "currency": 8,
+    "status": 32,
+    "payment_method": 32,
+    "device": 32,
+    "source": 32,
+}
+
 # The event as its own payload holds it: everything but the payload.
 PAYLOAD = StructType([field for field in EVENT if field.name != "raw_payload"])
 

@@ -1,20 +1,39 @@
-"""Looks up the event contract in the table of registered schemas."""
+"""The table of registered message schemas: looking up the event contract, and registering a new version."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.runtime import small_frame
+from eventlake.schema import EVENT_TYPES, LAKE_EVENT, LINE_FIELDS, OPTIONAL_FIELDS, REGISTRY, STATUSES, TIME
+from eventlake.sources.table import Table, TableSpec
+
 EVENT_SUBJECT = "ecommerce_events-value"
 
+SCHEMAS = TableSpec("meta.schema_registry", "Every version of each message schema", REGISTRY)
+
+
+class IncompatibleSchema(Exception):
+    """A new version would reject messages that the version before it accepts."""
+
 
 @dataclass(frozen=True)
 class ContractField:
+    """A declared member. ``kind`` is 'string', 'int', 'double' or 'enum'; only the last has ``symbols``."""
+
     name: str
     kind: str | None
     nullable: bool
     symbols: tuple[str, ...] = ()
 
+    def accepts_all_of(self, earlier: "ContractField | None") -> bool:
+        if earlier is None:
+            return self.nullable
+        fits = self.kind == earlier.kind and set(earlier.symbols) <= set(self.symbols)
+        return fits and (self.nullable or not earlier.nullable)
+
 
 @dataclass(frozen=True)
 class Contract:
@@ -23,6 +42,20 @@ class Contract:
     fields: tuple[ContractField, ...]
 
 
+def event_fields() -> tuple[ContractField, ...]:
+    """The members of the messages that this library publishes."""
+    enums = {"event_type": EVENT_TYPES, "status": STATUSES}
+    kinds = {
+        "schema_id": "int",
+        "schema_version": "int",
+        **{field.name: "string" if field.dataType == TIME else field.dataType.simpleString() for field in LAKE_EVENT},
+        **dict.fromkeys(enums, "enum"),
+        **dict.fromkeys(OPTIONAL_FIELDS, "string"),
+    }
+    nullable = (*LINE_FIELDS, *OPTIONAL_FIELDS)
+    return tuple(ContractField(name, kind, name in nullable, enums.get(name, ())) for name, kind in kinds.items())
+
+
 def latest_contract(registry: DataFrame, subject: str = EVENT_SUBJECT) -> Contract | None:
     """The highest version of a subject, or None if it has none. Fields without a name are left out."""
     latest = registry.where(F.col("subject") == subject).orderBy(F.desc("schema_version")).first()
@@ -39,3 +72,22 @@ def latest_contract(registry: DataFrame, subject: str = EVENT_SUBJECT) -> Contra
         if entry is not None and entry.field_name is not None
     )
     return Contract(latest.schema_id, latest.schema_version, fields)
+
+
+def register(registry: Table, fields: Sequence[ContractField], subject: str = EVENT_SUBJECT) -> Contract:
+    """Make these fields the subject's latest version, unless they are already, and return that version.
+
+    Schemas only grow: a new field must be nullable, and an old one may only become more lenient.
+    """
+    latest = latest_contract(registry.read(), subject)
+    if latest:
+        if set(latest.fields) == set(fields):
+            return latest
+        earlier = {field.name: field for field in latest.fields}
+        if stricter := [field.name for field in fields if not field.accepts_all_of(earlier.get(field.name))]:
+            raise IncompatibleSchema(f"stricter than version {latest.version} of {subject}: {', '.join(stricter)}")
+    last_id = registry.read().agg(F.max("schema_id")).first()[0] or 0
+    contract = Contract(last_id + 1, latest.version + 1 if latest else 1, tuple(fields))
+    entries = [(field.name, field.kind, field.nullable, list(field.symbols) or None) for field in fields]
+    registry.append(small_frame(registry.spark, [(contract.schema_id, subject, contract.version, entries)], REGISTRY))
+    return contract

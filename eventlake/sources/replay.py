@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.time import at
-from eventlake.runtime import broadcast_if_small, scratch_folder
+from eventlake.runtime import PARQUET_OPTIONS, brief_scratch_folder, broadcast_if_small
 from eventlake.sources.topic import MESSAGES_PER_FILE, FolderTopic
 
 DELIVERY = "delivery"
@@ -32,15 +32,16 @@ def by_offset(messages: DataFrame, deliveries: int = 2) -> DataFrame:
 
 def _deliver(numbered: DataFrame, start: Callable[[str], StreamingQuery], rows_per_file: int = 0) -> None:
     """Move one delivery after the other into an inbox folder, and run the job to its end after each."""
-    scratch = scratch_folder(numbered.sparkSession, "replay")
-    waiting, inbox = scratch / "waiting", (scratch / "inbox").make()
-    numbered.write.option("maxRecordsPerFile", rows_per_file).parquet(waiting.path, partitionBy=DELIVERY)
-    deliveries = [name for name in waiting.names() if name.startswith(f"{DELIVERY}=")]
-    if not deliveries:
-        start(inbox.path).awaitTermination()
-    for name in sorted(deliveries, key=lambda name: (len(name), name)):
-        waiting.move(name, inbox, name.replace("=", "-"))
-        start(inbox.path).awaitTermination()
+    with brief_scratch_folder(numbered.sparkSession, "replay") as scratch:
+        waiting, inbox = scratch / "waiting", (scratch / "inbox").make()
+        writer = numbered.write.options(**PARQUET_OPTIONS, maxRecordsPerFile=rows_per_file)
+        writer.parquet(waiting.path, partitionBy=DELIVERY)
+        deliveries = [name for name in waiting.names() if name.startswith(f"{DELIVERY}=")]
+        if not deliveries:
+            start(inbox.path).awaitTermination()
+        for name in sorted(deliveries, key=lambda name: (len(name), name)):
+            waiting.move(name, inbox, name.replace("=", "-"))
+            start(inbox.path).awaitTermination()
 
 
 def replay(numbered: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from eventlake.functions.time import date_of
-from eventlake.runtime import control_rows, small_frame
+from eventlake.runtime import PARQUET_OPTIONS, control_rows, small_frame
 from eventlake.schema import TEXT, same_columns
 from eventlake.sources.folder import Folder
 
@@ -141,10 +141,11 @@ class Table:
         """The table's rows, or those of some of its folders."""
         return self._read_with_layout(folders).drop(*self.spec.layout_columns)
 
-    def folders_holding(self, keys: DataFrame) -> list[str]:
-        """The folders with a row that matches one of ``keys``. Only the key columns are scanned."""
-        matches = self._read_with_layout(None).join(keys, keys.columns, "left_semi")
-        places = control_rows(matches.select(*self.spec.layout_columns).distinct())
+    def folders_of(self, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The folders with a row that ``choose`` keeps. Only the columns it looks at are scanned."""
+        if not self.folders():
+            return []
+        places = control_rows(choose(self._read_with_layout(None)).select(*self.spec.layout_columns).distinct())
         return ["/".join(f"{k}={v or NO_DAY}" for k, v in place.asDict().items()) for place in places]
 
     def _read_with_layout(self, folders: Collection[str] | None) -> DataFrame:
@@ -183,6 +184,12 @@ class Table:
         """Start the table afresh with the declared schema and no rows."""
         self._record(Snapshot(self.snapshot().version + 1, self.spec.schema))
 
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """Bring each day's rows together after a shuffle, or every task would write a file for every day."""
+        if not self.spec.dated_by:
+            return rows
+        return rows.withColumn(DAY_COLUMN, date_of(self.spec.dated_by)).hint("rebalance", DAY_COLUMN).drop(DAY_COLUMN)
+
     def write(self, rows: DataFrame, distributed: bool = False) -> list[str]:
         """Write rows to new folders, which readers do not see until they are published.
 
@@ -201,7 +208,7 @@ class Table:
             rows = rows.sortWithinPartitions(*by_day, *spec.sort_by)
         load = f"{LOAD_COLUMN}={uuid.uuid4().hex[:20]}"
         target = self.home / load
-        rows.write.parquet(target.path, partitionBy=by_day, compression="zstd")
+        rows.write.options(**PARQUET_OPTIONS).parquet(target.path, partitionBy=by_day)
         days = [f"{load}/{name}" for name in target.names() if name.startswith(f"{DAY_COLUMN}=")]
         written = days if spec.dated_by else [load]
         self._own_folders.update(written)

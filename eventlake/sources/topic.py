@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.time import at, utc_now
+from eventlake.runtime import PARQUET_OPTIONS
 from eventlake.schema import MESSAGE
 from eventlake.sources.folder import Folder
 
@@ -79,7 +80,7 @@ class FolderTopic:
                 "broker_time": at(utc_now()),
             }
         )
-        writer = stamped.select(*MESSAGE.names).write.option("maxRecordsPerFile", MESSAGES_PER_FILE)
+        writer = stamped.select(*MESSAGE.names).write.options(**PARQUET_OPTIONS, maxRecordsPerFile=MESSAGES_PER_FILE)
         writer.parquet(self.folder.path, mode="append")
 
 

@@ -32,7 +32,7 @@ LANDING = TableSpec(
 BRONZE = TableSpec(
     "dwh.bronze_events", "Every landed row with canonical types and case", EVENT, dated_by="ingested_at"
 )
-SILVER = TableSpec("dwh.silver_events", "The latest delivery of each event", EVENT, dated_by="event_time")
+SILVER = TableSpec("dwh.silver_events", "The latest delivery of each event", EVENT, dated_by="ingested_at")
 GOLD_REVENUE = TableSpec(
     "analytics.gold_revenue_per_minute",
     "Payments and their value, for each minute that has any",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlake.functions.time import date_of
-from eventlake.runtime import control_rows
+from eventlake.runtime import cached, control_rows
 from eventlake.sources.table import Marks, Table, TableSpec
 from eventlake.sources.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ _CLOCK = "clock"
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. A table that was changed with its ``marks`` ignores the batch when it is replayed."""
+    """A cached micro-batch. A table that was changed with its ``marks`` ignores the batch when it is replayed."""
 
     rows: DataFrame
     number: int
@@ -60,7 +60,8 @@ def start_batches(
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         for table in written:
             table.discard_superseded()
-        apply(Batch(rows, number, {f"stream {job}": f"{query_id}/{number}"}))
+        with cached(rows):
+            apply(Batch(rows, number, {f"stream {job}": f"{query_id}/{number}"}))
 
     writer = checkpointed(stream, warehouse, job, every_seconds)
     return writer.outputMode(output_mode).foreachBatch(on_batch).start()

@@ -8,9 +8,10 @@ from pyspark.sql.types import DateType
 from eventlake.functions.time import date_of
 from eventlake.lake.tables import to_lake
 from eventlake.operators.upsert import upsert
-from eventlake.plans.evolution import silver_table
-from eventlake.plans.incremental import MINUTE_TOTALS, merge_into_silver, refresh_gold
+from eventlake.plans.incremental import MINUTE_TOTALS, refresh_gold
 from eventlake.plans.layers import GOLD_MODELS, PREFERENCE, identifiable, to_bronze
+from eventlake.plans.silver import merge_into_silver, silver_table
+from eventlake.runtime import PARQUET_OPTIONS
 from eventlake.schema import COUNT, EVENT, LAKE_EVENT, extended
 from eventlake.sources.table import TableSpec
 from eventlake.sources.warehouse import Warehouse
@@ -20,7 +21,7 @@ COUNTED_SILVER = TableSpec(
     "dwh.silver_events_counted",
     "The latest delivery of each event, and how often the event was delivered",
     extended(EVENT, ("deliveries", COUNT, "All deliveries so far, exact repeats included")),
-    dated_by="event_time",
+    dated_by="ingested_at",
 )
 
 _STREAMED_LAKE = "lakehouse/streamed_events"
@@ -63,7 +64,7 @@ def start_lake_export(landed: DataFrame, warehouse: Warehouse, every_seconds: in
     """
     rows = to_lake(to_bronze(landed)).withColumn("ingest_date", date_of("ingested_at"))
     return checkpointed(rows, warehouse, "lake", every_seconds).start(
-        (warehouse.root / _STREAMED_LAKE).path, format="parquet", partitionBy="ingest_date", compression="zstd"
+        (warehouse.root / _STREAMED_LAKE).path, format="parquet", partitionBy="ingest_date", **PARQUET_OPTIONS
     )
 
 

@@ -9,7 +9,7 @@ from eventlake.functions.time import seconds_between
 from eventlake.ingest.parsing import is_accepted, parse_messages
 from eventlake.operators.ranking import greatest_per_key
 from eventlake.operators.running import with_running
-from eventlake.runtime import cached, union_all
+from eventlake.runtime import union_all
 from eventlake.schema import ALLOWED_DELAY_SECONDS, COUNT, EVENT_TYPES, MESSAGE_POSITION, TEXT, TIME, described
 from eventlake.sources.table import TableSpec
 from eventlake.sources.warehouse import Warehouse
@@ -106,10 +106,9 @@ def start_late_messages(messages: DataFrame, warehouse: Warehouse, every_seconds
 
     def apply(batch: Batch) -> None:
         clocks = warehouse.table(PARTITION_CLOCKS)
-        with cached(batch.rows) as arrivals:
-            events = union_all([clocks.read(), arrivals])
-            warehouse.table(LATE_MESSAGES).append(behind_their_partition(events), batch.marks)
-            clocks.replace(events.groupBy("topic_partition").agg(F.max("event_time").alias("event_time")))
+        events = union_all([clocks.read(), batch.rows])
+        warehouse.table(LATE_MESSAGES).append(behind_their_partition(events), batch.marks)
+        clocks.replace(events.groupBy("topic_partition").agg(F.max("event_time").alias("event_time")))
 
     stream = parse_messages(messages).where(is_accepted()).select(*MESSAGE_POSITION, "event_id", "event_time")
     return start_batches("late", stream, warehouse, [LATE_MESSAGES, PARTITION_CLOCKS], apply, every_seconds)
