@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from eventlake.cli import ingest, lake, reports, warehouse
+from eventlake.cli import ingest, lake, quality, reports, warehouse
 from eventlake.cli.context import FAILED, INVALID, OK, Context, InvalidSettings
 
 log = logging.getLogger(__name__)
@@ -15,7 +15,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     parser.add_argument("--prefix", default="", help="put before the database names in the catalog")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for group in (ingest, warehouse, lake, reports):
+    for group in (ingest, warehouse, quality, lake, reports):
         group.add_commands(commands)
     return parser
 

@@ -3,10 +3,14 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake.runtime import cached
+from eventlake.schema import REGISTRY
+from eventlake.sources.registry import EVENT_SUBJECT, SCHEMAS, Contract, latest_contract
 from eventlake.sources.topic import Topic, open_topic
 from eventlake.sources.warehouse import Warehouse
 
@@ -27,6 +31,12 @@ def checking_settings() -> Iterator[None]:
         raise InvalidSettings(problem) from problem
 
 
+def utc_time(text: str) -> datetime:
+    """Read an ISO time from the command line; one without a zone is taken to be UTC."""
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 class Context:
     """Starts Spark only when a command asks for it."""
 
@@ -48,6 +58,16 @@ class Context:
         with checking_settings():
             return open_topic(self.spark, self.settings.topic)
 
+    @cached_property
+    def registry(self) -> DataFrame:
+        if self.settings.registry:
+            return self.spark.read.schema(REGISTRY).parquet(self.settings.registry)
+        return self.warehouse.table(SCHEMAS).read()
+
+    @cached_property
+    def contract(self) -> Contract | None:
+        return latest_contract(self.registry, self.settings.subject)
+
     def present(self, result: DataFrame) -> None:
         """Write the whole result to ``--output`` if the command has that setting; else print its start."""
         if path := getattr(self.settings, "output", None):
@@ -55,15 +75,30 @@ class Context:
         else:
             result.show(_SHOWN_ROWS, truncate=80)
 
+    def verdict(self, findings: DataFrame, failure: str) -> int:
+        """Present findings, and fail if one of them meets the SQL condition ``failure``."""
+        with cached(findings):
+            self.present(findings)
+            return OK if findings.where(failure).isEmpty() else FAILED
+
 
 def add_command(
-    commands, name: str, run: Callable[[Context], int | None], *, topic: bool = False, output: bool = False
+    commands,
+    name: str,
+    run: Callable[[Context], int | None],
+    *,
+    topic: bool = False,
+    registry: bool = False,
+    output: bool = False,
 ) -> ArgumentParser:
     """Add a command, described by the docstring of the function that runs it."""
     parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
     parser.set_defaults(run=run)
     if topic:
         parser.add_argument("--topic", required=True, help="kafka://servers/name, or a folder of message files")
+    if registry:
+        parser.add_argument("--registry", help="Parquet path of registered schemas; default: the warehouse's own")
+        parser.add_argument("--subject", default=EVENT_SUBJECT)
     if output:
         parser.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
     return parser

@@ -3,8 +3,8 @@
 from eventlake.cli.context import FAILED, OK, Context, add_command, checking_settings
 from eventlake.ingest import archive, inspection, landing, publish, validation
 from eventlake.ingest.parsing import landed_rows
-from eventlake.schema import PENDING_EVENT, REGISTRY
-from eventlake.sources.registry import EVENT_SUBJECT, Contract, latest_contract
+from eventlake.schema import PENDING_EVENT
+from eventlake.sources.registry import EVENT_SUBJECT, SCHEMAS, event_fields, register
 from eventlake.sources.topic import BatchLimits
 from eventlake.streaming import alerts, layers, monitoring, on_time, payments, visits
 from eventlake.streaming.load import DEFAULT_LIMITS, start_load
@@ -21,28 +21,29 @@ _EVENT_STREAMS = {
 _MESSAGE_STREAMS = {"health": monitoring.start_quality_monitor, "late": monitoring.start_late_messages}
 
 
-def _contract(context: Context) -> Contract | None:
-    registry = context.spark.read.schema(REGISTRY).parquet(context.settings.registry)
-    return latest_contract(registry, context.settings.subject)
-
-
 def _limits(context: Context) -> BatchLimits:
     settings = context.settings
     with checking_settings():
         return BatchLimits(settings.batch_seconds, settings.batch_rows, settings.batch_bytes)
 
 
+def run_register(context: Context) -> None:
+    """Register the schema of the event messages, unless it is the latest version already."""
+    schemas = context.warehouse.table(SCHEMAS)
+    register(schemas, event_fields(), context.settings.subject)
+    context.present(schemas.read().drop("schema_fields").orderBy("schema_id"))
+
+
 def run_publish(context: Context) -> int:
     """Stamp and validate pending events and send them to a topic. Fails without a registered schema."""
-    contract = _contract(context)
     pending = context.spark.read.schema(PENDING_EVENT).parquet(context.settings.events)
-    publish.publish(pending, contract, context.topic, context.warehouse)
-    return OK if contract else FAILED
+    publish.publish(pending, context.contract, context.topic, context.warehouse)
+    return OK if context.contract else FAILED
 
 
 def run_validate(context: Context) -> None:
     """Sort a topic's messages into valid and invalid ones by the registered contract."""
-    violations = validation.validate(context.topic.read(), _contract(context), context.warehouse)
+    violations = validation.validate(context.topic.read(), context.contract, context.warehouse)
     context.present(violations.groupBy("field_name", "violation").count().orderBy("field_name", "violation"))
 
 
@@ -81,11 +82,10 @@ def run_stream(context: Context) -> None:
 
 
 def add_commands(commands) -> None:
-    publishing = add_command(commands, "publish", run_publish, topic=True)
+    add_command(commands, "register", run_register).add_argument("--subject", default=EVENT_SUBJECT)
+    publishing = add_command(commands, "publish", run_publish, topic=True, registry=True)
     publishing.add_argument("--events", required=True, help="Parquet path of the pending events")
-    for parser in (publishing, add_command(commands, "validate", run_validate, topic=True)):
-        parser.add_argument("--registry", required=True, help="Parquet path of the registered schemas")
-        parser.add_argument("--subject", default=EVENT_SUBJECT)
+    add_command(commands, "validate", run_validate, topic=True, registry=True)
     add_command(commands, "peek", run_peek, topic=True, output=True)
     loading = add_command(commands, "load", run_load, topic=True)
     streaming = add_command(commands, "stream", run_stream, topic=True)

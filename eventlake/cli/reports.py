@@ -1,12 +1,11 @@
 """Commands that run reports and models on the stored layers, so that silver is built only once."""
 
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from eventlake.analytics import attribution, estimates, orders, products, redeliveries, revenue, sessions, users
-from eventlake.cli.context import Context, add_command
+from eventlake.cli.context import Context, add_command, utc_time
 from eventlake.ml import bots, forecast, outcomes, recommendations, segments
 from eventlake.plans.layers import minute_figures
 from eventlake.quality import data_tests, freshness, payloads, profile
@@ -87,9 +86,9 @@ def add_commands(commands) -> None:
     reach = add_command(commands, "reach", run_reach, output=True)
     reach.add_argument("--update", action="store_true", help="build the sketches from silver first")
     forecasting = add_command(commands, "forecast", run_forecast, output=True)
-    forecasting.add_argument("--start", type=datetime.fromisoformat, required=True, help="first hour, in UTC")
+    forecasting.add_argument("--start", type=utc_time, required=True, help="first hour, in UTC")
     forecasting.add_argument("--hours", type=int, default=72)
     predicting = add_command(commands, "predict", run_predict, output=True)
     predicting.add_argument("outcome", choices=_PREDICTIONS)
     predicting.add_argument("--model", required=True, help="folder of the model")
-    predicting.add_argument("--train-before", type=datetime.fromisoformat, help="end of the training data, in UTC")
+    predicting.add_argument("--train-before", type=utc_time, help="end of the training data, in UTC")

@@ -1,39 +1,31 @@
-"""Commands that build, test and query the warehouse."""
+"""Commands that build and query the warehouse."""
 
-from datetime import datetime, timezone
-
-from pyspark.sql import DataFrame
-
-from eventlake.cli.context import FAILED, OK, Context, add_command
-from eventlake.functions.time import utc_now
+from eventlake.cli.context import OK, Context, add_command
 from eventlake.plans import build, incremental, silver
 from eventlake.plans.bootstrap import bootstrap, describe_catalog
 from eventlake.plans.layers import GOLD_MODELS
-from eventlake.quality.freshness import freshness
-from eventlake.runtime import cached, small_frame
+from eventlake.runtime import small_frame
+from eventlake.schema import EVENT
+from eventlake.sources.folder import Folder
 from eventlake.sources.warehouse import LANDING
 from eventlake.streaming.load import start_load
 
 _GOLD_BY_NAME = {model.spec.short_name: model for model in GOLD_MODELS}
 
 
-def _utc_time(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
-
-
-def _verdict(context: Context, findings: DataFrame, failure: str) -> int:
-    with cached(findings):
-        context.present(findings)
-        return OK if findings.where(failure).isEmpty() else FAILED
-
-
 def run_bootstrap(context: Context) -> None:
     """Create the databases, the landing table and the checkpoint table where they are missing."""
     bootstrap(context.warehouse)
     context.present(describe_catalog(context.warehouse))
 
 
+def run_import(context: Context) -> None:
+    """Append Parquet files of landed rows, such as another system's history. A path is imported only once."""
+    path = Folder(context.spark, context.settings.events).path
+    rows = context.spark.read.schema(EVENT).parquet(path)
+    context.warehouse.table(LANDING).append(rows, {f"files {path}": "imported"})
+
+
 def run_build(context: Context) -> int:
     """Rebuild bronze, silver and gold from the landing table."""
     settings, warehouse = context.settings, context.warehouse
@@ -43,7 +35,7 @@ def run_build(context: Context) -> int:
         landed = build.set_aside_offenders(warehouse, landed)
     if settings.gated:
         outcomes = small_frame(context.spark, build.gated_build(warehouse, landed, gold), build.OUTCOME_COLUMNS)
-        return _verdict(context, outcomes, "outcome <> 'built'")
+        return context.verdict(outcomes, "outcome <> 'built'")
     context.present(build.control_totals(build.build(warehouse, landed, gold)))
     return OK
 
@@ -57,18 +49,7 @@ def run_main_path(context: Context) -> int:
     """Bootstrap, load a topic, rebuild and test, in one go. Fails if a test does."""
     topic, warehouse = context.topic, context.warehouse
     results = build.run_main_path(warehouse, lambda: start_load(topic, warehouse).awaitTermination())
-    return _verdict(context, results, "status = 'fail'")
-
-
-def run_tests(context: Context) -> int:
-    """Run the declared data tests on bronze and silver. Fails if one of them does."""
-    return _verdict(context, build.run_declared_tests(context.warehouse), "status = 'fail'")
-
-
-def run_freshness(context: Context) -> int:
-    """Check the age of the newest landed row. Warns after 30 minutes and fails after 120."""
-    checked = freshness(context.warehouse.read(LANDING), [context.settings.at or utc_now()])
-    return _verdict(context, checked, "status = 'error'")
+    return context.verdict(results, "status = 'fail'")
 
 
 def run_backfill(context: Context) -> None:
@@ -91,14 +72,13 @@ def run_superseded(context: Context) -> None:
 
 def add_commands(commands) -> None:
     add_command(commands, "bootstrap", run_bootstrap)
+    add_command(commands, "import", run_import).add_argument("--events", required=True, help="Parquet path")
     building = add_command(commands, "build", run_build)
     building.add_argument("--gold", action="append", choices=_GOLD_BY_NAME, help="only this gold table; repeatable")
     building.add_argument("--gated", action="store_true", help="test each layer and stop at one that fails")
     building.add_argument("--quarantine", action="store_true", help="set aside rows that fail a bronze test")
     add_command(commands, "refresh", run_refresh)
     add_command(commands, "run", run_main_path, topic=True)
-    add_command(commands, "test", run_tests)
-    add_command(commands, "freshness", run_freshness).add_argument("--at", type=_utc_time, help="default: now")
     add_command(commands, "backfill", run_backfill)
     add_command(commands, "sql", run_sql, output=True).add_argument("query")
     add_command(commands, "superseded", run_superseded)

@@ -9,7 +9,7 @@ from eventlake.functions.measures import or_zero
 from eventlake.functions.time import MINUTE, date_of, period_number
 from eventlake.operators.prefilter import split_repeats
 from eventlake.operators.ranking import top_per_key
-from eventlake.plans.layers import GOLD_MODELS, latest_deliveries, silver_stamps
+from eventlake.plans.layers import latest_deliveries, silver_stamps
 from eventlake.runtime import small_frame, union_all
 from eventlake.schema import EVENT_COLUMNS, TEXT_WIDTHS
 
@@ -127,12 +127,9 @@ def newest_silver(bronze: DataFrame, count: int) -> DataFrame:
     return latest_deliveries(bronze.join(ids, "event_id", "left_semi"))
 
 
-def newest_gold_minutes(figures: DataFrame, count: int) -> DataFrame:
-    """The last minutes of each gold table, stacked; a row fills only its own table's columns."""
+def newest_minutes(tables: Mapping[str, DataFrame], count: int) -> DataFrame:
+    """The last minutes of each named gold table, stacked; a row fills only its own table's columns."""
     return union_all(
-        model.from_figures(figures)
-        .orderBy(F.desc("metric_minute"))
-        .limit(count)
-        .select(F.lit(model.spec.short_name).alias("table_name"), "*")
-        for model in GOLD_MODELS
+        rows.orderBy(F.desc("metric_minute")).limit(count).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.plans.layers import bronze_of, minute_figures, silver_of, silver_stamps
+from eventlake.plans.layers import GOLD_MODELS, bronze_of, minute_figures, silver_of, silver_stamps
 from eventlake.quality import data_tests, freshness, payloads, profile
 from eventlake.runtime import materialise, union_all
 from eventlake.sources import dataset
@@ -100,4 +100,5 @@ def latest_events_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_gold_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten latest minutes of each gold table."""
-    return profile.newest_gold_minutes(materialise(minute_figures(silver_of(spark, data_dir))), 10)
+    figures = materialise(minute_figures(silver_of(spark, data_dir)))
+    return profile.newest_minutes({model.spec.short_name: model.from_figures(figures) for model in GOLD_MODELS}, 10)
