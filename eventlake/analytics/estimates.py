@@ -8,6 +8,7 @@ from pyspark.sql.types import BinaryType, DateType
 
 from eventlake.functions.measures import amount, is_type
 from eventlake.functions.time import HOUR, date_of, floor_to
+from eventlake.runtime import materialise
 from eventlake.schema import COUNT, MONEY, TEXT, described
 from eventlake.sources.table import TableSpec
 
@@ -17,6 +18,8 @@ KEY_COLUMNS = ("event_id", "user_id", "session_id", "product_id")
 _REGISTER_BITS = 14
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
+# Up to here a double tells all cents apart.
+_EXACT_IN_A_DOUBLE = 10**12
 # With this many counters, a frequency is off by at most about 0.02% of the rows.
 _COUNTERS = 10_000
 _MERGE_GROUPS = 256
@@ -66,16 +69,27 @@ def rolling_reach(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(silver: DataFrame) -> DataFrame:
-    """Per day and payment method, amounts close to the median, the 90th and the 99th percentile."""
+    """Per day and payment method, paid amounts close to the median, the 90th and the 99th percentile.
+
+    The sketch holds doubles, so the rare amounts with more digits than a double has are looked up again.
+    """
     shares = {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99}
-    estimates = F.percentile_approx(amount().cast(MONEY), list(shares.values()), _QUANTILE_ACCURACY)
+    group = F.struct(date_of("event_time").alias("event_date"), "payment_method").alias("group")
+    payments = materialise(silver.where(is_type("order_paid")).select(group, amount().cast(MONEY).alias("amount")))
+    rough = F.col("amount").cast("double")
+    estimates = F.percentile_approx(rough, list(shares.values()), _QUANTILE_ACCURACY)
+    sketched = payments.groupBy("group").agg(
+        F.count("*").alias("paid_event_count"), *[estimates[place].alias(name) for place, name in enumerate(shares)]
+    )
+    outsized = payments.where(~F.col("amount").between(-_EXACT_IN_A_DOUBLE, _EXACT_IN_A_DOUBLE))
+
+    def restored(name: str) -> Column:
+        return F.coalesce(F.max(F.when(rough == F.col(name), F.col("amount"))), F.max(name).cast(MONEY)).alias(name)
+
     return (
-        silver.where(is_type("order_paid"))
-        .groupBy(date_of("event_time").alias("event_date"), "payment_method")
-        .agg(
-            F.count("*").alias("paid_event_count"),
-            *[estimates[place].alias(name) for place, name in enumerate(shares)],
-        )
+        sketched.join(outsized.distinct(), "group", "left")
+        .groupBy("group.event_date", "group.payment_method", "paid_event_count")
+        .agg(*map(restored, shares))
     )
 
 

@@ -15,6 +15,8 @@ ACTIVITY = {
     "cancellations": "order_cancelled",
 }
 _SEEDS = (1, 2, 3)
+# Among fewer points, Spark's parallel seeding may find too few centres, which makes the fit fail.
+_FEW_POINTS = 100
 
 
 def _with_point(rows: DataFrame) -> DataFrame:
@@ -30,11 +32,20 @@ def segment_users(silver: DataFrame, segments: int = 5) -> DataFrame:
         silver.groupBy("user_id").agg(*[F.count_if(is_type(kind)).alias(name) for name, kind in ACTIVITY.items()])
     )
     points = _with_point(materialise(users.groupBy(*ACTIVITY).count()))
-    if points.isEmpty():
+    distinct_points = points.count()
+    if min(distinct_points, segments) < 2:
         return users.withColumn("segment", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=40, tol=0.005).fit(points)
+        return KMeans(
+            k=min(distinct_points, segments),
+            initMode="random" if distinct_points < _FEW_POINTS else "k-means||",
+            seed=seed,
+            weightCol="count",
+            predictionCol="segment",
+            maxIter=40,
+            tol=0.005,
+        ).fit(points)
 
     best = min(concurrently(silver.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(_with_point(users)).drop("features")
