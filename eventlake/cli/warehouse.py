@@ -64,7 +64,7 @@ def run_sql(context: Context) -> None:
 
 
 def run_superseded(context: Context) -> None:
-    """List the data folders that no table uses any more. Run it while no job is writing."""
+    """List the paths that no table uses any more. Run it while no job is writing."""
     for table in context.warehouse.stored_tables():
         for path in table.superseded():
             print(path)

@@ -38,16 +38,20 @@ class CheckpointStore:
         self.table = warehouse.table(CHECKPOINTS)
 
     def load(self) -> dict[JobKey, Checkpoint]:
-        checkpoints = [Checkpoint(*row) for row in control_rows(self.table.read())]
+        return self._rows_in(self.table.folders())
+
+    def _rows_in(self, folders: list[str]) -> dict[JobKey, Checkpoint]:
+        checkpoints = [Checkpoint(*row) for row in control_rows(self.table.read(folders))]
         return {checkpoint.key: checkpoint for checkpoint in checkpoints}
 
     def get(self, key: JobKey) -> Checkpoint | None:
         return self.load().get(key)
 
     def save(self, checkpoints: Sequence[Checkpoint]) -> None:
-        """Update or insert these rows in one step; all other rows stay as they are."""
-        merged = self.load() | {checkpoint.key: checkpoint for checkpoint in checkpoints}
-        self.table.exchange(self.table.folders(), small_frame(self.table.spark, merged.values(), CHECKPOINT))
+        """Update or insert these rows in one step. Fails rather than undo what another job just saved."""
+        folders = self.table.folders()
+        merged = self._rows_in(folders) | {checkpoint.key: checkpoint for checkpoint in checkpoints}
+        self.table.exchange(folders, small_frame(self.table.spark, merged.values(), CHECKPOINT))
 
 
 def backlog(checkpoints: DataFrame, sources: Mapping[str, DataFrame], window: timedelta) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -16,6 +17,8 @@ from eventlake.sources.table import Table, day_of, in_ranges
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+_LAST_COMPACTION = "last compaction"
+
 
 @dataclass
 class DayFiles:
@@ -29,20 +32,21 @@ class DayFiles:
         return max(1, math.ceil(self.bytes / target_bytes))
 
 
-def files_by_day(table: Table) -> dict[date | None, DayFiles]:
-    """The files of each day. A table without day folders has them all under None."""
+def files_by_day(table: Table, below_bytes: float = math.inf) -> dict[date | None, DayFiles]:
+    """Each day's folders whose files are ``below_bytes`` on average. A table without days has them under None."""
     days = defaultdict(DayFiles)
     for folder in table.folders():
         files, size = table.home.usage(folder)
-        day = days[day_of(folder) if table.spec.dated_by else None]
-        day.folders.append(folder)
-        day.files += files
-        day.bytes += size
+        if size / max(files, 1) < below_bytes:
+            day = days[day_of(folder) if table.spec.dated_by else None]
+            day.folders.append(folder)
+            day.files += files
+            day.bytes += size
     return dict(days)
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite every day that would fit into fewer files of the target size.
+    """Rewrite each day's small files into few of the target size. Those of half that size or more stay.
 
     Each day's copy is checked against its original, and only then do the copies take the originals'
     place, in one step. A stop at any moment leaves the table whole.
@@ -56,16 +60,21 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
             raise RuntimeError(f"a compacted day of {table.spec.name} differs, so the table stays as it was")
         return written
 
-    scattered = [day for day in files_by_day(table).values() if day.files > day.files_needed(target_bytes)]
-    if scattered:
-        copies = concurrently(table.spark, rewrite, scattered)
-        table.publish(
-            [folder for written in copies for folder in written],
-            [folder for day in scattered for folder in day.folders],
-        )
+    small = files_by_day(table, below_bytes=target_bytes / 2).values()
+    if scattered := [day for day in small if day.files > day.files_needed(target_bytes)]:
+        copies = [folder for written in concurrently(table.spark, rewrite, scattered) for folder in written]
+        originals = [folder for day in scattered for folder in day.folders]
+        table.publish(copies, originals, {_LAST_COMPACTION: [originals, copies]})
         table.discard_superseded()
 
 
+def after_compaction(table: Table, folders: Collection[str]) -> set[str]:
+    """Where the rows of some folders are now, if the table's last compaction mixed them with no others."""
+    originals, copies = table.mark(_LAST_COMPACTION) or ((), ())
+    known = set(folders)
+    return known.difference(originals).union(copies) if known.issuperset(originals) else known
+
+
 def daily_summary(lake: DataFrame) -> DataFrame:
     """Rows, distinct ids, payload bytes and the first and last stamp of each ingestion day."""
     return lake.groupBy(date_of("ingested_at").alias("ingest_date")).agg(

@@ -8,7 +8,7 @@ from eventlake.functions.time import MINUTE, period_number
 from eventlake.runtime import materialise
 
 # Machines stand out by doing more of these than people: volume, pace, stamina and aimless browsing.
-SIGNALS = ("event_count", "peak_events_per_minute", "active_minutes", "views_per_action")
+SIGNALS = ("clicks", "peak_clicks_per_minute", "active_minutes", "views_per_action")
 
 # A session this many standard deviations beyond the usual scores one half.
 _SUSPICIOUS_DISTANCE = 5.0
@@ -18,15 +18,17 @@ _MIN_DEVIATION = 0.25
 
 
 def session_behaviour(silver: DataFrame) -> DataFrame:
-    """The signals of each session."""
+    """The signals of each session. A checkout or an order has an event per line, so those are no clicks."""
     minutes = silver.groupBy("session_id", period_number("event_time", MINUTE)).agg(
-        F.count("*").alias("event_count"), F.count_if(is_type("page_view")).alias("views")
+        F.count("*").alias("events"),
+        F.count_if(is_type("page_view", "add_to_cart")).alias("clicks"),
+        F.count_if(is_type("page_view")).alias("views"),
     )
     return minutes.groupBy("session_id").agg(
-        *sums("event_count"),
-        F.max("event_count").alias("peak_events_per_minute"),
-        F.count("*").alias("active_minutes"),
-        (F.sum("views") / (F.sum("event_count") - F.sum("views") + 1)).alias("views_per_action"),
+        *sums("clicks"),
+        F.max("clicks").alias("peak_clicks_per_minute"),
+        F.count_if(F.col("clicks") > 0).alias("active_minutes"),
+        (F.sum("views") / (F.sum("events") - F.sum("views") + 1)).alias("views_per_action"),
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.measures import COUNTED_TYPE, money_sum, sums
+from eventlake.lake.compaction import after_compaction
 from eventlake.plans.layers import GOLD_MODELS, GoldModel, minute_figures, to_bronze
 from eventlake.plans.silver import merge_into_silver, rebuild_silver, silver_table
 from eventlake.runtime import concurrently, union_all
@@ -20,16 +21,17 @@ _ADDITIVE = tuple(MINUTE_FIGURES.names[1:])
 def refresh_layers(warehouse: Warehouse) -> list[Table]:
     """Carry what has landed since the last refresh through bronze, silver and gold; return these tables.
 
-    Bronze and silver note which landing folders they hold. A table without that note, or whose folders
-    have been compacted since, is rebuilt once.
+    Bronze and silver note which landing folders they hold. A table is rebuilt once if it has no such note,
+    or if a compaction has mixed rows that it holds with rows that it does not.
     """
     landing, bronze, silver = warehouse.open(LANDING.name), warehouse.table(BRONZE), silver_table(warehouse)
     landed = landing.folders()
     marks = {LANDING.name: landed}
 
     def news_for(table: Table) -> DataFrame | None:
-        held = table.mark(LANDING.name)
-        in_step = held is not None and set(held) <= set(landed)
+        noted = table.mark(LANDING.name)
+        held = after_compaction(landing, noted or ())
+        in_step = noted is not None and held <= set(landed)
         return to_bronze(landing.read(set(landed).difference(held))) if in_step else None
 
     if (news := news_for(bronze)) is None:

@@ -1,18 +1,21 @@
 """Describes what tables hold: column profiles, repeated ids, row counts and the newest rows."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.measures import or_zero
-from eventlake.functions.time import MINUTE, date_of, period_number
+from eventlake.functions.time import MINUTE, at, date_of, period_number
 from eventlake.operators.prefilter import split_repeats
 from eventlake.operators.ranking import top_per_key
-from eventlake.plans.layers import latest_deliveries, silver_stamps
+from eventlake.plans.layers import identifiable, latest_deliveries
 from eventlake.runtime import small_frame, union_all
 from eventlake.schema import EVENT_COLUMNS, TEXT_WIDTHS
 
+_DELIVERIES_PER_SCAN = 1000
+
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: nulls and exact distinct values; for text also empty and padded values and the longest.
@@ -122,9 +125,20 @@ def newest_rows(events: DataFrame, layer: str, count: int) -> DataFrame:
 
 
 def newest_silver(bronze: DataFrame, count: int) -> DataFrame:
-    """The silver rows that ``newest_rows`` would pick, deduplicating only their own ``count`` ids."""
-    ids = silver_stamps(bronze).orderBy(F.desc("ingested_at"), "event_id").limit(count).select("event_id")
-    return latest_deliveries(bronze.join(ids, "event_id", "left_semi"))
+    """The silver rows that ``newest_rows`` would pick, deduplicating only their own ``count`` ids.
+
+    The newest deliveries name these ids. Only if stuck ids crowd out the others is a further scan needed.
+    """
+    stamps: dict[str, datetime] = {}
+    while len(stamps) < count:
+        others = identifiable(bronze).where(~F.col("event_id").isin(*stamps)).select("event_id", "ingested_at")
+        newest = others.orderBy(F.desc("ingested_at"), "event_id").take(_DELIVERIES_PER_SCAN)
+        for event_id, stamp in newest:
+            stamps.setdefault(event_id, stamp)
+        if len(newest) < _DELIVERIES_PER_SCAN:
+            break
+    recent = F.col("ingested_at") >= at(min(stamps.values(), default=datetime.max))
+    return latest_deliveries(bronze.where(recent & F.col("event_id").isin(list(stamps)[:count])))
 
 
 def newest_minutes(tables: Mapping[str, DataFrame], count: int) -> DataFrame:

@@ -41,6 +41,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a pattern. Unlike ``names``, this fetches no other from the JVM."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def usage(self, name: str) -> tuple[int, int]:
         """The number of files under an entry, and their bytes."""
         summary = self._fs.getContentSummary(self._child(name))

@@ -87,8 +87,8 @@ def in_ranges(rows: DataFrame, order: Sequence[str], files: int | None = None) -
 
 
 def _latest_record(records: Folder) -> dict[str, Any] | None:
-    names = [name for name in records.names() if name.endswith(".json")]
-    return json.loads(records.read_text(names[-1])) if names else None
+    name = records.last_name("*.json")
+    return json.loads(records.read_text(name)) if name else None
 
 
 def stored_spec(name: str, home: Folder) -> TableSpec | None:
@@ -242,13 +242,17 @@ class Table:
         for name in self._own_folders.difference(self.folders()):
             self.home.remove(name)
             self._own_folders.remove(name)
+            load = name.partition("/")[0]
+            if not (self.home / load).names():
+                self.home.remove(load)
         while len(self._own_records) > 1:
             self._published.remove(self._own_records.pop(0))
 
     def superseded(self) -> list[str]:
-        """The paths of the data folders that are not part of the table: replaced, or not yet published."""
+        """The paths that are not part of the table: folders replaced or not yet published, and old records."""
         stored = [name for name in self.home.names() if name.startswith(f"{LOAD_COLUMN}=")]
         if self.spec.dated_by:
             entries = [f"{load}/{name}" for load in stored for name in (self.home / load).names()]
             stored = [name for name in entries if f"/{DAY_COLUMN}=" in name]
-        return [f"{self.home.path}/{name}" for name in sorted(set(stored).difference(self.folders()))]
+        records = [f"{_RECORDS}/{name}" for name in self._published.names() if name.endswith(".json")]
+        return [f"{self.home.path}/{name}" for name in sorted(set(stored).difference(self.folders())) + records[:-1]]

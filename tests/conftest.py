@@ -57,7 +57,7 @@ def sample_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir(data_root) -> str:
-    """A data set with enough rows to judge estimates and models on."""
+    """A data set with enough rows to assess estimates and models on."""
     return f"{data_root}/sf0.1"
 
 

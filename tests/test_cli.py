@@ -54,7 +54,8 @@ def test_the_main_path_loads_nothing_twice(warehouse, topic):
 
 def test_a_topic_can_be_inspected_loaded_and_streamed(warehouse, topic, capsys):
     run = command_line(warehouse)
-    steps = ["peek", "validate", "messages nulled", "messages shapes", "load", "progress", "stream visits", "stream health"]
+    steps = ["peek", "validate", "messages nulled", "messages shapes", "load", "progress"]
+    steps += ["stream visits", "stream health"]
     assert {step: run(f"{step} {topic}") for step in steps} == dict.fromkeys(steps, OK)
     assert "lag_messages" in capsys.readouterr().out
     assert column(warehouse.read(VISITS), "event_count") == [2]

@@ -198,6 +198,17 @@ def test_compaction_keeps_to_the_target_file_size(scattered):
     assert max(day.files for day in compaction.files_by_day(scattered).values()) == 3
 
 
+def test_files_that_are_large_enough_are_not_compacted_again(spark, scattered):
+    compaction.compact(scattered)
+    settled = scattered.folders()
+    smallest = min(day.bytes for day in compaction.files_by_day(scattered).values())
+    for second in (1, 2):
+        scattered.append(to_lake(at_seconds(spark, second)))
+    compaction.compact(scattered, target_bytes=2 * smallest)
+    (merged,) = set(scattered.folders()).symmetric_difference(settled)
+    assert column(scattered.read([merged]), "event_id") == ["e1", "e2"]
+
+
 def test_a_compacted_copy_that_differs_is_not_published(scattered, monkeypatch):
     before = bag(scattered.read())
     monkeypatch.setattr(compaction, "in_ranges", lambda rows, *_: rows.distinct())

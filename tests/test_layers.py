@@ -3,8 +3,6 @@
 import random
 from decimal import Decimal
 
-import pytest
-
 from eventlake.functions.time import DAY
 from eventlake.lake.compaction import compact
 from eventlake.plans import build
@@ -168,6 +166,18 @@ def test_a_refresh_survives_the_compaction_of_its_tables(warehouse):
     assert_equals_a_full_build(warehouse)
 
 
+def test_compacting_refreshed_rows_causes_no_rebuild(warehouse):
+    for name in "ab":
+        land(warehouse, event(name))
+    bronze, silver, *_ = refresh_layers(warehouse)
+    before = {*bronze.folders(), *silver.folders()}
+    compact(warehouse.table(LANDING))
+    land(warehouse, event("c"))
+    refresh_layers(warehouse)
+    assert before < {*bronze.folders(), *silver.folders()}
+    assert column(bronze.read(), "event_id") == column(silver.read(), "event_id") == ["a", "b", "c"]
+
+
 def test_silver_stays_wide_once_it_has_been_backfilled(warehouse):
     land(warehouse, event("old", raw_payload='{"campaign_id":"spring"}'))
     refresh_layers(warehouse)

@@ -147,7 +147,8 @@ def test_planted_machines_are_flagged_and_few_others(spark, large_sample_dir):
     planted = [event("e", at=second, session_id=name) for name, seconds in machines.items() for second in seconds]
     kinds = ["page_view", "page_view", "add_to_cart", "checkout_started", "order_created", "order_paid"]
     shopper = [event("e", kind, at=45 * step, session_id="shopper") for step, kind in enumerate(kinds)]
-    silver = silver_of(spark, large_sample_dir).union(frame(spark, planted + shopper))
+    many_order_lines = shopper[-3:] * 40
+    silver = silver_of(spark, large_sample_dir).union(frame(spark, planted + shopper + many_order_lines))
     flagged = keyed(bots.score_sessions(silver), "session_id", "is_bot")
     assert (flagged["crawler"], flagged["script"], flagged["shopper"]) == (True, True, False)
     assert sum(flagged.values()) < 0.02 * len(flagged)

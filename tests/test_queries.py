@@ -51,5 +51,5 @@ def test_query_matches_its_sql(checks, name):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_statement(name)])
 def test_query_without_sql_runs(checks, name):
-    """What these return is judged in the tests of their own modules."""
+    """What these return is checked in the tests of their own modules."""
     checks[name].result()

@@ -74,9 +74,9 @@ def test_rows_without_a_date_have_a_folder_of_their_own(spark, warehouse):
 def test_only_files_of_the_same_run_are_ever_removed(spark, warehouse):
     earlier = warehouse.table(BRONZE).replace(ids(spark, "a")).read()
     table = reopened(warehouse).table(BRONZE).replace(ids(spark, "b")).replace(ids(spark, "c"))
-    assert len(table.superseded()) == 2
+    assert [path.endswith(".json") for path in table.superseded()] == [False, False, True, True]
     table.discard_superseded()
-    assert len(table.superseded()) == 1
+    assert [path.endswith(".json") for path in table.superseded()] == [False, True]
     assert column(earlier, "event_id") == ["a"]
     assert column(table.read(), "event_id") == ["c"]
 
