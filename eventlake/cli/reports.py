@@ -15,6 +15,7 @@ from eventlake.sources.warehouse import BRONZE, LANDING, SILVER
 # Each report, with the table that it reads.
 REPORTS: dict[str, tuple[TableSpec, Callable[[DataFrame], DataFrame]]] = {
     "column-profile": (LANDING, profile.column_profile),
+    "column-widths": (LANDING, profile.width_overflows),
     "outages": (LANDING, freshness.outages),
     "payload-mismatches": (LANDING, payloads.column_mismatches),
     "business-rules": (BRONZE, data_tests.business_rule_failures),
