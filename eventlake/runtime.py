@@ -67,10 +67,20 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors, and gives the planner the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows').path}/data"
+    return _stored_in(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialise``, for the length of a block. Wide rows cost less this way than in the cache."""
+    with brief_scratch_folder(rows.sparkSession, "rows") as folder:
+        yield _stored_in(folder, rows)
+
+
+def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/data"
     rows.write.options(**PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -5,7 +5,7 @@ They keep it in day folders of warehouse tables instead, of which a batch reads
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -22,7 +22,7 @@ _CLOCK = "clock"
 
 @dataclass(frozen=True)
 class Batch:
-    """A cached micro-batch. A table that was changed with its ``marks`` ignores the batch when it is replayed."""
+    """A micro-batch. A table that was changed with its ``marks`` ignores the batch when it is replayed."""
 
     rows: DataFrame
     number: int
@@ -48,10 +48,12 @@ def start_batches(
     apply: Callable[[Batch], None],
     every_seconds: int | None,
     output_mode: str = "append",
+    keep: Callable[[DataFrame], AbstractContextManager[DataFrame]] = cached,
 ) -> StreamingQuery:
     """Create a job's tables if they are missing, and hand each micro-batch of the stream to ``apply``.
 
-    Files that one batch replaced are removed before the next, which gives running readers time to end.
+    ``keep`` holds a batch's rows, so that the source is read once however many tables they go to. Files
+    that one batch replaced are removed before the next, which gives running readers time to end.
     """
     written = [warehouse.table(spec).create() for spec in tables]
 
@@ -60,8 +62,8 @@ def start_batches(
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         for table in written:
             table.discard_superseded()
-        with cached(rows):
-            apply(Batch(rows, number, {f"stream {job}": f"{query_id}/{number}"}))
+        with keep(rows) as kept:
+            apply(Batch(kept, number, {f"stream {job}": f"{query_id}/{number}"}))
 
     writer = checkpointed(stream, warehouse, job, every_seconds)
     return writer.outputMode(output_mode).foreachBatch(on_batch).start()

@@ -11,7 +11,7 @@ from eventlake.operators.upsert import upsert
 from eventlake.plans.incremental import MINUTE_TOTALS, refresh_gold
 from eventlake.plans.layers import GOLD_MODELS, PREFERENCE, identifiable, to_bronze
 from eventlake.plans.silver import merge_into_silver, silver_table
-from eventlake.runtime import PARQUET_OPTIONS
+from eventlake.runtime import PARQUET_OPTIONS, staged
 from eventlake.schema import COUNT, EVENT, LAKE_EVENT, extended
 from eventlake.sources.table import TableSpec
 from eventlake.sources.warehouse import Warehouse
@@ -43,7 +43,7 @@ def start_silver_upsert(landed: DataFrame, warehouse: Warehouse, every_seconds:
     def apply(batch: Batch) -> None:
         upsert(warehouse.table(COUNTED_SILVER), batch.rows, "event_id", _latest_and_counted, batch.marks)
 
-    return start_batches("silver", deliveries, warehouse, [COUNTED_SILVER], apply, every_seconds)
+    return start_batches("silver", deliveries, warehouse, [COUNTED_SILVER], apply, every_seconds, keep=staged)
 
 
 def start_gold_refresh(landed: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> StreamingQuery:
@@ -54,7 +54,7 @@ def start_gold_refresh(landed: DataFrame, warehouse: Warehouse, every_seconds: i
         merge_into_silver(warehouse, batch.rows, batch.marks)
         refresh_gold(warehouse)
 
-    return start_batches("gold", to_bronze(landed), warehouse, tables, apply, every_seconds)
+    return start_batches("gold", to_bronze(landed), warehouse, tables, apply, every_seconds, keep=staged)
 
 
 def start_lake_export(landed: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> StreamingQuery:
