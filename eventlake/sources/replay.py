@@ -44,10 +44,10 @@ def _deliver(numbered: DataFrame, start: Callable[[str], StreamingQuery], rows_p
             start(inbox.path).awaitTermination()
 
 
-def replay(numbered: DataFrame, start: Callable[[DataFrame], StreamingQuery]) -> None:
+def replay(numbered: DataFrame, start: Callable[[DataFrame], StreamingQuery], rows_per_file: int = 0) -> None:
     """Stream numbered rows into a job. The job is stopped after each delivery and started anew."""
     reader = numbered.sparkSession.readStream.schema(numbered.drop(DELIVERY).schema)
-    _deliver(numbered, lambda inbox: start(reader.parquet(inbox, recursiveFileLookup=True)))
+    _deliver(numbered, lambda inbox: start(reader.parquet(inbox, recursiveFileLookup=True)), rows_per_file)
 
 
 def replay_as_topic(numbered: DataFrame, start: Callable[[FolderTopic], StreamingQuery]) -> None:

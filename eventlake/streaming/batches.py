@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlake.functions.time import date_of
+from eventlake.operators.prefilter import selective_join
 from eventlake.runtime import cached, control_rows
 from eventlake.sources.table import Marks, Table, TableSpec
 from eventlake.sources.warehouse import Warehouse
@@ -71,14 +72,17 @@ def start_batches(
 
 @contextmanager
 def first_sightings(seen: Table, batch: Batch) -> Iterator[tuple[DataFrame, set[date]]]:
-    """Give the distinct rows of a batch that no earlier batch had, and the days that the batch touches.
+    """Give the distinct events of a batch that no earlier batch had, and the days that the batch touches.
 
-    The rows count as seen only once the block has ended without an error.
+    The events count as seen only once the block has ended without an error.
     """
     rows = batch.rows.select(*seen.spec.schema.names)
     days = {row[0] for row in control_rows(rows.select(date_of(seen.spec.dated_by)).distinct())}
-    known = seen.read(seen.folders(on_days=days.__contains__))
-    written = seen.write(rows.distinct().join(known, rows.columns, "left_anti"))
+    new = rows.distinct()
+    if earlier := seen.folders(on_days=days.__contains__):
+        known = selective_join(seen.read(earlier), rows.select("event_id"), "event_id", "left_semi")
+        new = new.join(known, rows.columns, "left_anti")
+    written = seen.write(new)
     yield seen.read(written), days
     seen.publish(written, marks=batch.marks)
 

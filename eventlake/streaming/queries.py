@@ -18,6 +18,7 @@ from eventlake.runtime import broadcast_if_small
 from eventlake.schema import EVENT_COLUMNS
 from eventlake.sources import dataset
 from eventlake.sources.replay import by_offset, by_time, replay
+from eventlake.sources.topic import MESSAGES_PER_FILE
 from eventlake.sources.warehouse import LANDING, Warehouse
 from eventlake.streaming import alerts, layers, monitoring, on_time, payments, visits
 from eventlake.streaming.load import load_stored_messages
@@ -27,9 +28,9 @@ StreamJob = Callable[[DataFrame, Warehouse], StreamingQuery]
 PAUSED_AT = datetime(2025, 3, 10, 12)
 
 
-def _replayed(numbered: DataFrame, job: StreamJob) -> Warehouse:
+def _replayed(numbered: DataFrame, job: StreamJob, rows_per_file: int = 0) -> Warehouse:
     warehouse = Warehouse.scratch(numbered.sparkSession)
-    replay(numbered, lambda stream: job(stream, warehouse))
+    replay(numbered, lambda stream: job(stream, warehouse), rows_per_file)
     return warehouse
 
 
@@ -105,10 +106,10 @@ def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that arrive more than 30 seconds behind the newest event of their partition."""
     messages = by_offset(dataset.topic_messages(spark, data_dir))
-    return _replayed(messages, monitoring.start_late_messages).read(monitoring.LATE_MESSAGES)
+    return _replayed(messages, monitoring.start_late_messages, MESSAGES_PER_FILE).read(monitoring.LATE_MESSAGES)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejections, wrong keys, unknown types and delays for every ten minutes of messages."""
     messages = by_time(dataset.topic_messages(spark, data_dir), "broker_time")
-    return _replayed(messages, monitoring.start_quality_monitor).read(monitoring.MESSAGE_HEALTH)
+    return _replayed(messages, monitoring.start_quality_monitor, MESSAGES_PER_FILE).read(monitoring.MESSAGE_HEALTH)
