@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.time import at, whole_minute, within
 from eventlake.operators.prefilter import selective_join
 from eventlake.plans.layers import identifiable, latest_deliveries
+from eventlake.runtime import materialise
 from eventlake.sources.table import Table, day_of
 
 
@@ -47,7 +48,7 @@ class DeduplicatedSource(ExportSource):
         deliveries = super().between(start, end)
         later = identifiable(self.rows).where(F.col("ingested_at") >= at(end)).select("event_id")
         replaced = selective_join(later, deliveries.select("event_id"), "event_id", "left_semi").distinct()
-        return latest_deliveries(deliveries).join(replaced, "event_id", "left_anti")
+        return materialise(latest_deliveries(deliveries).join(replaced, "event_id", "left_anti"))
 
 
 def stored_source(table: Table) -> ExportSource:

@@ -4,12 +4,13 @@ Most of these jobs must accept rows however late they come, so a watermark could
 They keep it in day folders of warehouse tables instead, of which a batch reads only the days it touches.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlake.functions.time import date_of
@@ -19,6 +20,8 @@ from eventlake.sources.table import Marks, Table, TableSpec
 from eventlake.sources.warehouse import Warehouse
 
 _CLOCK = "clock"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_partitions = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -70,6 +73,18 @@ def start_batches(
     return writer.outputMode(output_mode).foreachBatch(on_batch).start()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stream that first starts within the block this many state stores, each committed in every batch."""
+    with _changing_partitions:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
+
+
 @contextmanager
 def first_sightings(seen: Table, batch: Batch) -> Iterator[tuple[DataFrame, set[date]]]:
     """Give the distinct events of a batch that no earlier batch had, and the days that the batch touches.

@@ -13,9 +13,10 @@ from eventlake.runtime import union_all
 from eventlake.schema import ALLOWED_DELAY_SECONDS, COUNT, EVENT_TYPES, MESSAGE_POSITION, TEXT, TIME, described
 from eventlake.sources.table import TableSpec
 from eventlake.sources.warehouse import Warehouse
-from eventlake.streaming.batches import Batch, start_batches
+from eventlake.streaming.batches import Batch, start_batches, state_partitions
 
 _OFFSETS_PER_BLOCK = 65_536
+_HEALTH_STORES = 2
 
 MESSAGE_HEALTH = TableSpec(
     "meta.message_health",
@@ -83,7 +84,8 @@ def start_quality_monitor(
         health.replace(greatest_per_key(health.read().unionByName(batch.rows), ["window_start"], ["messages"]))
 
     stream = message_health(messages)
-    return start_batches("health", stream, warehouse, [MESSAGE_HEALTH], apply, every_seconds, "update")
+    with state_partitions(messages.sparkSession, _HEALTH_STORES):
+        return start_batches("health", stream, warehouse, [MESSAGE_HEALTH], apply, every_seconds, "update")
 
 
 def behind_their_partition(events: DataFrame) -> DataFrame:
