@@ -17,6 +17,7 @@ from eventlake.sources.warehouse import BRONZE, CHECKPOINTS, SILVER, Warehouse
 
 MAIN_JOB = ExportJob()
 BACKUP_JOB = ExportJob("backup_export", BRONZE.name, "lakehouse.backup_events")
+# The time that checkpoints note unless the caller gives one; fixed, so that a result can be repeated.
 RUN_TIME = datetime(2025, 3, 10, 0, 15)
 
 

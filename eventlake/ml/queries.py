@@ -10,6 +10,7 @@ from eventlake.ml import bots, forecast, outcomes, recommendations, segments
 from eventlake.plans.layers import silver_of
 from eventlake.runtime import scratch_folder
 
+# The cut, unless the caller gives another.
 TRAIN_BEFORE = datetime(2025, 3, 7)
 
 
@@ -17,16 +18,16 @@ def _new_model_path(spark: SparkSession) -> str:
     return (scratch_folder(spark, "models") / "model").path
 
 
-def session_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_conversion_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Train and store a model of whether a session leads to a payment, and score every session."""
     silver = silver_of(spark, data_dir)
-    return outcomes.SESSION_CONVERSION.train_and_score(silver, TRAIN_BEFORE, _new_model_path(spark))
+    return outcomes.SESSION_CONVERSION.train_and_score(silver, train_before, _new_model_path(spark))
 
 
-def order_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_cancellation_model(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Train and store a model of whether an order gets cancelled, and score every order."""
     silver = silver_of(spark, data_dir)
-    return outcomes.ORDER_CANCELLATION.train_and_score(silver, TRAIN_BEFORE, _new_model_path(spark))
+    return outcomes.ORDER_CANCELLATION.train_and_score(silver, train_before, _new_model_path(spark))
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +35,14 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_users(silver_of(spark, data_dir))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Recommend ten new products to each user who has chosen any."""
-    return recommendations.recommend(silver_of(spark, data_dir).where(F.col("event_time") < at(TRAIN_BEFORE)))
+    return recommendations.recommend(silver_of(spark, data_dir).where(F.col("event_time") < at(train_before)))
 
 
-def hourly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_revenue_forecast(spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Forecast the revenue of three days hour by hour, beside what it turned out to be."""
-    return forecast.forecast_revenue(silver_of(spark, data_dir), TRAIN_BEFORE)
+    return forecast.forecast_revenue(silver_of(spark, data_dir), train_before)
 
 
 def bot_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:

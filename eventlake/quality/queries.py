@@ -12,6 +12,7 @@ from eventlake.sources import dataset
 from eventlake.sources.registry import latest_contract
 from eventlake.sources.warehouse import BRONZE, SILVER
 
+# When freshness is checked unless the caller says otherwise; fixed, so that a result can be repeated.
 CHECK_TIMES = (datetime(2025, 3, 10, 0, 15), datetime(2025, 3, 10, 1), datetime(2025, 3, 10, 3))
 
 

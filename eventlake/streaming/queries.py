@@ -25,6 +25,7 @@ from eventlake.streaming.load import load_stored_messages
 
 StreamJob = Callable[[DataFrame, Warehouse], StreamingQuery]
 
+# When the load is paused unless the caller says otherwise, by the message log's clock.
 PAUSED_AT = datetime(2025, 3, 10, 12)
 
 

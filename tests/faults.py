@@ -1,10 +1,9 @@
 """Stops jobs at their most awkward moments."""
 
 from collections.abc import Callable
+from itertools import count
 
-import pytest
-
-from eventlake.sources.folder import Folder
+from eventlake.sources.table import Snapshot, Table
 from eventlake.sources.warehouse import Warehouse
 
 _STOP = "made-up stop"
@@ -17,21 +16,22 @@ def reopened(warehouse: Warehouse) -> Warehouse:
 
 def run_with_stops(warehouse: Warehouse, job: Callable[[Warehouse], object]) -> int:
     """Stop a job just after each table it changes, and start it anew until it ends. Returns the stops."""
-    write, changed, stops = Folder.write_new_text, set(), 0
+    versions = {table.spec.name: table.snapshot().version for table in warehouse.stored_tables()}
+    changed = set()
 
-    def write_then_stop(folder: Folder, name: str, text: str) -> None:
-        write(folder, name, text)
-        if folder.path not in changed:
-            changed.add(folder.path)
+    def show_or_stop(table: Table, current: Snapshot) -> None:
+        name = table.spec.name
+        if current.version > versions.get(name, 0) and name not in changed:
+            changed.add(name)
             raise OSError(_STOP)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "write_new_text", write_then_stop)
-        while True:
-            try:
-                job(reopened(warehouse))
-                return stops
-            except Exception as error:
-                if _STOP not in str(error):
-                    raise
-                stops += 1
+        warehouse.catalog.show(table, current)
+
+    for stops in count():
+        fresh = reopened(warehouse)
+        fresh.catalog.show = show_or_stop
+        try:
+            job(fresh)
+            return stops
+        except Exception as error:
+            if _STOP not in str(error):
+                raise

@@ -1,7 +1,6 @@
 """Every query on sample, odd and empty data, against its plain SQL where it has any."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 
 import pytest
@@ -16,6 +15,7 @@ from eventlake.quality import queries as quality
 from eventlake.streaming import queries as streaming
 from tests.comparison import assert_matches_sql
 from tests.scale import as_if_large
+from tests.side_by_side import started_cases
 
 QUERIES = {
     name: query
@@ -25,31 +25,27 @@ QUERIES = {
 }
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    result = QUERIES[name](spark, data_dir)
-    if has_statement(name):
-        assert_matches_sql(result, data_dir, statement(name))
-    else:
-        result.collect()
-
-
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
-def checks(request, spark):
-    """The selected checks on one data set. Each leaves most cores idle, so they run side by side."""
+def query_checks(request, spark):
     data_dir = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    names = [case["name"] for case in cases if case["checks"] == request.param]
-    with as_if_large() if request.param == "odd_dir" else nullcontext(), ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(check, spark, name, data_dir) for name in names}
-        pool.shutdown(cancel_futures=True)
+
+    def check(name: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        if has_statement(name):
+            assert_matches_sql(result, data_dir, statement(name))
+        else:
+            result.collect()
+
+    with as_if_large() if request.param == "odd_dir" else nullcontext():
+        yield from started_cases(request, check)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_matches_its_sql(checks, name):
-    checks[name].result()
+def test_query_matches_its_sql(query_checks, name):
+    query_checks[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_statement(name)])
-def test_query_without_sql_runs(checks, name):
+def test_query_without_sql_runs(query_checks, name):
     """What these return is checked in the tests of their own modules."""
-    checks[name].result()
+    query_checks[name].result()

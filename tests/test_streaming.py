@@ -19,6 +19,7 @@ from eventlake.streaming.queries import load_batch_metrics
 from tests.comparison import assert_matches_sql, run_sql
 from tests.faults import reopened, run_with_stops
 from tests.rows import body, column, event, frame, keyed, messages, moment
+from tests.side_by_side import started_cases
 
 
 def shuffled(rows: DataFrame) -> DataFrame:
@@ -72,11 +73,20 @@ def stopping(job, warehouse: Warehouse):
     return start
 
 
+@pytest.fixture(scope="module")
+def restart_checks(request, spark, odd_dir):
+    def check(name: str) -> None:
+        source, job, result = JOBS[name]
+        warehouse = Warehouse.scratch(spark)
+        replay(source(spark, odd_dir), stopping(job, warehouse))
+        assert_matches_sql(result(warehouse), odd_dir, statement(name))
+
+    yield from started_cases(request, check)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_replayed_batches_and_arrival_order_do_not_matter(spark, warehouse, odd_dir, name):
-    source, job, result = JOBS[name]
-    replay(source(spark, odd_dir), stopping(job, warehouse))
-    assert_matches_sql(result(warehouse), odd_dir, statement(name))
+def test_replayed_batches_and_arrival_order_do_not_matter(restart_checks, name):
+    restart_checks[name].result()
 
 
 def test_a_stopped_load_lands_or_rejects_each_message_exactly_once(spark, warehouse, odd_dir):
