@@ -8,6 +8,7 @@ bitmap changes the cost of a job and never its result.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.operators.skew import hot_keys, salted_join
 from eventlake.runtime import fits_broadcast, union_all
 
 # The bitmap never has more 64-bit words than this: 32 MB with their positions.
@@ -44,9 +45,10 @@ def selective_join(rows: DataFrame, partners: DataFrame, key: str, how: str) ->
     if fits_broadcast(partners):
         return rows.join(F.broadcast(partners), key, how)
     alone, others = _split(rows, key, partners.select(F.xxhash64(key).alias("digest")), partners.count())
+    hot = hot_keys(rows.select(key))
     if how == "left_semi":
-        return others.join(partners.select(key).distinct(), key, how)
-    return union_all([others.join(partners, key, how), alone])
+        return salted_join(others, partners.select(key).distinct(), [key], how, hot)
+    return union_all([salted_join(others, partners, [key], how, hot), alone])
 
 
 def _split(rows: DataFrame, key: str, digests: DataFrame, expected_digests: int) -> tuple[DataFrame, DataFrame]:

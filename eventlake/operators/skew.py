@@ -1,7 +1,8 @@
-"""A join that spreads the rows of hot keys over many tasks.
+"""Spreads the rows of hot keys over many tasks, where Spark would not do so by itself.
 
-Spark splits a skewed join by itself only if both sides come straight from a shuffle. A side that was just
-aggregated by the join key does not, and that is the usual way to hand a group's figures to its members.
+Spark splits a skewed join only if both sides come straight from a shuffle. A side that was just aggregated
+by the join key does not, and that is the usual way to hand a group's figures to its members. Spark also
+goes by compressed bytes, in which a mass of equal rows hardly shows.
 """
 
 import math
@@ -31,12 +32,18 @@ def hot_keys(keys: DataFrame) -> HotKeys:
     return {digest: math.ceil(parts) for digest, parts in hottest}
 
 
+def distribute_by(rows: DataFrame, key: str) -> DataFrame:
+    """Hash stored or cached rows into evenly sized partitions. Only a hot key lies in more than one."""
+    salt = F.when(F.xxhash64(key).isin(*hot_keys(rows.select(key))), F.spark_partition_id())
+    return rows.withColumn("_salt", salt).hint("rebalance", key, "_salt").drop("_salt")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """An ``inner`` or ``left`` join to a lookup table that has one row per key.
+    """An ``inner``, ``left`` or ``left_semi`` join to a lookup table that has few rows per key.
 
-    Each row of a hot key draws one of the key's parts, and the key's lookup row is copied to all of them.
+    Each row of a hot key draws one of the key's parts, and the key's lookup rows are copied to all of them.
     Unless the ``hot`` keys are given, the rows are read once more to find them.
     """
     hot = hot_keys(rows.select(*keys)) if hot is None else hot

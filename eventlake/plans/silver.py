@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlake.functions.time import date_of
 from eventlake.operators.prefilter import selective_join, split_repeats
 from eventlake.operators.upsert import upsert
 from eventlake.plans.evolution import with_optional_fields
@@ -17,6 +18,9 @@ from eventlake.sources.warehouse import SILVER, Warehouse
 
 WIDE_SILVER = replace(SILVER, schema=StructType(EVENT.fields + OPTIONAL.fields))
 
+# Files with fewer rows than this are worth a second shuffle to avoid.
+SMALL_FILE_ROWS = 100_000
+
 
 def silver_table(warehouse: Warehouse) -> Table:
     """Silver as it is stored. Once it has been widened, rebuilds and merges keep it so."""
@@ -32,8 +36,17 @@ def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, marks: Marks | None
     """Replace silver by the latest deliveries in bronze. Events that came only once are not shuffled."""
     silver = silver_table(warehouse)
     once, others = split_repeats(bronze, "event_id")
-    events = identifiable(once).unionByName(silver.regrouped(latest_deliveries(others)))
-    return silver.replace(_fitted_to(silver, events), marks)
+    latest = latest_deliveries(others)
+    if _too_thin_when_shuffled(bronze):
+        latest = silver.regrouped(latest)
+    return silver.replace(_fitted_to(silver, identifiable(once).unionByName(latest)), marks)
+
+
+def _too_thin_when_shuffled(bronze: DataFrame) -> bool:
+    """Whether a shuffle leaves each task too few rows of an average day for a file of their own."""
+    needed = SMALL_FILE_ROWS * int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = bronze.groupBy(date_of(SILVER.dated_by)).count()
+    return bronze.count() < needed or days.agg(F.avg("count")).first()[0] < needed
 
 
 def merge_into_silver(warehouse: Warehouse, bronze_batch: DataFrame, marks: Marks | None = None) -> None:

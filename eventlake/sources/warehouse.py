@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake.operators.skew import distribute_by
 from eventlake.runtime import scratch_folder
 from eventlake.schema import CHECKPOINT, EVENT, FUNNEL_COUNTS, GOLD_FIGURES, ORDER_COUNTS, subset
 from eventlake.sources.catalog import Catalog
@@ -17,16 +18,15 @@ DATABASES = ("ods", "dwh", "analytics", "meta")
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*\.[a-z][a-z0-9_]*")
 
 
-def by_event_id(rows: DataFrame) -> DataFrame:
-    """Hash rows by event id into evenly sized files; Spark splits the share of a stuck id."""
-    return rows.hint("rebalance", "event_id")
+def _by_event_id(rows: DataFrame) -> DataFrame:
+    return distribute_by(rows, "event_id")
 
 
 LANDING = TableSpec(
     "ods.raw_ecommerce_events",
     "Every delivery of an event as it was loaded; append-only, repeats kept",
     EVENT,
-    distribute=by_event_id,
+    distribute=_by_event_id,
     sort_by=("event_id", "event_type", "event_time"),
 )
 BRONZE = TableSpec(

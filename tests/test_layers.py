@@ -3,6 +3,8 @@
 import random
 from decimal import Decimal
 
+import pytest
+
 from eventlake.functions.time import DAY
 from eventlake.lake.compaction import compact
 from eventlake.plans import build
@@ -93,6 +95,17 @@ def test_a_rebuild_replaces_everything_and_can_be_limited_to_one_gold_table(spar
     assert column(warehouse.read(GOLD_FUNNEL), "metric_minute") == [moment(0)]
 
 
+@pytest.mark.parametrize("small_file_rows, files_per_day", [(100_000, 1), (10, 8)], ids=["thin", "full"])
+def test_silver_is_regrouped_by_day_only_to_avoid_small_files(spark, monkeypatch, small_file_rows, files_per_day):
+    monkeypatch.setattr("eventlake.plans.silver.SMALL_FILE_ROWS", small_file_rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    bronze = frame(session, [event(f"e{number}", at=number % 2 * DAY) for number in range(400)])
+    stored = rebuild_silver(Warehouse.scratch(session), bronze.union(bronze)).read()
+    assert bag(stored) == bag(bronze)
+    assert len(stored.inputFiles()) == 2 * files_per_day
+
+
 def test_each_kind_of_data_test_counts_its_own_failures(spark):
     rows = frame(spark, [event(name) for name in (None, None, "a", "b", "b", "b", "c", "c")])
     tests = [DataTest("t", "event_id", kind, ("b",)) for kind in ("not_null", "unique", "accepted_values")]

@@ -191,3 +191,12 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_parts_of_the_wanted_size(spa
     keys = spark.range(30 * skew.ROWS_PER_PART).selectExpr("IF(id % 3 = 0, -1, id) AS key")
     (parts,) = skew.hot_keys(keys).values()
     assert 9 <= parts <= 12
+
+
+def test_distributing_keeps_ordinary_keys_together_and_splits_a_mass_of_copies(spark):
+    total = 30 * skew.ROWS_PER_PART
+    rows = spark.range(total, numPartitions=32).selectExpr("IF(id % 3 = 0, -1, id % 1000000) AS key")
+    placed = skew.distribute_by(rows, "key").groupBy("key", F.spark_partition_id()).count()
+    keys = placed.groupBy("key").agg(F.count("*").alias("places"), F.max("count").alias("largest"))
+    ((key, _, largest),) = keys.where("places > 1").collect()
+    assert key == -1 and largest < total / 8
