@@ -119,8 +119,9 @@ class Exporter:
     def catch_up(self, job: ExportJob) -> DataFrame:
         """Export, in one write, all windows that have ended by the source's newest minute.
 
-        Without a checkpoint this begins at the source's oldest minute. The result has a row for each
-        exported window, with its rows and the lake's size after it.
+        Without a checkpoint this begins at the source's oldest minute. A backlog can span days, so its
+        rows are ordered within each file but not shuffled. The result has a row for each exported window,
+        with its rows and the lake's size after it.
         """
         checkpoint = self.checkpoints.get(job.key)
         lake = self._prepared_lake(job)
@@ -135,7 +136,7 @@ class Exporter:
         if windows:
             end = start + windows * job.window
             last = ExportedWindow(end - job.window, end, source.between(end - job.window, end).count())
-            written = lake.write(to_lake(source.between(start, end)))
+            written = lake.write(to_lake(source.between(start, end)), distributed=True)
             self._publish(job, checkpoint, last, written)
             self.checkpoints.save([self._checkpoint(job, last)])
         return _window_report(lake.read(written), start, job.window, windows, rows_before)

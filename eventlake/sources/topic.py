@@ -16,6 +16,8 @@ from eventlake.sources.folder import Folder
 MESSAGES_PER_FILE = 25_000
 
 _BACKLOG_BATCHES = 8
+# Spark's increasing ids count a task's rows in their lower 33 bits.
+_IDS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,7 @@ class FolderTopic:
         stamped = messages.withColumns(
             {
                 "topic_partition": F.spark_partition_id().cast("long"),
-                "topic_offset": F.monotonically_increasing_id() + (last_offset + 1),
+                "topic_offset": F.monotonically_increasing_id() % _IDS_PER_TASK + (last_offset + 1),
                 "broker_time": at(utc_now()),
             }
         )
