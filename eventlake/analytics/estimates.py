@@ -51,6 +51,7 @@ def active_users(silver: DataFrame) -> DataFrame:
 
 
 def daily_reach_sketches(silver: DataFrame) -> DataFrame:
+    """The rows of ``DAILY_REACH``: one sketch of bounded size per day and traffic source."""
     return silver.groupBy(date_of("event_time").alias("event_date"), "source").agg(
         F.count("*").alias("event_count"), _distinct_sketch("user_id").alias("users")
     )

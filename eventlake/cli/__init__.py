@@ -21,6 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s: %(message)s")
     logging.getLogger("eventlake").setLevel(logging.INFO)
     settings = build_parser().parse_args(argv)
@@ -29,6 +30,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except InvalidSettings as problem:
         log.error("Invalid settings: %s", problem)
         return INVALID
+    except FileNotFoundError as problem:
+        log.error("%s failed: %s", settings.command, problem)
+        return FAILED
     except Exception:
         log.exception("%s failed", settings.command)
         return FAILED

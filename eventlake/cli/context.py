@@ -25,6 +25,7 @@ class InvalidSettings(Exception):
 
 @contextmanager
 def checking_settings() -> Iterator[None]:
+    """Report a ValueError within the block as invalid settings rather than as a failed job."""
     try:
         yield
     except ValueError as problem:

@@ -17,6 +17,8 @@ KEY_COLUMNS = ("job_name", "source_table", "target_table")
 
 
 class Checkpoint(NamedTuple):
+    """A row of the checkpoint table: the last window that a job exported."""
+
     job_name: str
     source_table: str
     target_table: str

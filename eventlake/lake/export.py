@@ -57,6 +57,8 @@ class ExportJob:
 
 
 class ExportedWindow(NamedTuple):
+    """A stretch of ingestion time, its end excluded, and the source rows within it."""
+
     start: datetime
     end: datetime
     row_count: int

@@ -52,4 +52,5 @@ class DeduplicatedSource(ExportSource):
 
 
 def stored_source(table: Table) -> ExportSource:
+    """The cheapest way to export from a table, given its layout."""
     return DatedSource(table) if table.spec.dated_by == "ingested_at" else ExportSource(table.read())

@@ -16,6 +16,7 @@ def _in_lake_order(rows: DataFrame) -> DataFrame:
 
 
 def lake_spec(name: str = DEFAULT_TARGET) -> TableSpec:
+    """The declaration of a lake table: a folder per ingestion day, ordered by stamp and id."""
     return TableSpec(
         name,
         "Exported events, ordered by ingestion time",

@@ -1,6 +1,7 @@
 """Helpers for running jobs on a cluster: scratch space, lineage cuts, size checks, parallel steps."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -36,8 +37,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application.
+def _shared_folder(spark: SparkSession) -> Folder:
+    """The folder that ``spark.checkpoint.dir`` names.
 
     Only a local session may go without that setting: on a cluster, a machine's own temporary folder
     would be invisible to the other executors and lost with it.
@@ -49,17 +50,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="eventlake-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).make_temporary(f"eventlake-{purpose}")
+    return Folder(spark, shared)
+
+
+def _unique_name(purpose: str) -> str:
+    return f"eventlake-{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return _shared_folder(spark).make_temporary(_unique_name(purpose))
 
 
 @contextmanager
 def brief_scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
-    """A new scratch folder that is removed as soon as the block ends."""
-    parent = scratch_folder(spark, purpose)
+    """A new folder under ``spark.checkpoint.dir`` that is removed as soon as the block ends."""
+    shared, name = _shared_folder(spark), _unique_name(purpose)
     try:
-        yield (parent / purpose).make()
+        yield (shared / name).make()
     finally:
-        parent.remove(purpose)
+        shared.remove(name)
 
 
 def materialise(rows: DataFrame) -> DataFrame:

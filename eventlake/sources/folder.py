@@ -29,9 +29,11 @@ class Folder:
         self._fs.mkdirs(self._path)
         return self
 
-    def make_temporary(self, prefix: str) -> "Folder":
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        child = (self / f"{prefix}-{uuid.uuid4().hex}").make()
+    def make_temporary(self, name: str) -> "Folder":
+        """Make a new subfolder that is removed when the application ends."""
+        if self.has(name):
+            raise FileExistsError(f"cannot create {self.path}/{name}")
+        child = (self / name).make()
         self._fs.deleteOnExit(child._path)
         return child
 

@@ -37,6 +37,8 @@ class ContractField:
 
 @dataclass(frozen=True)
 class Contract:
+    """One registered version of a message schema."""
+
     schema_id: int
     version: int
     fields: tuple[ContractField, ...]

@@ -108,4 +108,5 @@ def stored_clock(table: Table) -> datetime:
 
 
 def with_clock(marks: Marks, clock: datetime) -> Marks:
+    """A batch's marks together with the time that ``stored_clock`` is to give from then on."""
     return {**marks, _CLOCK: clock.isoformat()}

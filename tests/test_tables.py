@@ -135,7 +135,7 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert all(shared in path for path in runtime.materialise(spark.range(3)).inputFiles())
     with runtime.brief_scratch_folder(spark, "trial") as scratch:
         local = Path(scratch.path.removeprefix("file:"))
-        assert local.is_dir() and local.is_relative_to(shared)
+        assert local.is_dir() and local.parent == Path(shared)
     assert not local.exists()
 
 
