@@ -16,9 +16,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of each ``width`` consecutive hashes, built by doubling."""
-    reach = 1
+def window_hashes(hashes: np.ndarray, width: int, reach: int = 1) -> np.ndarray:
+    """A hash of each ``width`` consecutive places, built by doubling from hashes that cover ``reach`` each."""
     while reach < width:
         step = min(reach, width - reach)
         joined = hashes[:-step] * GOLDEN
@@ -79,6 +78,13 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[opens], ends[np.roll(opens, -1)]
 
 
+def merge_row_ranges(rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Like ``merge_ranges`` within each row. Gives the row, start and length of each united range."""
+    apart = (rows << 32) + starts
+    starts, ends = merge_ranges(apart, apart + lengths)
+    return starts >> 32, starts & 0xFFFFFFFF, ends - starts
+
+
 def range_mask(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Mark the places inside ordered ranges that do not overlap."""
     edges = np.column_stack([starts, ends]).ravel()

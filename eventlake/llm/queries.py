@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.corpus import texts_of
+from eventlake.llm.decontamination import find_leaks
+from eventlake.llm.near_duplicates import Similarity, group_near_duplicates
 from eventlake.llm.packing import pack_documents
+from eventlake.llm.quality import judge_quality
+from eventlake.llm.secrets import train_scanner
 from eventlake.llm.sharding import assign_shards
+from eventlake.llm.starter_findings import starter_findings
+from eventlake.llm.substring_dedup import remove_repeated_passages
+from eventlake.llm.suffix_dedup import remove_repeated_bytes
 from eventlake.llm.tokens import Encoder
 from eventlake.llm.training_order import read_training_order, write_training_order
 from eventlake.runtime import scratch_folder
@@ -39,3 +46,44 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(described).select(
         *described.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, which, and the fewest edits between it and one."""
+    docs = read_table(spark, data_dir)
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).groupBy("doc_id")
+    found = leaks.agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.min("distance").alias("distance"))
+    judged = texts_of(docs).join(found, "doc_id", "left")
+    return judged.select("doc_id", F.col("distance").isNotNull().alias("contaminated"), "item_ids", "distance")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where documents that share 85 % of their five-word shingles are linked."""
+    return group_near_duplicates(read_table(spark, data_dir), Similarity(percent=85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 words that an earlier one holds."""
+    cut = remove_repeated_passages(read_table(spark, data_dir), single_spaces=True)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every credential in the documents, as a forest that is trained on the starter findings sees them."""
+    return train_scanner(starter_findings(spark)).find(read_table(spark, data_dir))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics and perplexity, and whether it is kept."""
+    return judge_quality(read_table(spark, data_dir))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur more than once."""
+    return remove_repeated_bytes(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
