@@ -92,7 +92,7 @@ class Scanner:
         rows = one_row_per_id(docs).select(F.struct("*").alias("row"), "text", _path_of(docs, path))
         pieces = F.zip_with("gaps", F.zip_with("matches", "scores", shown), lambda gap, match: F.concat_ws("", gap, match))
         text = F.coalesce(F.array_join(pieces, ""), "text")
-        return self._scanned(rows).select(F.inline(F.array(F.col("row").withField("text", text))))
+        return self._scanned(rows).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def _scanned(self, rows: DataFrame) -> DataFrame:
         """Add the candidates as ``matches``, their ``scores``, and the ``gaps`` around them if there are any."""
