@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.arrays import GOLDEN, bounds_of, from_binary, mix, row_sums
+from eventlake.llm.arrays import GOLDEN, bounds_of, from_binary, mix, row_at
 from eventlake.llm.corpus import BATCH_BYTES, Columns, arrow_schema, keep, map_slices, scratch_tables, slices
 from eventlake.llm.ngram_counts import REQUEST, TALLIES, answer, read_replies, request
 from eventlake.llm.words import Words, alphanumeric
@@ -28,15 +28,21 @@ BLOCK_WORDS = 1_500_000
 # The discounts of n-grams seen never, once, twice and more often, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
+_WORDS_AT_ONCE = 50_000
 _BLOCK = "block bigint, language string, words bigint, doc_ids binary, vocabulary binary, tokens binary"
-_SCORE = "doc_id bigint, language string, n_scored bigint, surprisal double, squared_surprisal double, novelty double"
+_SCORE = (
+    "doc_id bigint, language string, length int, n_scored bigint, "
+    "surprisal double, squared_surprisal double, novelty double"
+)
 
 
 def score_texts(texts: DataFrame, order: int = 2, waves: int = 4, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Score rows of ``doc_id``, ``text`` and ``language``, none of them null and no id repeated.
 
-    Words without a letter or digit are skipped. Over the other ``n_scored`` words of a document, the result
-    sums the ``surprisal`` in nats, its square, and the ``novelty``: one over the corpus's count of each n-gram.
+    A document gets a row for each ``length`` up to ``order``, from the model cut off at n-grams of that length.
+    Words without a letter or digit are skipped. Over the other ``n_scored`` words, a row sums the ``surprisal``
+    in nats, its square, and the ``novelty``: one over the corpus's count of each of the longest n-grams.
+
     The large shuffles run in ``waves``, of which only one takes shuffle space at a time. Neither that nor
     ``block_words``, which bounds a task's memory, changes a score.
     """
@@ -180,19 +186,20 @@ def _scores(row: pa.Table, replies: pa.Table) -> Columns:
     orders = [block.order(tally["length"]) for tally in tallies]
     lengths = replies["length"].to_numpy()
     model = [read_replies(replies.filter(lengths == n), len(order.hashes))[0] for n, order in enumerate(orders, 1)]
-    surprisal, novelty = np.zeros(len(block.tokens)), np.zeros(len(block.tokens))
-    words = np.flatnonzero(block.tokens)
-    for some in np.array_split(words, 1 + len(words) // 50_000):
-        surprisal[some] = -np.log(_probabilities(some, orders, model, tallies, np.ones(len(some), bool)))
-        novelty[some] = 1 / model[-1][orders[-1].at[some], 0]
-    bounds = np.append(block.starts, len(block.tokens))
+    words, bounds = np.flatnonzero(block.tokens), np.append(block.starts, len(block.tokens))
+    sums = np.zeros((3, len(orders), len(block.starts)))
+    for some in np.array_split(words, 1 + len(words) // _WORDS_AT_ONCE):
+        doc, novelty = row_at(bounds, some), 1 / model[-1][orders[-1].at[some], 0]
+        for n in range(1, len(orders) + 1):
+            surprisal = -np.log(_probabilities(some, orders[:n], model[:n], tallies[:n], np.ones(len(some), bool)))
+            for total, values in zip(sums[:, n - 1], (surprisal, surprisal**2, novelty)):
+                np.add.at(total, doc, values)
     return {
-        "doc_id": from_binary(row["doc_ids"], np.int64)[0],
-        "language": pa.repeat(row["language"][0], len(block.starts)),
-        "n_scored": np.diff(bounds) - 1,
-        "surprisal": row_sums(surprisal, bounds, float),
-        "squared_surprisal": row_sums(surprisal**2, bounds, float),
-        "novelty": row_sums(novelty, bounds, float),
+        "doc_id": np.tile(from_binary(row["doc_ids"], np.int64)[0], len(orders)),
+        "language": pa.repeat(row["language"][0], sums[0].size),
+        "length": np.repeat(np.arange(len(orders)) + 1, len(block.starts)),
+        "n_scored": np.tile(np.diff(bounds) - 1, len(orders)),
+        **dict(zip(("surprisal", "squared_surprisal", "novelty"), sums.reshape(3, -1))),
     }
 
 

@@ -20,6 +20,7 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
+_MODEL = ["language", "length"]
 _STATISTICS = "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
 
 
@@ -27,8 +28,8 @@ _STATISTICS = "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigin
 class Band:
     """Where a language's band lies, in log perplexity and relative to that language's own documents.
 
-    It reaches from ``lower_share`` of the median up to ``upper_spreads`` times the distance between the first
-    quartile and the median above the median, and at least to ``upper_factor`` times the median perplexity.
+    It begins at ``lower_share`` of the median. It ends above the median by ``upper_spreads`` times the distance
+    to the nearer quartile, and not before ``upper_factor`` times the median perplexity.
     A document is outside only by more than ``standard_errors`` of its own mean, which is noisy if it is short.
     """
 
@@ -43,7 +44,8 @@ def judge_quality(docs: DataFrame, band: Band = Band(), order: int = 2) -> DataF
 
     ``base_failed`` marks fewer than 20 words, or more than 30 % of the words in repeated windows. ``outside``
     is ``low`` for text that is too predictable, ``high`` for text that is too surprising, and else null.
-    A document is kept if neither holds. ``order`` is the length of the model's n-grams.
+    A document is kept if neither holds. ``order`` is the length of the model's n-grams. Its lower orders have
+    bands too: copies do not change their counts, so junk cannot pass by being repeated.
 
     A null or empty text has no words and no perplexity, and fails. A null or missing ``lang`` is a language of
     its own. Rows without an id are left out, a repeated id counts once, other columns are ignored, and an
@@ -54,8 +56,10 @@ def judge_quality(docs: DataFrame, band: Band = Band(), order: int = 2) -> DataF
     scores = score_texts(texts, order).where("n_scored > 0").withColumn("mean", F.expr("surprisal / n_scored"))
     error = band.standard_errors * F.expr("sqrt(greatest(squared_surprisal / n_scored - mean * mean, 0) / n_scored)")
     outside = F.when(F.col("mean") + error < F.col("lower"), "low").when(F.col("mean") - error > F.col("upper"), "high")
-    verdicts = salted_join(scores, keep(_limits(scores, band)), ["language"]).select(
-        "doc_id", F.round(F.exp("mean"), 3).alias("perplexity"), outside.alias("outside")
+    judged = salted_join(scores, keep(_limits(scores, band)), _MODEL).withColumn("outside", outside)
+    verdicts = judged.groupBy("doc_id").agg(
+        F.round(F.exp(F.max_by("mean", "length")), 3).alias("perplexity"),
+        F.max_by("outside", F.when(F.isnotnull("outside"), F.col("length"))).alias("outside"),
     )
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     statistics = text_statistics(texts)
@@ -75,11 +79,11 @@ def _limits(scores: DataFrame, band: Band) -> DataFrame:
     heart, counts like one document and cannot pull the band away from all the others.
     """
     weight = F.sum(F.ceil(1e6 * F.col("novelty") / F.col("n_scored"))).alias("weight")
-    histogram = scores.groupBy("language", F.round("mean", 2).alias("bin")).agg(weight)
-    quartiles = histogram.groupBy("language").agg(F.percentile("bin", [0.25, 0.5], F.col("weight")).alias("quartiles"))
-    first, median = F.col("quartiles")[0], F.col("quartiles")[1]
-    reach = F.greatest(band.upper_spreads * (median - first), F.lit(math.log(band.upper_factor)))
-    return quartiles.select("language", (band.lower_share * median).alias("lower"), (median + reach).alias("upper"))
+    histogram = scores.groupBy(*_MODEL, F.round("mean", 2).alias("bin")).agg(weight)
+    quartiles = histogram.groupBy(*_MODEL).agg(F.percentile("bin", [0.25, 0.5, 0.75], F.col("weight")).alias("at"))
+    first, median, third = (F.col("at")[number] for number in range(3))
+    reach = F.greatest(band.upper_spreads * F.least(median - first, third - median), F.lit(math.log(band.upper_factor)))
+    return quartiles.select(*_MODEL, (band.lower_share * median).alias("lower"), (median + reach).alias("upper"))
 
 
 def text_statistics(texts: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def test_scores_equal_those_of_recounting_without_each_word(spark, order, waves,
     texts = {doc_id: draw.choices(vocabulary, weights, k=draw.choice([0, 1, 2, 40, 90])) for doc_id in range(40)}
     texts |= {40: texts[2], 41: ["echo"] * 300}
     rows = documents(spark, {doc_id: " | ".join(text) for doc_id, text in texts.items()})
-    scores = by_id(score_texts(rows.select("doc_id", "text", F.expr("string(doc_id % 2) AS language")), order, waves, block_words))
+    rows = rows.select("doc_id", "text", F.expr("string(doc_id % 2) AS language"))
+    scores = by_id(score_texts(rows, order, waves, block_words).where(F.col("length") == order))
     expected = {}
     for language in (0, 1):
         expected |= left_out_surprisals({doc_id: text for doc_id, text in texts.items() if doc_id % 2 == language}, order)
