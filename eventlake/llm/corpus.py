@@ -54,6 +54,14 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text, *more))
 
 
+def annotated(texts: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts to one row of notes per document, without sorting the texts.
+
+    Left to itself, Spark would broadcast notes by their compressed size, which says little about lists.
+    """
+    return texts.join(notes.hint("shuffle_hash"), "doc_id", how)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among the unwanted, with all their columns."""
     ids = broadcast_if_small(keep(unwanted.select("doc_id")))

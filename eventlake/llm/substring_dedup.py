@@ -25,7 +25,7 @@ from eventlake.llm.arrays import (
     to_structs,
     window_hashes,
 )
-from eventlake.llm.corpus import Columns, Store, keep, map_slices, scratch_tables, texts_of
+from eventlake.llm.corpus import Columns, Store, annotated, keep, map_slices, scratch_tables, texts_of
 from eventlake.llm.recompression import window_symbols
 from eventlake.llm.words import Words
 from eventlake.operators.skew import salted_join
@@ -57,9 +57,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, single
         shared = store(_in_several_documents(store(_stretches(texts, window)), store))
         stretches = store(_with_first_holder(shared, store))
         originals = _in_several_documents(stretches.where("holder IS NULL OR doc_id = holder"), store)
-        windows = _with_first_holder(store(_single_windows(texts.join(_by_document(originals), "doc_id"), window)), store)
-        repeats = keep(_by_document(stretches.drop("symbol").unionByName(windows).where("doc_id > holder")))
-    return _cut(texts.join(repeats, "doc_id", "left"), window, single_spaces)
+        windows = store(_single_windows(annotated(texts, _by_document(originals)), window))
+        judged = stretches.drop("symbol").unionByName(_with_first_holder(windows, store))
+        repeats = keep(_by_document(judged.where("doc_id > holder")))
+    return _cut(annotated(texts, repeats, "left"), window, single_spaces)
 
 
 def _stretches(texts: DataFrame, window: int) -> DataFrame:
