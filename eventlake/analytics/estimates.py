@@ -10,7 +10,7 @@ from eventlake.functions.measures import amount, is_type
 from eventlake.functions.time import HOUR, date_of, floor_to
 from eventlake.runtime import materialise
 from eventlake.schema import COUNT, MONEY, TEXT, described
-from eventlake.sources.table import TableSpec
+from eventlake.sources.spec import TableSpec
 
 KEY_COLUMNS = ("event_id", "user_id", "session_id", "product_id")
 

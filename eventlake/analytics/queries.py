@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.analytics import attribution, estimates, orders, products, redeliveries, revenue, sessions, users
-from eventlake.plans.layers import bronze_of, minute_figures, silver_of
+from eventlake.plans.layers import GOLD_INPUT, bronze_of, minute_figures, silver_of
+from eventlake.schema import EVENT_COLUMNS
 from eventlake.sources.warehouse import Warehouse
 
 
 def revenue_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three gold tables on one gapless minute axis, with the day's running revenue."""
-    return revenue.dashboard(minute_figures(silver_of(spark, data_dir)))
+    return revenue.dashboard(minute_figures(silver_of(spark, data_dir, GOLD_INPUT)))
 
 
 def gold_time_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def gold_time_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's revenue scored against the hour before it."""
-    return revenue.anomaly_scores(minute_figures(silver_of(spark, data_dir)))
+    return revenue.anomaly_scores(minute_figures(silver_of(spark, data_dir, GOLD_INPUT)))
 
 
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_evolved_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per campaign, voucher and shipping city."""
-    return revenue.by_optional_field(silver_of(spark, data_dir))
+    return revenue.by_optional_field(silver_of(spark, data_dir, EVENT_COLUMNS))
 
 
 def duplicate_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_last_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment credited to the last campaign that its user saw in the week before."""
-    return attribution.last_touch(silver_of(spark, data_dir))
+    return attribution.last_touch(silver_of(spark, data_dir, EVENT_COLUMNS))
 
 
 def source_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.measures import amount, is_type, money_sum
 from eventlake.functions.time import date_of
-from eventlake.operators.prefilter import split_repeats
-from eventlake.operators.ranking import greatest_per_key
-from eventlake.plans.layers import PREFERENCE, identifiable
+from eventlake.plans.layers import GOLD_INPUT, latest_by, with_tiebreaks
 from eventlake.runtime import union_all
 
 
@@ -28,17 +26,16 @@ def _daily_revenue(payments: DataFrame, views: Mapping[str, Column]) -> DataFram
 
 def duplicate_impact(bronze: DataFrame) -> DataFrame:
     """Each day's revenue counting all deliveries, only the first of each event, or only the latest."""
-    once, others = split_repeats(bronze, "event_id")
-    delivery = F.struct(*PREFERENCE)
+    deliveries = with_tiebreaks(bronze, GOLD_INPUT)
+    delivery = F.struct("ingested_at", "event_time", "tiebreak", "event_type", "quantity", "price")
     winners = (
-        identifiable(others)
-        .groupBy("event_id")
+        deliveries.groupBy("event_id")
         .agg(F.min(delivery).alias("first"), F.max(delivery).alias("latest"))
         .unpivot([], ["first", "latest"], "view", "winner")
         .select("view", "winner.*")
     )
-    views = union_all([once.withColumn("view", F.lit("any")), others.withColumn("view", F.lit("all")), winners])
-    membership = {name: F.col("view").isin(name, "any") for name in ("all", "first", "latest")}
+    views = union_all([bronze.withColumn("view", F.lit("all")), winners])
+    membership = {name: F.col("view") == name for name in ("all", "first", "latest")}
     return _daily_revenue(views.where(is_type("order_paid")), membership)
 
 
@@ -48,10 +45,10 @@ def restatement(bronze: DataFrame) -> DataFrame:
     One deduplication serves all days: an event's best delivery of an ingestion day holds at every
     midnight from that day until the next day on which the event is delivered again.
     """
-    once, others = split_repeats(bronze.withColumn("ingest_date", date_of("ingested_at")), "event_id")
-    daily_winners = greatest_per_key(identifiable(others), ["event_id", "ingest_date"], PREFERENCE)
+    ingest_date = date_of("ingested_at")
+    daily_winners = latest_by(bronze, ["event_id", ingest_date], GOLD_INPUT).withColumn("ingest_date", ingest_date)
     replaced_on = F.lead("ingest_date").over(Window.partitionBy("event_id").orderBy("ingest_date"))
-    versions = union_all([identifiable(once), daily_winners.withColumn("replaced_on", replaced_on)])
+    versions = daily_winners.withColumn("replaced_on", replaced_on)
     event_date, final = date_of("event_time"), F.isnull("replaced_on")
     closing = (F.col("ingest_date") <= event_date) & (final | (F.col("replaced_on") > event_date))
     payments = versions.where(is_type("order_paid") & (closing | final))

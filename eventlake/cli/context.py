@@ -38,6 +38,11 @@ def utc_time(text: str) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def name_and_value(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 class Context:
     """Starts Spark only when a command asks for it."""
 
@@ -57,7 +62,7 @@ class Context:
     @cached_property
     def topic(self) -> Topic:
         with checking_settings():
-            return open_topic(self.spark, self.settings.topic)
+            return open_topic(self.spark, self.settings.topic, dict(self.settings.kafka_option))
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -69,10 +74,10 @@ class Context:
     def contract(self) -> Contract | None:
         return latest_contract(self.registry, self.settings.subject)
 
-    def present(self, result: DataFrame) -> None:
-        """Write the whole result to ``--output`` if the command has that setting; else print its start."""
-        if path := getattr(self.settings, "output", None):
-            result.write.parquet(path)
+    def present(self, result: DataFrame, name: str = "") -> None:
+        """Write the whole result to ``--output``, under its ``name`` if there are several; or print its start."""
+        if self.settings.output:
+            result.write.parquet(f"{self.settings.output}/{name}")
         else:
             result.show(_SHOWN_ROWS, truncate=80)
 
@@ -97,6 +102,8 @@ def add_command(
     parser.set_defaults(run=run)
     if topic:
         parser.add_argument("--topic", required=True, help="kafka://servers/name, or a folder of message files")
+        client = "a setting of the Kafka client, such as group.id=loader; repeatable"
+        parser.add_argument("--kafka-option", type=name_and_value, action="append", default=[], help=client)
     if registry:
         parser.add_argument("--registry", help="Parquet path of registered schemas; default: the warehouse's own")
         parser.add_argument("--subject", default=EVENT_SUBJECT)

@@ -1,19 +1,21 @@
 """Commands that publish, inspect and consume messages."""
 
+import math
+
 from eventlake.cli.context import FAILED, OK, Context, add_command, checking_settings
-from eventlake.ingest import archive, inspection, landing, publish, validation
+from eventlake.ingest import archive, inspection, landing, mending, publish, validation
 from eventlake.ingest.parsing import landed_rows
-from eventlake.schema import PENDING_EVENT
-from eventlake.sources.registry import EVENT_SUBJECT, SCHEMAS, event_fields, register
+from eventlake.runtime import control_rows, small_frame
+from eventlake.schema import MEND, PENDING_EVENT, SCHEMA_REQUEST
+from eventlake.sources.registry import EVENT_SUBJECT, SCHEMAS, event_fields, fields_of, register_all
 from eventlake.sources.topic import BatchLimits
-from eventlake.streaming import alerts, layers, monitoring, on_time, payments, visits
-from eventlake.streaming.load import DEFAULT_LIMITS, start_load
+from eventlake.streaming import alerts, layers, load, monitoring, on_time, payments, visits
+from eventlake.streaming.load import DEFAULT_LIMITS
 
 _EVENT_STREAMS = {
     "silver": layers.start_silver_upsert,
     "gold": layers.start_gold_refresh,
     "lake": layers.start_lake_export,
-    "on-time": on_time.start_on_time_minutes,
     "alerts": alerts.start_cancellation_alerts,
     "visits": visits.start_user_visits,
     "payments": payments.start_payment_match,
@@ -27,11 +29,19 @@ def _limits(context: Context) -> BatchLimits:
         return BatchLimits(settings.batch_seconds, settings.batch_rows, settings.batch_bytes)
 
 
-def run_register(context: Context) -> None:
-    """Register the schema of the event messages, unless it is the latest version already."""
-    schemas = context.warehouse.table(SCHEMAS)
-    register(schemas, event_fields(), context.settings.subject)
-    context.present(schemas.read().drop("schema_fields").orderBy("schema_id"))
+def run_register(context: Context) -> int:
+    """Register the schema of the event messages, or those that senders request. Fails if one is refused."""
+    settings, schemas = context.settings, context.warehouse.table(SCHEMAS)
+    requests = [(settings.subject, event_fields())]
+    if settings.requests:
+        rows = control_rows(context.spark.read.schema(SCHEMA_REQUEST).parquet(settings.requests).orderBy("request_id"))
+        requests = [(row.subject, fields_of(row.schema_fields)) for row in rows]
+    outcomes = [
+        (subject, outcome, contract and contract.schema_id, latest, ",".join(stricter))
+        for (subject, _), (outcome, contract, latest, stricter) in zip(requests, register_all(schemas, requests))
+    ]
+    columns = "subject string, outcome string, schema_id bigint, latest_version int, stricter_fields string"
+    return context.verdict(small_frame(context.spark, outcomes, columns), "outcome = 'refused'")
 
 
 def run_publish(context: Context) -> int:
@@ -54,15 +64,23 @@ def run_peek(context: Context) -> None:
 
 def run_load(context: Context) -> None:
     """Load a topic into the landing table, from where the last load stopped."""
-    limits = _limits(context)
-    start_load(context.topic, context.warehouse, limits, context.settings.follow).awaitTermination()
+    limits, settings = _limits(context), context.settings
+    messages = context.topic.stream(limits)
+    load.run_load(messages, context.warehouse, limits, follow=settings.follow, max_batches=settings.max_batches)
+
+
+def run_mend(context: Context) -> None:
+    """Land quarantined messages that have been mended, and show what became of every rejected message."""
+    mends = context.spark.read.schema(MEND).parquet(context.settings.mends)
+    mending.replay_mends(context.warehouse, mends)
+    context.present(mending.mend_outcomes(context.warehouse, mends))
 
 
 def run_progress(context: Context) -> None:
     """Show the load's position and lag per partition, and its latest batches."""
     log = context.warehouse.table(landing.LOAD_LOG).read()
-    context.present(landing.partition_progress(log, context.topic.read()).orderBy("topic_partition"))
-    context.present(landing.batch_metrics(log).orderBy("committed_at", ascending=False))
+    context.present(landing.partition_progress(log, context.topic.read()).orderBy("topic_partition"), "partitions")
+    context.present(landing.batch_metrics(log).orderBy("committed_at", ascending=False), "batches")
 
 
 def run_replay(context: Context) -> None:
@@ -77,23 +95,29 @@ def run_stream(context: Context) -> None:
     messages = context.topic.stream(limits)
     if job in _MESSAGE_STREAMS:
         _MESSAGE_STREAMS[job](messages, context.warehouse, every_seconds).awaitTermination()
+    elif job == "on-time":
+        on_time.publish_on_time_minutes(landed_rows(messages), context.warehouse, every_seconds)
     else:
         _EVENT_STREAMS[job](landed_rows(messages), context.warehouse, every_seconds).awaitTermination()
 
 
 def add_commands(commands) -> None:
-    add_command(commands, "register", run_register).add_argument("--subject", default=EVENT_SUBJECT)
+    registering = add_command(commands, "register", run_register, output=True)
+    registering.add_argument("--subject", default=EVENT_SUBJECT)
+    registering.add_argument("--requests", help="Parquet path of senders' schemas to register instead")
     publishing = add_command(commands, "publish", run_publish, topic=True, registry=True)
     publishing.add_argument("--events", required=True, help="Parquet path of the pending events")
-    add_command(commands, "validate", run_validate, topic=True, registry=True)
+    add_command(commands, "validate", run_validate, topic=True, registry=True, output=True)
     add_command(commands, "peek", run_peek, topic=True, output=True)
     loading = add_command(commands, "load", run_load, topic=True)
+    loading.add_argument("--max-batches", type=int, default=math.inf, help="pause after so many batches")
     streaming = add_command(commands, "stream", run_stream, topic=True)
-    streaming.add_argument("job", choices=[*_EVENT_STREAMS, *_MESSAGE_STREAMS])
+    streaming.add_argument("job", choices=[*_EVENT_STREAMS, "on-time", *_MESSAGE_STREAMS])
     for parser in (loading, streaming):
         parser.add_argument("--follow", action="store_true", help="keep running after catching up")
         parser.add_argument("--batch-seconds", type=int, default=DEFAULT_LIMITS.seconds)
         parser.add_argument("--batch-rows", type=int, default=DEFAULT_LIMITS.rows)
         parser.add_argument("--batch-bytes", type=int, default=DEFAULT_LIMITS.bytes)
-    add_command(commands, "progress", run_progress, topic=True)
+    add_command(commands, "progress", run_progress, topic=True, output=True)
+    add_command(commands, "mend", run_mend, output=True).add_argument("--mends", required=True, help="Parquet path")
     add_command(commands, "replay", run_replay).add_argument("--archive", required=True)

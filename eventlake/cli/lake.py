@@ -4,7 +4,7 @@ import logging
 from datetime import timedelta
 
 from eventlake.cli.context import FAILED, OK, Context, add_command, checking_settings
-from eventlake.lake import compaction, reconcile
+from eventlake.lake import compaction, maintenance, reconcile
 from eventlake.lake.checkpoints import KEY_COLUMNS, backlog
 from eventlake.lake.export import WINDOW_MINUTES, Exporter, ExportJob, export_once
 from eventlake.lake.origins import stored_source
@@ -22,6 +22,16 @@ def _built_layers(warehouse: Warehouse) -> list[Table]:
     return [table for table in map(warehouse.table, (BRONZE, SILVER)) if table.exists()]
 
 
+def _exporter(warehouse: Warehouse, job: ExportJob) -> Exporter:
+    tables = [*_built_layers(warehouse), warehouse.open(job.source_table)]
+    return Exporter(warehouse, {table.spec.name: stored_source(table) for table in tables})
+
+
+def _window(context: Context) -> timedelta:
+    with checking_settings():
+        return ExportJob(window_minutes=context.settings.window_minutes).window
+
+
 def run_export(context: Context) -> int:
     """Export the next window of a table to the lake. Does nothing unless --enabled is given."""
     settings = context.settings
@@ -32,12 +42,11 @@ def run_export(context: Context) -> int:
         job = ExportJob(
             settings.job, settings.source, settings.target, settings.window_minutes, settings.recreate_on_mismatch
         )
-    tables = [*_built_layers(context.warehouse), context.warehouse.open(job.source_table)]
-    exporter = Exporter(context.warehouse, {table.spec.name: stored_source(table) for table in tables})
+    exporter = _exporter(context.warehouse, job)
     if settings.catch_up:
         exporter.catch_up(job)
     elif settings.all_jobs:
-        exporter.run_all([job])
+        exporter.run_all([job], job.window_minutes)
     elif export_once(exporter, job):
         return FAILED
     log.info("%s holds %d rows", job.target_table, exporter.lake(job).read().count())
@@ -47,14 +56,15 @@ def run_export(context: Context) -> int:
 def run_checkpoints(context: Context) -> None:
     """Show each export job's checkpoint, and how far it is behind its source."""
     sources = {spec.name: context.warehouse.table(spec).read() for spec in (BRONZE, SILVER)}
-    report = backlog(context.warehouse.read(CHECKPOINTS), sources, timedelta(minutes=WINDOW_MINUTES))
+    report = backlog(context.warehouse.read(CHECKPOINTS), sources, _window(context))
     context.present(report.orderBy(*KEY_COLUMNS))
 
 
 def run_reconcile(context: Context) -> int:
     """List the windows in which a lake table differs from its source. Fails if there are any."""
     source, lake = map(context.warehouse.open, (context.settings.source, context.settings.target))
-    faulty = materialise(reconcile.reconcile(source.read(), lake.read()).where("NOT in_sync"))
+    windows = reconcile.Windows(_window(context))
+    faulty = materialise(reconcile.reconcile(source.read(), lake.read(), windows).where("NOT in_sync"))
     context.present(faulty.orderBy("window_start"))
     return OK if faulty.isEmpty() else FAILED
 
@@ -62,7 +72,16 @@ def run_reconcile(context: Context) -> int:
 def run_repair(context: Context) -> None:
     """Export again the windows in which a lake table differs from its source."""
     source, lake = map(context.warehouse.open, (context.settings.source, context.settings.target))
-    log.info("Repaired %d windows", reconcile.repair(source.read(), lake).count())
+    comparison = reconcile.repair(source.read(), lake, reconcile.Windows(_window(context)))
+    log.info("Repaired %d windows", comparison.where("NOT in_sync").count())
+
+
+def run_maintain(context: Context) -> None:
+    """Catch an export up, reconcile its lake table and repair it, all with one window length."""
+    settings = context.settings
+    with checking_settings():
+        job = ExportJob(settings.job, settings.source, settings.target, settings.window_minutes)
+    context.present(maintenance.maintain(_exporter(context.warehouse, job), job).orderBy("window_start"))
 
 
 def run_compact(context: Context) -> None:
@@ -73,17 +92,21 @@ def run_compact(context: Context) -> None:
 def add_commands(commands) -> None:
     exporting = add_command(commands, "export", run_export)
     exporting.add_argument("--enabled", action="store_true")
-    exporting.add_argument("--job", default=ExportJob.job_name)
-    exporting.add_argument("--window-minutes", type=int, default=WINDOW_MINUTES)
     exporting.add_argument(
         "--recreate-on-mismatch", action="store_true", help="start a target with another schema afresh, empty"
     )
     scope = exporting.add_mutually_exclusive_group()
     scope.add_argument("--catch-up", action="store_true", help="export every complete window that is due")
     scope.add_argument("--all-jobs", action="store_true", help="also export a window for every registered job")
-    add_command(commands, "checkpoints", run_checkpoints, output=True)
+    inspecting = add_command(commands, "checkpoints", run_checkpoints, output=True)
     reconciling = add_command(commands, "reconcile", run_reconcile, output=True)
-    for parser in (exporting, reconciling, add_command(commands, "repair", run_repair)):
+    repairing = add_command(commands, "repair", run_repair)
+    maintaining = add_command(commands, "maintain", run_maintain, output=True)
+    for parser in (exporting, maintaining):
+        parser.add_argument("--job", default=ExportJob.job_name)
+    for parser in (exporting, inspecting, reconciling, repairing, maintaining):
+        parser.add_argument("--window-minutes", type=int, default=WINDOW_MINUTES)
+    for parser in (exporting, reconciling, repairing, maintaining):
         parser.add_argument("--source", default=BRONZE.name)
         parser.add_argument("--target", default=DEFAULT_TARGET)
     compacting = add_command(commands, "compact", run_compact)

@@ -1,6 +1,8 @@
 """Commands that test and inspect what the warehouse and its topic hold."""
 
-from eventlake.cli.context import Context, add_command, utc_time
+from pathlib import Path
+
+from eventlake.cli.context import Context, add_command, checking_settings, utc_time
 from eventlake.functions.time import utc_now
 from eventlake.ingest.inspection import nulled_values
 from eventlake.ingest.landing import prepare
@@ -8,8 +10,8 @@ from eventlake.lake.tables import lake_spec
 from eventlake.plans import build
 from eventlake.plans.evolution import message_shapes
 from eventlake.plans.layers import GOLD_MODELS
-from eventlake.quality import payloads, profile
-from eventlake.quality.freshness import freshness
+from eventlake.quality import checks, payloads, profile
+from eventlake.quality.freshness import FreshnessLimits, freshness
 from eventlake.runtime import union_all
 from eventlake.schema import OPTIONAL_FIELDS
 from eventlake.sources.warehouse import BRONZE, LANDING, SILVER
@@ -23,14 +25,28 @@ def run_tests(context: Context) -> int:
 
 
 def run_freshness(context: Context) -> int:
-    """Check the age of the newest landed row. Warns after 30 minutes and fails after 120."""
-    checked = freshness(context.warehouse.read(LANDING), [context.settings.at or utc_now()])
+    """Check the age of the newest landed row. By default it warns after 30 minutes and fails after 120."""
+    settings = context.settings
+    with checking_settings():
+        limits = FreshnessLimits(settings.warn_after_minutes, settings.error_after_minutes)
+    checked = freshness(context.warehouse.read(LANDING), [settings.at or utc_now()], limits)
     return context.verdict(checked, "status = 'error'")
 
 
+def run_checks(context: Context) -> int:
+    """Run the data tests and freshness limits of a settings file, or the default ones. Fails if one of them does."""
+    settings, warehouse = context.settings, context.warehouse
+    with checking_settings():
+        declared = checks.parse_checks(settings.file.read_text("utf-8")) if settings.file else checks.DEFAULT_CHECKS
+    now = settings.at or utc_now()
+    results = checks.run_checks(context.spark, lambda name: warehouse.find(name).read(), now, declared)
+    return context.verdict(results, "status IN ('fail', 'error')")
+
+
 def run_rerun_check(context: Context) -> int:
     """Rebuild twice. Fails if a table differs between the two builds, or a key repeats after bronze."""
-    report = build.check_rerun(context.warehouse, context.warehouse.read(LANDING))
+    quarantine = bool(context.warehouse.table(BRONZE).mark(build.QUARANTINE.name))
+    report = build.check_rerun(context.warehouse, *build.landed_so_far(context.warehouse, quarantine))
     return context.verdict(report, f"differing_rows > 0 OR repeated_keys > 0 AND table_name <> '{BRONZE.short_name}'")
 
 
@@ -44,9 +60,9 @@ def run_latest(context: Context) -> None:
     """Show the newest rows of each layer, and the latest minutes of each gold table."""
     warehouse, count = context.warehouse, context.settings.rows
     events = union_all(profile.newest_rows(warehouse.read(spec), name, count) for name, spec in _LAYERS.items())
-    context.present(events.orderBy("layer", "place"))
+    context.present(events.orderBy("layer", "place"), "events")
     gold = {model.spec.short_name: warehouse.read(model.spec) for model in GOLD_MODELS}
-    context.present(profile.newest_minutes(gold, count))
+    context.present(profile.newest_minutes(gold, count), "minutes")
 
 
 def run_payloads(context: Context) -> None:
@@ -68,11 +84,17 @@ def run_messages(context: Context) -> None:
 
 
 def add_commands(commands) -> None:
-    add_command(commands, "test", run_tests)
-    add_command(commands, "freshness", run_freshness).add_argument("--at", type=utc_time, help="default: now")
-    add_command(commands, "rerun-check", run_rerun_check)
+    add_command(commands, "test", run_tests, output=True)
+    ageing = add_command(commands, "freshness", run_freshness, output=True)
+    ageing.add_argument("--warn-after-minutes", type=int, default=FreshnessLimits.warn_after_minutes)
+    ageing.add_argument("--error-after-minutes", type=int, default=FreshnessLimits.error_after_minutes)
+    checking = add_command(commands, "check", run_checks, output=True)
+    checking.add_argument("--settings", dest="file", type=Path, help="a JSON list of checks")
+    for parser in (ageing, checking):
+        parser.add_argument("--at", type=utc_time, help="default: now")
+    add_command(commands, "rerun-check", run_rerun_check, output=True)
     add_command(commands, "counts", run_counts, output=True)
-    add_command(commands, "latest", run_latest).add_argument("--rows", type=int, default=10)
+    add_command(commands, "latest", run_latest, output=True).add_argument("--rows", type=int, default=10)
     auditing = add_command(commands, "payloads", run_payloads, registry=True, output=True)
     auditing.add_argument("aspect", choices=["versions", "members"])
     inspecting = add_command(commands, "messages", run_messages, topic=True, output=True)

@@ -9,7 +9,7 @@ from eventlake.cli.context import Context, add_command, utc_time
 from eventlake.ml import bots, forecast, outcomes, recommendations, segments
 from eventlake.plans.layers import minute_figures
 from eventlake.quality import data_tests, freshness, payloads, profile
-from eventlake.sources.table import TableSpec
+from eventlake.sources.spec import TableSpec
 from eventlake.sources.warehouse import BRONZE, LANDING, SILVER
 
 # Each report, with the table that it reads.

@@ -1,14 +1,14 @@
 """Commands that build and query the warehouse."""
 
-from eventlake.cli.context import OK, Context, add_command
-from eventlake.plans import build, incremental, silver
+from eventlake.cli.context import OK, Context, add_command, utc_time
+from eventlake.ingest.importing import import_rows
+from eventlake.plans import build, erasure, history, incremental, silver
 from eventlake.plans.bootstrap import bootstrap, describe_catalog
 from eventlake.plans.layers import GOLD_MODELS
 from eventlake.runtime import small_frame
-from eventlake.schema import EVENT
 from eventlake.sources.folder import Folder
-from eventlake.sources.warehouse import LANDING
-from eventlake.streaming.load import start_load
+from eventlake.sources.warehouse import BRONZE
+from eventlake.streaming.load import DEFAULT_LIMITS, run_load
 
 _GOLD_BY_NAME = {model.spec.short_name: model for model in GOLD_MODELS}
 
@@ -20,23 +20,20 @@ def run_bootstrap(context: Context) -> None:
 
 
 def run_import(context: Context) -> None:
-    """Append Parquet files of landed rows, such as another system's history. A path is imported only once."""
+    """Land typed rows from Parquet files, and set aside those that lack a required value. A path counts once."""
     path = Folder(context.spark, context.settings.events).path
-    rows = context.spark.read.schema(EVENT).parquet(path)
-    context.warehouse.table(LANDING).append(rows, {f"files {path}": "imported"})
+    import_rows(context.warehouse, context.spark.read.parquet(path), {f"files {path}": "imported"})
 
 
 def run_build(context: Context) -> int:
     """Rebuild bronze, silver and gold from the landing table."""
     settings, warehouse = context.settings, context.warehouse
     gold = [_GOLD_BY_NAME[name] for name in dict.fromkeys(settings.gold or _GOLD_BY_NAME)]
-    landed = warehouse.read(LANDING)
-    if settings.quarantine:
-        landed = build.set_aside_offenders(warehouse, landed)
+    landed, marks = build.landed_so_far(warehouse, settings.quarantine)
     if settings.gated:
-        outcomes = small_frame(context.spark, build.gated_build(warehouse, landed, gold), build.OUTCOME_COLUMNS)
+        outcomes = small_frame(context.spark, build.gated_build(warehouse, landed, gold, marks), build.OUTCOME_COLUMNS)
         return context.verdict(outcomes, "outcome <> 'built'")
-    context.present(build.control_totals(build.build(warehouse, landed, gold)))
+    context.present(build.control_totals(build.build(warehouse, landed, gold, marks)))
     return OK
 
 
@@ -48,7 +45,7 @@ def run_refresh(context: Context) -> None:
 def run_main_path(context: Context) -> int:
     """Bootstrap, load a topic, rebuild and test, in one go. Fails if a test does."""
     topic, warehouse = context.topic, context.warehouse
-    results = build.run_main_path(warehouse, lambda: start_load(topic, warehouse).awaitTermination())
+    results = build.run_main_path(warehouse, lambda: run_load(topic.stream(DEFAULT_LIMITS), warehouse))
     return context.verdict(results, "status = 'fail'")
 
 
@@ -57,6 +54,20 @@ def run_backfill(context: Context) -> None:
     silver.backfill_optional_fields(context.warehouse)
 
 
+def run_history(context: Context) -> None:
+    """Rebuild the history of each event's versions; with --as-of, show silver as that history has it for a time."""
+    warehouse, moment = context.warehouse, context.settings.as_of
+    if moment:
+        context.present(history.as_of(warehouse.read(history.EVENT_HISTORY), moment))
+    else:
+        history.rebuild_history(warehouse, warehouse.read(BRONZE))
+
+
+def run_erase(context: Context) -> None:
+    """Erase users from every stored table with a user_id, and restate silver and gold without them."""
+    erasure.erase_users(context.warehouse, context.settings.users)
+
+
 def run_sql(context: Context) -> None:
     """Run a Spark SQL query on the warehouse's tables."""
     context.warehouse.attach()
@@ -71,14 +82,16 @@ def run_superseded(context: Context) -> None:
 
 
 def add_commands(commands) -> None:
-    add_command(commands, "bootstrap", run_bootstrap)
+    add_command(commands, "bootstrap", run_bootstrap, output=True)
     add_command(commands, "import", run_import).add_argument("--events", required=True, help="Parquet path")
-    building = add_command(commands, "build", run_build)
+    building = add_command(commands, "build", run_build, output=True)
     building.add_argument("--gold", action="append", choices=_GOLD_BY_NAME, help="only this gold table; repeatable")
     building.add_argument("--gated", action="store_true", help="test each layer and stop at one that fails")
     building.add_argument("--quarantine", action="store_true", help="set aside rows that fail a bronze test")
     add_command(commands, "refresh", run_refresh)
-    add_command(commands, "run", run_main_path, topic=True)
+    add_command(commands, "run", run_main_path, topic=True, output=True)
     add_command(commands, "backfill", run_backfill)
+    add_command(commands, "history", run_history, output=True).add_argument("--as-of", type=utc_time)
+    add_command(commands, "erase", run_erase).add_argument("users", nargs="+", metavar="user_id")
     add_command(commands, "sql", run_sql, output=True).add_argument("query")
     add_command(commands, "superseded", run_superseded)

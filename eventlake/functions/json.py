@@ -1,13 +1,13 @@
 """Strict parsing of JSON objects and lenient typing of their members, all inside the JVM."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     DataType,
     DecimalType,
     IntegralType,
@@ -32,11 +32,13 @@ _STRICT_SYNTAX = {
 }
 _INTEGER = r"\A-?\d+\z"
 _NUMBER = r"\A-?\d+(\.\d+)?([eE][-+]?\d+)?\z"
-
-
-def text_members(names: Iterable[str]) -> StructType:
-    """Members read as text: strings unescaped, any other value as its JSON text."""
-    return StructType([StructField(name, TEXT) for name in names])
+# Everything up to the next number outside a string that is not a plain integer, and then that number.
+_NEXT_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*+[,\]}])"
+)
+# No sender can know this text. It marks what is put around or into a message, and never reaches a result.
+_SEAL = f"#{uuid.uuid4().hex}#"
 
 
 def exact_members(names: Iterable[str]) -> StructType:
@@ -44,32 +46,36 @@ def exact_members(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, VariantType()) for name in names])
 
 
-def members_for(columns: StructType) -> StructType:
-    """The members to read so that ``typed`` can fill the given columns.
+def with_members(rows: DataFrame, text: Column | str, members: DataType, name: str = "members") -> DataFrame:
+    """Add the top-level members of a JSON text column; null unless the text is exactly one object.
 
-    Decimals are read exactly, because the way through text would squeeze them through a double.
+    Spark's parser stops at the end of the first value, so the text is parsed as the first of two entries with
+    sealed names. Whatever trails it breaks that frame, and a text that closes the frame itself cannot bring both
+    names back. The result passes through a generator, which keeps the optimizer from copying the parse into each
+    later filter condition.
     """
-    return StructType(
-        [
-            StructField(field.name, VariantType() if isinstance(field.dataType, DecimalType) else TEXT)
-            for field in columns
-        ]
-    )
+    first, second = f"{_SEAL}1", f"{_SEAL}2"
+    framed = F.concat(F.lit(f'{{"entries":{{"{first}":'), text, F.lit(f',"{second}":null}}}}'))
+    frame = StructType([StructField("entries", MapType(TEXT, members)), StructField("broken", TEXT)])
+    parsed = rows.withColumn(name, F.explode(F.array(F.from_json(framed, frame, _STRICT_SYNTAX))))
+    whole = f"{name}.broken IS NULL AND map_keys({name}.entries) = array('{first}', '{second}')"
+    return parsed.withColumn(name, F.expr(f"IF({whole}, get(map_values({name}.entries), 0), NULL)"))
 
 
-def with_members(rows: DataFrame, text: Column | str, members: DataType, name: str = "members") -> DataFrame:
-    """Add the top-level members of a JSON text column; null unless the text is exactly one object.
+def with_texts(rows: DataFrame, text: Column | str, names: Sequence[str]) -> DataFrame:
+    """Like ``with_members``, with each member as text: strings unescaped, any other value as its JSON text.
 
-    Spark's parser stops at the end of the first value, so the text is parsed as the first item of a
-    two-item list: whatever trails it then breaks the list. The result passes through a generator, which
-    keeps the optimizer from copying the parse into each later filter condition.
+    The parser would squeeze a number with a fraction or an exponent through a double. Such numbers are therefore
+    put into sealed strings before, and taken out of them after, so that they keep every character.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    frame = StructType([StructField("items", ArrayType(members)), StructField("broken", TEXT)])
-    parsed = rows.withColumn(name, F.explode(F.array(F.from_json(framed, frame, _STRICT_SYNTAX))))
-    items = F.col(name)["items"]
-    whole = F.col(name)["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-    return parsed.withColumn(name, F.when(whole, F.get(items, 0)))
+    sealed = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_SEAL}$2{_SEAL}"')
+    parsed = with_members(rows, sealed, StructType([StructField(name, TEXT) for name in names]))
+    unsealed = ", ".join(
+        f"IF(contains(members.{name}, '{_SEAL}'), "
+        f"""regexp_replace(members.{name}, '"?{_SEAL}([^#]+){_SEAL}"?', '$1'), members.{name}) AS {name}"""
+        for name in names
+    )
+    return parsed.withColumn("members", F.expr(f"explode(array(IF(members IS NULL, NULL, struct({unsealed}))))"))
 
 
 def may_name(text: str, names: Iterable[str]) -> Column:

@@ -7,7 +7,7 @@ from eventlake.ingest.parsing import is_accepted, parse_messages
 from eventlake.runtime import cached
 from eventlake.schema import EVENT_COLUMNS, TEXT, described
 from eventlake.sources.folder import Folder
-from eventlake.sources.table import TableSpec
+from eventlake.sources.spec import TableSpec
 from eventlake.sources.warehouse import LANDING, Warehouse
 
 REJECTED_LINES = TableSpec(

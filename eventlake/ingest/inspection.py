@@ -25,10 +25,7 @@ def peek(messages: DataFrame, first: int = 5, last: int = 1) -> DataFrame:
 
 def nulled_values(messages: DataFrame) -> DataFrame:
     """The quantities and prices that were sent but land as null, which silently changes revenue."""
-    lost = {
-        "quantity": F.isnull("quantity") & F.isnotnull("members.quantity"),
-        "price": F.isnull("price") & (json_type(F.col("members.price")) != "null"),
-    }
+    lost = {name: F.isnull(name) & F.isnotnull(f"members.{name}") for name in ("quantity", "price")}
     affected = parse_messages(messages).where(is_accepted() & (lost["quantity"] | lost["price"]))
     sent_as = [F.when(condition, json_type(F.col("sent")[name])).alias(name) for name, condition in lost.items()]
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from eventlake.functions.json import canonical_text, exact_members
+from eventlake.functions.json import canonical_text, exact_members, with_members
 from eventlake.functions.measures import or_zero, sums
 from eventlake.functions.time import at, utc_now
 from eventlake.ingest.parsing import is_accepted, parse_messages
@@ -23,7 +23,8 @@ from eventlake.schema import (
     extended,
     subset,
 )
-from eventlake.sources.table import Marks, TableSpec
+from eventlake.sources.spec import TableSpec
+from eventlake.sources.table import Marks
 from eventlake.sources.warehouse import LANDING, Warehouse
 
 REJECTION_COLUMNS = (
@@ -60,7 +61,8 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 
 def prepare(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse messages for ``land``. Only a rejected one keeps its body; members to ``keep`` stay as JSON text."""
-    return parse_messages(messages, also=exact_members(keep)).select(
+    kept = with_members(messages, "msg_value", exact_members(keep), "kept") if keep else messages
+    return parse_messages(kept).select(
         *MESSAGE_POSITION,
         *EVENT_COLUMNS,
         "reason",
@@ -68,17 +70,17 @@ def prepare(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "msg_key",
         F.when(~is_accepted(), F.col("msg_value")).alias("msg_value"),
         F.octet_length("msg_value").alias("message_bytes"),
-        *[canonical_text(F.col("members")[name]).alias(name) for name in keep],
+        *[canonical_text(F.col("kept")[name]).alias(name) for name in keep],
     )
 
 
-def land(warehouse: Warehouse, prepared: DataFrame, batch_id: int = 0, marks: Marks | None = None) -> None:
+def land(warehouse: Warehouse, prepared: DataFrame, marks: Marks | None = None) -> None:
     """Store one cached or stored batch. The log entry comes last, so a logged batch is complete."""
-    began = time.monotonic()
+    began, log = time.monotonic(), warehouse.table(LOAD_LOG)
     warehouse.table(LANDING).append(prepared.where(is_accepted()), marks)
     warehouse.table(REJECTS).append(prepared.where(~is_accepted()), marks)
     entries = prepared.groupBy("topic_partition").agg(
-        F.lit(batch_id).cast(COUNT).alias("batch_id"),
+        F.lit(log.state().appends).cast(COUNT).alias("batch_id"),
         F.min("topic_offset").alias("first_offset"),
         F.max("topic_offset").alias("last_offset"),
         F.count_if(is_accepted()).alias("loaded_rows"),
@@ -87,7 +89,7 @@ def land(warehouse: Warehouse, prepared: DataFrame, batch_id: int = 0, marks: Ma
         at(utc_now()).alias("committed_at"),
         F.lit(time.monotonic() - began).alias("duration_seconds"),
     )
-    warehouse.table(LOAD_LOG).append(entries, marks)
+    log.append(entries, marks)
 
 
 def partition_progress(log: DataFrame, messages: DataFrame) -> DataFrame:

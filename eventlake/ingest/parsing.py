@@ -2,23 +2,21 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from eventlake.functions.json import members_for, typed, with_members
+from eventlake.functions.json import typed, with_texts
 from eventlake.functions.labels import labels_that_apply
 from eventlake.schema import EVENT, EVENT_COLUMNS, REQUIRED_COLUMNS
 
 
-def parse_messages(messages: DataFrame, also: StructType | None = None) -> DataFrame:
+def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the event columns read from ``msg_value``, and why the message cannot land, if so.
 
     Typing is lenient: a member that is missing or does not fit its column gives null. ``reason`` is null
     for a message that lands, else 'no_value', 'not_object' or 'required_field'; with the last,
     ``bad_fields`` names the required columns that came out null. The untyped members stay available in
-    the struct ``members``, together with any that ``also`` asks for.
+    the struct ``members``.
     """
-    wanted = StructType(members_for(EVENT).fields + (also.fields if also else []))
-    parsed = with_members(messages, "msg_value", wanted)
+    parsed = with_texts(messages, "msg_value", EVENT_COLUMNS)
     event = F.struct(*[typed(F.col(f"members.{field.name}"), field.dataType).alias(field.name) for field in EVENT])
     # A generator again, so that a filter on the outcome does not convert each value a second time.
     converted = parsed.select("*", F.inline(F.array(event)))

@@ -11,7 +11,7 @@ from eventlake.functions.measures import is_type
 from eventlake.functions.time import to_wire_time
 from eventlake.schema import EVENT_TYPES, LINE_FIELDS, OPTIONAL_FIELDS, PENDING_EVENT, STATUS_BY_TYPE, TEXT, extended
 from eventlake.sources.registry import Contract
-from eventlake.sources.table import TableSpec
+from eventlake.sources.spec import TableSpec
 from eventlake.sources.topic import Topic
 from eventlake.sources.warehouse import Warehouse
 

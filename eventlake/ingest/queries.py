@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.ingest import inspection, landing, publish, validation
-from eventlake.runtime import scratch_folder
+from eventlake.ingest import importing, inspection, landing, publish, validation
+from eventlake.runtime import control_rows, scratch_folder, small_frame, union_all
 from eventlake.sources import dataset
-from eventlake.sources.registry import latest_contract
+from eventlake.sources.registry import EVENT_SUBJECT, SCHEMAS, fields_of, latest_contract, register_all
 from eventlake.sources.topic import FolderTopic
-from eventlake.sources.warehouse import Warehouse
+from eventlake.sources.warehouse import LANDING, Warehouse
 
 _SHOWN_MEMBERS = (
     "schema_id bigint, schema_version int, event_type string, status string, "
@@ -45,3 +45,33 @@ def load_nulled_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five messages and the last message of every partition."""
     return inspection.peek(dataset.topic_messages(spark, data_dir))
+
+
+def schema_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the senders' requests to a copy of the registry; count the messages that each event schema would fail."""
+    registry = Warehouse.scratch(spark).table(SCHEMAS).replace(dataset.schema_registry(spark, data_dir))
+    rows = control_rows(dataset.schema_requests(spark, data_dir).orderBy("request_id"))
+    requests = {row.request_id: (row.subject, fields_of(row.schema_fields)) for row in rows}
+    for_events = {number: fields for number, (subject, fields) in requests.items() if subject == EVENT_SUBJECT}
+    messages = dataset.topic_messages(spark, data_dir)
+    invalid = dict(zip(for_events, validation.count_invalid(messages, list(for_events.values()))))
+    outcomes = [
+        (row.request_id, row.subject, outcome, contract and contract.schema_id, latest, invalid.get(row.request_id))
+        for row, (outcome, contract, latest, _) in zip(rows, register_all(registry, requests.values()))
+    ]
+    return small_frame(
+        spark,
+        outcomes,
+        "request_id long, subject string, outcome string, schema_id long, latest_version int, invalid_messages long",
+    )
+
+
+def landing_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the pending events into a copy of the landing table, and show each row as landed or refused."""
+    warehouse = Warehouse.scratch(spark)
+    table = warehouse.table(LANDING).replace(dataset.raw_events(spark, data_dir))
+    before = table.state().appends
+    importing.import_rows(warehouse, dataset.pending_events(spark, data_dir))
+    sides = {"landed": table.read_appends(before, before + 1), "refused": warehouse.read(importing.REFUSED_ROWS)}
+    rows = union_all(side.withColumn("outcome", F.lit(outcome)) for outcome, side in sides.items())
+    return rows.withColumn("landing_rows", F.lit(table.read().count()).cast("bigint"))

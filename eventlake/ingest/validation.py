@@ -1,5 +1,7 @@
 """Checks messages against the registered event contract, which is stricter than the load."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -8,7 +10,7 @@ from eventlake.functions.json import ALL_MEMBERS, is_absent, is_int32_literal, i
 from eventlake.runtime import cached
 from eventlake.schema import MESSAGE, TEXT, extended
 from eventlake.sources.registry import Contract, ContractField
-from eventlake.sources.table import TableSpec
+from eventlake.sources.spec import TableSpec
 from eventlake.sources.warehouse import Warehouse
 
 _VIOLATIONS = ArrayType(StructType([StructField("field_name", TEXT), StructField("violation", TEXT)]))
@@ -29,7 +31,8 @@ def _violation(field: ContractField) -> Column:
     verdict = F.when(is_absent(member), None if field.nullable else "missing")
     verdict = verdict.when(~_FITS[field.kind](member), "wrong_type")
     if field.kind == "enum":
-        return verdict.when(~member.cast(TEXT).isin(*field.symbols), "not_in_enum")
+        symbols = [symbol for symbol in field.symbols if symbol is not None]
+        return verdict.when(~member.cast(TEXT).isin(symbols), "not_in_enum")
     return verdict
 
 
@@ -55,6 +58,16 @@ def with_violations(messages: DataFrame, contract: Contract | None) -> DataFrame
     return with_members(messages, "msg_value", ALL_MEMBERS).select(*messages.columns, violations.alias("violations"))
 
 
+def count_invalid(messages: DataFrame, schemas: Sequence[Sequence[ContractField]]) -> list[int]:
+    """How many messages each schema would find invalid. One scan checks every distinct field once."""
+    distinct = dict.fromkeys(field for fields in schemas for field in fields if field.kind in _FITS)
+    names = {field: f"violates_{number}" for number, field in enumerate(distinct)}
+    verdicts = [_violation(field).isNotNull().alias(name) for field, name in names.items()]
+    checked = with_members(messages, "msg_value", ALL_MEMBERS).select(F.isnull("members").alias("broken"), *verdicts)
+    invalid = [" OR ".join(["broken", *(names[field] for field in fields if field in names)]) for fields in schemas]
+    return list(checked.selectExpr(*[f"count_if({condition})" for condition in invalid]).first()) if schemas else []
+
+
 def validate(messages: DataFrame, contract: Contract | None, warehouse: Warehouse) -> DataFrame:
     """Sort messages into the valid and the invalid table, and return one row per violation."""
     with cached(with_violations(messages, contract)) as checked:

@@ -40,7 +40,7 @@ class CheckpointStore:
         self.table = warehouse.table(CHECKPOINTS)
 
     def load(self) -> dict[JobKey, Checkpoint]:
-        return self._rows_in(self.table.folders())
+        return self._rows_in(self.table.parts())
 
     def _rows_in(self, folders: list[str]) -> dict[JobKey, Checkpoint]:
         checkpoints = [Checkpoint(*row) for row in control_rows(self.table.read(folders))]
@@ -51,7 +51,7 @@ class CheckpointStore:
 
     def save(self, checkpoints: Sequence[Checkpoint]) -> None:
         """Update or insert these rows in one step. Fails rather than undo what another job just saved."""
-        folders = self.table.folders()
+        folders = self.table.parts()
         merged = self._rows_in(folders) | {checkpoint.key: checkpoint for checkpoint in checkpoints}
         self.table.exchange(folders, small_frame(self.table.spark, merged.values(), CHECKPOINT))
 

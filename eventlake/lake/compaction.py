@@ -2,7 +2,6 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -13,19 +12,17 @@ from eventlake.functions.measures import or_zero
 from eventlake.functions.time import date_of
 from eventlake.operators.multiset import same_checksum
 from eventlake.runtime import concurrently
-from eventlake.sources.table import Table, day_of, in_ranges
+from eventlake.sources.spec import day_of, in_ranges
+from eventlake.sources.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_LAST_COMPACTION = "last compaction"
-
 
 @dataclass
 class DayFiles:
     """Where a day's rows are stored."""
 
-    folders: list[str] = field(default_factory=list)
-    files: int = 0
+    files: list[str] = field(default_factory=list)
     bytes: int = 0
 
     def files_needed(self, target_bytes: int) -> int:
@@ -33,15 +30,14 @@ class DayFiles:
 
 
 def files_by_day(table: Table, below_bytes: float = math.inf) -> dict[date | None, DayFiles]:
-    """Each day's folders whose files are ``below_bytes`` on average. A table without days has them under None."""
+    """Each day's files of less than ``below_bytes``. A table without days has them under None."""
     days = defaultdict(DayFiles)
-    for folder in table.folders():
-        files, size = table.home.usage(folder)
-        if size / max(files, 1) < below_bytes:
-            day = days[day_of(folder) if table.spec.dated_by else None]
-            day.folders.append(folder)
-            day.files += files
-            day.bytes += size
+    listing = table.spark.read.load(table.create().home.path, "binaryFile", recursiveFileLookup=True)
+    for path, size in listing.select("path", "length").where(F.col("length") < below_bytes).collect():
+        folder, name = path.split("/")[-2:]
+        day = days[day_of(folder) if table.spec.dated_by else None]
+        day.files.append(f"{folder}/{name}" if table.spec.dated_by else name)
+        day.bytes += size
     return dict(days)
 
 
@@ -53,7 +49,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """
 
     def rewrite(day: DayFiles) -> list[str]:
-        original = table.read(day.folders)
+        original = table.read(day.files)
         files = in_ranges(original, table.spec.sort_by, day.files_needed(target_bytes))
         written = table.write(files, distributed=True)
         if not same_checksum(original, table.read(written)):
@@ -61,20 +57,12 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> None:
         return written
 
     small = files_by_day(table, below_bytes=target_bytes / 2).values()
-    if scattered := [day for day in small if day.files > day.files_needed(target_bytes)]:
+    if scattered := [day for day in small if len(day.files) > day.files_needed(target_bytes)]:
         copies = [folder for written in concurrently(table.spark, rewrite, scattered) for folder in written]
-        originals = [folder for day in scattered for folder in day.folders]
-        table.publish(copies, originals, {_LAST_COMPACTION: [originals, copies]})
+        table.publish(copies, [file for day in scattered for file in day.files])
         table.discard_superseded()
 
 
-def after_compaction(table: Table, folders: Collection[str]) -> set[str]:
-    """Where the rows of some folders are now, if the table's last compaction mixed them with no others."""
-    originals, copies = table.mark(_LAST_COMPACTION) or ((), ())
-    known = set(folders)
-    return known.difference(originals).union(copies) if known.issuperset(originals) else known
-
-
 def daily_summary(lake: DataFrame) -> DataFrame:
     """Rows, distinct ids, payload bytes and the first and last stamp of each ingestion day."""
     return lake.groupBy(date_of("ingested_at").alias("ingest_date")).agg(

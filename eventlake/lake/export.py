@@ -21,7 +21,8 @@ from eventlake.lake.tables import DEFAULT_TARGET, lake_spec, to_lake
 from eventlake.operators.running import with_running
 from eventlake.runtime import cached, concurrently
 from eventlake.schema import same_columns
-from eventlake.sources.table import SchemaMismatch, Table
+from eventlake.sources.spec import SchemaMismatch
+from eventlake.sources.table import Table
 from eventlake.sources.warehouse import BRONZE, DATABASES, Warehouse, check_table_name
 
 log = logging.getLogger(__name__)
@@ -88,11 +89,11 @@ class Exporter:
         An empty window writes no data but still advances the checkpoint, even beyond the source's end.
         """
         window = self._append_next(job, self.checkpoints.get(job.key))
-        self.checkpoints.save([self._checkpoint(job, window)])
+        self.checkpoints.save([self.checkpoint_for(job, window)])
         return window
 
-    def run_all(self, more_jobs: Iterable[ExportJob] = ()) -> None:
-        """Export one window for each registered job with a known source, and for ``more_jobs``.
+    def run_all(self, more_jobs: Iterable[ExportJob] = (), window_minutes: int = WINDOW_MINUTES) -> None:
+        """Export ``window_minutes`` for each registered job with a known source, and a window of ``more_jobs``.
 
         Jobs with different targets run side by side. A failing job does not hold back the checkpoints of
         the others; the failures are raised together at the end.
@@ -101,14 +102,14 @@ class Exporter:
         given = {job.key: job for job in more_jobs}
         keys_by_target = defaultdict(list)
         for key in dict.fromkeys([*given, *(key for key in stored if key[1] in self.sources)]):
-            keys_by_target[key[2].lower()].append(key)
+            keys_by_target[key[2]].append(key)
         reached, failures = [], []
 
         def serve_target(keys: list[JobKey]) -> None:
             for key in keys:
                 try:
-                    job = given.get(key) or ExportJob(*key)
-                    reached.append(self._checkpoint(job, self._append_next(job, stored.get(key))))
+                    job = given.get(key) or ExportJob(*key, window_minutes)
+                    reached.append(self.checkpoint_for(job, self._append_next(job, stored.get(key))))
                 except Exception as error:
                     error.add_note(f"in export job {key}")
                     failures.append(error)
@@ -126,22 +127,22 @@ class Exporter:
         with its rows and the lake's size after it.
         """
         checkpoint = self.checkpoints.get(job.key)
-        lake = self._prepared_lake(job)
+        lake = self.prepared_lake(job)
         if unsaved := self._unsaved_window(job, checkpoint):
-            checkpoint = self._checkpoint(job, unsaved)
+            checkpoint = self.checkpoint_for(job, unsaved)
             self.checkpoints.save([checkpoint])
         source = self.sources[job.source_table]
         oldest, newest = source.extent()
         start = (checkpoint and checkpoint.last_success_end) or oldest or self.clock()
         windows = max(0, ((newest or start) - start) // job.window)
-        rows_before, written = lake.read().count(), []
+        rows_before, appends = lake.read().count(), lake.state().appends
         if windows:
             end = start + windows * job.window
             last = ExportedWindow(end - job.window, end, source.between(end - job.window, end).count())
             written = lake.write(to_lake(source.between(start, end)), distributed=True)
             self._publish(job, checkpoint, last, written)
-            self.checkpoints.save([self._checkpoint(job, last)])
-        return _window_report(lake.read(written), start, job.window, windows, rows_before)
+            self.checkpoints.save([self.checkpoint_for(job, last)])
+        return _window_report(lake.read_appends(appends, appends + 1), start, job.window, windows, rows_before)
 
     def next_window(self, job: ExportJob, checkpoint: Checkpoint | None) -> tuple[datetime, datetime]:
         """The start and the end of the window that a run from this checkpoint exports."""
@@ -153,7 +154,7 @@ class Exporter:
         return end - job.window, end
 
     def _append_next(self, job: ExportJob, checkpoint: Checkpoint | None) -> ExportedWindow:
-        lake = self._prepared_lake(job)
+        lake = self.prepared_lake(job)
         if unsaved := self._unsaved_window(job, checkpoint):
             log.info("%s holds %s to %s already", job.target_table, unsaved.start, unsaved.end)
             return unsaved
@@ -165,16 +166,17 @@ class Exporter:
         log.info("%s: %s to %s, %d rows", job.target_table, *window)
         return window
 
-    def _prepared_lake(self, job: ExportJob) -> Table:
+    def prepared_lake(self, job: ExportJob) -> Table:
+        """The job's target, created if it is missing and checked against the declared schema."""
         if job.source_table not in self.sources:
             raise ValueError(f"unknown source table: {job.source_table}")
         lake = self.lake(job)
-        stored = lake.snapshot().schema
+        stored = lake.stored_schema()
         if not same_columns(stored, lake.spec.schema):
             if not job.recreate_on_mismatch:
                 raise SchemaMismatch(f"{job.target_table} is stored as {stored.simpleString()}")
             log.warning("Dropping and recreating %s, which is stored as %s", job.target_table, stored.simpleString())
-            lake.recreate()
+            lake.replace(None)
         return lake.create()
 
     def _publish(self, job: ExportJob, origin: Checkpoint | None, window: ExportedWindow, written: list[str]) -> None:
@@ -193,7 +195,7 @@ class Exporter:
             return None
         return ExportedWindow(datetime.fromisoformat(note["start"]), datetime.fromisoformat(note["end"]), note["rows"])
 
-    def _checkpoint(self, job: ExportJob, window: ExportedWindow) -> Checkpoint:
+    def checkpoint_for(self, job: ExportJob, window: ExportedWindow) -> Checkpoint:
         return Checkpoint(*job.key, window.start, window.end, "SUCCESS", window.row_count, self.clock())
 
 

@@ -9,7 +9,8 @@ from eventlake.functions.time import at, whole_minute, within
 from eventlake.operators.prefilter import selective_join
 from eventlake.plans.layers import identifiable, latest_deliveries
 from eventlake.runtime import materialise
-from eventlake.sources.table import Table, day_of
+from eventlake.sources.spec import day_of
+from eventlake.sources.table import Table
 
 
 class ExportSource:
@@ -32,12 +33,12 @@ class DatedSource(ExportSource):
 
     def __init__(self, table: Table):
         self.table = table
-        days = {day_of(folder) for folder in table.folders()} - {None}
+        days = {day_of(folder) for folder in table.parts()} - {None}
         outermost = {min(days), max(days)} if days else set()
-        super().__init__(table.read(table.folders(on_days=outermost.__contains__)))
+        super().__init__(table.read(table.parts(on_days=outermost.__contains__)))
 
     def between(self, start: datetime, end: datetime) -> DataFrame:
-        folders = self.table.folders(on_days=lambda day: day is not None and start.date() <= day <= end.date())
+        folders = self.table.parts(on_days=lambda day: day is not None and start.date() <= day <= end.date())
         return self.table.read(folders).where(within("ingested_at", start, end))
 
 

@@ -1,13 +1,12 @@
 """The lake jobs, run on a data set. Jobs that write do so on copies in a scratch warehouse."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.lake import compaction, reconcile
-from eventlake.lake.checkpoints import Checkpoint, CheckpointStore, backlog
-from eventlake.lake.export import Exporter, ExportJob, export_once
+from eventlake.lake import compaction, maintenance, reconcile
+from eventlake.lake.checkpoints import backlog
+from eventlake.lake.export import Exporter, ExportJob
 from eventlake.lake.origins import DeduplicatedSource, ExportSource
 from eventlake.lake.tables import adopt
 from eventlake.plans.layers import bronze_of, silver_stamps
@@ -21,18 +20,11 @@ BACKUP_JOB = ExportJob("backup_export", BRONZE.name, "lakehouse.backup_events")
 RUN_TIME = datetime(2025, 3, 10, 0, 15)
 
 
-class _UnwritableCheckpoints(CheckpointStore):
-    """Makes an export fail at its weakest point: after the append and before the checkpoint."""
-
-    def save(self, checkpoints: Sequence[Checkpoint]) -> None:
-        raise OSError("restart drill: the checkpoint table cannot be written")
-
-
 def _bronze_exporter(spark: SparkSession, data_dir: str) -> Exporter:
     return Exporter(Warehouse.scratch(spark), {BRONZE.name: ExportSource(bronze_of(spark, data_dir))})
 
 
-def _resumed_exporter(spark: SparkSession, data_dir: str) -> Exporter:
+def resumed_exporter(spark: SparkSession, data_dir: str) -> Exporter:
     """An exporter that finds the data set's lake and checkpoints in its warehouse."""
     exporter = _bronze_exporter(spark, data_dir)
     adopt(exporter.warehouse, dataset.lake_events(spark, data_dir))
@@ -49,7 +41,7 @@ def lake_export_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_export_next_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the five minutes after the checkpoint to the lake table, and return that table."""
-    exporter = _resumed_exporter(spark, data_dir)
+    exporter = resumed_exporter(spark, data_dir)
     exporter.run(MAIN_JOB)
     return exporter.lake(MAIN_JOB).read()
 
@@ -64,29 +56,9 @@ def lake_export_all_jobs(spark: SparkSession, data_dir: str, run_time: datetime
     return warehouse.read(CHECKPOINTS)
 
 
-def lake_export_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a restart: four runs, of which the second fails between its append and its checkpoint."""
-    observer = _resumed_exporter(spark, data_dir)
-    warehouse, runs = observer.warehouse, []
-    checkpoint = observer.checkpoints.get(MAIN_JOB.key)
-    for number, store in enumerate([CheckpointStore, _UnwritableCheckpoints, CheckpointStore, CheckpointStore], 1):
-        window = observer.next_window(MAIN_JOB, checkpoint)
-        window_rows = observer.sources[MAIN_JOB.source_table].between(*window).count()
-        exit_code = export_once(Exporter(warehouse, observer.sources, store(warehouse)), MAIN_JOB)
-        checkpoint = observer.checkpoints.get(MAIN_JOB.key)
-        lake_rows = None if exit_code else observer.lake(MAIN_JOB).read().count()
-        runs.append((number, *window, window_rows, exit_code, checkpoint and checkpoint.last_success_end, lake_rows))
-    return small_frame(
-        spark,
-        runs,
-        "run_number int, window_start timestamp_ntz, window_end timestamp_ntz, window_rows bigint, "
-        "exit_code int, checkpoint_end timestamp_ntz, lake_rows bigint",
-    )
-
-
 def lake_export_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the export up to date in one run, and list the windows it exported."""
-    return _resumed_exporter(spark, data_dir).catch_up(MAIN_JOB)
+    return resumed_exporter(spark, data_dir).catch_up(MAIN_JOB)
 
 
 def checkpoint_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +76,13 @@ def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the lake's faulty windows again, and return its rows with a flag on the repaired ones."""
     lake = adopt(Warehouse.scratch(spark), dataset.lake_events(spark, data_dir))
-    faulty = reconcile.repair(bronze_of(spark, data_dir), lake)
-    return reconcile.flag_windows(lake.read(), faulty, "repaired")
+    comparison = reconcile.repair(bronze_of(spark, data_dir), lake)
+    return reconcile.flag_faulty(lake.read(), comparison, "repaired")
+
+
+def lake_maintenance_run(spark: SparkSession, data_dir: str, window_minutes: int = 15) -> DataFrame:
+    """Catch the lake up with bronze and repair it, and tell what was done in each window."""
+    return maintenance.maintain(resumed_exporter(spark, data_dir), ExportJob(window_minutes=window_minutes))
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +94,7 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     after = compaction.files_by_day(lake)
     files = small_frame(
         spark,
-        [(day, before[day].files, after[day].files) for day in after],
+        [(day, len(before[day].files), len(after[day].files)) for day in after],
         "ingest_date date, files_before bigint, files_after bigint",
     )
     return compaction.daily_summary(lake.read()).join(files, "ingest_date")

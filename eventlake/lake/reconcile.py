@@ -1,34 +1,43 @@
 """Finds and mends the windows in which a lake table differs from its source."""
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.time import MINUTE, date_of, floor_to, within
+from eventlake.functions.time import date_of, floor_to, within
 from eventlake.lake.export import WINDOW_MINUTES
 from eventlake.lake.tables import to_lake
 from eventlake.operators import multiset
 from eventlake.runtime import broadcast_if_small, control_rows, materialise
 from eventlake.sources.table import Table
 
-_WINDOW_SECONDS = WINDOW_MINUTES * MINUTE
 
+@dataclass(frozen=True)
+class Windows:
+    """Windows of ingestion time that have one ``length`` and run both ways from an ``anchor``."""
 
-def _window_start(time: Column | str = "ingested_at") -> Column:
-    return floor_to(time, _WINDOW_SECONDS)
+    length: timedelta = timedelta(minutes=WINDOW_MINUTES)
+    anchor: datetime = datetime.min
 
+    def start_of(self, moment: datetime) -> datetime:
+        return moment - (moment - self.anchor) % self.length
 
-def expected_rows(source: DataFrame, lake: DataFrame) -> DataFrame:
-    """What the lake should hold: the source from the lake's first window through its last."""
-    first, last = lake.agg(_window_start(F.min("ingested_at")), _window_start(F.max("ingested_at"))).first()
-    covered = within("ingested_at", first, last + timedelta(seconds=_WINDOW_SECONDS)) if first else F.lit(False)
-    return to_lake(source.where(covered))
+    def start(self) -> Column:
+        """The start of each row's window."""
+        shift = F.expr(f"INTERVAL {(self.anchor - datetime.min) % self.length // timedelta.resolution} MICROSECONDS")
+        return floor_to(F.col("ingested_at") - shift, int(self.length.total_seconds())) + shift
 
+    def spanning(self, rows: DataFrame) -> Column:
+        """Whether a row lies from the first through the last window that some rows reach."""
+        first, last = rows.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        return within("ingested_at", self.start_of(first), self.start_of(last) + self.length) if first else F.lit(False)
 
-def compare_windows(expected: DataFrame, lake: DataFrame) -> DataFrame:
-    """Per five-minute window, the rows of both sides, those the lake lacks and those it has too many."""
-    return multiset.compare(expected, lake, by={"window_start": _window_start()}).select(
+
+def compare_windows(expected: DataFrame, lake: DataFrame, windows: Windows) -> DataFrame:
+    """Per window, the rows of both sides, those the lake lacks and those it has too many."""
+    return multiset.compare(expected, lake, by={"window_start": windows.start()}).select(
         "window_start",
         F.col("left_rows").alias("source_rows"),
         F.col("right_rows").alias("lake_rows"),
@@ -38,34 +47,35 @@ def compare_windows(expected: DataFrame, lake: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(source: DataFrame, lake: DataFrame) -> DataFrame:
+def reconcile(source: DataFrame, lake: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Compare a lake with its source, window by window, over the range that the lake covers."""
-    return compare_windows(expected_rows(source, lake), lake)
+    return compare_windows(to_lake(source.where(windows.spanning(lake))), lake, windows)
 
 
-def flag_windows(rows: DataFrame, windows: DataFrame, flag: str) -> DataFrame:
-    """Add a boolean column that tells whether a row was ingested in one of the windows."""
-    joined = rows.join(windows, _window_start() == F.col("window_start"), "left")
+def flag_faulty(rows: DataFrame, comparison: DataFrame, flag: str, windows: Windows = Windows()) -> DataFrame:
+    """Add a boolean column that tells whether a row was ingested in a window that a comparison found faulty."""
+    faulty = broadcast_if_small(comparison.where(~F.col("in_sync")).select("window_start"))
+    joined = rows.join(faulty, windows.start() == F.col("window_start"), "left")
     return joined.select(*rows.columns, F.isnotnull("window_start").alias(flag))
 
 
-def repair(source: DataFrame, lake: Table) -> DataFrame:
-    """Export the faulty windows again, and return their starts, ready for ``flag_windows``.
+def repair(source: DataFrame, lake: Table, windows: Windows = Windows(), covered: Column | None = None) -> DataFrame:
+    """Export the faulty windows again, and return how all windows compared before.
 
-    Only days with a faulty window are rewritten. They are reconciled once more before they are published.
+    That concerns the rows that are ``covered``, by default from the lake's first window through its last. Only
+    days with a faulty window are rewritten. They are reconciled once more before they are published.
     """
-    stored = lake.read()
-    expected = expected_rows(source, stored)
-    faulty = materialise(compare_windows(expected, stored).where(~F.col("in_sync")).select("window_start"))
-    days = {row[0] for row in control_rows(faulty.select(date_of("window_start")).distinct())}
-    faulty = broadcast_if_small(faulty)
-    if days:
-        touched = lake.folders(on_days=days.__contains__)
+    covered = windows.spanning(lake.read()) if covered is None else covered
+    expected = to_lake(source.where(covered))
+    comparison = materialise(compare_windows(expected, lake.read().where(covered), windows))
+    last_moment = F.expr(f"window_start + INTERVAL {windows.length // timedelta.resolution - 1} MICROSECONDS")
+    dates = F.explode(F.sequence(date_of("window_start"), date_of(last_moment)))
+    if days := {row[0] for row in control_rows(comparison.where("NOT in_sync").select(dates).distinct())}:
+        touched = lake.parts(on_days=days.__contains__)
         expected = expected.where(date_of("ingested_at").isin(*days))
-        sound = flag_windows(lake.read(touched), faulty, "faulty").where(~F.col("faulty"))
-        exported_again = flag_windows(expected, faulty, "faulty").where("faulty")
-        written = lake.write(sound.unionByName(exported_again), distributed=True)
-        if not compare_windows(expected, lake.read(written)).where(~F.col("in_sync")).isEmpty():
+        both = lake.read(touched).withColumn("again", F.lit(False)).union(expected.withColumn("again", F.lit(True)))
+        written = lake.write(flag_faulty(both, comparison, "faulty", windows).where("again = faulty"), distributed=True)
+        if not compare_windows(expected, lake.read(written).where(covered), windows).where("NOT in_sync").isEmpty():
             raise RuntimeError(f"{lake.spec.name} would still differ from its source, so it stays as it was")
         lake.publish(written, touched)
-    return faulty
+    return comparison

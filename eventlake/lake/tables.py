@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.schema import LAKE_EVENT
-from eventlake.sources.table import Table, TableSpec, in_ranges
-from eventlake.sources.warehouse import Warehouse
+from eventlake.sources.spec import TableSpec, in_ranges
+from eventlake.sources.table import Table
+from eventlake.sources.warehouse import Warehouse, storage_name
 
 DEFAULT_TARGET = "lakehouse.raw_events"
 LAKE_ORDER = ("ingested_at", "event_id")
@@ -18,7 +19,7 @@ def _in_lake_order(rows: DataFrame) -> DataFrame:
 def lake_spec(name: str = DEFAULT_TARGET) -> TableSpec:
     """The declaration of a lake table: a folder per ingestion day, ordered by stamp and id."""
     return TableSpec(
-        name,
+        storage_name(name),
         "Exported events, ordered by ingestion time",
         LAKE_EVENT,
         dated_by="ingested_at",

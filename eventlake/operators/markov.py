@@ -5,55 +5,35 @@ probability (visits to s from the start) / N(s, s) * (probability of winning fro
 into s to a loss takes exactly these walks away. One matrix N thus answers the question for all states.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.runtime import control_rows, materialise, small_frame, union_all
-
-# The steps between this many states are few enough to be fetched and solved as one dense matrix.
-DENSE_STATES = 300
+from eventlake.runtime import materialise, union_all
 
+# A probability that a sum of doubles near one cannot show any more.
+_UNSEEN = 1e-16
+# What rounding may leave of the difference between two equal probabilities.
 _NEGLIGIBLE = 1e-13
-_RESULT = "state string, win_probability double, win_probability_without double"
 
 
-def removal_effects(states: DataFrame, steps: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
+def removal_effects(states: DataFrame, steps: DataFrame) -> DataFrame:
     """Per state, the probability of a win from the start, with the state and without it.
 
     ``states`` has a ``state`` with the probabilities that a walk ``starts`` there and that it ``wins`` in
     the next step. ``steps`` has the probability ``p`` of going from ``origin`` to ``target``. Whatever is
     left of a state's probability is a loss. Every walk must be able to end.
-    """
-    solve = _solve_dense if states.count() <= dense_states else _solve_by_doubling
-    return solve(states, steps)
-
 
-def _solve_dense(states: DataFrame, steps: DataFrame) -> DataFrame:
-    rows = control_rows(states)
-    place = {row.state: number for number, row in enumerate(rows)}
-    moves = np.zeros((len(rows), len(rows)))
-    for step in control_rows(steps):
-        moves[place[step.origin], place[step.target]] = step.p
-    starts, wins = np.array([row.starts for row in rows]), np.array([row.wins for row in rows])
-    visits = np.linalg.inv(np.eye(len(rows)) - moves)
-    overall = float(starts @ visits @ wins)
-    through = (starts @ visits) / np.diag(visits) * (visits @ wins)
-    without = np.where(overall - through > _NEGLIGIBLE, overall - through, 0.0)
-    return small_frame(states.sparkSession, [(state, overall, without[at]) for state, at in place.items()], _RESULT)
-
-
-def _solve_by_doubling(states: DataFrame, steps: DataFrame) -> DataFrame:
-    """Sum the powers of the sparse step matrix, doubling the covered walk length in each pass."""
+    N is the sum of the powers of the sparse step matrix. Each pass doubles the length of the walks that it covers.
+    """
     visits = states.select(F.col("state").alias("origin"), F.col("state").alias("target"), F.lit(1.0).alias("p"))
     power = materialise(steps)
-    while not power.groupBy("origin").agg(F.sum("p").alias("p")).where(F.col("p") > _NEGLIGIBLE).isEmpty():
+    while not power.groupBy("origin").agg(F.sum("p").alias("p")).where(F.col("p") > _UNSEEN).isEmpty():
         visits = materialise(_summed(union_all([visits, _products(visits, power)])))
         power = materialise(_summed(_products(power, power)))
     weighted = visits.join(states.select(F.col("state").alias("origin"), "starts"), "origin").join(
         states.select(F.col("state").alias("target"), "wins"), "target"
     )
-    overall = weighted.agg(F.sum(F.col("starts") * F.col("p") * F.col("wins"))).first()[0]
+    overall = weighted.agg(F.sum(F.col("starts") * F.col("p") * F.col("wins"))).first()[0] or 0.0
     terms = union_all(
         [
             weighted.selectExpr("target AS state", "starts * p AS from_start", "IF(origin = target, p, 0) AS own"),

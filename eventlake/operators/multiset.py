@@ -14,11 +14,21 @@ from eventlake.functions.measures import or_zero
 _HASHES = ("_first_hash", "_second_hash")
 
 
+def row_hashes(rows: DataFrame) -> dict[str, Column]:
+    """The two hashes of a row, under the names of their columns."""
+    # Spark's hash skips nulls, so a value that moved to a null neighbour would go unnoticed without flags.
+    content = [*rows.columns, *map(F.isnull, rows.columns)]
+    return {name: F.xxhash64(F.lit(seed), *content) for seed, name in enumerate(_HASHES)}
+
+
+def fingerprints(rows: DataFrame) -> DataFrame:
+    """A small stand-in for each row, to keep for a later comparison."""
+    return rows.withColumns(row_hashes(rows)).select(*_HASHES)
+
+
 def _fingerprinted(left: DataFrame, right: DataFrame) -> DataFrame:
     both = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)))
-    # Spark's hash skips nulls, so a value that moved to a null neighbour would go unnoticed without flags.
-    content = [*left.columns, *map(F.isnull, left.columns)]
-    return both.withColumns({name: F.xxhash64(F.lit(seed), *content) for seed, name in enumerate(_HASHES)})
+    return both.withColumns(row_hashes(left))
 
 
 def compare(left: DataFrame, right: DataFrame, by: Mapping[str, Column] | None = None) -> DataFrame:

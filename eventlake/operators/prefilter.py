@@ -1,8 +1,8 @@
 """Spares most rows of a wide table a shuffle, by ruling them out where they are read.
 
-The hashes of the keys that matter set bits in a bitmap of bounded size, which is broadcast. A row whose
-bit is clear cannot matter. A collision merely lets a row through to the exact step that follows, so the
-bitmap changes the cost of a job and never its result.
+The hashes of the keys that matter set bits in a bitmap of fixed size, whose words other than zero are broadcast.
+A row whose bit is clear cannot matter. A collision merely lets a row through to the exact step that follows, so
+the bitmap changes the cost of a job and never its result.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,61 +11,48 @@ from pyspark.sql import functions as F
 from eventlake.operators.skew import hot_keys, salted_join
 from eventlake.runtime import fits_broadcast, union_all
 
-# The bitmap never has more 64-bit words than this: 32 MB with their positions.
-MAX_WORDS = 2**21
-# Shuffling fewer rows than this is cheaper than the extra stages that would avoid it.
-MIN_ROWS = 200_000
+# At most 32 MB with their positions. Seven million keys let one row in twenty pass by collision.
+BITMAP_WORDS = 2**21
 
-# At this density about one row in twenty passes by collision.
-_KEYS_PER_WORD = 3
-# Beyond this density a third of all rows would, and the bitmap no longer pays.
-_SATURATING_KEYS_PER_WORD = 26
-_USUAL_ROWS_PER_REPEATED_KEY = 10
 
+def flag_candidates(rows: DataFrame, digest: Column, digests: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is false only where a row's ``digest`` is certainly not in the column ``digest``."""
 
-def split_repeats(rows: DataFrame, key: str, repeated_keys: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split rows into some whose key occurs only once, and all others. No key is in both parts.
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), F.lit(BITMAP_WORDS))
 
-    Finding the repeats shuffles eight bytes per key instead of whole rows. ``repeated_keys`` sizes the
-    bitmap, if the caller knows roughly how many there are. The rows are read several times, so they should
-    come from columnar files or a cache.
-    """
-    total = rows.count()
-    if total < MIN_ROWS:
-        return rows.limit(0), rows
-    repeated = rows.groupBy(F.xxhash64(key).alias("digest")).count().where("count > 1")
-    return _split(rows, key, repeated, repeated_keys or total // _USUAL_ROWS_PER_REPEATED_KEY)
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+
+    bitmap = digests.groupBy(word(F.col("digest")).alias("_word")).agg(F.bit_or(bit(F.col("digest"))).alias("_bits"))
+    joined = rows.join(F.broadcast(bitmap), word(digest) == F.col("_word"), "left")
+    marked = F.coalesce(F.col("_bits").bitwiseAND(bit(digest)) != 0, F.lit(False))
+    return joined.withColumn(flag, marked).drop("_word", "_bits")
 
 
-def selective_join(rows: DataFrame, partners: DataFrame, key: str, how: str) -> DataFrame:
-    """A ``left`` or ``left_semi`` join for when most rows have no partner.
+def selective_join(rows: DataFrame, partners: DataFrame, key: str, how: str, small: bool | None = None) -> DataFrame:
+    """A ``left``, ``left_semi`` or ``left_anti`` join for when most rows have no partner.
 
-    Partners of a small measured size are broadcast. Otherwise only the rows that may have one are shuffled.
+    Partners that measure ``small`` are broadcast. Otherwise only the rows that may have one are shuffled.
     """
-    if fits_broadcast(partners):
+    if fits_broadcast(partners) if small is None else small:
         return rows.join(F.broadcast(partners), key, how)
-    alone, others = _split(rows, key, partners.select(F.xxhash64(key).alias("digest")), partners.count())
-    hot = hot_keys(rows.select(key))
-    if how == "left_semi":
-        return salted_join(others, partners.select(key).distinct(), [key], how, hot)
-    return union_all([salted_join(others, partners, [key], how, hot), alone])
-
-
-def _split(rows: DataFrame, key: str, digests: DataFrame, expected_digests: int) -> tuple[DataFrame, DataFrame]:
-    """Some rows whose key's hash is certainly no ``digest``, and all others."""
-    if expected_digests > MAX_WORDS * _SATURATING_KEYS_PER_WORD:
-        return rows.limit(0), rows
-    words = min(expected_digests // _KEYS_PER_WORD + 1, MAX_WORDS)
-
-    def word(digest: Column) -> Column:
-        return F.pmod(F.shiftright(digest, 6), F.lit(words))
-
-    def bit(digest: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
-
-    bitmap = F.broadcast(
-        digests.groupBy(word(F.col("digest")).alias("_word")).agg(F.bit_or(bit(F.col("digest"))).alias("_bits"))
-    )
-    own = F.xxhash64(key)
-    marked = (word(own) == F.col("_word")) & (F.col("_bits").bitwiseAND(bit(own)) != 0)
-    return rows.join(bitmap, marked, "left_anti"), rows.join(bitmap, marked, "left_semi")
+    flagged = flag_candidates(rows, F.xxhash64(key), partners.select(F.xxhash64(key).alias("digest")), "_candidate")
+    candidates, alone = (flagged.where(F.col("_candidate") == wanted).drop("_candidate") for wanted in (True, False))
+    lookup = partners if how == "left" else partners.select(key).distinct()
+    joined = salted_join(candidates, lookup, [key], how, hot_keys(rows.select(key)))
+    return joined if how == "left_semi" else union_all([joined, alone])
+
+
+class KeyFilter:
+    """The values of a key in some stored or cached rows, measured once for any number of selective joins."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._keys, self._key = rows.select(key), key
+        self._small = fits_broadcast(self._keys)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        return selective_join(rows, self._keys, self._key, "left_semi", self._small)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        return selective_join(rows, self._keys, self._key, "left_anti", self._small)

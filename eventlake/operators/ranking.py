@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def top_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each key in the given order, numbered from 1 in column ``place``.
 
     Spark plans a filtered ``row_number`` as a group limit on both sides of the shuffle. Each task thus
@@ -16,6 +16,6 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+def greatest_per_key(rows: DataFrame, keys: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
     """The whole row of each key that is greatest in the columns ``by``, nulls being lowest."""
     return top_per_key(rows, keys, [F.desc_nulls_last(name) for name in by], 1).drop("place")

@@ -32,16 +32,10 @@ def hot_keys(keys: DataFrame) -> HotKeys:
     return {digest: math.ceil(parts) for digest, parts in hottest}
 
 
-def distribute_by(rows: DataFrame, key: str) -> DataFrame:
-    """Hash stored or cached rows into evenly sized partitions. Only a hot key lies in more than one."""
-    salt = F.when(F.xxhash64(key).isin(*hot_keys(rows.select(key))), F.spark_partition_id())
-    return rows.withColumn("_salt", salt).hint("rebalance", key, "_salt").drop("_salt")
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """An ``inner``, ``left`` or ``left_semi`` join to a lookup table that has few rows per key.
+    """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join to a lookup table that has few rows per key.
 
     Each row of a hot key draws one of the key's parts, and the key's lookup rows are copied to all of them.
     Unless the ``hot`` keys are given, the rows are read once more to find them.

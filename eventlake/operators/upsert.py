@@ -1,29 +1,26 @@
-"""Keyed merge of a batch into a stored table."""
+"""Changes the rows of some keys in a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from eventlake.operators.prefilter import selective_join, split_repeats
+from eventlake.operators.prefilter import KeyFilter
 from eventlake.sources.table import Marks, Table
 
 
-def upsert(
-    table: Table,
-    batch: DataFrame,
-    key: str,
-    combine: Callable[[DataFrame], DataFrame],
-    marks: Marks | None = None,
-) -> None:
-    """Merge a stored or cached batch into a table of one row per key.
+class KeyedChange:
+    """Finds the ``stored`` rows of some keys, so that others can be put in their place.
 
-    ``combine`` reduces rows to one per key, and must leave a key's only row as it is. A scan of the key
-    column finds the folders that hold a key of the batch, however old they are, and only those are
-    rewritten. Rows whose key has no rival are copied without a shuffle.
+    A scan of the key column, in the given ``parts`` or else the whole table, finds the files that hold one of
+    the keys. Only those files are rewritten, and their other rows are copied rather than computed again.
     """
-    if table.has(marks):
-        return
-    batch = batch.select(*table.spec.schema.names)
-    touched = table.folders_of(lambda stored: selective_join(stored, batch.select(key), key, "left_semi"))
-    alone, rivals = split_repeats(table.read(touched).unionByName(batch), key, batch.count() if touched else None)
-    table.exchange(touched, alone.unionByName(table.regrouped(combine(rivals))), marks)
+
+    def __init__(self, table: Table, keys: KeyFilter, parts: Collection[str] | None = None):
+        self._table = table
+        self._files = table.files_of(keys.matching, parts)
+        touched = table.read(self._files)
+        self.stored, self._others = keys.matching(touched), keys.others(touched)
+
+    def commit(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Put these rows in the place of the stored ones, unless the change with these marks was made before."""
+        self._table.exchange(self._files, self._others.unionByName(self._table.spec.regrouped(rows)), marks)

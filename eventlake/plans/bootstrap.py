@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from eventlake.runtime import small_frame
-from eventlake.sources.table import DAY_COLUMN, LOAD_COLUMN
+from eventlake.sources.spec import DAY_COLUMN
 from eventlake.sources.warehouse import CHECKPOINTS, DATABASES, LANDING, Warehouse
 
 
@@ -28,7 +28,7 @@ def describe_catalog(warehouse: Warehouse) -> DataFrame:
     ]
     columns = []
     for name in tables:
-        rows = spark.table(catalog.name_of(name)).drop(LOAD_COLUMN, DAY_COLUMN)
+        rows = spark.table(catalog.name_of(name)).drop(DAY_COLUMN)
         size = rows.count()
         columns += [(name, column, place, kind, size) for place, (column, kind) in enumerate(rows.dtypes, 1)]
     return small_frame(

@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 from eventlake.functions.measures import money_sum, or_zero, revenue
 from eventlake.operators import multiset
 from eventlake.plans.bootstrap import bootstrap
+from eventlake.plans.incremental import QUARANTINE, landing_marks, refresh_gold
 from eventlake.plans.layers import GOLD_MODELS, GoldModel, to_bronze
 from eventlake.plans.silver import rebuild_silver
 from eventlake.quality.data_tests import TEST_RESULTS, declared_for, evaluate, evaluate_declared, offends
 from eventlake.runtime import concurrently, union_all
-from eventlake.schema import EVENT, MONEY
-from eventlake.sources.table import Table, TableSpec
+from eventlake.schema import MONEY
+from eventlake.sources.table import Marks, Table
 from eventlake.sources.warehouse import BRONZE, LANDING, SILVER, Warehouse
 
 EVENT_LAYERS = (BRONZE, SILVER)
 
-QUARANTINE = TableSpec("dwh.quarantined_events", "Normalised rows kept out of bronze by its tests", EVENT)
-
 
 class Outcome(NamedTuple):
     """What a gated build did with one table: 'built', 'failed' or 'skipped'."""
@@ -34,30 +33,30 @@ class Outcome(NamedTuple):
 OUTCOME_COLUMNS = "table_name string, outcome string, row_count bigint, failed_tests int"
 
 
-def _write_layers(warehouse: Warehouse, landed: DataFrame, gold: Sequence[GoldModel]) -> Iterator[list[Table]]:
+def _write_layers(
+    warehouse: Warehouse, landed: DataFrame, gold: Sequence[GoldModel], marks: Marks | None
+) -> Iterator[list[Table]]:
     """Replace one layer after the other, each from the stored one before it, pausing after each."""
-    bronze = warehouse.table(BRONZE).replace(to_bronze(landed))
+    bronze = warehouse.table(BRONZE).replace(to_bronze(landed), marks)
     yield [bronze]
-    silver = rebuild_silver(warehouse, bronze.read())
-    yield [silver]
-    events = silver.read()
-    yield concurrently(
-        warehouse.spark, lambda model: warehouse.table(model.spec).replace(model.from_silver(events)), gold
-    )
+    yield [rebuild_silver(warehouse, bronze.read(), marks)]
+    yield refresh_gold(warehouse, gold)
 
 
-def build(warehouse: Warehouse, landed: DataFrame, gold: Sequence[GoldModel] = GOLD_MODELS) -> list[Table]:
+def build(
+    warehouse: Warehouse, landed: DataFrame, gold: Sequence[GoldModel] = GOLD_MODELS, marks: Marks | None = None
+) -> list[Table]:
     """Rebuild the chosen gold tables with everything upstream of them, and return the tables written."""
-    return [table for layer in _write_layers(warehouse, landed, gold) for table in layer]
+    return [table for layer in _write_layers(warehouse, landed, gold, marks) for table in layer]
 
 
 def gated_build(
-    warehouse: Warehouse, landed: DataFrame, gold: Sequence[GoldModel] = GOLD_MODELS
+    warehouse: Warehouse, landed: DataFrame, gold: Sequence[GoldModel] = GOLD_MODELS, marks: Marks | None = None
 ) -> list[Outcome]:
     """Rebuild like ``build``, but test each layer and write nothing downstream of one that fails."""
     planned = [*EVENT_LAYERS, *(model.spec for model in gold)]
     outcomes = {spec.short_name: Outcome(spec.short_name, "skipped") for spec in planned}
-    for layer in _write_layers(warehouse, landed, gold):
+    for layer in _write_layers(warehouse, landed, gold, marks):
         tested = concurrently(warehouse.spark, _tested, layer)
         outcomes.update({outcome.table_name: outcome for outcome in tested})
         if any(outcome.failed_tests for outcome in tested):
@@ -72,13 +71,20 @@ def _tested(table: Table) -> Outcome:
     return Outcome(name, "failed" if failed else "built", rows.count(), failed)
 
 
-def set_aside_offenders(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+def set_aside_offenders(warehouse: Warehouse, landed: DataFrame, marks: Marks | None = None) -> DataFrame:
     """Store the rows that would fail a bronze test in the quarantine table, and return the others."""
     rows, offending = to_bronze(landed), offends(declared_for(BRONZE.short_name))
-    warehouse.table(QUARANTINE).replace(rows.where(offending))
+    warehouse.table(QUARANTINE).replace(rows.where(offending), marks)
     return rows.where(~offending)
 
 
+def landed_so_far(warehouse: Warehouse, quarantine: bool = False) -> tuple[DataFrame, Marks]:
+    """The landing table's rows for a build, and the marks that let a refresh go on from that build."""
+    marks = landing_marks(warehouse, quarantine)
+    landed = warehouse.table(LANDING).read_appends(None, marks[LANDING.name])
+    return set_aside_offenders(warehouse, landed, marks) if quarantine else landed, marks
+
+
 def run_declared_tests(warehouse: Warehouse) -> DataFrame:
     """Test the stored bronze and silver tables, and keep the outcomes in the results table."""
     outcomes = evaluate_declared({spec.short_name: warehouse.read(spec) for spec in EVENT_LAYERS})
@@ -89,7 +95,8 @@ def run_main_path(warehouse: Warehouse, load: Callable[[], object]) -> DataFrame
     """Create what is missing, ``load`` the landing table, rebuild all layers, and return the test results."""
     bootstrap(warehouse)
     load()
-    build(warehouse, warehouse.read(LANDING))
+    landed, marks = landed_so_far(warehouse)
+    build(warehouse, landed, marks=marks)
     return run_declared_tests(warehouse)
 
 
@@ -113,12 +120,17 @@ def control_totals(tables: Sequence[Table]) -> DataFrame:
     return union_all(map(totals, tables))
 
 
-def check_rerun(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+def check_rerun(warehouse: Warehouse, landed: DataFrame, marks: Marks | None = None) -> DataFrame:
     """Build twice in the same place; report per table the rows that differ and the keys that repeat."""
-    first = [table.read() for table in build(warehouse, landed)]
+    build(warehouse, landed, marks=marks)
+    return compare_with_last_build(build(warehouse, landed, marks=marks))
+
+
+def compare_with_last_build(tables: Sequence[Table]) -> DataFrame:
+    """Hold tables that were just rebuilt against what they replaced."""
 
-    def report(before: DataFrame, table: Table) -> DataFrame:
-        after = table.read()
+    def report(table: Table) -> DataFrame:
+        before, after = table.last_replaced(), table.read()
         key = "event_id" if "event_id" in after.columns else "metric_minute"
         differences = multiset.compare(before, after).select(
             F.col("left_rows").alias("first_rows"),
@@ -130,4 +142,4 @@ def check_rerun(warehouse: Warehouse, landed: DataFrame) -> DataFrame:
         name = F.lit(table.spec.short_name).alias("table_name")
         return figures.agg(name, *[F.max(column).alias(column) for column in figures.columns])
 
-    return union_all(map(report, first, build(warehouse, landed)))
+    return union_all(map(report, tables))

@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.json import canonical_text, exact_members, may_name, text_members, with_members
+from eventlake.functions.json import canonical_text, exact_members, may_name, with_members, with_texts
 from eventlake.ingest.parsing import is_accepted, is_object
 from eventlake.schema import OPTIONAL_FIELDS
 
@@ -15,7 +15,7 @@ _PRESENCE_FLAGS = {"has_campaign": "campaign_id", "has_voucher": "voucher_code",
 
 def with_optional_fields(events: DataFrame, names: tuple[str, ...] = OPTIONAL_FIELDS) -> DataFrame:
     """Add optional fields as columns; null where the payload lacks them or cannot be read."""
-    parsed = with_members(events, F.when(may_name("raw_payload", names), F.col("raw_payload")), text_members(names))
+    parsed = with_texts(events, F.when(may_name("raw_payload", names), F.col("raw_payload")), names)
     return parsed.withColumns({name: F.col("members")[name] for name in names}).drop("members")
 
 

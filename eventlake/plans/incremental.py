@@ -1,91 +1,108 @@
 """Keeps silver and gold current batch by batch, with the same result as a full rebuild."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.measures import COUNTED_TYPE, money_sum, sums
-from eventlake.lake.compaction import after_compaction
-from eventlake.plans.layers import GOLD_MODELS, GoldModel, minute_figures, to_bronze
-from eventlake.plans.silver import merge_into_silver, rebuild_silver, silver_table
-from eventlake.runtime import concurrently, union_all
-from eventlake.schema import MINUTE_FIGURES
-from eventlake.sources.table import Table, TableSpec
-from eventlake.sources.warehouse import BRONZE, LANDING, SILVER, Warehouse
-
+from eventlake.functions.time import date_of
+from eventlake.plans.layers import ADDITIVE_FIGURES, GOLD_MODELS, GoldModel, minute_figures, to_bronze
+from eventlake.plans.silver import LINEAGE, MINUTE_CHANGES, lineage_of, merge_into_silver, rebuild_silver, silver_table
+from eventlake.quality.data_tests import declared_for, offends
+from eventlake.runtime import concurrently, control_rows, union_all
+from eventlake.schema import EVENT, MINUTE_FIGURES
+from eventlake.sources.spec import TableSpec
+from eventlake.sources.table import Marks, Table
+from eventlake.sources.warehouse import BRONZE, LANDING, Warehouse
+
+QUARANTINE = TableSpec("dwh.quarantined_events", "Normalised rows kept out of bronze by its tests", EVENT)
 MINUTE_TOTALS = TableSpec(
-    "meta.minute_totals", "The additive figures behind the gold tables", MINUTE_FIGURES, listed=False
+    "meta.minute_totals",
+    "The additive figures behind the gold tables",
+    MINUTE_FIGURES,
+    dated_by="metric_minute",
+    listed=False,
 )
-_ADDITIVE = tuple(MINUTE_FIGURES.names[1:])
+
+_LAST_UPDATE = "last update"
+
+
+def landing_marks(warehouse: Warehouse, quarantine: bool) -> Marks:
+    """What a layer notes if it holds all that has landed so far, with or without the offending rows."""
+    return {LANDING.name: warehouse.open(LANDING.name).state().appends, QUARANTINE.name: quarantine}
 
 
 def refresh_layers(warehouse: Warehouse) -> list[Table]:
-    """Carry what has landed since the last refresh through bronze, silver and gold; return these tables.
+    """Carry what has landed since the last build or refresh through bronze, silver and gold; return these tables.
 
-    Bronze and silver note which landing folders they hold. A table is rebuilt once if it has no such note,
-    or if a compaction has mixed rows that it holds with rows that it does not.
+    Rows that fail a bronze test are set aside if the last build did so. A table is rebuilt once if it does not
+    say which appends it holds, or if a compaction has mixed those with later ones.
     """
-    landing, bronze, silver = warehouse.open(LANDING.name), warehouse.table(BRONZE), silver_table(warehouse)
-    landed = landing.folders()
-    marks = {LANDING.name: landed}
+    landing, bronze, silver = warehouse.table(LANDING), warehouse.table(BRONZE), silver_table(warehouse)
+    quarantine = bool(bronze.mark(QUARANTINE.name))
+    marks, mixed = landing_marks(warehouse, quarantine), landing.state().mixed
+    offending = offends(declared_for(BRONZE.short_name) if quarantine else [])
 
     def news_for(table: Table) -> DataFrame | None:
-        noted = table.mark(LANDING.name)
-        held = after_compaction(landing, noted or ())
-        in_step = noted is not None and held <= set(landed)
-        return to_bronze(landing.read(set(landed).difference(held))) if in_step else None
-
-    if (news := news_for(bronze)) is None:
-        bronze.replace(to_bronze(landing.read(landed)), marks)
-    else:
-        bronze.append(news, marks)
+        held = table.mark(LANDING.name)
+        in_step = held is not None and held >= mixed and table.mark(QUARANTINE.name) == quarantine
+        return to_bronze(landing.read_appends(held, marks[LANDING.name])) if in_step else None
+
+    copies = [(warehouse.table(QUARANTINE), offending)] if quarantine else []
+    for table, wanted in [*copies, (bronze, ~offending)]:
+        if (news := news_for(table)) is None:
+            table.replace(to_bronze(landing.read_appends(None, marks[LANDING.name])).where(wanted), marks)
+        else:
+            table.append(news.where(wanted), marks)
     if (news := news_for(silver)) is None:
         rebuild_silver(warehouse, bronze.read(), marks)
     else:
-        merge_into_silver(warehouse, news, marks)
-    refresh_gold(warehouse)
-    return [bronze, silver, *(warehouse.table(model.spec) for model in GOLD_MODELS)]
+        merge_into_silver(warehouse, news.where(~offending), marks)
+    return [bronze, silver, *refresh_gold(warehouse)]
 
 
-def refresh_gold(warehouse: Warehouse) -> None:
-    """Bring the gold tables in line with stored silver.
+def refresh_gold(warehouse: Warehouse, models: Sequence[GoldModel] = GOLD_MODELS) -> list[Table]:
+    """Bring gold tables in line with stored silver, rewriting only the days on which a figure changed.
 
-    Each table notes what it was derived from, so a refresh that stopped midway is completed by the next
-    one, and a refresh without news does nothing.
+    Each table notes the state of silver that it shows, so a refresh that stopped midway is completed by the
+    next one, and a refresh without news does nothing.
     """
     totals = warehouse.table(MINUTE_TOTALS)
-    _update_totals(totals, silver_table(warehouse))
-    figures, derived_from = totals.read(), {MINUTE_TOTALS.name: totals.folders()}
+    _update_totals(totals, silver_table(warehouse), warehouse.table(MINUTE_CHANGES))
+    marks, update = {LINEAGE: totals.mark(LINEAGE)}, totals.mark(_LAST_UPDATE)
 
-    def refresh(model: GoldModel) -> None:
+    def refresh(model: GoldModel) -> Table:
         table = warehouse.table(model.spec)
-        if not table.has(derived_from):
-            table.replace(model.from_figures(figures), derived_from)
-
-    concurrently(warehouse.spark, refresh, GOLD_MODELS)
-
-
-def _update_totals(totals: Table, silver: Table) -> None:
-    """Add the silver folders that are new since the last update and take back those that are gone.
-
-    Untouched history is not read. If nothing counted before is left, or a replaced folder has been
-    cleared away in the meantime, the totals are counted afresh.
-    """
-    counted, current = set(totals.mark(SILVER.name) or ()), set(silver.folders())
-    if counted == current:
-        return
-    gone = counted - current
-    if counted & current and all(silver.home.has(folder) for folder in gone):
-        added = minute_figures(silver.read(current - counted))
-        taken_back = minute_figures(silver.read(gone)).withColumns({name: -F.col(name) for name in _ADDITIVE})
-        figures = (
-            union_all([totals.read(), added, taken_back])
-            .groupBy("metric_minute")
-            .agg(*sums(*_ADDITIVE))
-            .where(F.col("event_count") > 0)
-        )
-    else:
-        figures = minute_figures(silver.read(current))
-    totals.replace(figures, {SILVER.name: sorted(current)})
+        if update and table.mark(LINEAGE) == update["from"]:
+            figures = totals.read(_parts_on(totals, update["days"]))
+            table.exchange(_parts_on(table, update["days"]), model.from_figures(figures), marks)
+        elif not table.has(marks):
+            table.replace(model.from_figures(totals.read()), marks)
+        return table
+
+    return concurrently(warehouse.spark, refresh, models)
+
+
+def _parts_on(table: Table, days: list[str]) -> list[str]:
+    return table.parts(on_days=lambda day: day.isoformat() in days)
+
+
+def _update_totals(totals: Table, silver: Table, changes: Table) -> None:
+    """Add what the merges since the last update changed, without reading silver; after a rebuild, count afresh."""
+    counted, (build, merges) = totals.mark(LINEAGE), lineage_of(silver)
+    marks = {LINEAGE: [build, merges]}
+    if counted is None or counted[0] != build:
+        totals.replace(minute_figures(silver.read()), marks)
+    elif counted[1] < merges:
+        due = changes.read().where((F.col("build") == build) & F.col("merge").between(counted[1] + 1, merges))
+        days = [row[0].isoformat() for row in control_rows(due.select(date_of("metric_minute")).distinct())]
+        touched = _parts_on(totals, days)
+        figures = union_all([totals.read(touched), due]).groupBy("metric_minute").agg(*sums(*ADDITIVE_FIGURES))
+        update = {_LAST_UPDATE: {"from": counted, "days": days}}
+        totals.exchange(touched, figures.where(F.col("event_count") > 0), {**marks, **update})
+    if changes.parts():
+        changes.replace(None)
 
 
 def changed_figures(old_gold: DataFrame, new_gold: DataFrame) -> DataFrame:

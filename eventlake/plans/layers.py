@@ -1,19 +1,20 @@
 """The rules of the bronze, silver and gold layers, as functions from DataFrame to DataFrame."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from eventlake.functions.measures import COUNTED_TYPE, cancellation_rate, is_type, or_zero, revenue, type_counts
 from eventlake.functions.time import MINUTE, period_number, period_start
-from eventlake.operators.prefilter import split_repeats
+from eventlake.operators.prefilter import flag_candidates
 from eventlake.operators.ranking import greatest_per_key
 from eventlake.runtime import union_all
 from eventlake.schema import EVENT, EVENT_COLUMNS, FUNNEL_COUNTS, MINUTE_FIGURES, ORDER_COUNTS
 from eventlake.sources import dataset
-from eventlake.sources.table import TableSpec
+from eventlake.sources.spec import TableSpec
 from eventlake.sources.warehouse import GOLD_CANCELLATION, GOLD_FUNNEL, GOLD_REVENUE, Warehouse
 
 # What bronze does to a column beyond giving it its declared type.
@@ -28,6 +29,9 @@ _CANONICAL = {
 _CLOCKS = ("ingested_at", "event_time")
 PREFERENCE = tuple(dict.fromkeys((*_CLOCKS, "raw_payload", *EVENT_COLUMNS[1:])))
 
+WITHOUT_PAYLOAD = tuple(name for name in EVENT_COLUMNS if name != "raw_payload")
+GOLD_INPUT = ("event_type", "event_time", "quantity", "price")
+ADDITIVE_FIGURES = tuple(MINUTE_FIGURES.names[1:])
 GOLD_COLUMNS = (*FUNNEL_COUNTS, "gross_revenue", *ORDER_COUNTS, "cancellation_rate")
 
 
@@ -52,10 +56,28 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return greatest_per_key(identifiable(deliveries), ["event_id"], PREFERENCE)
 
 
-def to_silver(bronze: DataFrame) -> DataFrame:
-    """The ``latest_deliveries`` of a stored table. Events that came only once, as most do, are not shuffled."""
-    once, others = split_repeats(bronze, "event_id")
-    return identifiable(once).unionByName(latest_deliveries(others))
+def to_silver(bronze: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """The id, the clocks and some ``columns`` of a stored table's ``latest_deliveries``."""
+    return latest_deliveries(bronze) if "raw_payload" in columns else latest_by(bronze, ["event_id"], columns)
+
+
+def latest_by(bronze: DataFrame, keys: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
+    """The id, the clocks and some ``columns`` of the preferred delivery for each value of ``keys``."""
+    return greatest_per_key(with_tiebreaks(bronze, columns), keys, [*_CLOCKS, "tiebreak"]).drop("tiebreak")
+
+
+def with_tiebreaks(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What deduplication has to shuffle: the id, the clocks, the wanted ``columns``, and mostly no ``tiebreak``.
+
+    The payload and the other columns matter only between deliveries that agree in id and clocks and differ in
+    a wanted column. A narrow scan finds those, and only they take the rest of their row along.
+    """
+    wanted = [name for name in EVENT_COLUMNS if name in ("event_id", *_CLOCKS, *columns)]
+    rows, moment = identifiable(bronze), F.xxhash64("event_id", *_CLOCKS)
+    body = F.expr("xxhash64({})".format(", ".join(f"{name}, isnull({name})" for name in wanted)))
+    ties = rows.groupBy(moment.alias("digest")).agg((F.min(body) < F.max(body)).alias("differ")).where("differ")
+    tiebreak = F.expr(f"IF(tied, struct({', '.join(PREFERENCE[len(_CLOCKS) :])}), NULL) AS tiebreak")
+    return flag_candidates(rows, moment, ties, "tied").select(*wanted, tiebreak)
 
 
 def silver_stamps(bronze: DataFrame) -> DataFrame:
@@ -68,9 +90,9 @@ def bronze_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_bronze(dataset.raw_events(spark, data_dir))
 
 
-def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rows of a data set, derived on the fly."""
-    return to_silver(bronze_of(spark, data_dir))
+def silver_of(spark: SparkSession, data_dir: str, columns: Sequence[str] = WITHOUT_PAYLOAD) -> DataFrame:
+    """Some columns of a data set's silver rows, derived on the fly."""
+    return to_silver(bronze_of(spark, data_dir), columns)
 
 
 def minute_figures(events: DataFrame) -> DataFrame:

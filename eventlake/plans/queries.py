@@ -1,17 +1,25 @@
 """The warehouse builds, run on a data set. Each writes its tables to a scratch warehouse of its own."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.ingest.landing import land, prepare
 from eventlake.ingest.parsing import landed_rows
-from eventlake.plans import build, evolution, incremental, layers, silver
+from eventlake.lake.tables import adopt
+from eventlake.operators import multiset
+from eventlake.plans import build, erasure, evolution, history, incremental, layers, silver
 from eventlake.plans.bootstrap import bootstrap, describe_catalog
 from eventlake.plans.layers import bronze_of, gold_side_by_side, silver_of, to_bronze
-from eventlake.runtime import cached, concurrently, materialise, small_frame
+from eventlake.runtime import cached, concurrently, materialise, small_frame, union_all
 from eventlake.schema import OPTIONAL_FIELDS
 from eventlake.sources import dataset
 from eventlake.sources.warehouse import BRONZE, CHECKPOINTS, LANDING, SILVER, Warehouse
-from eventlake.streaming.load import load_stored_messages
+from eventlake.streaming.load import DEFAULT_LIMITS, run_load
+
+# Who is erased unless the caller says otherwise.
+ERASED_USERS = ("user_7", "user_101", "user_125", "user_99")
 
 
 def _with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -21,7 +29,8 @@ def _with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _stored_gold(spark: SparkSession, data_dir: str, model: layers.GoldModel) -> DataFrame:
-    return Warehouse.scratch(spark).table(model.spec).replace(model.from_silver(silver_of(spark, data_dir))).read()
+    figures = model.from_silver(silver_of(spark, data_dir, layers.GOLD_INPUT))
+    return Warehouse.scratch(spark).table(model.spec).replace(figures).read()
 
 
 def _new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +97,8 @@ def rerun_safety_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main path from messages to tested gold tables, and show those side by side."""
-    warehouse = Warehouse.scratch(spark)
-    build.run_main_path(warehouse, lambda: load_stored_messages(dataset.topic_messages(spark, data_dir), warehouse))
+    warehouse, messages = Warehouse.scratch(spark), dataset.message_stream(spark, data_dir, DEFAULT_LIMITS.file_bytes)
+    build.run_main_path(warehouse, lambda: run_load(messages, warehouse))
     return gold_side_by_side(warehouse)
 
 
@@ -114,9 +123,8 @@ def evolved_columns_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the messages into stored silver, and return it with what the merge did to each row."""
     warehouse, batch = _with_silver(spark, data_dir), _new_deliveries(spark, data_dir)
-    before = warehouse.read(SILVER)
     silver.merge_into_silver(warehouse, batch)
-    return silver.with_merge_actions(before, batch, warehouse.read(SILVER))
+    return silver.with_merge_actions(warehouse.table(SILVER).last_replaced(), batch, warehouse.read(SILVER))
 
 
 def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +141,32 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the messages to stored silver and gold, and list every gold figure that changed."""
     warehouse = _with_silver(spark, data_dir)
     incremental.refresh_gold(warehouse)
-    old_gold = gold_side_by_side(warehouse)
+    old_gold = materialise(gold_side_by_side(warehouse))
     silver.merge_into_silver(warehouse, _new_deliveries(spark, data_dir))
     incremental.refresh_gold(warehouse)
     return incremental.changed_figures(old_gold, gold_side_by_side(warehouse))
+
+
+def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each event with its period of validity."""
+    return history.rebuild_history(Warehouse.scratch(spark), bronze_of(spark, data_dir)).read()
+
+
+def user_erasure(spark: SparkSession, data_dir: str, users: Collection[str] = ERASED_USERS) -> DataFrame:
+    """Store the landing table, the lake and all layers, erase some users, and count what changed in each table."""
+    warehouse = Warehouse.scratch(spark)
+    landing, lake = warehouse.table(LANDING), adopt(warehouse, dataset.lake_events(spark, data_dir))
+    landing.append(dataset.raw_events(spark, data_dir))
+    tables = [landing, lake, *incremental.refresh_layers(warehouse)]
+    earlier = concurrently(spark, lambda table: materialise(multiset.fingerprints(table.read())), tables)
+    erasure.erase_users(warehouse, users)
+    return union_all(
+        multiset.compare(before, multiset.fingerprints(table.read())).select(
+            F.lit(table.spec.name).alias("table_name"),
+            F.col("left_rows").alias("rows_before"),
+            F.col("left_only").alias("removed_rows"),
+            F.col("right_only").alias("added_rows"),
+            F.col("right_rows").alias("rows_after"),
+        )
+        for table, before in zip(tables, earlier)
+    )

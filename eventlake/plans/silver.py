@@ -1,30 +1,38 @@
 """The stored silver table: rebuilding it, merging into it, and widening it by the optional fields."""
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlake.functions.time import date_of
-from eventlake.operators.prefilter import selective_join, split_repeats
-from eventlake.operators.upsert import upsert
+from eventlake.functions.measures import sums
+from eventlake.operators.prefilter import KeyFilter, selective_join
+from eventlake.operators.upsert import KeyedChange
 from eventlake.plans.evolution import with_optional_fields
-from eventlake.plans.layers import PREFERENCE, identifiable, latest_deliveries
-from eventlake.runtime import materialise, union_all
-from eventlake.schema import EVENT, EVENT_COLUMNS, OPTIONAL, same_columns
+from eventlake.plans.layers import ADDITIVE_FIGURES, PREFERENCE, identifiable, latest_deliveries, minute_figures
+from eventlake.runtime import materialise, staged, union_all
+from eventlake.schema import COUNT, EVENT, EVENT_COLUMNS, MINUTE_FIGURES, OPTIONAL, TEXT, extended, same_columns
+from eventlake.sources.spec import TableSpec
 from eventlake.sources.table import Marks, Table
 from eventlake.sources.warehouse import SILVER, Warehouse
 
 WIDE_SILVER = replace(SILVER, schema=StructType(EVENT.fields + OPTIONAL.fields))
+MINUTE_CHANGES = TableSpec(
+    "meta.minute_changes",
+    "By how much each merge into silver changed the figures of a minute, until gold has followed",
+    extended(MINUTE_FIGURES, ("build", TEXT, "The rebuild before the merge"), ("merge", COUNT, "Number of the merge")),
+    listed=False,
+)
 
-# Files with fewer rows than this are worth a second shuffle to avoid.
-SMALL_FILE_ROWS = 100_000
+# The mark that names a state of silver: its last rebuild, and the number of merges since.
+LINEAGE = "silver lineage"
 
 
 def silver_table(warehouse: Warehouse) -> Table:
     """Silver as it is stored. Once it has been widened, rebuilds and merges keep it so."""
-    stored = warehouse.table(SILVER).snapshot().schema
+    stored = warehouse.table(SILVER).stored_schema()
     return warehouse.table(WIDE_SILVER if same_columns(stored, WIDE_SILVER.schema) else SILVER)
 
 
@@ -32,34 +40,50 @@ def _fitted_to(silver: Table, events: DataFrame) -> DataFrame:
     return with_optional_fields(events) if silver.spec == WIDE_SILVER else events
 
 
-def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, marks: Marks | None = None) -> Table:
-    """Replace silver by the latest deliveries in bronze. Events that came only once are not shuffled."""
-    silver = silver_table(warehouse)
-    once, others = split_repeats(bronze, "event_id")
-    latest = latest_deliveries(others)
-    if _too_thin_when_shuffled(bronze):
-        latest = silver.regrouped(latest)
-    return silver.replace(_fitted_to(silver, identifiable(once).unionByName(latest)), marks)
+def lineage_of(silver: Table) -> list:
+    return silver.mark(LINEAGE) or ["empty", 0]
 
 
-def _too_thin_when_shuffled(bronze: DataFrame) -> bool:
-    """Whether a shuffle leaves each task too few rows of an average day for a file of their own."""
-    needed = SMALL_FILE_ROWS * int(bronze.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    days = bronze.groupBy(date_of(SILVER.dated_by)).count()
-    return bronze.count() < needed or days.agg(F.avg("count")).first()[0] < needed
+def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, marks: Marks | None = None) -> Table:
+    """Replace silver by the latest deliveries in bronze. One shuffle leaves each day in files by buckets of ids."""
+    silver, marks = silver_table(warehouse), {**(marks or {}), LINEAGE: [uuid.uuid4().hex, 0]}
+    return silver.replace(_fitted_to(silver, latest_deliveries(bronze)), marks)
 
 
 def merge_into_silver(warehouse: Warehouse, bronze_batch: DataFrame, marks: Marks | None = None) -> None:
-    """Upsert deliveries. A stale one never replaces a newer row, so merging twice changes nothing."""
+    """Upsert stored or cached deliveries. A stale one never replaces a newer row, so merging twice changes nothing."""
+    silver, deliveries = silver_table(warehouse), identifiable(bronze_batch)
+    if not silver.has(marks):
+        change = KeyedChange(silver, KeyFilter(deliveries, "event_id"))
+        _commit(warehouse, change, change.stored.unionByName(_fitted_to(silver, deliveries)), marks or {})
+
+
+def restate_silver(warehouse: Warehouse, ids: KeyFilter, bronze: DataFrame) -> None:
+    """Forget what silver holds of some events, and decide them anew from these deliveries of them."""
     silver = silver_table(warehouse)
-    upsert(silver, _fitted_to(silver, identifiable(bronze_batch)), "event_id", latest_deliveries, marks)
+    _commit(warehouse, KeyedChange(silver, ids), _fitted_to(silver, bronze), {})
+
+
+def _commit(warehouse: Warehouse, change: KeyedChange, deliveries: DataFrame, marks: Marks) -> None:
+    """Store the latest deliveries, but first what they add to each minute and what the replaced rows take away."""
+    changes, (build, merges) = warehouse.table(MINUTE_CHANGES), lineage_of(silver_table(warehouse))
+    lineage, label = [build, merges + 1], {"build": F.lit(build), "merge": F.lit(merges + 1).cast(COUNT)}
+    with staged(latest_deliveries(deliveries)) as latest:
+        taken_back = minute_figures(change.stored).withColumns({name: -F.col(name) for name in ADDITIVE_FIGURES})
+        net = minute_figures(latest).union(taken_back).groupBy("metric_minute").agg(*sums(*ADDITIVE_FIGURES))
+        moved = net.where(" OR ".join(f"{name} != 0" for name in ADDITIVE_FIGURES)).withColumns(label)
+        # A merge that stopped before it reached silver has left changes under the same number.
+        stopped = changes.mark(LINEAGE) == lineage
+        left_over = changes.files_of(lambda rows: rows.where(F.col("merge") == merges + 1)) if stopped else []
+        changes.publish(changes.write(moved), left_over, {LINEAGE: lineage})
+        change.commit(latest, {**marks, LINEAGE: lineage})
 
 
 def backfill_optional_fields(warehouse: Warehouse) -> Table:
     """Widen stored silver by the optional fields, filled for all history, in one pass without a shuffle."""
     widened = with_optional_fields(warehouse.read(SILVER))
     table = warehouse.table(WIDE_SILVER)
-    return table.replace(widened, table.snapshot().marks)
+    return table.replace(widened, table.state().marks)
 
 
 def with_merge_actions(before: DataFrame, bronze_batch: DataFrame, after: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from eventlake.schema import (
     TEXT,
     described,
 )
-from eventlake.sources.table import TableSpec
+from eventlake.sources.spec import TableSpec
 
 TEST_RESULTS = TableSpec(
     "meta.data_test_results",

@@ -1,6 +1,7 @@
 """How fresh the landing table is now, when it was stale, and how late events are stamped."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from fractions import Fraction
 
@@ -13,35 +14,44 @@ from eventlake.operators.quantiles import quantile, with_positions
 from eventlake.operators.running import with_running
 from eventlake.schema import ALLOWED_DELAY_SECONDS
 
-# How long the landing table may go without a new row.
-WARN_AFTER_SECONDS = 30 * MINUTE
-ERROR_AFTER_SECONDS = 120 * MINUTE
 
+@dataclass(frozen=True)
+class FreshnessLimits:
+    """How long a table may go without a new row."""
 
-def _status(silence: str) -> Column:
-    seconds = F.col(silence)
-    return (
-        F.when(seconds <= WARN_AFTER_SECONDS, "pass").when(seconds <= ERROR_AFTER_SECONDS, "warn").otherwise("error")
-    )
+    warn_after_minutes: int = 30
+    error_after_minutes: int = 120
+
+    def __post_init__(self) -> None:
+        if not 0 < self.warn_after_minutes <= self.error_after_minutes:
+            raise ValueError(f"the limits must be positive, and the warning must not come after the error: {self}")
+
+    def status(self, silence: str) -> Column:
+        """'pass', 'warn' or 'error' for a column of seconds; null is an error."""
+        seconds = F.col(silence)
+        passing = F.when(seconds <= self.warn_after_minutes * MINUTE, "pass")
+        return passing.when(seconds <= self.error_after_minutes * MINUTE, "warn").otherwise("error")
 
 
-def freshness(landed: DataFrame, checked_at: Sequence[datetime]) -> DataFrame:
+def freshness(
+    landed: DataFrame, checked_at: Sequence[datetime], limits: FreshnessLimits = FreshnessLimits()
+) -> DataFrame:
     """For each time of checking, the age of the newest row and its status. An empty table is an error."""
     return (
         landed.agg(F.max("ingested_at").alias("max_ingested_at"))
         .select(F.explode(F.array(*map(at, checked_at))).alias("checked_at"), "max_ingested_at")
         .withColumn("age_seconds", seconds_between(floor_to("max_ingested_at", SECOND), "checked_at"))
-        .withColumn("status", _status("age_seconds"))
+        .withColumn("status", limits.status("age_seconds"))
     )
 
 
-def outages(landed: DataFrame) -> DataFrame:
+def outages(landed: DataFrame, limits: FreshnessLimits = FreshnessLimits()) -> DataFrame:
     """Every past silence that was long enough for a warning or an error.
 
     Such a silence cannot lie inside one period of the warning length, so only the first and the last
     stamp of each period have to be put in order.
     """
-    periods = landed.groupBy(period_number("ingested_at", WARN_AFTER_SECONDS).alias("period")).agg(
+    periods = landed.groupBy(period_number("ingested_at", limits.warn_after_minutes * MINUTE).alias("period")).agg(
         floor_to(F.min("ingested_at"), SECOND).alias("gap_end"),
         floor_to(F.max("ingested_at"), SECOND).alias("last_stamp"),
     )
@@ -56,8 +66,8 @@ def outages(landed: DataFrame) -> DataFrame:
     )
     return (
         neighbours.select("gap_start", "gap_end", seconds_between("gap_start", "gap_end").alias("gap_seconds"))
-        .where(F.col("gap_seconds") > WARN_AFTER_SECONDS)
-        .withColumn("status", _status("gap_seconds"))
+        .where(F.col("gap_seconds") > limits.warn_after_minutes * MINUTE)
+        .withColumn("status", limits.status("gap_seconds"))
     )
 
 

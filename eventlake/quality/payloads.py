@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.json import ALL_MEMBERS, json_type, members_for, text_members, typed, with_members
+from eventlake.functions.json import ALL_MEMBERS, json_type, typed, with_members, with_texts
 from eventlake.functions.time import date_of
 from eventlake.schema import COUNT, PAYLOAD
 from eventlake.sources.registry import EVENT_SUBJECT, Contract, latest_contract
@@ -18,7 +18,7 @@ def version_usage(landed: DataFrame, registry: DataFrame, subject: str = EVENT_S
     registered, 'unknown' if not even that, and 'unstamped' if a part of it is missing.
     """
     usage = (
-        with_members(landed, "raw_payload", text_members(_STAMP))
+        with_texts(landed, "raw_payload", list(_STAMP))
         .groupBy(
             date_of("ingested_at").alias("ingest_date"),
             *[typed(F.col("members")[name], COUNT).alias(name) for name in _STAMP],
@@ -61,7 +61,7 @@ def column_mismatches(landed: DataFrame) -> DataFrame:
     ]
     findings = F.when(F.isnull("members"), F.array(F.lit("raw_payload"))).otherwise(F.array(*disagreeing))
     return (
-        with_members(landed.dropna(subset="raw_payload"), "raw_payload", members_for(PAYLOAD))
+        with_texts(landed.dropna(subset="raw_payload"), "raw_payload", PAYLOAD.names)
         .select("event_id", "ingested_at", F.explode(findings).alias("column_name"))
         .dropna(subset="column_name")
     )

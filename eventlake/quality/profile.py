@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.measures import or_zero
 from eventlake.functions.time import MINUTE, at, date_of, period_number
-from eventlake.operators.prefilter import split_repeats
+from eventlake.operators.multiset import row_hashes
 from eventlake.operators.ranking import top_per_key
 from eventlake.plans.layers import identifiable, latest_deliveries
 from eventlake.runtime import small_frame, union_all
@@ -67,10 +67,11 @@ def width_overflows(rows: DataFrame, widths: Mapping[str, int] = TEXT_WIDTHS) ->
 def repeated_ids(bronze: DataFrame) -> DataFrame:
     """Every event id with several deliveries, and how far these disagree.
 
-    Only rows of ids that may repeat are shuffled, and by all columns, so a stuck id spreads over all tasks.
+    Rows are shuffled as their 128-bit hashes, and by these too, so a stuck id spreads over all tasks.
     """
-    _, candidates = split_repeats(bronze, "event_id")
-    versions = candidates.groupBy(*EVENT_COLUMNS).count()
+    hashes = row_hashes(bronze.select(*EVENT_COLUMNS))
+    shown = ["event_id", "event_type", "event_time", "ingested_at"]
+    versions = bronze.withColumns(hashes).groupBy(*shown, *hashes).count()
     kinds = versions.groupBy("event_id", "event_type", period_number("event_time", MINUTE).alias("minute")).agg(
         F.sum("count").alias("deliveries"),
         F.count("*").alias("distinct_rows"),

@@ -2,11 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.plans.layers import GOLD_MODELS, bronze_of, minute_figures, silver_of, silver_stamps
-from eventlake.quality import data_tests, freshness, payloads, profile
+from eventlake.plans.layers import (
+    GOLD_INPUT,
+    GOLD_MODELS,
+    REVENUE_MODEL,
+    bronze_of,
+    minute_figures,
+    silver_of,
+    silver_stamps,
+)
+from eventlake.quality import checks, data_tests, freshness, payloads, profile
 from eventlake.runtime import materialise, union_all
 from eventlake.sources import dataset
 from eventlake.sources.registry import latest_contract
@@ -14,15 +23,29 @@ from eventlake.sources.warehouse import BRONZE, SILVER
 
 # When freshness is checked unless the caller says otherwise; fixed, so that a result can be repeated.
 CHECK_TIMES = (datetime(2025, 3, 10, 0, 15), datetime(2025, 3, 10, 1), datetime(2025, 3, 10, 3))
+EXAMPLE_CHECKS = Path(__file__).with_name("example_checks.json")
 
 
 def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the declared data tests on bronze and silver."""
     return data_tests.evaluate_declared(
-        {BRONZE.short_name: bronze_of(spark, data_dir), SILVER.short_name: silver_of(spark, data_dir)}
+        {BRONZE.short_name: bronze_of(spark, data_dir), SILVER.short_name: silver_of(spark, data_dir, ["event_id"])}
     )
 
 
+def configured_quality_checks(
+    spark: SparkSession, data_dir: str, settings: Path = EXAMPLE_CHECKS, now: datetime = CHECK_TIMES[0]
+) -> DataFrame:
+    """Run the checks of a settings file on the landed rows, the lake, silver and the revenue table."""
+    tables = {
+        "raw_events": dataset.raw_events(spark, data_dir),
+        "lake_events": dataset.lake_events(spark, data_dir),
+        SILVER.short_name: silver_of(spark, data_dir),
+        REVENUE_MODEL.spec.short_name: REVENUE_MODEL.from_silver(silver_of(spark, data_dir, GOLD_INPUT)),
+    }
+    return checks.run_checks(spark, tables.__getitem__, now, checks.parse_checks(settings.read_text(encoding="utf-8")))
+
+
 def business_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bronze rows that break each rule between the fields of an event."""
     return data_tests.business_rule_failures(bronze_of(spark, data_dir))
@@ -101,5 +124,5 @@ def latest_events_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_gold_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ten latest minutes of each gold table."""
-    figures = materialise(minute_figures(silver_of(spark, data_dir)))
+    figures = materialise(minute_figures(silver_of(spark, data_dir, GOLD_INPUT)))
     return profile.newest_minutes({model.spec.short_name: model.from_figures(figures) for model in GOLD_MODELS}, 10)

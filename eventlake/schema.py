@@ -130,6 +130,9 @@ MESSAGE = described(
     ("msg_value", TEXT, "Message body, normally one JSON object"),
 )
 MESSAGE_POSITION = ("topic_partition", "topic_offset")
+MEND = extended(
+    subset(MESSAGE, *MESSAGE_POSITION, "msg_value"), ("mend_id", COUNT, "Number of the attempt; later ones are greater")
+)
 
 CHECKPOINT = described(
     ("job_name", TEXT, "Name of the export job"),
@@ -156,6 +159,7 @@ REGISTRY = described(
     ("schema_version", IntegerType(), "Version within the subject"),
     ("schema_fields", ArrayType(_CONTRACT_FIELD), "Declared members"),
 )
+SCHEMA_REQUEST = extended(subset(REGISTRY, "subject", "schema_fields"), ("request_id", COUNT, "Orders the requests"))
 
 MINUTE_FIGURES = described(
     ("metric_minute", TIME, "Minute in which the events happened, in UTC"),

@@ -5,15 +5,13 @@ The entries are external tables: changing or dropping one never touches a file.
 
 import re
 import threading
-from collections.abc import Iterable
 
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from eventlake.schema import same_columns
 from eventlake.sources.folder import Folder
-from eventlake.sources.table import DAY_COLUMN, LOAD_COLUMN, NO_DAY, Snapshot, Table
-
-_LAYOUT_TYPES = {LOAD_COLUMN: "string", DAY_COLUMN: "date"}
+from eventlake.sources.spec import DAY_COLUMN, day_of
+from eventlake.sources.table import Table
 
 
 def _quoted(text: str) -> str:
@@ -25,12 +23,9 @@ def _definition(column: StructField) -> str:
     return f"`{column.name}` {column.dataType.simpleString()} COMMENT {comment}"
 
 
-def _partitions(folders: Iterable[str]) -> list[str]:
-    def setting(part: str) -> str:
-        column, _, value = part.partition("=")
-        return f"{column} = {'null' if value == NO_DAY else _quoted(value)}"
-
-    return [f"PARTITION ({', '.join(map(setting, folder.split('/')))})" for folder in sorted(folders)]
+def _partition(folder: str) -> str:
+    day = day_of(folder)
+    return f"PARTITION ({DAY_COLUMN} = {_quoted(day.isoformat()) if day else 'null'})"
 
 
 class Catalog:
@@ -43,7 +38,7 @@ class Catalog:
         self._root = root
         self._spark = root.spark
         self._databases: set[str] = set()
-        self._shown: dict[str, Snapshot] = {}
+        self._shown: dict[str, StructType] = {}
         self._lock = threading.Lock()
 
     def name_of(self, name: str) -> str:
@@ -57,39 +52,32 @@ class Catalog:
                 self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name_of(name)} LOCATION {location}")
                 self._databases.add(name)
 
-    def show(self, table: Table, current: Snapshot) -> None:
-        """Make a table's entry show the schema, comments and folders of a snapshot."""
+    def show(self, table: Table) -> None:
+        """Make a table's entry show its stored schema, comments and days."""
         if not table.spec.listed:
             return
-        name = self.name_of(table.spec.name)
+        name, schema = self.name_of(table.spec.name), table.stored_schema()
         self.create_database(table.spec.database)
-        shown = self._shown.pop(name, None) or self._existing_entry(table, name)
-        if shown and not same_columns(shown.schema, current.schema):
-            self._spark.sql(f"DROP TABLE {name}")
-            shown = None
-        if not shown:
-            self._create_entry(table, name, current)
-        listed = set(shown.folders if shown else ())
-        if added := _partitions(set(current.folders) - listed):
-            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
-        if dropped := _partitions(listed - set(current.folders)):
-            self._spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(dropped)}")
-        self._shown[name] = current
-
-    def _existing_entry(self, table: Table, name: str) -> Snapshot | None:
-        """What an entry from an earlier run shows. Somebody else's table of that name is left alone."""
+        shown = self._shown.get(name) or self._existing_entry(table, name)
+        if not (shown and same_columns(shown, schema)):
+            if shown:
+                self._spark.sql(f"DROP TABLE {name}")
+            layout = f"PARTITIONED BY ({DAY_COLUMN} date)" if table.spec.dated_by else ""
+            self._spark.sql(
+                f"CREATE TABLE {name} ({', '.join(map(_definition, schema))}) USING parquet {layout} "
+                f"COMMENT {_quoted(table.spec.description)} LOCATION {_quoted(table.home.path)}"
+            )
+        self._shown[name] = schema
+        if table.spec.dated_by and (days := table.parts()):
+            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, days))}")
+        if shown:
+            self._spark.catalog.refreshTable(name)
+
+    def _existing_entry(self, table: Table, name: str) -> StructType | None:
+        """The columns of an entry from an earlier run. Somebody else's table of that name is left alone."""
         if not self._spark.catalog.tableExists(name):
             return None
         details = {row.col_name: row.data_type for row in self._spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
         if details.get("Type") != "EXTERNAL" or Folder(self._spark, details["Location"]).path != table.home.path:
             raise ValueError(f"the catalog holds another table named {name}")
-        schema = self._spark.table(name).drop(*table.spec.layout_columns).schema
-        return Snapshot(0, schema, [row[0] for row in self._spark.sql(f"SHOW PARTITIONS {name}").collect()])
-
-    def _create_entry(self, table: Table, name: str, current: Snapshot) -> None:
-        layout = ", ".join(f"{column} {_LAYOUT_TYPES[column]}" for column in table.spec.layout_columns)
-        self._spark.sql(
-            f"CREATE TABLE {name} ({', '.join(map(_definition, current.schema))}) "
-            f"USING parquet OPTIONS (compression 'zstd') PARTITIONED BY ({layout}) "
-            f"COMMENT {_quoted(table.spec.description)} LOCATION {_quoted(table.home.path)}"
-        )
+        return self._spark.table(name).drop(DAY_COLUMN).schema

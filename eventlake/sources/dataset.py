@@ -5,11 +5,20 @@ from pyspark.sql.types import StructType
 
 from eventlake import schema
 
+# The size of the files that a stream takes at once, unless its job has a limit of its own.
+TRIGGER_BYTES = 256 * 1024 * 1024
+
 
 def _read(spark: SparkSession, data_dir: str, table: str, columns: StructType) -> DataFrame:
     return spark.read.schema(columns).parquet(f"{data_dir}/{table}.parquet")
 
 
+def _stream(spark: SparkSession, data_dir: str, table: str, columns: StructType, trigger_bytes: int) -> DataFrame:
+    # A file source takes a single file only as a pattern, which the braces make of its name.
+    reader = spark.readStream.schema(columns).option("maxBytesPerTrigger", trigger_bytes)
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+
+
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table: one row per delivery of an event."""
     return _read(spark, data_dir, "raw_events", schema.EVENT)
@@ -38,3 +47,23 @@ def job_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered message schemas."""
     return _read(spark, data_dir, "schema_registry", schema.REGISTRY)
+
+
+def mended_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New values that operators hand in for rejected messages."""
+    return _read(spark, data_dir, "mended_messages", schema.MEND)
+
+
+def schema_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schemas that senders ask to register."""
+    return _read(spark, data_dir, "schema_requests", schema.SCHEMA_REQUEST)
+
+
+def event_stream(spark: SparkSession, data_dir: str, trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
+    """The files of ``raw_events`` as a stream, in no particular order."""
+    return _stream(spark, data_dir, "raw_events", schema.EVENT, trigger_bytes)
+
+
+def message_stream(spark: SparkSession, data_dir: str, trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
+    """The files of ``topic_messages`` as a stream, in no particular order."""
+    return _stream(spark, data_dir, "topic_messages", schema.MESSAGE, trigger_bytes)

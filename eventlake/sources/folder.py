@@ -1,6 +1,8 @@
 """A folder on any file system that Spark can read, reached through the Hadoop client."""
 
+import copy
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +19,9 @@ class Folder:
         self.path: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._child(name)
+        return child
 
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
@@ -48,10 +52,9 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def usage(self, name: str) -> tuple[int, int]:
-        """The number of files under an entry, and their bytes."""
-        summary = self._fs.getContentSummary(self._child(name))
-        return summary.getFileCount(), summary.getLength()
+    def visible_names(self) -> list[str]:
+        """The names of the entries that a Parquet reader would look at."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -68,11 +71,26 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, self, name)
+        if not self.move_once(draft, self, name):
+            raise FileExistsError(f"cannot create {self.path}/{name}")
 
-    def move(self, name: str, target: "Folder", new_name: str) -> None:
-        if target.has(new_name) or not self._fs.rename(self._child(name), target._child(new_name)):
-            raise FileExistsError(f"cannot create {target.path}/{new_name}")
+    def move_once(self, name: str, target: "Folder", new_name: str) -> bool:
+        """Move an entry, unless it is gone or its new name is taken. Tells whether it was moved."""
+        old, new = self._child(name), target._child(new_name)
+        if self._fs.exists(new) or not self._fs.exists(old):
+            return False
+        if not (self._fs.mkdirs(new.getParent()) and self._fs.rename(old, new)) and self._fs.exists(old):
+            raise OSError(f"cannot move {self.path}/{name}")
+        return True
+
+    def merge_into(self, target: "Folder", prefix: str) -> Iterator[str]:
+        """Move partition folders and files over, with a prefix before each file's name; yields those names."""
+        for name in self.visible_names():
+            if "=" not in name:
+                self.move_once(name, target, prefix + name)
+                yield prefix + name
+            elif prefix or not self.move_once(name, target, name):
+                yield from (f"{name}/{file}" for file in (self / name).merge_into(target / name, prefix))
 
     def remove(self, name: str) -> None:
         """Remove an entry. Callers pass only names that they generated and wrote in this run."""

@@ -1,14 +1,17 @@
 """The table of registered message schemas: looking up the event contract, and registering a new version."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from eventlake.runtime import small_frame
+from eventlake.runtime import control_rows, small_frame
 from eventlake.schema import EVENT_TYPES, LAKE_EVENT, LINE_FIELDS, OPTIONAL_FIELDS, REGISTRY, STATUSES, TIME
-from eventlake.sources.table import Table, TableSpec
+from eventlake.sources.spec import TableSpec
+from eventlake.sources.table import Table
 
 EVENT_SUBJECT = "ecommerce_events-value"
 
@@ -31,7 +34,8 @@ class ContractField:
     def accepts_all_of(self, earlier: "ContractField | None") -> bool:
         if earlier is None:
             return self.nullable
-        fits = self.kind == earlier.kind and set(earlier.symbols) <= set(self.symbols)
+        wide_enough = self.kind == earlier.kind or (earlier.kind, self.kind) == ("int", "double")
+        fits = wide_enough and set(earlier.symbols) <= set(self.symbols)
         return fits and (self.nullable or not earlier.nullable)
 
 
@@ -58,38 +62,73 @@ def event_fields() -> tuple[ContractField, ...]:
     return tuple(ContractField(name, kind, name in nullable, enums.get(name, ())) for name, kind in kinds.items())
 
 
+def fields_of(schema_fields: Iterable[Row | None]) -> tuple[ContractField, ...]:
+    """The fields of a stored or requested schema. Those without a name are left out."""
+    named = [entry for entry in schema_fields if entry is not None and entry.field_name is not None]
+    return tuple(
+        ContractField(entry.field_name, entry.field_type, bool(entry.is_nullable), tuple(entry.symbols or ()))
+        for entry in named
+    )
+
+
 def latest_contract(registry: DataFrame, subject: str = EVENT_SUBJECT) -> Contract | None:
-    """The highest version of a subject, or None if it has none. Fields without a name are left out."""
+    """The highest version of a subject, or None if it has none."""
     latest = registry.where(F.col("subject") == subject).orderBy(F.desc("schema_version")).first()
-    if latest is None:
-        return None
-    fields = tuple(
-        ContractField(
-            entry.field_name,
-            entry.field_type,
-            bool(entry.is_nullable),
-            tuple(symbol for symbol in entry.symbols or () if symbol is not None),
-        )
-        for entry in latest.schema_fields
-        if entry is not None and entry.field_name is not None
-    )
-    return Contract(latest.schema_id, latest.schema_version, fields)
+    return latest and Contract(latest.schema_id, latest.schema_version, fields_of(latest.schema_fields))
 
 
-def register(registry: Table, fields: Sequence[ContractField], subject: str = EVENT_SUBJECT) -> Contract:
-    """Make these fields the subject's latest version, unless they are already, and return that version.
+class Decision(NamedTuple):
+    """What became of a request: 'existing' or 'registered' as a ``contract``, or 'refused' for ``stricter`` fields."""
+
+    outcome: str
+    contract: Contract | None
+    latest_version: int
+    stricter: Sequence[str] = ()
 
-    Schemas only grow: a new field must be nullable, and an old one may only become more lenient.
+
+def register_all(registry: Table, requests: Iterable[tuple[str, Sequence[ContractField]]]) -> list[Decision]:
+    """Decide requests of a subject and its fields one after the other, and store the new versions in one step.
+
+    A schema that the subject has had before, in any order of fields and symbols, adds nothing. Otherwise schemas
+    only grow: a new field must be nullable, and an old one may only become more lenient. Equal schemas of
+    different subjects share their id.
     """
-    latest = latest_contract(registry.read(), subject)
-    if latest:
-        if set(latest.fields) == set(fields):
-            return latest
-        earlier = {field.name: field for field in latest.fields}
-        if stricter := [field.name for field in fields if not field.accepts_all_of(earlier.get(field.name))]:
-            raise IncompatibleSchema(f"stricter than version {latest.version} of {subject}: {', '.join(stricter)}")
-    last_id = registry.read().agg(F.max("schema_id")).first()[0] or 0
-    contract = Contract(last_id + 1, latest.version + 1 if latest else 1, tuple(fields))
-    entries = [(field.name, field.kind, field.nullable, list(field.symbols) or None) for field in fields]
-    registry.append(small_frame(registry.spark, [(contract.schema_id, subject, contract.version, entries)], REGISTRY))
-    return contract
+    versions, added, decisions = defaultdict(list), [], []
+    for row in control_rows(registry.read().orderBy("schema_version")):
+        versions[row.subject].append(Contract(row.schema_id, row.schema_version, fields_of(row.schema_fields)))
+    for subject, fields in requests:
+        decision = _decide(tuple(fields), versions[subject], [known for own in versions.values() for known in own])
+        decisions.append(decision)
+        if decision.outcome == "registered":
+            versions[subject].append(decision.contract)
+            entries = [(field.name, field.kind, field.nullable, list(field.symbols) or None) for field in fields]
+            added.append((decision.contract.schema_id, subject, decision.latest_version, entries))
+    if added:
+        registry.append(small_frame(registry.spark, added, REGISTRY).coalesce(1))
+    return decisions
+
+
+def register(registry: Table, fields: Sequence[ContractField], subject: str = EVENT_SUBJECT) -> Contract:
+    """The version of a subject that has these fields, registered now if need be. A stricter one is refused."""
+    [decision] = register_all(registry, [(subject, fields)])
+    if stricter := ", ".join(decision.stricter):
+        raise IncompatibleSchema(f"stricter than version {decision.latest_version} of {subject}: {stricter}")
+    return decision.contract
+
+
+def _decide(fields: tuple[ContractField, ...], versions: list[Contract], everywhere: list[Contract]) -> Decision:
+    def shape(own: Iterable[ContractField]) -> set[tuple]:
+        return {(field.name, field.kind, field.nullable, *sorted(field.symbols, key=repr)) for field in own}
+
+    def equal_among(contracts: list[Contract]) -> Contract | None:
+        equal = [contract for contract in contracts if shape(contract.fields) == shape(fields)]
+        return min(equal, key=lambda contract: contract.schema_id, default=None)
+
+    latest = versions[-1].version if versions else 0
+    if existing := equal_among(versions):
+        return Decision("existing", existing, latest)
+    earlier = {field.name: field for field in (versions[-1].fields if versions else fields)}
+    if stricter := [field.name for field in fields if not field.accepts_all_of(earlier.get(field.name))]:
+        return Decision("refused", None, latest, stricter)
+    twin, last_id = equal_among(everywhere), max((contract.schema_id for contract in everywhere), default=0)
+    return Decision("registered", Contract(twin.schema_id if twin else last_id + 1, latest + 1, fields), latest + 1)

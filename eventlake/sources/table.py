@@ -1,166 +1,113 @@
-"""Parquet tables that change by write-then-publish.
+"""Plain Parquet folders, by day where they grow, and a safe way to swap their files.
 
-Overwriting plain Parquet in place loses rows when a job stops midway. So every write goes to a new
-``load_id=`` folder, and one small file then names the folders that make up the table. Jobs note in the
-same file how far they got, which is what makes them safe to repeat. A table has one writer at a time.
+Any Parquet reader can read a table by its path. Overwriting in place would lose rows when a job stops midway, so
+rows are written aside first. A small note then says what moves in and out and how far the job has got. Whoever
+opens the table next finishes a swap that was cut short. A table has one writer at a time.
 """
 
 import json
+import threading
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from eventlake.functions.time import date_of
-from eventlake.runtime import PARQUET_OPTIONS, control_rows, small_frame
-from eventlake.schema import TEXT, same_columns
+from eventlake.runtime import small_frame
+from eventlake.schema import same_columns
 from eventlake.sources.folder import Folder
-
-LOAD_COLUMN = "load_id"
-DAY_COLUMN = "day"
-NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-
-_RECORDS = "_published"
+from eventlake.sources.spec import SchemaMismatch, TableSpec, day_of
 
 Marks = Mapping[str, Any]
 
+_NOTES, _STAGED, _APPENDED = "_notes", "_staged", "append-"
 
-class SchemaMismatch(Exception):
-    """Columns differ from the declared ones in name, order or type."""
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """What a table holds and how its files are laid out.
-
-    ``dated_by`` names the timestamp whose date splits each load into day folders, ``distribute``
-    spreads rows over files, and ``sort_by`` orders them within a file. Tables that only hold a job's
-    working state are not ``listed`` in the catalog.
-    """
-
-    name: str
-    description: str
-    schema: StructType
-    dated_by: str | None = None
-    distribute: Callable[[DataFrame], DataFrame] | None = None
-    sort_by: tuple[str, ...] = ()
-    listed: bool = True
-
-    @property
-    def database(self) -> str:
-        return self.name.partition(".")[0]
-
-    @property
-    def short_name(self) -> str:
-        return self.name.partition(".")[2]
-
-    @property
-    def layout_columns(self) -> tuple[str, ...]:
-        return (LOAD_COLUMN, DAY_COLUMN) if self.dated_by else (LOAD_COLUMN,)
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One published state of a table. Version 0 stands for a table that does not exist yet."""
-
-    version: int
-    schema: StructType
-    folders: list[str] = field(default_factory=list)
-    marks: Marks = field(default_factory=dict)
 
+class State(NamedTuple):
+    """What a table's note says. Appends are numbered; a swap may have ``mixed`` the rows of those up to one."""
 
-def day_of(folder: str) -> date | None:
-    """The date whose rows a folder of a dated table holds."""
-    text = folder.rpartition("=")[2]
-    return None if text == NO_DAY else date.fromisoformat(text)
-
-
-def in_ranges(rows: DataFrame, order: Sequence[str], files: int | None = None) -> DataFrame:
-    """Cut rows into consecutive ranges, one per file. The last key lets a mass of equal rows be split."""
-    keys = (*order, F.spark_partition_id())
-    return rows.repartitionByRange(files, *keys) if files else rows.repartitionByRange(*keys)
-
-
-def _latest_record(records: Folder) -> dict[str, Any] | None:
-    name = records.last_name("*.json")
-    return json.loads(records.read_text(name)) if name else None
+    version: int = 0
+    declaration: dict | None = None
+    marks: Marks = {}
+    appends: int = 0
+    mixed: int = 0
 
 
 def stored_spec(name: str, home: Folder) -> TableSpec | None:
-    """The declaration of the table in a folder, or None if nothing was published there."""
-    record = _latest_record(home / _RECORDS)
-    return record and TableSpec(
-        name,
-        record["description"],
-        StructType.fromJson(record["schema"]),
-        dated_by=record["dated_by"],
-        sort_by=tuple(record["sort_by"]),
-        listed=record["listed"],
-    )
+    """The declaration of the table in a folder, or None if there is none."""
+    note = (home / _NOTES).last_name("0*")
+    return note and TableSpec.declared_as(name, json.loads((home / _NOTES).read_text(note))["state"]["declaration"])
 
 
 class Table:
-    """A stored table. A DataFrame read from it keeps its rows when the table changes afterwards."""
-
-    def __init__(self, spec: TableSpec, home: Folder, on_publish: Callable[["Table", Snapshot], None]):
-        self.spec = spec
-        self.home = home
-        self.spark = home.spark
-        self._on_publish = on_publish
-        self._published = home / _RECORDS
-        self._own_folders: set[str] = set()
-        self._own_records: list[str] = []
-
-    def snapshot(self) -> Snapshot:
-        record = _latest_record(self._published)
-        if record is None:
-            return Snapshot(0, self.spec.schema)
-        return Snapshot(record["version"], StructType.fromJson(record["schema"]), record["folders"], record["marks"])
+    """A stored table. What it no longer holds goes to the ``attic``, so read it anew after a change."""
+
+    def __init__(self, spec: TableSpec, home: Folder, attic: Folder, on_publish: Callable[["Table"], None]):
+        self.spec, self.home, self.spark = spec, home, home.spark
+        self._attic, self._notes, self._on_publish = attic, home / _NOTES, on_publish
+        self._own, self._own_superseded, self._lock = set(), [], threading.RLock()
+
+    def state(self) -> State:
+        with self._lock:
+            name = self._notes.last_name("0*")
+            note = json.loads(self._notes.read_text(name)) if name else {"state": {}}
+            if name and name.endswith(".pending"):
+                self._swap(**note)
+            return State(**note["state"])
 
     def exists(self) -> bool:
-        return self.snapshot().version > 0
+        return self.state().version > 0
 
-    def folders(self, on_days: Callable[[date], bool] | None = None) -> list[str]:
-        """The folders that make up the table, or those of a dated table whose day is wanted."""
-        return [name for name in self.snapshot().folders if on_days is None or on_days(day_of(name))]
+    def stored_schema(self) -> StructType:
+        declaration = self.state().declaration
+        return StructType.fromJson(declaration["schema"]) if declaration else self.spec.schema
 
     def mark(self, name: str) -> Any:
         """What a job last noted under this name, or None."""
-        return self.snapshot().marks.get(name)
+        return self.state().marks.get(name)
 
     def has(self, marks: Marks | None) -> bool:
         """Whether the change that carries these marks is in the table already."""
-        return bool(marks) and marks.items() <= self.snapshot().marks.items()
+        return bool(marks) and marks.items() <= self.state().marks.items()
 
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some of its folders."""
-        return self._read_with_layout(folders).drop(*self.spec.layout_columns)
+    def parts(self, on_days: Callable[[date], bool] | None = None) -> list[str]:
+        """The table's day folders, or those whose day is wanted; for a table without days, its files."""
+        names = self.home.visible_names() if self.exists() else []
+        return [name for name in names if on_days is None or on_days(day_of(name))]
 
-    def folders_of(self, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The folders with a row that ``choose`` keeps. Only the columns it looks at are scanned."""
-        if not self.folders():
-            return []
-        places = control_rows(choose(self._read_with_layout(None)).select(*self.spec.layout_columns).distinct())
-        return ["/".join(f"{k}={v or NO_DAY}" for k, v in place.asDict().items()) for place in places]
-
-    def _read_with_layout(self, folders: Collection[str] | None) -> DataFrame:
-        current = self.snapshot()
-        layout = [StructField(name, TEXT) for name in self.spec.layout_columns]
-        schema = StructType(current.schema.fields + layout)
-        paths = [f"{self.home.path}/{name}" for name in (current.folders if folders is None else folders)]
-        if not paths:
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some days, files, or folders that ``write`` has filled."""
+        schema = self.stored_schema()
+        if not (self.home.has(_NOTES) if parts is None else parts):
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.home.path).parquet(*paths)
+        paths = [self.home.path] if parts is None else [f"{self.home.path}/{name}" for name in parts]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def read_appends(self, after: int | None, through: int) -> DataFrame:
+        """The rows of a range of appends, or all up to one. Files of other appends are not opened."""
+        number = F.regexp_extract("_metadata.file_name", rf"^{_APPENDED}(\d+)", 1)
+        return self.read().where(number.between("" if after is None else f"{after + 1:012d}", f"{through:012d}"))
+
+    def last_replaced(self) -> DataFrame:
+        """The rows of all that the latest change swapped out."""
+        folder = (self._attic / str(self.state().version)).make()
+        return self.spark.read.schema(self.stored_schema()).parquet(folder.path, recursiveFileLookup=True)
+
+    def files_of(self, choose: Callable[[DataFrame], DataFrame], parts: Collection[str] | None = None) -> list[str]:
+        """The files with a row that ``choose`` keeps. Only the columns it looks at are scanned."""
+        if not (self.parts() if parts is None else parts):
+            return []
+        file = F.substring_index("_metadata.file_path", "/", -2 if self.spec.dated_by else -1)
+        chosen = choose(self.read(parts).withColumn("_file", file))
+        return [row[0] for row in chosen.select("_file").distinct().collect()]
 
     def create(self) -> "Table":
         """Create the table, empty, unless it exists."""
         if self.exists():
-            self._on_publish(self, self.snapshot())
+            self._on_publish(self)
         else:
             self.publish()
         return self
@@ -169,90 +116,65 @@ class Table:
         """Add rows, unless the change with these marks was made before."""
         self.exchange([], rows, marks)
 
-    def exchange(self, folders: Collection[str], rows: DataFrame, marks: Marks | None = None) -> None:
-        """Put rows in the place of some folders, unless the change with these marks was made before."""
+    def exchange(self, parts: Collection[str], rows: DataFrame, marks: Marks | None = None) -> None:
+        """Put rows in the place of some days or files, unless the change with these marks was made before."""
         if not self.has(marks):
-            self.publish(self.write(rows), folders, marks)
+            self.publish(self.write(rows), parts, marks)
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
-        """Start the table afresh with the declared schema, these rows and only these marks."""
-        written = self.write(rows)
-        self._record(Snapshot(self.snapshot().version + 1, self.spec.schema, written, marks or {}))
+    def replace(self, rows: DataFrame | None, marks: Marks | None = None) -> "Table":
+        """Start the table afresh with the declared schema, these rows if any, and only these marks."""
+        written, before = [] if rows is None else self.write(rows), self.state()
+        fresh = State(before.version + 1, self.spec.declaration(), marks or {}, before.appends + 1, before.appends + 1)
+        self._commit(fresh, written, self.parts(), "")
         return self
 
-    def recreate(self) -> None:
-        """Start the table afresh with the declared schema and no rows."""
-        self._record(Snapshot(self.snapshot().version + 1, self.spec.schema))
-
-    def regrouped(self, rows: DataFrame) -> DataFrame:
-        """Bring each day's rows together after a shuffle, or every task would write a file for every day."""
-        if not self.spec.dated_by:
-            return rows
-        return rows.withColumn(DAY_COLUMN, date_of(self.spec.dated_by)).hint("rebalance", DAY_COLUMN).drop(DAY_COLUMN)
-
     def write(self, rows: DataFrame, distributed: bool = False) -> list[str]:
-        """Write rows to new folders, which readers do not see until they are published.
-
-        Rows that the caller has ``distributed`` already keep their partitioning.
-        """
-        spec = self.spec
-        rows = rows.select(*spec.schema.names)
-        if not same_columns(rows.schema, spec.schema):
-            raise SchemaMismatch(f"{spec.name} cannot hold rows of {rows.schema.simpleString()}")
-        if spec.distribute and not distributed:
-            rows = spec.distribute(rows)
-        if spec.dated_by:
-            rows = rows.withColumn(DAY_COLUMN, date_of(spec.dated_by))
-        by_day = list(spec.layout_columns[1:])
-        if spec.sort_by:
-            rows = rows.sortWithinPartitions(*by_day, *spec.sort_by)
-        load = f"{LOAD_COLUMN}={uuid.uuid4().hex[:20]}"
-        target = self.home / load
-        rows.write.options(**PARQUET_OPTIONS).parquet(target.path, partitionBy=by_day)
-        days = [f"{load}/{name}" for name in target.names() if name.startswith(f"{DAY_COLUMN}=")]
-        written = days if spec.dated_by else [load]
-        self._own_folders.update(written)
-        return written
-
-    def publish(
-        self, added: Collection[str] = (), dropped: Collection[str] = (), marks: Marks | None = None
-    ) -> None:
-        """Swap written folders in and others out, and note the marks, all in one step."""
-        current = self.snapshot()
-        if not same_columns(current.schema, self.spec.schema):
-            raise SchemaMismatch(f"{self.spec.name} is stored as {current.schema.simpleString()}")
-        if not set(dropped) <= set(current.folders):
+        """Write rows aside for ``publish``. Those that the caller has ``distributed`` keep their partitioning."""
+        folder = f"{_STAGED}/{uuid.uuid4().hex}"
+        self.spec.write(rows, f"{self.home.path}/{folder}", distributed)
+        self._own.add(folder)
+        return [folder]
+
+    def publish(self, written: Collection[str] = (), dropped: Collection[str] = (), marks: Marks | None = None) -> None:
+        """Swap written rows in and some days or files out, and note the marks. A stop cannot separate these."""
+        if not same_columns(self.stored_schema(), self.spec.schema):
+            raise SchemaMismatch(f"{self.spec.name} is stored as {self.stored_schema().simpleString()}")
+        if not all(map(self.home.has, dropped)):
             raise RuntimeError(f"{self.spec.name} was changed by another writer")
-        folders = sorted(set(current.folders).difference(dropped).union(added))
-        self._record(Snapshot(current.version + 1, current.schema, folders, {**current.marks, **(marks or {})}))
-
-    def _record(self, snapshot: Snapshot) -> None:
-        name = f"{snapshot.version:012d}.json"
-        declaration = {key: getattr(self.spec, key) for key in ("description", "dated_by", "sort_by", "listed")}
-        record = {**declaration, **vars(snapshot), "schema": snapshot.schema.jsonValue()}
-        self._published.write_new_text(name, json.dumps(record))
-        self._own_records.append(name)
-        self._on_publish(self, snapshot)
+        version, _, noted, appends, mixed = self.state()
+        numbers = (appends, appends) if dropped else (appends + bool(written), mixed)
+        state = State(version + 1, self.spec.declaration(), {**noted, **(marks or {})}, *numbers)
+        self._commit(state, list(written), list(dropped), "" if dropped else f"{_APPENDED}{state.appends:012d}-")
+
+    def _commit(self, state: State, written: list[str], dropped: list[str], prefix: str) -> None:
+        note = {"state": state._asdict(), "written": written, "dropped": dropped, "prefix": prefix}
+        with self._lock:
+            self._notes.write_new_text(f"{state.version:012d}.pending", json.dumps(note))
+            self._own_superseded += [f"{state.version}/{name}" for name in self._own.intersection(dropped)]
+            self._own.update(self._swap(**note))
+            for folder in self._own.intersection(written):
+                self.home.remove(folder)
+            self._own.difference_update(written, dropped)
+        self._on_publish(self)
+
+    def _swap(self, state: dict, written: list[str], dropped: list[str], prefix: str) -> list[str]:
+        """Make the moves of a note that are not made yet, and return the files that came in one by one."""
+        version, attic = state["version"], self._attic / str(state["version"])
+        for name in dropped:
+            self.home.move_once(name, attic, name)
+        arrived = [name for folder in written for name in (self.home / folder).merge_into(self.home, prefix)]
+        for day in {name.rpartition("/")[0] for name in dropped} - {""}:
+            if not (self.home / day).names():
+                self.home.move_once(day, attic, f"_emptied/{day}")
+        self._notes.move_once(f"{version - 1:012d}.json", attic, "_note.json")
+        self._notes.move_once(f"{version:012d}.pending", self._notes, f"{version:012d}.json")
+        return arrived
 
     def discard_superseded(self) -> None:
-        """Remove what this very object wrote and the table no longer uses.
-
-        Files of earlier runs are never removed; ``superseded`` lists them for a retention policy.
-        """
-        for name in self._own_folders.difference(self.folders()):
-            self.home.remove(name)
-            self._own_folders.remove(name)
-            load = name.partition("/")[0]
-            if not (self.home / load).names():
-                self.home.remove(load)
-        while len(self._own_records) > 1:
-            self._published.remove(self._own_records.pop(0))
+        """Remove the files that this very object swapped in and out again. Others stay for a retention job."""
+        while self._own_superseded:
+            self._attic.remove(self._own_superseded.pop())
 
     def superseded(self) -> list[str]:
-        """The paths that are not part of the table: folders replaced or not yet published, and old records."""
-        stored = [name for name in self.home.names() if name.startswith(f"{LOAD_COLUMN}=")]
-        if self.spec.dated_by:
-            entries = [f"{load}/{name}" for load in stored for name in (self.home / load).names()]
-            stored = [name for name in entries if f"/{DAY_COLUMN}=" in name]
-        records = [f"{_RECORDS}/{name}" for name in self._published.names() if name.endswith(".json")]
-        return [f"{self.home.path}/{name}" for name in sorted(set(stored).difference(self.folders())) + records[:-1]]
+        """The folders that hold what was swapped out, or was written aside and never swapped in."""
+        return [f"{folder.path}/{name}" for folder in (self._attic, self.home / _STAGED) for name in folder.names()]

@@ -1,28 +1,26 @@
-"""Message topics: Kafka, or a folder of Parquet files with the same columns."""
+"""Message topics: Kafka, or a folder of Parquet files."""
 
-import math
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.time import at, utc_now
 from eventlake.runtime import PARQUET_OPTIONS
 from eventlake.schema import MESSAGE
-from eventlake.sources.folder import Folder
 
 # Small enough that a batch of the default size is spread over several tasks.
 MESSAGES_PER_FILE = 25_000
 
-_BACKLOG_BATCHES = 8
-# Spark's increasing ids count a task's rows in their lower 33 bits.
-_IDS_PER_TASK = 2**33
+# Rough figures for compressed messages. They only size a trigger; the load measures each batch itself.
+_COMPRESSION = 12
+_STORED_MESSAGE_BYTES = 64
 
 
 @dataclass(frozen=True)
 class BatchLimits:
-    """Bounds on one batch of the continuous load: by default 10 seconds, 200,001 rows and 100 MB."""
+    """Bounds on one batch of the continuous load: by default 10 seconds, 200,001 rows and 100 MB of messages."""
 
     seconds: int = 10
     rows: int = 200_001
@@ -32,10 +30,10 @@ class BatchLimits:
         if min(self.seconds, self.rows, self.bytes) < 1:
             raise ValueError(f"batch limits must be positive: {self}")
 
-    def for_backlog(self, messages: int) -> "BatchLimits":
-        """These limits, or wider ones if a backlog would otherwise take more than a few batches."""
-        factor = max(1, math.ceil(messages / (self.rows * _BACKLOG_BATCHES)))
-        return replace(self, rows=self.rows * factor, bytes=self.bytes * factor)
+    @property
+    def file_bytes(self) -> int:
+        """The size of the files that about fill a batch."""
+        return min(self.bytes // _COMPRESSION + 1, self.rows * _STORED_MESSAGE_BYTES)
 
 
 class Topic(Protocol):
@@ -45,57 +43,62 @@ class Topic(Protocol):
         """All messages that the topic holds now."""
 
     def stream(self, limits: BatchLimits) -> DataFrame:
-        """The messages as a stream from the earliest on, in bounded batches."""
+        """The messages as a stream from the earliest on, with a bounded trigger."""
 
     def send(self, messages: DataFrame) -> None:
         """Append rows of ``msg_key`` and ``msg_value``."""
 
 
+@dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Writers add whole files and never change them."""
+    """Messages in Parquet files, which writers add whole and never change.
+
+    A dump of a log brings its positions along. A message that has only a key and a value is known by its file
+    and its row there, and dates from when that file was written.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
+    spark: SparkSession
+    path: str
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE).parquet(self.folder.path, recursiveFileLookup=True)
+        return _located(self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True))
 
     def stream(self, limits: BatchLimits) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", self._files_within(limits))
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
-
-    def _files_within(self, limits: BatchLimits) -> int:
-        """How many files keep a batch within both limits, going by the largest so far; at least one."""
-        files = self.read().groupBy("_metadata.file_path", "_metadata.file_size").count()
-        rows, size = files.agg(F.max("count"), F.max("file_size")).first()
-        return max(1, min(limits.rows // max(rows or 0, MESSAGES_PER_FILE), limits.bytes // (size or 1)))
+        reader = self.spark.readStream.schema(MESSAGE).option("maxBytesPerTrigger", limits.file_bytes)
+        return _located(reader.parquet(self.path, recursiveFileLookup=True))
 
     def send(self, messages: DataFrame) -> None:
-        """Each task writes as a partition of its own, at offsets beyond all that the topic holds."""
-        self.folder.make()
-        last_offset = self.read().agg(F.max("topic_offset")).first()[0] or 0
-        stamped = messages.withColumns(
-            {
-                "topic_partition": F.spark_partition_id().cast("long"),
-                "topic_offset": F.monotonically_increasing_id() % _IDS_PER_TASK + (last_offset + 1),
-                "broker_time": at(utc_now()),
-            }
-        )
-        writer = stamped.select(*MESSAGE.names).write.options(**PARQUET_OPTIONS, maxRecordsPerFile=MESSAGES_PER_FILE)
-        writer.parquet(self.folder.path, mode="append")
+        records = messages.select("msg_key", "msg_value")
+        records.write.options(**PARQUET_OPTIONS, maxRecordsPerFile=MESSAGES_PER_FILE).parquet(self.path, mode="append")
+
+
+def _located(messages: DataFrame) -> DataFrame:
+    in_file = {
+        "topic_partition": F.xxhash64("_metadata.file_name"),
+        "topic_offset": F.col("_metadata.row_index"),
+        "broker_time": _in_utc("_metadata.file_modification_time"),
+    }
+    return messages.withColumns({name: F.coalesce(name, place) for name, place in in_file.items()})
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package, which bounds batches by rows only."""
+    """A Kafka topic, which needs the ``spark-sql-kafka-0-10`` package.
+
+    ``client_options``, such as ``group.id``, ``client.id`` or credentials, go to its consumers and producers.
+    """
 
     spark: SparkSession
     servers: str
     name: str
+    client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def connection_options(self) -> dict[str, str]:
+        options = {**self.client_options, "bootstrap.servers": self.servers}
+        return {f"kafka.{name}": value for name, value in options.items()}
 
     def source_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        return {**self.connection_options(), "subscribe": self.name, "startingOffsets": "earliest"}
 
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.source_options()))
@@ -106,26 +109,29 @@ class KafkaTopic:
 
     def send(self, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.option("kafka.bootstrap.servers", self.servers).save(format="kafka", topic=self.name)
+        records.write.save(format="kafka", topic=self.name, **self.connection_options())
+
+
+def _in_utc(instant: str) -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Give the rows of Spark's Kafka source the columns of a topic."""
-    since_epoch = F.unix_micros("timestamp") * F.expr("INTERVAL '0.000001' SECOND")
     return records.select(
         F.col("partition").cast("long").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("broker_time"),
+        _in_utc("timestamp").alias("broker_time"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
     )
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, client_options: Mapping[str, str] | None = None) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or in the folder with that path."""
     if not address.startswith("kafka://"):
         return FolderTopic(spark, address)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://servers/topic, got {address!r}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, client_options or {})

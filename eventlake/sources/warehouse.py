@@ -3,15 +3,16 @@
 import re
 import threading
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.operators.skew import distribute_by
 from eventlake.runtime import scratch_folder
-from eventlake.schema import CHECKPOINT, EVENT, FUNNEL_COUNTS, GOLD_FIGURES, ORDER_COUNTS, subset
+from eventlake.schema import CHECKPOINT, EVENT, FUNNEL_COUNTS, GOLD_FIGURES, ORDER_COUNTS, REQUIRED_COLUMNS, subset
 from eventlake.sources.catalog import Catalog
 from eventlake.sources.folder import Folder
-from eventlake.sources.table import Table, TableSpec, stored_spec
+from eventlake.sources.spec import MERGED_FILE_ROWS, TableSpec
+from eventlake.sources.table import Table, stored_spec
 
 DATABASES = ("ods", "dwh", "analytics", "meta")
 
@@ -19,40 +20,49 @@ _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*\.[a-z][a-z0-9_]*")
 
 
 def _by_event_id(rows: DataFrame) -> DataFrame:
-    return distribute_by(rows, "event_id")
+    """Hash by id. Spark splits the partition of a stuck id, and merges those that are too small."""
+    return rows.hint("rebalance", "event_id")
 
 
 LANDING = TableSpec(
     "ods.raw_ecommerce_events",
     "Every delivery of an event as it was loaded; append-only, repeats kept",
     EVENT,
+    dated_by="ingested_at",
     distribute=_by_event_id,
     sort_by=("event_id", "event_type", "event_time"),
+    required=REQUIRED_COLUMNS,
 )
 BRONZE = TableSpec(
     "dwh.bronze_events", "Every landed row with canonical types and case", EVENT, dated_by="ingested_at"
 )
-SILVER = TableSpec("dwh.silver_events", "The latest delivery of each event", EVENT, dated_by="ingested_at")
+SILVER = TableSpec(
+    "dwh.silver_events", "The latest delivery of each event", EVENT, dated_by="ingested_at", file_rows=MERGED_FILE_ROWS
+)
 GOLD_REVENUE = TableSpec(
     "analytics.gold_revenue_per_minute",
     "Payments and their value, for each minute that has any",
     subset(GOLD_FIGURES, "metric_minute", "paid_event_count", "gross_revenue"),
+    dated_by="metric_minute",
 )
 GOLD_CANCELLATION = TableSpec(
     "analytics.gold_order_cancellation_rate",
     "Cancellations against new orders, for each minute that has either",
     subset(GOLD_FIGURES, "metric_minute", *ORDER_COUNTS, "cancellation_rate"),
+    dated_by="metric_minute",
 )
 GOLD_FUNNEL = TableSpec(
     "analytics.gold_conversion_funnel",
     "Events per stage from view to payment, for each minute with any event",
     subset(GOLD_FIGURES, "metric_minute", *FUNNEL_COUNTS),
+    dated_by="metric_minute",
 )
 CHECKPOINTS = TableSpec(
     "meta.batch_job_checkpoint",
     "How far each export job has got; one row per job, source and target",
     CHECKPOINT,
     distribute=lambda rows: rows.coalesce(1),
+    required=("job_name", "source_table", "target_table", "status", "updated_at"),
 )
 
 
@@ -62,6 +72,11 @@ def check_table_name(name: str) -> None:
         raise ValueError(f"not a table name of the form database.table: {name!r}")
 
 
+def storage_name(name: str) -> str:
+    """Catalogs and some file systems ignore case, so a name with capitals gets a suffix that keeps it apart."""
+    return name if name == name.lower() else f"{name.lower()}_{zlib.crc32(name.encode()):08x}"
+
+
 class Warehouse:
     """Tables under one root folder, listed in the session's catalog as ``<prefix>database.table``."""
 
@@ -81,12 +96,14 @@ class Warehouse:
         """The table of a declaration, whether or not it exists yet."""
         with self._lock:
             if spec not in self._tables:
-                self._tables[spec] = Table(spec, self._home(spec.name), self.catalog.show)
+                home = self._home(spec.name)
+                attic = self.root / f"_superseded/{spec.name.replace('.', '/')}"
+                self._tables[spec] = Table(spec, home, attic, self.catalog.show)
             return self._tables[spec]
 
     def open(self, name: str) -> Table:
         """A table that must exist, as it was declared when it was last written."""
-        spec = stored_spec(name, self._home(name))
+        spec = stored_spec(storage_name(name), self._home(name))
         if spec is None:
             raise FileNotFoundError(f"there is no table {name} in {self.root.path}")
         return self.table(spec)
@@ -101,10 +118,17 @@ class Warehouse:
         specs = [stored_spec(name, self._home(name)) for name in names if _TABLE_NAME.fullmatch(name)]
         return [self.table(spec) for spec in specs if spec]
 
+    def find(self, name: str) -> Table:
+        """The stored table with this name, which may leave out the database if only one has such a table."""
+        found = [table for table in self.stored_tables() if name in (table.spec.name, table.spec.short_name)]
+        if len(found) != 1:
+            raise FileNotFoundError(f"there are {len(found)} tables named {name} in {self.root.path}")
+        return found[0]
+
     def attach(self) -> None:
         """List every stored table in the catalog, for a session that has no lasting metastore."""
         for table in self.stored_tables():
-            self.catalog.show(table, table.snapshot())
+            self.catalog.show(table)
 
     def stream_folder(self, job: str) -> str:
         """Where a streaming job keeps its committed progress."""
@@ -112,4 +136,4 @@ class Warehouse:
 
     def _home(self, name: str) -> Folder:
         check_table_name(name)
-        return self.root / name.lower().replace(".", "/")
+        return self.root / storage_name(name).replace(".", "/")

@@ -10,7 +10,7 @@ from eventlake.functions.time import MINUTE, floor_to
 from eventlake.plans.layers import to_bronze
 from eventlake.runtime import union_all
 from eventlake.schema import COUNT, EVENT, ORDER_COUNTS, RATE, TIME, described, subset
-from eventlake.sources.table import TableSpec
+from eventlake.sources.spec import TableSpec
 from eventlake.sources.warehouse import Warehouse
 from eventlake.streaming.batches import Batch, first_sightings, start_batches
 
@@ -64,7 +64,7 @@ def start_cancellation_alerts(
     def apply(batch: Batch) -> None:
         windows = warehouse.table(CANCELLATION_WINDOWS)
         with first_sightings(warehouse.table(SEEN_ORDER_EVENTS), batch) as (events, _):
-            windows.exchange(windows.folders(), add_to_windows(windows.read(), events), batch.marks)
+            windows.exchange(windows.parts(), add_to_windows(windows.read(), events), batch.marks)
 
     stream = to_bronze(landed.select(*COLUMNS)).where(is_type("order_created", "order_cancelled"))
     return start_batches("alerts", stream, warehouse, [CANCELLATION_WINDOWS, SEEN_ORDER_EVENTS], apply, every_seconds)

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from eventlake.functions.time import date_of
 from eventlake.operators.prefilter import selective_join
 from eventlake.runtime import cached, control_rows
-from eventlake.sources.table import Marks, Table, TableSpec
+from eventlake.sources.spec import TableSpec
+from eventlake.sources.table import Marks, Table
 from eventlake.sources.warehouse import Warehouse
 
 _CLOCK = "clock"
@@ -29,7 +30,6 @@ class Batch:
     """A micro-batch. A table that was changed with its ``marks`` ignores the batch when it is replayed."""
 
     rows: DataFrame
-    number: int
     marks: Marks
 
 
@@ -67,7 +67,7 @@ def start_batches(
         for table in written:
             table.discard_superseded()
         with keep(rows) as kept:
-            apply(Batch(kept, number, {f"stream {job}": f"{query_id}/{number}"}))
+            apply(Batch(kept, {f"stream {job}": f"{query_id}/{number}"}))
 
     writer = checkpointed(stream, warehouse, job, every_seconds)
     return writer.outputMode(output_mode).foreachBatch(on_batch).start()
@@ -94,7 +94,7 @@ def first_sightings(seen: Table, batch: Batch) -> Iterator[tuple[DataFrame, set[
     rows = batch.rows.select(*seen.spec.schema.names)
     days = {row[0] for row in control_rows(rows.select(date_of(seen.spec.dated_by)).distinct())}
     new = rows.distinct()
-    if earlier := seen.folders(on_days=days.__contains__):
+    if earlier := seen.parts(on_days=days.__contains__):
         known = selective_join(seen.read(earlier), rows.select("event_id"), "event_id", "left_semi")
         new = new.join(known, rows.columns, "left_anti")
     written = seen.write(new)

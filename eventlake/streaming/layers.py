@@ -7,48 +7,48 @@ from pyspark.sql.types import DateType
 
 from eventlake.functions.time import date_of
 from eventlake.lake.tables import to_lake
-from eventlake.operators.upsert import upsert
+from eventlake.operators.prefilter import selective_join
 from eventlake.plans.incremental import MINUTE_TOTALS, refresh_gold
-from eventlake.plans.layers import GOLD_MODELS, PREFERENCE, identifiable, to_bronze
-from eventlake.plans.silver import merge_into_silver, silver_table
-from eventlake.runtime import PARQUET_OPTIONS, staged
-from eventlake.schema import COUNT, EVENT, LAKE_EVENT, extended
-from eventlake.sources.table import TableSpec
-from eventlake.sources.warehouse import Warehouse
+from eventlake.plans.layers import GOLD_MODELS, identifiable, to_bronze
+from eventlake.plans.silver import MINUTE_CHANGES, merge_into_silver, silver_table
+from eventlake.runtime import PARQUET_OPTIONS, materialise, staged
+from eventlake.schema import COUNT, EVENT, LAKE_EVENT, extended, subset
+from eventlake.sources.spec import TableSpec
+from eventlake.sources.warehouse import SILVER, Warehouse
 from eventlake.streaming.batches import Batch, checkpointed, start_batches
 
-COUNTED_SILVER = TableSpec(
-    "dwh.silver_events_counted",
-    "The latest delivery of each event, and how often the event was delivered",
-    extended(EVENT, ("deliveries", COUNT, "All deliveries so far, exact repeats included")),
-    dated_by="ingested_at",
+DELIVERY_COUNTS = TableSpec(
+    "dwh.delivery_counts",
+    "How often each batch of the silver stream delivered each event",
+    extended(subset(EVENT, "event_id"), ("deliveries", COUNT, "Deliveries in one batch, exact repeats included")),
 )
 
 _STREAMED_LAKE = "lakehouse/streamed_events"
 _STREAMED_LAKE_SCHEMA = extended(LAKE_EVENT, ("ingest_date", DateType(), "Date of ingested_at"))
 
 
-def _latest_and_counted(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy("event_id")
-        .agg(F.max(F.struct(*PREFERENCE)).alias("latest"), F.sum("deliveries").alias("deliveries"))
-        .select("event_id", "latest.*", "deliveries")
-    )
-
-
 def start_silver_upsert(landed: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> StreamingQuery:
-    """Upsert each batch into a silver table that also counts the deliveries of each event."""
-    deliveries = identifiable(to_bronze(landed)).withColumn("deliveries", F.lit(1).cast(COUNT))
+    """Upsert each batch into silver, and count the deliveries of each event beside it."""
+    tables = [silver_table(warehouse).spec, DELIVERY_COUNTS]
 
     def apply(batch: Batch) -> None:
-        upsert(warehouse.table(COUNTED_SILVER), batch.rows, "event_id", _latest_and_counted, batch.marks)
+        merge_into_silver(warehouse, batch.rows, batch.marks)
+        counts = identifiable(batch.rows).groupBy("event_id").agg(F.count("*").alias("deliveries"))
+        warehouse.table(DELIVERY_COUNTS).append(counts, batch.marks)
+
+    return start_batches("silver", to_bronze(landed), warehouse, tables, apply, every_seconds, keep=staged)
+
 
-    return start_batches("silver", deliveries, warehouse, [COUNTED_SILVER], apply, every_seconds, keep=staged)
+def counted_silver(warehouse: Warehouse) -> DataFrame:
+    """Silver with the number of ``deliveries`` that the stream has seen of each event; at least one."""
+    counts = warehouse.read(DELIVERY_COUNTS).groupBy("event_id").agg(F.sum("deliveries").alias("deliveries"))
+    repeated = materialise(counts.where("deliveries > 1"))
+    return selective_join(warehouse.read(SILVER), repeated, "event_id", "left").fillna({"deliveries": 1})
 
 
 def start_gold_refresh(landed: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> StreamingQuery:
     """Merge each batch into silver and refresh gold, taking back what replaced deliveries had added."""
-    tables = [silver_table(warehouse).spec, MINUTE_TOTALS, *(model.spec for model in GOLD_MODELS)]
+    tables = [silver_table(warehouse).spec, MINUTE_CHANGES, MINUTE_TOTALS, *(model.spec for model in GOLD_MODELS)]
 
     def apply(batch: Batch) -> None:
         merge_into_silver(warehouse, batch.rows, batch.marks)

@@ -1,33 +1,101 @@
 """The continuous load from a topic into the landing table."""
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict
+from itertools import islice
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlake.ingest.landing import LOAD_TABLES, land, prepare
-from eventlake.sources.replay import by_offset, replay_as_topic
-from eventlake.sources.topic import BatchLimits, Topic
-from eventlake.sources.warehouse import Warehouse
+from eventlake.functions.measures import or_zero
+from eventlake.ingest.landing import LOAD_LOG, LOAD_TABLES, land, prepare
+from eventlake.operators.running import with_running
+from eventlake.runtime import PARQUET_OPTIONS, brief_scratch_folder
+from eventlake.schema import MESSAGE_POSITION
+from eventlake.sources.topic import BatchLimits
+from eventlake.sources.warehouse import LANDING, Warehouse
 from eventlake.streaming.batches import Batch, start_batches
 
 DEFAULT_LIMITS = BatchLimits()
 
+_CUT = "load cut"
+_OFFSETS_PER_BLOCK = 16_384
+
+
+class _Paused(Exception):
+    """Ends a load within a trigger, which leaves that trigger open for the next load to go on with."""
+
 
 def start_load(
-    topic: Topic, warehouse: Warehouse, limits: BatchLimits = DEFAULT_LIMITS, follow: bool = False
+    messages: DataFrame,
+    warehouse: Warehouse,
+    limits: BatchLimits = DEFAULT_LIMITS,
+    follow: bool = False,
+    max_batches: float = math.inf,
 ) -> StreamingQuery:
-    """Land each message of a topic exactly once; those that cannot land are set aside and stop nothing.
+    """Land each message of a stream exactly once; those that cannot land are set aside and stop nothing.
 
-    The load resumes where it was stopped. It ends when it has caught up, unless it is to ``follow``.
+    No committed batch exceeds the limits, but for a single message that does so alone. A source cannot promise
+    that, since it knows only whole files or counts of offsets, so a trigger that brings too much is committed in
+    several batches. The load resumes where it was stopped. It ends when it has caught up, unless it is to
+    ``follow``.
     """
+    landing, log = warehouse.table(LANDING), warehouse.table(LOAD_LOG)
+    last_batch = log.state().appends + max_batches
+
+    def apply(trigger: Batch) -> None:
+        # A replayed trigger is cut as it was before, and goes on from the last batch that it had begun.
+        cut = landing.mark(_CUT) if landing.has(trigger.marks) else {"limits": asdict(limits), "batch": 0}
+        with _within(trigger.rows, BatchLimits(**cut["limits"])) as batches:
+            for number, rows in islice(enumerate(batches), cut["batch"], None):
+                if log.state().appends >= last_batch:
+                    raise _Paused
+                land(warehouse, rows, {**trigger.marks, _CUT: {**cut, "batch": number}})
+
+    return start_batches("load", prepare(messages), warehouse, LOAD_TABLES, apply, limits.seconds if follow else None)
 
-    def apply(batch: Batch) -> None:
-        land(warehouse, batch.rows, batch.number, batch.marks)
 
-    every_seconds = limits.seconds if follow else None
-    return start_batches("load", prepare(topic.stream(limits)), warehouse, LOAD_TABLES, apply, every_seconds)
+def run_load(messages: DataFrame, warehouse: Warehouse, limits: BatchLimits = DEFAULT_LIMITS, **options) -> None:
+    """Start a load and wait until it ends, or until it pauses because it has committed ``max_batches``."""
+    try:
+        start_load(messages, warehouse, limits, **options).awaitTermination()
+    except StreamingQueryException as stop:
+        if f"{__name__}.{_Paused.__name__}" not in str(stop):
+            raise
 
 
-def load_stored_messages(messages: DataFrame, warehouse: Warehouse) -> None:
-    """Stream a stored message log through the load, with a stop and a restart halfway."""
-    limits = DEFAULT_LIMITS.for_backlog(messages.count())
-    replay_as_topic(by_offset(messages), lambda topic: start_load(topic, warehouse, limits))
+@contextmanager
+def _within(prepared: DataFrame, limits: BatchLimits) -> Iterator[Iterator[DataFrame]]:
+    """Cut messages into batches within the limits, in the order of their positions."""
+    size = or_zero("message_bytes")
+    count, total, largest = prepared.agg(F.count("*"), or_zero(F.sum(size)), F.max(size)).first()
+    if count <= limits.rows and total <= limits.bytes:
+        yield iter([prepared])
+        return
+    outsized = (size > limits.bytes // 2).cast("int")
+    running = with_running(
+        prepared,
+        F.sum,
+        {"rows_so_far": F.lit(1), "bytes_so_far": size, "outsized_so_far": outsized},
+        keys=[],
+        block=F.struct("topic_partition", F.floor(F.col("topic_offset") / _OFFSETS_PER_BLOCK)),
+        order=[*MESSAGE_POSITION, F.xxhash64(*prepared.columns)],
+        include_own_row=True,
+    )
+    # A message goes by where it begins, so a batch leaves room for its last one. An outsized one goes alone.
+    stride = limits.bytes - min(largest, limits.bytes // 2)
+    cuts_before = (
+        F.floor((F.col("rows_so_far") - 1) / limits.rows)
+        + F.floor((F.col("bytes_so_far") - size) / stride)
+        + (2 * F.col("outsized_so_far") - outsized)
+    )
+    with brief_scratch_folder(prepared.sparkSession, "batches") as scratch:
+        folder, reader = scratch / "cut", prepared.sparkSession.read.schema(prepared.schema)
+        numbered = running.select(*prepared.columns, cuts_before.alias("batch"))
+        numbered.write.options(**PARQUET_OPTIONS).parquet(folder.path, partitionBy="batch")
+        names = sorted(folder.visible_names(), key=lambda name: (len(name), name))
+        yield (reader.parquet(f"{folder.path}/{name}") for name in names)

@@ -11,7 +11,7 @@ from eventlake.operators.ranking import greatest_per_key
 from eventlake.operators.running import with_running
 from eventlake.runtime import union_all
 from eventlake.schema import ALLOWED_DELAY_SECONDS, COUNT, EVENT_TYPES, MESSAGE_POSITION, TEXT, TIME, described
-from eventlake.sources.table import TableSpec
+from eventlake.sources.spec import TableSpec
 from eventlake.sources.warehouse import Warehouse
 from eventlake.streaming.batches import Batch, start_batches, state_partitions
 

@@ -1,19 +1,20 @@
 """Publishes each minute's figures once, as soon as no punctual event can still belong to it.
 
-Minutes close by the senders' stamps. A watermark on event time would let one fast clock close them early.
+Minutes close by the senders' stamps; a watermark on event time would let one fast clock close them early. They
+also close only when every partition and file has been read as far as it goes. Until then, one that lags could
+still hold punctual events, and the size of the batches would decide what is counted.
 """
 
+import time
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.time import MINUTE, at, floor_to, plus_seconds
 from eventlake.plans.layers import minute_figures, to_bronze
-from eventlake.runtime import concurrently
 from eventlake.schema import ALLOWED_DELAY_SECONDS, EVENT, FUNNEL_COUNTS, MINUTE_FIGURES, subset
-from eventlake.sources.table import TableSpec
+from eventlake.sources.spec import TableSpec
 from eventlake.sources.warehouse import Warehouse
 from eventlake.streaming.batches import Batch, start_batches, stored_clock, with_clock
 
@@ -39,27 +40,28 @@ def _closed_at(clock: datetime) -> Column:
     return plus_seconds(floor_to("event_time", MINUTE), MINUTE + ALLOWED_DELAY_SECONDS) <= at(clock)
 
 
-def start_on_time_minutes(
-    landed: DataFrame, warehouse: Warehouse, every_seconds: int | None = None
-) -> StreamingQuery:
-    """Rows should arrive in ``ingested_at`` order; one that finds its minute closed counts as late."""
+def publish_on_time_minutes(landed: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> None:
+    """Work off a stream and close the minutes that are due; with ``every_seconds``, do so again and again.
 
-    def apply(batch: Batch) -> None:
-        still_open = warehouse.table(OPEN_EVENTS)
-        if still_open.has(batch.marks):
-            return
-        before = stored_clock(still_open)
-        clock = max(before, batch.rows.agg(F.max("ingested_at")).first()[0] or before)
+    A row that reaches the source only after its minute was closed counts as late, whatever its stamp.
+    """
+    closed, late, still_open = map(warehouse.table, (CLOSED_MINUTES, LATE_EVENTS, OPEN_EVENTS))
+
+    def sort_out(batch: Batch) -> None:
         punctual = F.col("ingested_at") <= plus_seconds("event_time", ALLOWED_DELAY_SECONDS)
-        on_time = punctual & ~_closed_at(before)
-        events = still_open.read().unionByName(batch.rows.where(on_time).select(*_IDENTITY)).distinct()
-        appends = {
-            LATE_EVENTS: batch.rows.where(~on_time),
-            CLOSED_MINUTES: minute_figures(events.where(_closed_at(clock))),
-        }
-        concurrently(warehouse.spark, lambda spec: warehouse.table(spec).append(appends[spec], batch.marks), appends)
-        still_open.replace(events.where(~_closed_at(clock)), with_clock(batch.marks, clock))
+        on_time = punctual & ~_closed_at(stored_clock(closed))
+        newest = max(stored_clock(still_open), batch.rows.agg(F.max("ingested_at")).first()[0] or datetime.min)
+        late.append(batch.rows.where(~on_time), batch.marks)
+        still_open.append(batch.rows.where(on_time), with_clock(batch.marks, newest))
 
-    stream = to_bronze(landed.select(*COLUMNS))
-    tables = [CLOSED_MINUTES, LATE_EVENTS, OPEN_EVENTS]
-    return start_batches("on_time", stream, warehouse, tables, apply, every_seconds)
+    stream, tables = to_bronze(landed.select(*COLUMNS)), [CLOSED_MINUTES, LATE_EVENTS, OPEN_EVENTS]
+    while True:
+        start_batches("on_time", stream, warehouse, tables, sort_out, None).awaitTermination()
+        before, clock, events = stored_clock(closed), stored_clock(still_open), still_open.read()
+        if clock > before:
+            due = events.where(_closed_at(clock) & ~_closed_at(before)).distinct()
+            closed.append(minute_figures(due), with_clock({}, clock))
+            still_open.exchange(still_open.parts(), events.where(~_closed_at(clock)))
+        if every_seconds is None:
+            return
+        time.sleep(every_seconds)

@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.functions.measures import is_type
 from eventlake.functions.time import HOUR, at, date_of, plus_seconds
 from eventlake.operators.asof import asof_join
+from eventlake.operators.prefilter import KeyFilter
+from eventlake.operators.upsert import KeyedChange
 from eventlake.plans.layers import to_bronze
 from eventlake.runtime import control_rows
 from eventlake.schema import TEXT, TIME, described
-from eventlake.sources.table import TableSpec
+from eventlake.sources.spec import MERGED_FILE_ROWS, TableSpec
 from eventlake.sources.warehouse import Warehouse
 from eventlake.streaming.batches import Batch, start_batches, stored_clock, with_clock
 
@@ -28,6 +30,7 @@ MATCHES = TableSpec(
         ("paid_at", TIME, "When it was first paid within the hour, if it was"),
     ),
     dated_by="created_at",
+    file_rows=MERGED_FILE_ROWS,
 )
 SEEN_PAYMENTS = TableSpec(
     "meta.seen_payments",
@@ -49,7 +52,7 @@ def match_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def start_payment_match(landed: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> StreamingQuery:
-    """Keep the matches current, matching anew only the days on which a batch can change something."""
+    """Keep the matches current, matching anew only a batch's own orders, on the days that it can change."""
     about_an_order = is_type("order_created", "order_paid") & F.isnotnull("order_id")
     one_day = timedelta(days=1)
 
@@ -73,11 +76,12 @@ def start_payment_match(landed: DataFrame, warehouse: Warehouse, every_seconds:
             for back in (0, PAYMENT_SECONDS)
         }
         payments.append(arrivals("order_paid").distinct(), batch.marks)
-        touched = matches.folders(on_days=days.__contains__)
-        known = matches.read(touched).select("order_id", F.col("created_at").alias("event_time"))
-        candidates = payments.read(payments.folders(on_days=lambda day: day in days or day - one_day in days))
-        matched = match_payments(known.unionByName(arrivals("order_created")).distinct(), candidates)
-        matches.exchange(touched, matched, with_clock(batch.marks, clock))
+        orders = KeyFilter(batch.rows.where(about_an_order), "order_id")
+        change = KeyedChange(matches, orders, matches.parts(on_days=days.__contains__))
+        known = change.stored.select("order_id", F.col("created_at").alias("event_time"))
+        candidates = payments.read(payments.parts(on_days=lambda day: day in days or day - one_day in days))
+        matched = match_payments(known.unionByName(arrivals("order_created")).distinct(), orders.matching(candidates))
+        change.commit(matched, with_clock(batch.marks, clock))
 
     stream = to_bronze(landed.select(*COLUMNS))
     return start_batches("payments", stream, warehouse, [MATCHES, SEEN_PAYMENTS], apply, every_seconds)

@@ -1,116 +1,75 @@
-"""The streaming jobs, run on a data set.
+"""Streaming jobs that read a data set's files in place. The result is what a job has stored in the end."""
 
-Each query replays an input table in several deliveries into a scratch warehouse. The job is stopped after
-each delivery and restarted from its stored state; the result is what it has stored in the end.
-"""
-
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.time import at
-from eventlake.ingest.landing import LOAD_LOG, batch_metrics, partition_progress
-from eventlake.plans.layers import gold_side_by_side
-from eventlake.runtime import broadcast_if_small
-from eventlake.schema import EVENT_COLUMNS
+from eventlake.ingest.landing import LOAD_LOG, REJECTS, batch_metrics, partition_progress
+from eventlake.ingest.mending import mend_outcomes, replay_mends
+from eventlake.runtime import broadcast_if_small, materialise
+from eventlake.schema import COUNT
 from eventlake.sources import dataset
-from eventlake.sources.replay import by_offset, by_time, replay
-from eventlake.sources.topic import MESSAGES_PER_FILE
 from eventlake.sources.warehouse import LANDING, Warehouse
-from eventlake.streaming import alerts, layers, monitoring, on_time, payments, visits
-from eventlake.streaming.load import load_stored_messages
-
-StreamJob = Callable[[DataFrame, Warehouse], StreamingQuery]
+from eventlake.streaming import alerts, monitoring
+from eventlake.streaming.load import DEFAULT_LIMITS, run_load
 
 # When the load is paused unless the caller says otherwise, by the message log's clock.
 PAUSED_AT = datetime(2025, 3, 10, 12)
 
 
-def _replayed(numbered: DataFrame, job: StreamJob, rows_per_file: int = 0) -> Warehouse:
-    warehouse = Warehouse.scratch(numbered.sparkSession)
-    replay(numbered, lambda stream: job(stream, warehouse), rows_per_file)
-    return warehouse
-
-
-def _on_events(
-    spark: SparkSession, data_dir: str, job: StreamJob, columns: tuple[str, ...] = EVENT_COLUMNS
-) -> Warehouse:
-    events = dataset.raw_events(spark, data_dir).select(*dict.fromkeys((*columns, "ingested_at")))
-    return _replayed(by_time(events, "ingested_at"), job)
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dataset.message_stream(spark, data_dir, DEFAULT_LIMITS.file_bytes)
 
 
 def _loaded(messages: DataFrame) -> Warehouse:
     warehouse = Warehouse.scratch(messages.sparkSession)
-    load_stored_messages(messages, warehouse)
+    run_load(messages, warehouse)
     return warehouse
 
 
 def stream_load_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the messages into an empty landing table, and return that table."""
-    return _loaded(dataset.topic_messages(spark, data_dir)).read(LANDING)
+    """Load the messages into an empty landing table, with a stop after the first batch, and return that table."""
+    warehouse, messages = Warehouse.scratch(spark), _topic(spark, data_dir)
+    run_load(messages, warehouse, max_batches=1)
+    run_load(messages, warehouse)
+    return warehouse.read(LANDING)
 
 
 def load_progress(spark: SparkSession, data_dir: str, paused_at: datetime = PAUSED_AT) -> DataFrame:
     """Load each partition up to its last message before a pause, and show its position, rows and lag."""
     messages = dataset.topic_messages(spark, data_dir)
     received = messages.where(F.col("broker_time") < at(paused_at))
-    cuts = received.groupBy("topic_partition").agg(F.max("topic_offset").alias("cut"))
-    consumed = messages.join(broadcast_if_small(cuts), "topic_partition").where("topic_offset <= cut").drop("cut")
+    cuts = broadcast_if_small(materialise(received.groupBy("topic_partition").agg(F.max("topic_offset").alias("cut"))))
+    consumed = _topic(spark, data_dir).join(cuts, "topic_partition").where("topic_offset <= cut").drop("cut")
     return partition_progress(_loaded(consumed).read(LOAD_LOG), messages)
 
 
 def load_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the messages, and show the rows, bytes, duration and rate of each committed batch."""
-    return batch_metrics(_loaded(dataset.topic_messages(spark, data_dir)).read(LOAD_LOG))
-
-
-def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain silver from the stream, with the number of deliveries of each event."""
-    return _on_events(spark, data_dir, layers.start_silver_upsert).read(layers.COUNTED_SILVER)
-
-
-def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the three gold tables from the stream, and show them side by side."""
-    return gold_side_by_side(_on_events(spark, data_dir, layers.start_gold_refresh))
+    return batch_metrics(_loaded(_topic(spark, data_dir)).read(LOAD_LOG))
 
 
-def stream_lake_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every row of the stream to an empty lake table, and return that table."""
-    return layers.streamed_lake(_on_events(spark, data_dir, layers.start_lake_export))
-
-
-def stream_on_time_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funnel and revenue of each closed minute, from punctual events only."""
-    warehouse = _on_events(spark, data_dir, on_time.start_on_time_minutes, on_time.COLUMNS)
-    return warehouse.read(on_time.CLOSED_MINUTES)
+def rejects_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the messages, replay the mends twice, and tell what became of every rejected message."""
+    warehouse, mends = _loaded(_topic(spark, data_dir)), dataset.mended_messages(spark, data_dir)
+    for _ in range(2):
+        replay_mends(warehouse, mends)
+    tables = {"landing_rows": LANDING, "quarantine_rows": REJECTS}
+    sizes = {name: F.lit(warehouse.read(spec).count()).cast(COUNT) for name, spec in tables.items()}
+    return mend_outcomes(warehouse, mends).withColumns(sizes)
 
 
 def stream_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding windows of new and cancelled orders, with their alerts."""
-    warehouse = _on_events(spark, data_dir, alerts.start_cancellation_alerts, alerts.COLUMNS)
+    warehouse = Warehouse.scratch(spark)
+    alerts.start_cancellation_alerts(dataset.event_stream(spark, data_dir), warehouse).awaitTermination()
     return warehouse.read(alerts.CANCELLATION_WINDOWS)
 
 
-def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's visits, the last one included."""
-    return _on_events(spark, data_dir, visits.start_user_visits, visits.COLUMNS).read(visits.VISITS)
-
-
-def stream_order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every new order as paid, overdue or still waiting."""
-    return payments.order_states(_on_events(spark, data_dir, payments.start_payment_match, payments.COLUMNS))
-
-
-def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that arrive more than 30 seconds behind the newest event of their partition."""
-    messages = by_offset(dataset.topic_messages(spark, data_dir))
-    return _replayed(messages, monitoring.start_late_messages, MESSAGES_PER_FILE).read(monitoring.LATE_MESSAGES)
-
-
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejections, wrong keys, unknown types and delays for every ten minutes of messages."""
-    messages = by_time(dataset.topic_messages(spark, data_dir), "broker_time")
-    return _replayed(messages, monitoring.start_quality_monitor, MESSAGES_PER_FILE).read(monitoring.MESSAGE_HEALTH)
+    warehouse = Warehouse.scratch(spark)
+    monitoring.start_quality_monitor(dataset.message_stream(spark, data_dir), warehouse).awaitTermination()
+    return warehouse.read(monitoring.MESSAGE_HEALTH)

@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.functions.measures import is_type
 from eventlake.functions.time import MINUTE
 from eventlake.operators.intervals import merge_spans, short_spans
+from eventlake.operators.prefilter import KeyFilter
+from eventlake.operators.upsert import KeyedChange
 from eventlake.plans.layers import to_bronze
 from eventlake.schema import COUNT, EVENT, TEXT, TIME, described, subset
-from eventlake.sources.table import TableSpec
+from eventlake.sources.spec import MERGED_FILE_ROWS, TableSpec
 from eventlake.sources.warehouse import Warehouse
 from eventlake.streaming.batches import Batch, first_sightings, start_batches
 
@@ -27,6 +29,7 @@ VISITS = TableSpec(
         ("paid_event_count", COUNT, "Order lines paid"),
     ),
     dated_by="visit_end",
+    file_rows=MERGED_FILE_ROWS,
 )
 SEEN_VISIT_EVENTS = TableSpec(
     "meta.seen_visit_events",
@@ -48,13 +51,14 @@ def add_to_visits(visits: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def start_user_visits(landed: DataFrame, warehouse: Warehouse, every_seconds: int | None = None) -> StreamingQuery:
-    """Keep the visits current. Those that ended well before a batch's earliest day are not read."""
+    """Keep the visits current. A batch recomputes only its own users' visits, from the day before its events on."""
 
     def apply(batch: Batch) -> None:
         visits = warehouse.table(VISITS)
         with first_sightings(warehouse.table(SEEN_VISIT_EVENTS), batch) as (events, days):
-            in_reach = visits.folders(on_days=lambda ended: any((day - ended).days <= 1 for day in days))
-            visits.exchange(in_reach, add_to_visits(visits.read(in_reach), events), batch.marks)
+            in_reach = visits.parts(on_days=lambda ended: any((day - ended).days <= 1 for day in days))
+            change = KeyedChange(visits, KeyFilter(events, "user_id"), in_reach)
+            change.commit(add_to_visits(change.stored, events), batch.marks)
 
     stream = to_bronze(landed.select(*COLUMNS))
     return start_batches("visits", stream, warehouse, [VISITS, SEEN_VISIT_EVENTS], apply, every_seconds)

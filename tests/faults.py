@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from itertools import count
 
-from eventlake.sources.table import Snapshot, Table
+from eventlake.sources.table import Table
 from eventlake.sources.warehouse import Warehouse
 
 _STOP = "made-up stop"
@@ -16,15 +16,15 @@ def reopened(warehouse: Warehouse) -> Warehouse:
 
 def run_with_stops(warehouse: Warehouse, job: Callable[[Warehouse], object]) -> int:
     """Stop a job just after each table it changes, and start it anew until it ends. Returns the stops."""
-    versions = {table.spec.name: table.snapshot().version for table in warehouse.stored_tables()}
+    versions = {table.spec.name: table.state().version for table in warehouse.stored_tables()}
     changed = set()
 
-    def show_or_stop(table: Table, current: Snapshot) -> None:
+    def show_or_stop(table: Table) -> None:
         name = table.spec.name
-        if current.version > versions.get(name, 0) and name not in changed:
+        if table.state().version > versions.get(name, 0) and name not in changed:
             changed.add(name)
             raise OSError(_STOP)
-        warehouse.catalog.show(table, current)
+        warehouse.catalog.show(table)
 
     for stops in count():
         fresh = reopened(warehouse)

@@ -25,6 +25,8 @@ SCHEMAS = {
     "lake_events": schema.LAKE_EVENT,
     "job_checkpoints": schema.CHECKPOINT,
     "schema_registry": schema.REGISTRY,
+    "mended_messages": schema.MEND,
+    "schema_requests": schema.SCHEMA_REQUEST,
 }
 
 # The end of a day, an hour that New York's clocks skip, and the end of a week.
@@ -159,6 +161,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "lake_events": [*lake, {"ingested_at": datetime(2025, 3, 3, 9, 4, 59, 999_999)}],
         "job_checkpoints": checkpoints(),
         "schema_registry": _registry(),
+        "mended_messages": [{**_message(pick.randrange(260), pick), "mend_id": number} for number in range(500)],
+        "schema_requests": [{**row, "subject": EVENT_SUBJECT, "request_id": -n} for n, row in enumerate(_registry())],
     }
 
 

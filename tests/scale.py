@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from eventlake import runtime
-from eventlake.operators import prefilter, skew
+from eventlake.operators import skew
 
 
 @contextmanager
@@ -16,7 +16,6 @@ def as_if_large() -> Iterator[None]:
     """Shrink the size limits, so that a few rows take the ways that are meant for billions."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(runtime, "BROADCAST_BYTES", 0)
-        patch.setattr(prefilter, "MIN_ROWS", 0)
         patch.setattr(skew, "ROWS_PER_PART", 4)
         yield
 

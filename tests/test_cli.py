@@ -12,6 +12,7 @@ from eventlake.cli.context import FAILED, INVALID, OK
 from eventlake.cli.reports import REPORTS
 from eventlake.lake.tables import lake_spec
 from eventlake.plain_sql import statement
+from eventlake.plans.incremental import QUARANTINE
 from eventlake.runtime import concurrently
 from eventlake.schema import PENDING_EVENT
 from eventlake.sources.warehouse import GOLD_FUNNEL, GOLD_REVENUE, LANDING, SILVER, Warehouse
@@ -112,6 +113,47 @@ def test_offending_rows_fail_the_tests_and_a_gated_build_unless_quarantined(spar
     assert {step: command_line(warehouse)(step) for step in steps} == steps
 
 
+def test_a_refresh_goes_on_from_a_build_and_keeps_its_quarantine(spark, warehouse):
+    run, landing = command_line(warehouse), warehouse.table(LANDING)
+    landing.append(frame(spark, [event("a"), event("b", "refund")]))
+    assert run("build --quarantine --gated") == OK
+    built = [table.state() for table in warehouse.stored_tables()]
+    assert run("refresh") == OK and [table.state() for table in warehouse.stored_tables()] == built
+    landing.append(frame(spark, [event("c"), event("d", "refund")]))
+    assert run("refresh") == run("test") == OK
+    assert column(warehouse.read(SILVER), "event_id") == ["a", "c"]
+    assert column(warehouse.read(QUARANTINE), "event_id") == ["b", "d"]
+
+
+def test_the_silver_stream_feeds_the_reports(spark, warehouse, topic, tmp_path):
+    run = command_line(warehouse)
+    assert run(f"stream silver {topic}") == run(f"report dashboard --output {tmp_path}/dashboard") == OK
+    assert column(spark.read.parquet(f"{tmp_path}/dashboard"), "gross_revenue") == [12.5]
+    assert run(f"load {topic}") == run(f"progress {topic} --output {tmp_path}/progress") == OK
+    assert column(spark.read.parquet(f"{tmp_path}/progress/batches"), "loaded_rows") == [3]
+
+
+def test_checks_history_maintenance_and_erasure_run_on_the_stored_tables(spark, warehouse, tmp_path):
+    warehouse.table(LANDING).append(frame(spark, [event("a"), event("a", at=900, user_id="bob")]))
+    (tmp_path / "checks").write_text('[{"table_name": "bronze_events", "column_name": "event_id", "check_name": "unique"}]')
+    now = f"--at {moment(1000).isoformat()}"
+    steps = {
+        "build": OK,
+        f"check {now}": OK,
+        f"check {now} --settings {tmp_path}/checks": FAILED,
+        f"freshness {now} --warn-after-minutes 1 --error-after-minutes 1": FAILED,
+        "history": OK,
+        f"history --as-of {moment(5).isoformat()} --output {tmp_path}/then": OK,
+        "maintain --window-minutes 15": OK,
+        "reconcile --window-minutes 15": OK,
+        f"checkpoints --window-minutes 15 --output {tmp_path}/backlog": OK,
+        "erase bob": OK,
+    }
+    assert {step: command_line(warehouse)(step) for step in steps} == steps
+    assert column(spark.read.parquet(f"{tmp_path}/backlog"), "last_success_end") == [moment(900)]
+    assert column(spark.read.parquet(f"{tmp_path}/then"), "user_id") == column(warehouse.read(SILVER), "user_id") == ["ann"]
+
+
 def test_imported_history_is_built_once_and_can_be_queried_by_name(spark, built, sample_dir, tmp_path):
     query = f"SELECT {', '.join(GOLD_FUNNEL.schema.names)} FROM fresh_{GOLD_FUNNEL.name}"
     assert main(["--warehouse", built.root.path, "--prefix", "fresh_", "sql", query, "--output", f"{tmp_path}/o"]) == OK

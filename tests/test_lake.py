@@ -16,7 +16,8 @@ from eventlake.lake.queries import lake_compaction
 from eventlake.lake.reconcile import repair
 from eventlake.lake.tables import adopt, lake_spec, to_lake
 from eventlake.plain_sql import statement
-from eventlake.sources.table import SchemaMismatch, Table
+from eventlake.sources.spec import SchemaMismatch
+from eventlake.sources.table import Table
 from eventlake.sources.warehouse import BRONZE, Warehouse
 from tests.comparison import assert_matches_sql, bag
 from tests.faults import reopened
@@ -69,7 +70,7 @@ def test_an_empty_window_writes_no_data_but_advances_the_checkpoint(warehouse):
     assert exporter(warehouse).run(JOB) == (moment(DAY - 300), moment(DAY), 0)
     assert exporter(warehouse).run(JOB) == (moment(DAY), moment(DAY + 300), 0)
     lake = warehouse.open(JOB.target_table)
-    assert lake.folders() == lake.superseded() == []
+    assert lake.parts() == lake.superseded() == []
 
 
 def test_consecutive_runs_export_each_row_once_and_in_order(warehouse):
@@ -165,13 +166,13 @@ def test_a_deduplicated_window_leaves_out_events_that_are_delivered_again_later(
 def test_a_repair_mends_faulty_windows_and_leaves_sound_days_alone(spark, warehouse):
     source = at_seconds(spark, -2 * DAY, -DAY, 0, 0, 300, 600, 5000)
     lake = adopt(warehouse, to_lake(at_seconds(spark, -DAY, 0, 0, 600, 600, 900)))
-    sound_day = lake.folders()[0]
-    assert column(repair(source, lake), "window_start") == [moment(300), moment(600), moment(900)]
+    sound_day = set(lake.read(lake.parts()[:1]).inputFiles())
+    assert column(repair(source, lake).where("NOT in_sync"), "window_start") == [moment(300), moment(600), moment(900)]
     assert exported(warehouse) == [-DAY, 0, 0, 300, 600]
-    assert sound_day in lake.folders()
-    mended = lake.snapshot()
-    assert repair(source, lake).isEmpty()
-    assert lake.snapshot() == mended
+    assert sound_day < set(lake.read().inputFiles())
+    mended = lake.state()
+    assert repair(source, lake).where("NOT in_sync").isEmpty()
+    assert lake.state() == mended
 
 
 @pytest.fixture
@@ -185,28 +186,28 @@ def test_compaction_merges_files_and_changes_no_row(scattered):
     before = bag(scattered.read())
     compaction.compact(scattered)
     assert bag(scattered.read()) == before
-    assert [day.files for day in compaction.files_by_day(scattered).values()] == [1, 1]
+    assert [len(day.files) for day in compaction.files_by_day(scattered).values()] == [1, 1]
     assert_ordered_zstd_files_of_one_day(scattered)
-    compacted = scattered.snapshot()
+    compacted = scattered.state()
     compaction.compact(scattered)
-    assert scattered.snapshot() == compacted
+    assert scattered.state() == compacted
 
 
 def test_compaction_keeps_to_the_target_file_size(scattered):
     largest = max(day.bytes for day in compaction.files_by_day(scattered).values())
     compaction.compact(scattered, target_bytes=largest // 3 + 1)
-    assert max(day.files for day in compaction.files_by_day(scattered).values()) == 3
+    assert max(len(day.files) for day in compaction.files_by_day(scattered).values()) == 3
 
 
 def test_files_that_are_large_enough_are_not_compacted_again(spark, scattered):
     compaction.compact(scattered)
-    settled = scattered.folders()
+    settled = scattered.read().inputFiles()
     smallest = min(day.bytes for day in compaction.files_by_day(scattered).values())
     for second in (1, 2):
         scattered.append(to_lake(at_seconds(spark, second)))
     compaction.compact(scattered, target_bytes=2 * smallest)
-    (merged,) = set(scattered.folders()).symmetric_difference(settled)
-    assert column(scattered.read([merged]), "event_id") == ["e1", "e2"]
+    (merged,) = set(scattered.read().inputFiles()).symmetric_difference(settled)
+    assert column(spark.read.parquet(merged), "event_id") == ["e1", "e2"]
 
 
 def test_a_compacted_copy_that_differs_is_not_published(scattered, monkeypatch):

@@ -1,6 +1,7 @@
 """The rules of bronze, silver and gold, and the full and incremental builds that apply them."""
 
 import random
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -95,15 +96,36 @@ def test_a_rebuild_replaces_everything_and_can_be_limited_to_one_gold_table(spar
     assert column(warehouse.read(GOLD_FUNNEL), "metric_minute") == [moment(0)]
 
 
-@pytest.mark.parametrize("small_file_rows, files_per_day", [(100_000, 1), (10, 8)], ids=["thin", "full"])
-def test_silver_is_regrouped_by_day_only_to_avoid_small_files(spark, monkeypatch, small_file_rows, files_per_day):
-    monkeypatch.setattr("eventlake.plans.silver.SMALL_FILE_ROWS", small_file_rows)
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    bronze = frame(session, [event(f"e{number}", at=number % 2 * DAY) for number in range(400)])
-    stored = rebuild_silver(Warehouse.scratch(session), bronze.union(bronze)).read()
-    assert bag(stored) == bag(bronze)
-    assert len(stored.inputFiles()) == 2 * files_per_day
+def test_the_rerun_check_reports_a_planted_difference(spark, warehouse):
+    build.build(warehouse, frame(spark, [event("a", "order_paid", price="1"), event("b"), event("b")]))
+    tables = build.build(warehouse, frame(spark, [event("a", "order_paid", price="2"), event("b"), event("b")]))
+    assert sorted(build.compare_with_last_build(tables).collect()) == [
+        ("bronze_events", 3, 3, 2, 1),
+        ("gold_conversion_funnel", 1, 1, 0, 0),
+        ("gold_order_cancellation_rate", 0, 0, 0, 0),
+        ("gold_revenue_per_minute", 1, 1, 2, 0),
+        ("silver_events", 2, 2, 2, 0),
+    ]
+
+
+@pytest.mark.parametrize("day_rows", [100, 2000])
+def test_one_redelivery_rewrites_one_file_however_large_its_day_is(spark, warehouse, monkeypatch, day_rows):
+    monkeypatch.setattr("eventlake.plans.silver.SILVER", replace(SILVER, file_rows=50))
+    silver = rebuild_silver(warehouse, frame(spark, [event(f"e{number}") for number in range(day_rows)]))
+    before = set(silver.read().inputFiles())
+    merge_into_silver(warehouse, frame(spark, [event("e7", stamped=5)]))
+    assert spark.read.parquet(*set(silver.read().inputFiles()) - before).count() <= 50
+    assert silver.read().count() == day_rows
+
+
+def test_gold_days_whose_figures_did_not_change_keep_their_files(warehouse):
+    land(warehouse, event("untouched", at=-2 * DAY), event("resent", at=-DAY), event("revised"))
+    funnel = refresh_layers(warehouse)[-1]
+    before = [funnel.read([day]).inputFiles() for day in funnel.parts()]
+    land(warehouse, event("resent", at=-DAY, stamped=5), event("revised", "add_to_cart", stamped=5))
+    refresh_layers(warehouse)
+    assert [funnel.read([day]).inputFiles() == files for day, files in zip(funnel.parts(), before)] == [True, True, False]
+    assert_equals_a_full_build(warehouse)
 
 
 def test_each_kind_of_data_test_counts_its_own_failures(spark):
@@ -129,9 +151,9 @@ def test_a_failed_test_holds_back_the_later_layers_until_its_rows_are_set_aside(
 
 def test_a_merge_rewrites_only_the_days_that_hold_a_redelivered_event(spark, warehouse):
     silver = rebuild_silver(warehouse, frame(spark, [event("ancient", at=-900 * DAY), event("recent")]))
-    ancient, recent = silver.folders()
+    ancient, recent = silver.parts()
     merge_into_silver(warehouse, frame(spark, [event("ancient", "order_paid", at=DAY), event("new", at=DAY)]))
-    assert recent in silver.folders() and ancient not in silver.folders()
+    assert recent in silver.parts() and ancient not in silver.parts()
     assert keyed(silver.read(), "event_id", "event_time") == {
         "ancient": moment(DAY),
         "recent": moment(0),
@@ -157,8 +179,8 @@ def test_a_refresh_takes_back_what_a_replaced_delivery_had_added(warehouse):
 
 def test_a_refresh_without_news_writes_nothing(warehouse):
     land(warehouse, event("a"))
-    before = [table.snapshot() for table in refresh_layers(warehouse)]
-    assert [table.snapshot() for table in refresh_layers(warehouse)] == before
+    before = [table.state() for table in refresh_layers(warehouse)]
+    assert [table.state() for table in refresh_layers(warehouse)] == before
 
 
 def test_refreshes_that_are_stopped_midway_still_equal_a_full_build(warehouse, large):
@@ -183,11 +205,11 @@ def test_compacting_refreshed_rows_causes_no_rebuild(warehouse):
     for name in "ab":
         land(warehouse, event(name))
     bronze, silver, *_ = refresh_layers(warehouse)
-    before = {*bronze.folders(), *silver.folders()}
+    before = {*bronze.read().inputFiles(), *silver.read().inputFiles()}
     compact(warehouse.table(LANDING))
     land(warehouse, event("c"))
     refresh_layers(warehouse)
-    assert before < {*bronze.folders(), *silver.folders()}
+    assert before < {*bronze.read().inputFiles(), *silver.read().inputFiles()}
     assert column(bronze.read(), "event_id") == column(silver.read(), "event_id") == ["a", "b", "c"]
 
 

@@ -21,6 +21,7 @@ from eventlake.operators.multiset import compare, same_checksum
 from eventlake.operators.quantiles import quantile, with_positions
 from eventlake.operators.running import with_running
 from eventlake.runtime import small_frame
+from eventlake.sources.warehouse import LANDING
 from tests.comparison import bag
 from tests.rows import keyed, moment
 
@@ -128,8 +129,7 @@ def test_quantiles_are_exact_also_for_a_null_key(spark, rows):
     )
 
 
-@pytest.mark.parametrize("dense_states", [0, 10], ids=["by joins", "as a matrix"])
-def test_removal_effects_match_solving_each_reduced_chain(spark, dense_states):
+def test_removal_effects_match_solving_each_reduced_chain(spark):
     size, random = 4, np.random.default_rng(5)
     starts, outgoing = random.dirichlet(np.ones(size)), random.dirichlet(np.ones(size + 2), size)
     moves, wins = outgoing[:, :size], outgoing[:, size]
@@ -140,7 +140,7 @@ def test_removal_effects_match_solving_each_reduced_chain(spark, dense_states):
 
     states = small_frame(spark, zip(map(str, range(size)), starts, wins), "state string, starts double, wins double")
     steps = [(str(origin), str(target), p) for (origin, target), p in np.ndenumerate(moves)]
-    effects = removal_effects(states, small_frame(spark, steps, "origin string, target string, p double"), dense_states)
+    effects = removal_effects(states, small_frame(spark, steps, "origin string, target string, p double"))
     assert keyed(effects, "state", "win_probability", "win_probability_without") == {
         str(state): pytest.approx((chance(None), chance(state)), abs=1e-11) for state in range(size)
     }
@@ -161,17 +161,16 @@ def test_comparisons_count_repeats_and_take_nulls_as_alike(spark, left, right):
     assert same_checksum(one, one.orderBy(F.desc("b")))
 
 
-@pytest.mark.parametrize("words, least_spared", [(prefilter.MAX_WORDS, 8000), (64, 5000), (1, 0)])
-def test_splitting_off_repeats_loses_no_row_and_parts_no_key(spark, large, monkeypatch, words, least_spared):
-    monkeypatch.setattr(prefilter, "MAX_WORDS", words)
-    keys = [*range(10_000), *range(1000), *[7] * 5000, None, None]
-    once, others = map(bag, prefilter.split_repeats(small_frame(spark, zip(keys), "key int"), "key"))
-    assert once + others == Counter(zip(keys))
-    assert not once.keys() & others.keys()
-    assert least_spared <= len(once) == once.total()
+@pytest.mark.parametrize("words, least_spared", [(prefilter.BITMAP_WORDS, 8990), (64, 5000), (1, 0)])
+def test_a_bitmap_of_any_size_flags_every_wanted_row(spark, monkeypatch, words, least_spared):
+    monkeypatch.setattr(prefilter, "BITMAP_WORDS", words)
+    wanted = spark.range(1000).select(F.xxhash64("id").alias("digest"))
+    flags = dict(prefilter.flag_candidates(spark.range(10_000), F.xxhash64("id"), wanted, "flag").collect())
+    assert len(flags) == 10_000 and all(flags[number] for number in range(1000))
+    assert Counter(flags.values())[False] >= least_spared
 
 
-@pytest.mark.parametrize("how", ["left", "left_semi"])
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
 @given(rows=tuples_below(60, 3), partners=tuples_below(20, 3))
 def test_a_selective_join_equals_a_plain_one(spark, large, how, rows, partners):
     left = small_frame(spark, [*rows, (None, 0)], "key int, own int")
@@ -193,10 +192,14 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_parts_of_the_wanted_size(spa
     assert 9 <= parts <= 12
 
 
-def test_distributing_keeps_ordinary_keys_together_and_splits_a_mass_of_copies(spark):
-    total = 30 * skew.ROWS_PER_PART
-    rows = spark.range(total, numPartitions=32).selectExpr("IF(id % 3 = 0, -1, id % 1000000) AS key")
-    placed = skew.distribute_by(rows, "key").groupBy("key", F.spark_partition_id()).count()
-    keys = placed.groupBy("key").agg(F.count("*").alias("places"), F.max("count").alias("largest"))
-    ((key, _, largest),) = keys.where("places > 1").collect()
-    assert key == -1 and largest < total / 8
+def test_landing_keeps_ordinary_ids_together_and_splits_a_stuck_one(spark):
+    session, total = spark.newSession(), 300_000
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "3m")
+    rows = session.range(total, numPartitions=32).selectExpr(
+        "IF(id % 3 = 0, -1, id % 100000) AS event_id", "sha2(string(id), 256) AS raw_payload"
+    )
+    landed = LANDING.distribute(rows).groupBy("event_id", F.spark_partition_id().alias("place"))
+    places = landed.agg(F.count("*").alias("rows"), F.max("raw_payload")).collect()
+    stuck = {row.place: row.rows for row in places if row.event_id == -1}
+    elsewhere = [row.event_id for row in places if row.place not in stuck]
+    assert max(stuck.values()) < total / 8 and len(set(elsewhere)) == len(elsewhere) > 80_000

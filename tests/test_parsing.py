@@ -142,3 +142,18 @@ def test_an_archive_lands_once_with_its_lines_as_payloads(warehouse, tmp_path):
     replay_archive(warehouse, f"{tmp_path}/")
     assert column(warehouse.read(LANDING), "raw_payload") == [line, line]
     assert keyed(warehouse.read(REJECTED_LINES), "raw_payload", "reason") == {"": "no_value", line[:20]: "not_object"}
+
+
+def test_a_text_cannot_close_the_frame_that_it_is_parsed_in(spark):
+    endings = [",null]}", ",null]} junk", ',null],"x":[1', "}}", ',"x":null}}', ',"x":null},"y":{"z":1', ',"x":null']
+    forged = [body() + ending for ending in endings] + [f'null}},"entries":{{"x":{body()}', f'],"items":[{body()}']
+    assert [row.reason for row in parse_messages(messages(spark, forged)).collect()] == ["not_object"] * len(forged)
+
+
+def test_numbers_keep_their_own_text(spark):
+    spellings = ["1.10", "1e3", "1e400", "-0", "12345678901234567890.5", "12345678901234567891.5", '[1.50,{"a":2E1},"3.0"]']
+    values = [body(note='"\\" 1.0,"', user_id=text, price="1234567890123456.78e0") for text in spellings]
+    parsed = parse_messages(messages(spark, values)).orderBy("topic_offset").collect()
+    assert [(row.user_id, str(row.price)) for row in parsed] == [(text, "1234567890123456.78") for text in spellings]
+    broken = [body(user_id=text) for text in ("01.5", "1.", "1.5.5", "1e", "{1.5:2}")]
+    assert {row.reason for row in parse_messages(messages(spark, broken)).collect()} == {"not_object"}

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from eventlake.analytics import queries as analytics
 from eventlake.analytics.orders import abandoned_carts
@@ -12,10 +13,19 @@ from eventlake.functions.time import DAY
 from eventlake.ingest.parsing import landed_rows
 from eventlake.lake.origins import ExportSource
 from eventlake.lake.queries import lake_reconciliation
-from eventlake.plans.layers import REVENUE_MODEL, bronze_of, latest_deliveries, silver_of
+from eventlake.plans.layers import (
+    GOLD_INPUT,
+    GOLD_MODELS,
+    REVENUE_MODEL,
+    bronze_of,
+    latest_deliveries,
+    silver_of,
+    with_tiebreaks,
+)
+from eventlake.plans.silver import rebuild_silver
 from eventlake.quality import queries as quality
 from eventlake.sources import dataset
-from tests.rows import event, frame, moment
+from tests.rows import column, event, frame, moment
 from tests.scale import plan_of
 
 
@@ -34,11 +44,27 @@ def test_deduplication_drops_a_stuck_ids_rows_before_its_only_shuffle(spark, sam
     assert len(shuffled_columns(plan)) == 1
 
 
-def test_events_that_came_once_reach_gold_without_their_payload(spark, sample_dir, large):
-    plan = plan_of(REVENUE_MODEL.from_silver(silver_of(spark, sample_dir)))
-    scans = re.findall(r"ReadSchema: (.*)", plan)
-    assert sum("raw_payload" in scan for scan in scans) == 1
-    assert any("price" in scan and "raw_payload" not in scan for scan in scans)
+@pytest.mark.parametrize("model", GOLD_MODELS, ids=lambda model: model.spec.short_name)
+def test_gold_shuffles_a_payload_only_inside_a_tiebreak(spark, sample_dir, model):
+    plan = plan_of(model.from_silver(silver_of(spark, sample_dir, GOLD_INPUT)))
+    shuffles = [set(re.findall(r"(\w+)#", columns)) for columns in shuffled_columns(plan)]
+    read = GOLD_INPUT if model is REVENUE_MODEL else ("event_type", "event_time")
+    assert [names for names in shuffles if "tiebreak" in names] == [{"event_id", "ingested_at", *read, "tiebreak"}]
+    assert not any("raw_payload" in names for names in shuffles) and "row_number(), 1, Partial" in plan
+
+
+def test_only_deliveries_that_tie_and_differ_in_a_wanted_column_have_a_tiebreak(spark):
+    rivals = {"tied": {"price": "1"}, "copy": {}, "later": {"price": "1", "stamped": 5}, "unwanted": {"device": "tv"}}
+    rows = [event("once"), *map(event, rivals), *(event(name, **change) for name, change in rivals.items())]
+    shuffled = with_tiebreaks(frame(spark, rows), GOLD_INPUT)
+    assert column(shuffled.where("tiebreak IS NOT NULL"), "event_id") == ["tied", "tied"]
+
+
+def test_a_silver_rebuild_shuffles_once(spark, warehouse, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, *_, **__: plans.append(plan_of(writer._df)))
+    rebuild_silver(warehouse, bronze_of(spark, sample_dir))
+    assert [len(shuffled_columns(plan)) for plan in plans] == [1]
 
 
 def test_gold_reads_only_its_own_rows_and_columns_of_stored_events(spark, sample_dir):

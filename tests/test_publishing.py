@@ -89,12 +89,21 @@ def test_nothing_is_published_without_a_registered_schema(spark, warehouse, tmp_
     assert column(warehouse.read(UNPUBLISHED), "problems") == ["no_registered_schema"]
 
 
-def test_later_messages_get_higher_offsets(spark, warehouse, tmp_path):
+def test_published_files_hold_keys_and_values_and_give_each_message_a_position(spark, warehouse, tmp_path):
     topic = open_topic(spark, str(tmp_path / "topic"))
     for name in "ab":
         publish(frame(spark, [event(name)], PENDING_EVENT), CONTRACT, topic, warehouse)
-    offsets = keyed(topic.read(), "msg_key", "topic_offset")
-    assert offsets["a"] < offsets["b"]
+    positions = keyed(topic.read().dropna(), "msg_key", "topic_partition", "topic_offset")
+    assert positions["a"] != positions["b"]
+    assert spark.read.parquet(topic.path).columns == ["msg_key", "msg_value"]
+
+
+def test_client_options_reach_kafka_readers_and_writers_but_no_log(spark):
+    # The login is made up for the test.
+    topic = open_topic(spark, "kafka://a.invalid:9092/events", {"group.id": "loader", "sasl.jaas.config": "made-up"})
+    connection = {"group.id": "loader", "sasl.jaas.config": "made-up", "bootstrap.servers": "a.invalid:9092"}
+    assert topic.connection_options() == {f"kafka.{name}": value for name, value in connection.items()}
+    assert topic.connection_options().items() < topic.source_options().items() and "made-up" not in repr(topic)
 
 
 def test_the_declared_fields_are_those_that_the_sample_registry_holds(spark, sample_dir):

@@ -1,33 +1,34 @@
 """The streaming jobs under stops, replays and rows that arrive in any order."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.time import DAY, HOUR
 from eventlake.ingest.landing import LOAD_LOG, REJECTS, batch_metrics
+from eventlake.ingest.parsing import landed_rows
 from eventlake.plain_sql import statement
 from eventlake.plans.layers import gold_side_by_side
-from eventlake.runtime import union_all
 from eventlake.sources import dataset
-from eventlake.sources.replay import DELIVERY, by_offset, by_time, replay, replay_as_topic
-from eventlake.sources.topic import MESSAGES_PER_FILE, BatchLimits, FolderTopic
+from eventlake.sources.topic import BatchLimits, FolderTopic
 from eventlake.sources.warehouse import LANDING, Warehouse
 from eventlake.streaming import alerts, layers, monitoring, on_time, payments, visits
-from eventlake.streaming.load import start_load
+from eventlake.streaming.load import run_load, start_load
 from eventlake.streaming.queries import load_batch_metrics
-from tests.comparison import assert_matches_sql, run_sql
-from tests.faults import reopened, run_with_stops
+from tests.comparison import assert_matches_sql, bag, run_sql
+from tests.deliveries import deliver
 from tests.rows import body, column, event, frame, keyed, messages, moment
 from tests.side_by_side import started_cases
 
 
-def shuffled(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(DELIVERY, F.floor(F.rand(3) * 2))
+def split(rows: DataFrame, first: str) -> list[DataFrame]:
+    return [rows.where(first), rows.where(f"NOT ({first})")]
 
 
-def shuffled_events(spark, data_dir: str) -> DataFrame:
-    return shuffled(dataset.raw_events(spark, data_dir))
+def shuffled_events(spark, data_dir: str) -> list[DataFrame]:
+    return split(dataset.raw_events(spark, data_dir), "rand(3) < 0.5")
 
 
 def stored(spec):
@@ -36,7 +37,7 @@ def stored(spec):
 
 # For the SQL of each job's final state: its input, the job, and how that state is read.
 JOBS = {
-    "stream_silver_upsert": (shuffled_events, layers.start_silver_upsert, stored(layers.COUNTED_SILVER)),
+    "stream_silver_upsert": (shuffled_events, layers.start_silver_upsert, layers.counted_silver),
     "stream_gold_refresh": (shuffled_events, layers.start_gold_refresh, gold_side_by_side),
     "stream_user_visits": (shuffled_events, visits.start_user_visits, stored(visits.VISITS)),
     "stream_order_payment_match": (shuffled_events, payments.start_payment_match, payments.order_states),
@@ -46,39 +47,29 @@ JOBS = {
         stored(alerts.CANCELLATION_WINDOWS),
     ),
     "stream_on_time_minutes": (
-        lambda spark, data_dir: by_time(dataset.raw_events(spark, data_dir), "ingested_at"),
-        on_time.start_on_time_minutes,
+        lambda spark, data_dir: split(dataset.raw_events(spark, data_dir), "ingested_at < '2025-03-04'"),
+        on_time.publish_on_time_minutes,
         stored(on_time.CLOSED_MINUTES),
     ),
     "stream_late_messages": (
-        lambda spark, data_dir: by_offset(dataset.topic_messages(spark, data_dir)),
+        lambda spark, data_dir: split(dataset.topic_messages(spark, data_dir), f"topic_offset < {2**40 + 600_000}"),
         monitoring.start_late_messages,
         stored(monitoring.LATE_MESSAGES),
     ),
     "stream_quality_monitor": (
-        lambda spark, data_dir: shuffled(dataset.topic_messages(spark, data_dir)),
+        lambda spark, data_dir: split(dataset.topic_messages(spark, data_dir), "rand(3) < 0.5"),
         monitoring.start_quality_monitor,
         stored(monitoring.MESSAGE_HEALTH),
     ),
 }
 
 
-def stopping(job, warehouse: Warehouse):
-    """Start a job so that each batch fails after every table it changes, and is replayed each time."""
-
-    def start(source):
-        assert run_with_stops(warehouse, lambda fresh: job(source, fresh).awaitTermination())
-        return job(source, reopened(warehouse))
-
-    return start
-
-
 @pytest.fixture(scope="module")
 def restart_checks(request, spark, odd_dir):
     def check(name: str) -> None:
         source, job, result = JOBS[name]
         warehouse = Warehouse.scratch(spark)
-        replay(source(spark, odd_dir), stopping(job, warehouse))
+        deliver(warehouse, job, source(spark, odd_dir), stops=True)
         assert_matches_sql(result(warehouse), odd_dir, statement(name))
 
     yield from started_cases(request, check)
@@ -91,36 +82,46 @@ def test_replayed_batches_and_arrival_order_do_not_matter(restart_checks, name):
 
 def test_a_stopped_load_lands_or_rejects_each_message_exactly_once(spark, warehouse, odd_dir):
     topic = dataset.topic_messages(spark, odd_dir)
-    replay_as_topic(by_offset(topic), stopping(start_load, warehouse))
+    in_small_batches = partial(start_load, limits=BatchLimits(rows=80))
+    deliver(warehouse, in_small_batches, split(topic, "rand(3) < 0.5"), stops=True)
     assert_matches_sql(warehouse.read(LANDING), odd_dir, statement("stream_load_landing"))
     assert_matches_sql(warehouse.read(REJECTS), odd_dir, statement("load_rejects"))
     assert warehouse.read(LOAD_LOG).selectExpr("sum(loaded_rows + rejected_rows)").first()[0] == topic.count()
 
 
 def test_the_streamed_lake_takes_old_stamps_and_has_a_folder_per_day(spark, warehouse, odd_dir):
-    replay(shuffled_events(spark, odd_dir), lambda stream: layers.start_lake_export(stream, warehouse))
+    deliver(warehouse, layers.start_lake_export, shuffled_events(spark, odd_dir))
     lake = layers.streamed_lake(warehouse)
     assert_matches_sql(lake, odd_dir, statement("stream_lake_export"))
     assert all("/ingest_date=" in path and path.endswith(".zstd.parquet") for path in lake.inputFiles())
 
 
 @pytest.mark.parametrize(
-    "limits, files_per_batch",
-    [(BatchLimits(), [3]), (BatchLimits(rows=2 * MESSAGES_PER_FILE + 1), [1, 2]), (BatchLimits(bytes=1), [1, 1, 1])],
-    ids=["default", "rows", "bytes"],
+    "limits, sizes", [(BatchLimits(), [9]), (BatchLimits(rows=4), [4, 4, 1]), (BatchLimits(bytes=1000), [4, 1, 1, 3])]
 )
-def test_batches_keep_to_their_limits(spark, warehouse, tmp_path, limits, files_per_batch):
+def test_one_file_is_cut_to_the_limits_and_resumed_with_the_same_cuts(spark, warehouse, tmp_path, limits, sizes):
     topic = FolderTopic(spark, str(tmp_path))
-    backlog = spark.range(3 * MESSAGES_PER_FILE, numPartitions=1)
-    topic.send(backlog.select(F.lit("e").alias("msg_key"), F.lit(body()).alias("msg_value")))
-    start_load(topic, warehouse, limits).awaitTermination()
-    sizes = column(batch_metrics(warehouse.read(LOAD_LOG)), "loaded_rows")
-    assert sizes == [files * MESSAGES_PER_FILE for files in files_per_batch]
+    values = [body(event_id=f'"{number}"', note=f'"{"x" * 1090}"' if number == 5 else None) for number in range(9)]
+    topic.send(messages(spark, values).coalesce(1))
+    run_load(topic.stream(limits), warehouse, limits, max_batches=2)
+    assert warehouse.read(LANDING).count() == sum(sizes[:2])
+    run_load(topic.stream(BatchLimits()), warehouse)
+    assert keyed(batch_metrics(warehouse.read(LOAD_LOG)), "batch_id", "loaded_rows") == dict(enumerate(sizes))
+    assert column(warehouse.read(LANDING), "event_id") == list("012345678")
+
+
+@pytest.mark.parametrize("count, value", [(1100, body(note=f'"{"x" * 100_000}"')), (200_002, "{}")], ids=["bytes", "rows"])
+def test_the_default_limits_hold_for_a_file_beyond_them(spark, tmp_path, count, value):
+    log = messages(spark, [value]).withColumn("topic_offset", F.expr(f"explode(sequence(1L, {count}))"))
+    log.write.parquet(f"{tmp_path}/topic_messages.parquet")
+    batches = load_batch_metrics(spark, str(tmp_path)).selectExpr("loaded_rows + rejected_rows", "message_bytes")
+    rows, sizes = zip(*batches.collect())
+    assert (len(rows), sum(rows)) == (2, count) and max(rows) <= 200_001 and max(sizes) <= 104_857_600
 
 
 def test_a_following_load_picks_up_new_messages(spark, warehouse, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
-    load = start_load(topic, warehouse, BatchLimits(seconds=1), follow=True)
+    load = start_load(topic.stream(BatchLimits()), warehouse, BatchLimits(seconds=1), follow=True)
     try:
         for landed in (1, 2):
             topic.send(messages(spark, [body(), None]))
@@ -134,19 +135,18 @@ def test_batch_metrics_add_up_to_the_topic(spark, odd_dir):
     batches = load_batch_metrics(spark, odd_dir)
     totals = batches.selectExpr("sum(loaded_rows + rejected_rows)", "sum(message_bytes)").collect()
     assert totals == run_sql(odd_dir, "SELECT count(*), sum(strlen(msg_value)) FROM topic_messages")
-    assert column(batches.where("rows_per_second > 0"), "batch_id") == [0, 1]
+    assert column(batches.where("rows_per_second > 0"), "batch_id") == [0]
 
 
-def deliver(warehouse: Warehouse, job, *deliveries: list[dict]) -> None:
-    numbered = [frame(warehouse.spark, rows).withColumn(DELIVERY, F.lit(n)) for n, rows in enumerate(deliveries)]
-    replay(union_all(numbered), lambda stream: job(stream, reopened(warehouse)))
+def deliver_events(warehouse: Warehouse, job, *deliveries: list[dict]) -> None:
+    deliver(warehouse, job, [frame(warehouse.spark, rows) for rows in deliveries])
 
 
 def test_a_late_event_bridges_two_visits_across_midnight(warehouse):
     midnight, pause = DAY // 2, visits.PAUSE_SECONDS
     first, second, apart = midnight - pause, midnight + pause, midnight + 2 * pause + 1
     early = [event("a", at=first), event("b", at=second), event("c", at=apart)]
-    deliver(warehouse, visits.start_user_visits, early, [event("bridge", "order_paid", at=midnight), early[1]])
+    deliver_events(warehouse, visits.start_user_visits, early, [event("bridge", "order_paid", at=midnight), early[1]])
     assert keyed(warehouse.read(visits.VISITS), "visit_start", "visit_end", "event_count", "paid_event_count") == {
         moment(first): (moment(second), 3, 1),
         moment(apart): (moment(apart), 1, 0),
@@ -162,7 +162,7 @@ def test_a_payment_may_arrive_before_its_order_or_on_the_next_day(warehouse):
     def paid(order_id: str, after: int) -> dict:
         return event("e", "order_paid", evening + after, order_id=order_id)
 
-    deliver(
+    deliver_events(
         warehouse,
         payments.start_payment_match,
         [paid("early", 5), created("in time"), created("too late")],
@@ -178,12 +178,44 @@ def test_a_payment_may_arrive_before_its_order_or_on_the_next_day(warehouse):
 
 
 def test_a_closed_minute_is_never_revised(warehouse):
-    deliver(
+    deliver_events(
         warehouse,
-        on_time.start_on_time_minutes,
+        on_time.publish_on_time_minutes,
         [event("a"), event("fast clock", at=9000, stamped=1), event("slow", stamped=31)],
         [event("just in time", at=59, stamped=89), event("closes", at=90)],
         [event("out of order", at=5)],
     )
     assert keyed(warehouse.read(on_time.CLOSED_MINUTES), "metric_minute", "page_view_count") == {moment(0): 2}
     assert column(warehouse.read(on_time.LATE_EVENTS), "event_id") == ["out of order", "slow"]
+
+
+def test_on_time_minutes_of_a_topic_do_not_depend_on_the_batch_size(spark, sample_dir, tmp_path):
+    log, topic, results = dataset.topic_messages(spark, sample_dir), FolderTopic(spark, str(tmp_path)), []
+    for partition in range(4):
+        log.where(F.col("topic_partition") == partition).write.parquet(topic.path, mode="append")
+    for limits, batches in ((BatchLimits(), 1), (BatchLimits(rows=1), 4)):
+        warehouse = Warehouse.scratch(spark)
+        on_time.publish_on_time_minutes(landed_rows(topic.stream(limits)), warehouse)
+        assert warehouse.table(on_time.LATE_EVENTS).state().appends == batches
+        results.append([bag(warehouse.read(spec)) for spec in (on_time.CLOSED_MINUTES, on_time.LATE_EVENTS)])
+    assert results[0] == results[1] and all(results[0])
+
+
+@pytest.mark.parametrize(
+    "module, job, step, key",
+    [
+        (visits, visits.start_user_visits, "add_to_visits", "user_id"),
+        (payments, payments.start_payment_match, "match_payments", "order_id"),
+    ],
+)
+def test_a_batch_recomputes_only_its_own_keys(warehouse, monkeypatch, module, job, step, key):
+    recompute, seen = getattr(module, step), []
+
+    def watched(*sides: DataFrame) -> DataFrame:
+        seen.append({value for side in sides for value in column(side, key)})
+        return recompute(*sides)
+
+    monkeypatch.setattr(module, step, watched)
+    orders = [event(name, kind, **{key: name}) for name in "abc" for kind in ("order_created", "order_paid")]
+    deliver_events(warehouse, job, orders, [event("later", "order_paid", at=5, **{key: "b"})])
+    assert seen == [{"a", "b", "c"}, {"b"}]

@@ -1,7 +1,9 @@
 """Stored tables, their catalog entries and scratch space."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +13,8 @@ from eventlake import runtime
 from eventlake.functions.time import DAY
 from eventlake.plans.bootstrap import bootstrap
 from eventlake.schema import EVENT, subset
-from eventlake.sources.table import SchemaMismatch, day_of
+from eventlake.sources.folder import Folder
+from eventlake.sources.spec import SchemaMismatch, day_of
 from eventlake.sources.warehouse import BRONZE, CHECKPOINTS, LANDING, Warehouse
 from tests.faults import reopened
 from tests.rows import column, event, frame
@@ -24,12 +27,11 @@ def ids(spark, *names: str, day: int = 0):
 def test_written_rows_stay_invisible_until_they_are_published(spark, warehouse):
     table = warehouse.table(BRONZE).replace(ids(spark, "old"))
     in_catalog = warehouse.catalog.name_of(BRONZE.name)
-    before = table.read()
     written = table.write(ids(spark, "new"))
     assert column(table.read(), "event_id") == column(spark.table(in_catalog), "event_id") == ["old"]
-    table.publish(written, table.folders())
+    table.publish(written, table.parts())
     assert column(table.read(), "event_id") == column(spark.table(in_catalog), "event_id") == ["new"]
-    assert column(before, "event_id") == ["old"]
+    assert column(table.last_replaced(), "event_id") == ["old"]
 
 
 def test_a_failed_rebuild_leaves_the_table_as_it_was(spark, warehouse):
@@ -45,9 +47,9 @@ def test_a_marked_change_is_made_once_across_runs(spark, warehouse):
     assert column(warehouse.read(LANDING), "event_id") == ["a", "a"]
 
 
-def test_a_writer_notices_that_another_replaced_its_folders(spark, warehouse):
+def test_a_writer_notices_that_another_replaced_its_files(spark, warehouse):
     table = warehouse.table(BRONZE).replace(ids(spark, "a"))
-    stale = table.folders()
+    stale = table.files_of(lambda rows: rows)
     reopened(warehouse).table(BRONZE).replace(ids(spark, "b"))
     with pytest.raises(RuntimeError, match="another writer"):
         table.exchange(stale, ids(spark, "c"))
@@ -65,20 +67,49 @@ def test_rows_of_another_shape_are_refused(spark, warehouse):
 
 def test_rows_without_a_date_have_a_folder_of_their_own(spark, warehouse):
     table = warehouse.table(BRONZE).replace(frame(spark, [event("a"), event("b", ingested_at=None)]))
-    assert {day_of(folder) for folder in table.folders()} == {date(2025, 3, 8), None}
-    undated = table.folders_of(lambda rows: rows.where("event_id = 'b'"))
+    assert {day_of(folder) for folder in table.parts()} == {date(2025, 3, 8), None}
+    undated = table.files_of(lambda rows: rows.where("event_id = 'b'"))
     assert column(table.read(undated), "event_id") == ["b"]
     assert spark.table(warehouse.catalog.name_of(BRONZE.name)).count() == 2
 
 
+def test_a_swap_that_is_cut_short_anywhere_is_finished_by_the_next_reader(spark, warehouse, monkeypatch):
+    table, move = warehouse.table(BRONZE), Folder.move_once
+    for allowed in count(1):
+        table.replace(ids(spark, "a").union(ids(spark, "b", day=1)))
+        dropped = [table.parts()[0], *table.files_of(lambda rows: rows.where("event_id = 'b'"))]
+        written, moves = table.write(ids(spark, "c").union(ids(spark, "d", day=1))), count()
+        with monkeypatch.context() as patch, suppress(ZeroDivisionError):
+            patch.setattr(Folder, "move_once", lambda *given: move(*given) if next(moves) < allowed else 1 / 0)
+            table.publish(written, dropped, {"swap": allowed})
+            break
+        later = reopened(warehouse).table(BRONZE)
+        assert column(later.read(), "event_id") == ["c", "d"] and later.mark("swap") == allowed
+    assert allowed > 6
+
+
+def test_the_landing_table_is_plain_parquet_by_day_and_its_note_does_not_grow(spark, warehouse):
+    table, sizes = warehouse.table(LANDING), set()
+    for day in range(4):
+        table.append(ids(spark, f"e{day}", day=day % 2))
+        (note,) = Path(table.home.path.removeprefix("file:")).glob("_notes/*.json")
+        sizes.add(note.stat().st_size)
+    assert len(sizes) == 1
+    assert column(spark.read.parquet(table.home.path).where("day = '2025-03-09'"), "event_id") == ["e1", "e3"]
+    assert column(table.read_appends(1, 3), "event_id") == ["e1", "e2"]
+
+
 def test_only_files_of_the_same_run_are_ever_removed(spark, warehouse):
-    earlier = warehouse.table(BRONZE).replace(ids(spark, "a")).read()
-    table = reopened(warehouse).table(BRONZE).replace(ids(spark, "b")).replace(ids(spark, "c"))
-    assert [path.endswith(".json") for path in table.superseded()] == [False, False, True, True]
+    def superseded() -> list[str]:
+        return column(spark.read.parquet(*table.superseded(), recursiveFileLookup=True), "event_id")
+
+    warehouse.table(BRONZE).append(ids(spark, "a"))
+    table = reopened(warehouse).table(BRONZE)
+    table.append(ids(spark, "b"))
+    table.exchange(table.files_of(lambda rows: rows), ids(spark, "c"))
+    assert superseded() == ["a", "b"]
     table.discard_superseded()
-    assert [path.endswith(".json") for path in table.superseded()] == [False, True]
-    assert column(earlier, "event_id") == ["a"]
-    assert column(table.read(), "event_id") == ["c"]
+    assert superseded() == ["a"] and column(table.read(), "event_id") == ["c"]
 
 
 def test_descriptions_reach_the_catalog(spark, warehouse):
@@ -118,9 +149,9 @@ def test_a_root_with_blanks_and_quotes_works(spark, tmp_path):
 def test_bootstrapping_again_changes_nothing(spark, warehouse):
     bootstrap(warehouse)
     warehouse.table(LANDING).append(ids(spark, "a", "a"))
-    before = [warehouse.table(spec).snapshot() for spec in (LANDING, CHECKPOINTS)]
+    before = [warehouse.table(spec).state() for spec in (LANDING, CHECKPOINTS)]
     bootstrap(reopened(warehouse))
-    assert [warehouse.table(spec).snapshot() for spec in (LANDING, CHECKPOINTS)] == before
+    assert [warehouse.table(spec).state() for spec in (LANDING, CHECKPOINTS)] == before
     assert column(warehouse.read(LANDING), "event_id") == ["a", "a"]
 
 
