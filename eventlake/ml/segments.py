@@ -14,9 +14,7 @@ ACTIVITY = {
     "payments": "order_paid",
     "cancellations": "order_cancelled",
 }
-_SEEDS = (1, 2, 3)
-# Among fewer points, Spark's parallel seeding may find too few centres, which makes the fit fail.
-_FEW_POINTS = 100
+_SEEDS = (1, 2, 3, 4)
 
 
 def _with_point(rows: DataFrame) -> DataFrame:
@@ -26,7 +24,7 @@ def _with_point(rows: DataFrame) -> DataFrame:
 def segment_users(silver: DataFrame, segments: int = 5) -> DataFrame:
     """Each user's four activity counts, and a ``segment`` found by k-means on their logarithms.
 
-    Users with equal counts are fitted as one weighted point. The best of a few starts is kept.
+    Users with equal counts are fitted as one weighted point. The best of a few random starts is kept.
     """
     users = materialise(
         silver.groupBy("user_id").agg(*[F.count_if(is_type(kind)).alias(name) for name, kind in ACTIVITY.items()])
@@ -39,7 +37,7 @@ def segment_users(silver: DataFrame, segments: int = 5) -> DataFrame:
     def fit(seed: int) -> KMeansModel:
         return KMeans(
             k=min(distinct_points, segments),
-            initMode="random" if distinct_points < _FEW_POINTS else "k-means||",
+            initMode="random",
             seed=seed,
             weightCol="count",
             predictionCol="segment",
