@@ -135,7 +135,8 @@ def test_the_silver_stream_feeds_the_reports(spark, warehouse, topic, tmp_path):
 
 def test_checks_history_maintenance_and_erasure_run_on_the_stored_tables(spark, warehouse, tmp_path):
     warehouse.table(LANDING).append(frame(spark, [event("a"), event("a", at=900, user_id="bob")]))
-    (tmp_path / "checks").write_text('[{"table_name": "bronze_events", "column_name": "event_id", "check_name": "unique"}]')
+    settings = '[{"table_name": "bronze_events", "column_name": "event_id", "check_name": "unique"}]'
+    (tmp_path / "checks").write_text(settings)
     now = f"--at {moment(1000).isoformat()}"
     steps = {
         "build": OK,
@@ -151,7 +152,8 @@ def test_checks_history_maintenance_and_erasure_run_on_the_stored_tables(spark,
     }
     assert {step: command_line(warehouse)(step) for step in steps} == steps
     assert column(spark.read.parquet(f"{tmp_path}/backlog"), "last_success_end") == [moment(900)]
-    assert column(spark.read.parquet(f"{tmp_path}/then"), "user_id") == column(warehouse.read(SILVER), "user_id") == ["ann"]
+    assert column(spark.read.parquet(f"{tmp_path}/then"), "user_id") == ["ann"]
+    assert column(warehouse.read(SILVER), "user_id") == ["ann"]
 
 
 def test_imported_history_is_built_once_and_can_be_queried_by_name(spark, built, sample_dir, tmp_path):

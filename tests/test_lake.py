@@ -177,9 +177,9 @@ def test_a_repair_mends_faulty_windows_and_leaves_sound_days_alone(spark, wareho
 
 @pytest.fixture
 def scattered(spark, warehouse) -> Table:
-    """Two days in six files each; a third of the rows are copies of one."""
+    """Two days in twelve files each; a third of the rows are copies of one."""
     seconds = [*random.Random(1).choices(range(DAY), k=2000), *[7] * 1000]
-    return adopt(warehouse, to_lake(at_seconds(spark, *seconds)).repartition(6))
+    return adopt(warehouse, to_lake(at_seconds(spark, *seconds)).repartition(12))
 
 
 def test_compaction_merges_files_and_changes_no_row(scattered):

@@ -124,7 +124,8 @@ def test_gold_days_whose_figures_did_not_change_keep_their_files(warehouse):
     before = [funnel.read([day]).inputFiles() for day in funnel.parts()]
     land(warehouse, event("resent", at=-DAY, stamped=5), event("revised", "add_to_cart", stamped=5))
     refresh_layers(warehouse)
-    assert [funnel.read([day]).inputFiles() == files for day, files in zip(funnel.parts(), before)] == [True, True, False]
+    after = [funnel.read([day]).inputFiles() for day in funnel.parts()]
+    assert [old == new for old, new in zip(before, after)] == [True, True, False]
     assert_equals_a_full_build(warehouse)
 
 

@@ -151,7 +151,8 @@ def test_a_text_cannot_close_the_frame_that_it_is_parsed_in(spark):
 
 
 def test_numbers_keep_their_own_text(spark):
-    spellings = ["1.10", "1e3", "1e400", "-0", "12345678901234567890.5", "12345678901234567891.5", '[1.50,{"a":2E1},"3.0"]']
+    spellings = ["1.10", "1e3", "1e400", "-0", '[1.50,{"a":2E1},"3.0"]']
+    spellings += ["12345678901234567890.5", "12345678901234567891.5"]
     values = [body(note='"\\" 1.0,"', user_id=text, price="1234567890123456.78e0") for text in spellings]
     parsed = parse_messages(messages(spark, values)).orderBy("topic_offset").collect()
     assert [(row.user_id, str(row.price)) for row in parsed] == [(text, "1234567890123456.78") for text in spellings]

@@ -110,7 +110,7 @@ def test_the_declared_fields_are_those_that_the_sample_registry_holds(spark, sam
     assert set(event_fields()) == set(latest_contract(dataset.schema_registry(spark, sample_dir)).fields)
 
 
-def test_registering_adds_a_version_only_for_a_change(warehouse):
+def test_registering_adds_a_version_only_for_a_change_and_equal_schemas_share_an_id(warehouse):
     schemas = warehouse.table(SCHEMAS)
     plain = [field for field in event_fields() if field.name not in OPTIONAL_FIELDS]
     registered = [
@@ -119,7 +119,7 @@ def test_registering_adds_a_version_only_for_a_change(warehouse):
         register(schemas, plain, "replayed-value"),
         register(schemas, event_fields()),
     ]
-    assert [(contract.schema_id, contract.version) for contract in registered] == [(1, 1), (1, 1), (2, 1), (3, 2)]
+    assert [(contract.schema_id, contract.version) for contract in registered] == [(1, 1), (1, 1), (1, 1), (2, 2)]
     assert latest_contract(schemas.read()) == registered[-1]
 
 

@@ -110,7 +110,9 @@ def test_one_file_is_cut_to_the_limits_and_resumed_with_the_same_cuts(spark, war
     assert column(warehouse.read(LANDING), "event_id") == list("012345678")
 
 
-@pytest.mark.parametrize("count, value", [(1100, body(note=f'"{"x" * 100_000}"')), (200_002, "{}")], ids=["bytes", "rows"])
+@pytest.mark.parametrize(
+    "count, value", [(1100, body(note=f'"{"x" * 100_000}"')), (200_002, "{}")], ids=["bytes", "rows"]
+)
 def test_the_default_limits_hold_for_a_file_beyond_them(spark, tmp_path, count, value):
     log = messages(spark, [value]).withColumn("topic_offset", F.expr(f"explode(sequence(1L, {count}))"))
     log.write.parquet(f"{tmp_path}/topic_messages.parquet")

@@ -93,7 +93,8 @@ def test_after_an_erasure_another_users_older_delivery_wins_again(spark, warehou
 
 
 def test_a_resend_opens_no_version_but_a_return_to_earlier_content_does(spark):
-    deliveries = [(0, "1"), (5, "1"), (9, "2"), (9, None), (HOUR, "2"), (2 * HOUR, "2"), (2 * HOUR + 1, "1"), (DAY, None)]
+    deliveries = [(0, "1"), (5, "1"), (9, "2"), (9, None)]
+    deliveries += [(HOUR, "2"), (2 * HOUR, "2"), (2 * HOUR + 1, "1"), (DAY, None)]
     versions = history.versions(frame(spark, [event("e", stamped=stamp, price=price) for stamp, price in deliveries]))
     assert keyed(versions, "version_number", "price", "valid_from", "valid_to") == {
         1: (1, moment(0), moment(9)),

@@ -283,7 +283,12 @@ EXAMPLES = {
             paid("no product", "99"),
             paid("refund", "-1", at=MIDNIGHT, product_id="a"),
         ),
-        [(SATURDAY, 1, "z", 1, 3, 3), (SATURDAY, 2, "Z", 1, 1, 2), (SATURDAY, 10, "h", 1, 1, 2), (SUNDAY, 1, "a", 1, 1, -1)],
+        [
+            (SATURDAY, 1, "z", 1, 3, 3),
+            (SATURDAY, 2, "Z", 1, 1, 2),
+            (SATURDAY, 10, "h", 1, 1, 2),
+            (SUNDAY, 1, "a", 1, 1, -1),
+        ],
         "place NOT BETWEEN 3 AND 9",
     ),
     "order_lifecycle": Example(
