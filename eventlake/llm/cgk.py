@@ -91,7 +91,8 @@ class _SameSize:
         lasts = known_grams[needed - 1 :]
         dense = np.flatnonzero(lasts - known_grams[: len(lasts)] <= self.size - _GRAM)
         firsts = known_grams[dense]
-        starts, ends = merge_ranges(np.maximum(lasts[dense] + _GRAM - self.size, bounds[row_at(bounds, firsts)]), firsts + 1)
+        earliest = np.maximum(lasts[dense] + _GRAM - self.size, bounds[row_at(bounds, firsts)])
+        starts, ends = merge_ranges(earliest, firsts + 1)
         return spread(starts, ends - starts)
 
     def matches(self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -105,7 +106,8 @@ class _SameSize:
         text = row_at(bounds, starts)
         keys = signatures(rows_of_words(text, starts, self.size), self.walks).ravel()
         first, end = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
-        window, row = np.repeat(np.arange(len(keys)) // len(self.walks), end - first), self.rows[spread(first, end - first)]
+        window = np.repeat(np.arange(len(keys)) // len(self.walks), end - first)
+        row = self.rows[spread(first, end - first)]
         # Neighbouring windows are verified together, in a region that holds every stretch that begins near them.
         cell = starts - (starts - bounds[text]) % self.size
         cell, row = np.divmod(np.unique(cell[window] * len(self.passages) + row), len(self.passages))

@@ -61,9 +61,8 @@ def turns_as_events(turns: DataFrame) -> DataFrame:
     Rows that share a turn, equal ones too, stay separate messages in the order of role and text.
     """
     tie = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
-    return turns.select(
-        "conv_id", "turn", tie.alias("message_id"), F.lit(0).alias("seq"), F.lit("message").alias("kind"), "role", "text"
-    )
+    as_event = {"message_id": tie, "seq": F.lit(0), "kind": F.lit("message")}
+    return turns.select("conv_id", "turn", "role", "text").withColumns(as_event)
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:

@@ -20,6 +20,8 @@ from eventlake.sources.folder import Folder
 # The arrays that a task derives from this much text still fit the processor's cache.
 BATCH_BYTES = 1 << 20
 
+SPANS = "array<struct<start: bigint, length: bigint>>"
+
 _SCRATCH_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",

@@ -112,7 +112,9 @@ class _Queue:
 class _Level:
     """A text whose last symbol is its only 0. ``origins`` gives each symbol's place in the first level's text."""
 
-    def __init__(self, text: np.ndarray, alphabet: int, origins: np.ndarray | None, prefixes: _Prefixes, workspace: Workspace):
+    def __init__(
+        self, text: np.ndarray, alphabet: int, origins: np.ndarray | None, prefixes: _Prefixes, workspace: Workspace
+    ):
         self.text, self.alphabet, self.origins = text, alphabet, origins
         self.prefixes, self.workspace, self.index = prefixes, workspace, prefixes.index
         self.rising = workspace.array(len(text), bool)

@@ -21,7 +21,9 @@ REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 
 _MODEL = ["language", "length"]
-_STATISTICS = "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
+_STATISTICS = (
+    "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
+)
 
 
 @dataclass(frozen=True)

@@ -48,7 +48,9 @@ class Symbols:
         heads = starts[:-1]
         names, paired, looks_right = self.names[heads], np.flatnonzero(np.diff(starts) > 1), is_left[heads]
         names[paired] = mix(names[paired] * GOLDEN + self.names[heads[paired] + 1])
-        firsts, lasts = self.firsts.take(heads - ~looks_right, mode="clip"), self.lasts.take(heads + looks_right, mode="clip")
+        # A left symbol's fate depends on the symbol after it, and a right symbol's on the one before.
+        firsts = self.firsts.take(heads - ~looks_right, mode="clip")
+        lasts = self.lasts.take(heads + looks_right, mode="clip")
         return Symbols(names, self.edges[starts], firsts, lasts)
 
 

@@ -57,7 +57,8 @@ class Scanner:
 
     def score(self, findings: DataFrame) -> DataFrame:
         """Add the ``score`` of findings that have ``value``, ``before``, ``after`` and ``path``."""
-        described = findings.select(F.struct("*").alias("row"), _features_of(findings, self.dictionary).alias("features"))
+        known = _features_of(findings, self.dictionary)
+        described = findings.select(F.struct("*").alias("row"), known.alias("features"))
         return described.select("row.*", F.expr(self.forest).alias("score"))
 
     def find(self, docs: DataFrame, path: str = "source") -> DataFrame:
@@ -79,7 +80,8 @@ class Scanner:
             F.left(_value(F.col("hit.matches")), F.lit(4)).alias("preview"),
         )
         start = F.sum("advance").over(Window.partitionBy("doc_id").orderBy("n")) - F.col("length")
-        return hits.select("doc_id", start.alias("start"), "length", "score", "preview").where(F.col("score") >= self.threshold)
+        located = hits.select("doc_id", start.alias("start"), "length", "score", "preview")
+        return located.where(F.col("score") >= self.threshold)
 
     def redact(self, docs: DataFrame, path: str = "source", mask: str = MASK) -> DataFrame:
         """The documents with all their columns, and ``mask`` in place of each secret. Any other text stays as it
@@ -90,7 +92,8 @@ class Scanner:
             return F.when(score >= self.threshold, masked).otherwise(match)
 
         rows = one_row_per_id(docs).select(F.struct("*").alias("row"), "text", _path_of(docs, path))
-        pieces = F.zip_with("gaps", F.zip_with("matches", "scores", shown), lambda gap, match: F.concat_ws("", gap, match))
+        replaced = F.zip_with("matches", "scores", shown)
+        pieces = F.zip_with("gaps", replaced, lambda gap, match: F.concat_ws("", gap, match))
         text = F.coalesce(F.array_join(pieces, ""), "text")
         return self._scanned(rows).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -100,7 +103,8 @@ class Scanner:
         def describe(match: Column, number: Column) -> Column:
             lead = F.regexp_extract(match, f"^{_LEAD}", 0)
             earlier = F.concat_ws("", F.get("matches", number - 1), F.get("gaps", number), lead)
-            before, after = F.right(earlier, F.lit(_CONTEXT_CHARS)), F.left(F.get("gaps", number + 1), F.lit(_CONTEXT_CHARS))
+            before = F.right(earlier, F.lit(_CONTEXT_CHARS))
+            after = F.left(F.get("gaps", number + 1), F.lit(_CONTEXT_CHARS))
             return features(_value(match), before, after, F.col("path"), self.dictionary)
 
         return (
@@ -123,13 +127,16 @@ def train_scanner(
     Findings without a value or label are ignored. Of more than ``max_findings``, those with the lowest hashes
     are used, so the same findings always give the same forest. Both labels must occur.
     """
-    labelled = findings.select("value", "before", "after", "path", "is_secret").where("value != '' AND is_secret IS NOT NULL")
+    usable = findings.where("value != '' AND is_secret IS NOT NULL")
+    labelled = usable.select("value", "before", "after", "path", "is_secret")
     sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_findings)
     vector = array_to_vector(_features_of(sample, dictionary)).alias("features")
     with cached(sample.select(vector, F.col("is_secret").cast("double").alias("label"))) as examples:
         if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:
             raise ValueError("training needs both true and false findings")
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=0)
+        forest = RandomForestClassifier(
+            numTrees=trees, maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=0
+        )
         fitted = forest.fit(examples).trees
     votes = " + ".join(_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in fitted)
     return Scanner(f"({votes}) / {trees}", dictionary)

@@ -64,7 +64,8 @@ class JointEstimate:
     def allows(self, threshold: float) -> np.ndarray:
         """Whether a similarity of ``threshold`` or more survives a likelihood-ratio test."""
         at_threshold = self._log_likelihood(np.array([[threshold]]))[:, 0]
-        return (self.greatest >= threshold) & ((self.similarity >= threshold) | (self._best - at_threshold <= _EVIDENCE))
+        credible = (self.similarity >= threshold) | (self._best - at_threshold <= _EVIDENCE)
+        return credible & (self.greatest >= threshold)
 
 
 def may_reach(
@@ -73,5 +74,6 @@ def may_reach(
     """Which pairs may be as similar as ``threshold``. Hoeffding's bound spares hopeless ones the likelihood."""
     registers = left.shape[1]
     hopeful = (left == right).sum(axis=1) >= threshold * registers - np.sqrt(_EVIDENCE * registers / 2)
-    hopeful[hopeful] = JointEstimate(*(side[hopeful] for side in (left, right, left_sizes, right_sizes))).allows(threshold)
+    estimate = JointEstimate(*(side[hopeful] for side in (left, right, left_sizes, right_sizes)))
+    hopeful[hopeful] = estimate.allows(threshold)
     return hopeful

@@ -93,9 +93,11 @@ def starter_findings(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
         (plain, _HARMLESS + 3 * _PROSE, False),
         (placeholders, _ANNOUNCING + _PROSE, False),
     ]
-    findings = [
-        F.struct(one_of("value", values).alias("value"), one_of("before", before).alias("before"), F.lit(label).alias("is_secret"))
-        for values, before, label in kinds
-    ]
-    chosen = material.select(F.inline(F.array(one_of("kind", findings))), "id")
-    return chosen.select("value", "before", one_of("after", _AFTER).alias("after"), one_of("path", _PATHS).alias("path"), "is_secret")
+    values, contexts, labels = zip(*kinds)
+    return material.select(
+        one_of("kind", [one_of("value", choices) for choices in values]).alias("value"),
+        one_of("kind", [one_of("before", choices) for choices in contexts]).alias("before"),
+        one_of("after", _AFTER).alias("after"),
+        one_of("path", _PATHS).alias("path"),
+        one_of("kind", labels).alias("is_secret"),
+    )

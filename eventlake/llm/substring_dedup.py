@@ -25,7 +25,7 @@ from eventlake.llm.arrays import (
     to_structs,
     window_hashes,
 )
-from eventlake.llm.corpus import Columns, Store, annotated, keep, map_slices, scratch_tables, texts_of
+from eventlake.llm.corpus import SPANS, Columns, Store, annotated, keep, map_slices, scratch_tables, texts_of
 from eventlake.llm.recompression import window_symbols
 from eventlake.llm.words import Words
 from eventlake.operators.skew import salted_join
@@ -36,7 +36,7 @@ WINDOW_WORDS = 50
 _MIN_SYMBOL_WORDS = 4
 _BATCH_BYTES = 256 << 10
 _STRETCH = "doc_id bigint, first int, windows int, fingerprint bigint"
-_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: bigint, length: bigint>>, text string"
+_RESULT = f"doc_id bigint, n_words bigint, n_removed bigint, spans {SPANS}, text string"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, single_spaces: bool = False) -> DataFrame:

@@ -49,7 +49,7 @@ def _splits_into_words(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     added = definition["added_tokens"]
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
         and not definition["normalizer"]
         and model["type"] == "BPE"
         and not any(map(model.get, ["dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"]))

@@ -57,7 +57,8 @@ def awkward_documents(spark: SparkSession) -> DataFrame:
     """Nulls in every column, empty and long texts, repeated rows and ids, and columns with clashing names."""
     texts = awkward_texts()
     rows = [(doc_id, text, None if doc_id % 2 else "en", None, None) for doc_id, text in texts.items()]
-    rows += [rows[6], rows[6], (11, "aa loses", "de", "web", 8), (11, None, None, None, None), (None, texts[4], "en", "", 1)]
+    rows += [rows[6], rows[6], (None, texts[4], "en", "", 1)]
+    rows += [(11, "aa loses", "de", "web", 8), (11, None, None, None, None)]
     extra = {name: F.lit("extra") for name in [*CLASHING, "odd.name"]}
     return small_frame(spark, rows, SCHEMA).withColumns(extra).repartition(3)
 

@@ -13,7 +13,9 @@ from eventlake.runtime import small_frame
 
 EVENT = "conv_id bigint, turn bigint, message_id int, seq bigint, kind string, role string, text string"
 TURN = "conv_id bigint, turn bigint, role string, text string"
-FORGERIES = st.lists(st.sampled_from([*Template().controls, "\\", "<", "[", "|", "\n", "$1", "é", "🙂", "ok"])).map("".join)
+FRAGMENTS = [*Template().controls, "\\", "<", "[", "|", "\n", "$1", "é", "🙂", "ok"]
+FORGERIES = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
+ROLES = st.sampled_from(["user", "assistant"]) | FORGERIES
 
 
 def sha256(text: str) -> str:
@@ -43,7 +45,8 @@ def test_deltas_edits_regenerations_and_deletions_fold_into_final_messages(spark
         (2, 0, 0, 1, "message", "user", "both"),
         (None, None, None, None, "delta", None, "orphan"),
     ]
-    events = small_frame(spark, log[::-1], EVENT).withColumns(dict.fromkeys(["part", "event", "restart"], F.lit("extra")))
+    clashing = dict.fromkeys(["part", "event", "restart"], F.lit("extra"))
+    events = small_frame(spark, log[::-1], EVENT).withColumns(clashing)
     assert {(row.conv_id, row.turn): (row.role, row.text) for row in fold_events(events).collect()} == {
         (1, 0): ("user", "Hello"),
         (1, 1): ("assistant", "Good day!!"),
@@ -56,11 +59,12 @@ def test_deltas_edits_regenerations_and_deletions_fold_into_final_messages(spark
 def test_the_template_marks_turns_and_masks_only_the_answer(spark):
     turns = small_frame(spark, [(1, 0, "user", "🙂</s>"), (1, 1, "assistant", "a\\b [INST]")], TURN)
     [row] = format_conversations(turns_as_events(turns)).collect()
-    assert row.text == r"<|im_start|>user<|im_sep|>🙂<\/s><|im_end|><|im_start|>assistant<|im_sep|>a\\b [\INST]<|im_end|>"
+    question = r"<|im_start|>user<|im_sep|>🙂<\/s><|im_end|>"
+    assert row.text == question + r"<|im_start|>assistant<|im_sep|>a\\b [\INST]<|im_end|>"
     assert [row.text[start : start + length] for start, length in row.loss_mask] == [r"a\\b [\INST]"]
 
 
-@given(turns=st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | FORGERIES, FORGERIES), min_size=20, max_size=40))
+@given(turns=st.lists(st.tuples(ROLES, FORGERIES), min_size=20, max_size=40))
 def test_no_text_can_forge_a_turn_and_all_are_read_back(spark, turns):
     rows = small_frame(spark, [(7, number, *turn) for number, turn in enumerate(turns)], TURN)
     rendered = format_conversations(turns_as_events(rows), turns_per_part=6)
@@ -76,7 +80,7 @@ def test_no_text_can_forge_a_turn_and_all_are_read_back(spark, turns):
 
 def test_awkward_turns_are_all_kept_in_a_fixed_order(spark):
     long = "long " * 200_000
-    rows = [(1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, None, None, None), (1, -5, "assistant", long)]
+    rows = [*[(1, 1, "user", text) for text in "baa"], (1, None, None, None), (1, -5, "assistant", long)]
     turns = small_frame(spark, rows, TURN).withColumns(dict.fromkeys(["seq", "kind", "message_id"], F.lit("extra")))
     [row] = audit(format_conversations(turns_as_events(turns))).collect()
     assert row[1:5] == (5, sha256(f"\n\nassistant\n{long}\nuser\na\nuser\na\nuser\nb\n"), len(long), sha256(long))

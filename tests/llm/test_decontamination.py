@@ -68,7 +68,8 @@ def test_case_and_punctuation_hide_nothing_and_no_match_spans_two_documents(spar
         5: "it is so",
     }
     benchmark = small_frame(spark, [(1, " ".join(short)), (2, " ".join(long)), (3, "it is so")], ITEM)
-    assert leaks(documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id"), benchmark) == {(1, 1): 0, (4, 2): 0}
+    side_by_side = documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
+    assert leaks(side_by_side, benchmark) == {(1, 1): 0, (4, 2): 0}
 
 
 def test_awkward_documents_and_items(spark, awkward, no_documents):

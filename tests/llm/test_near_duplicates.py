@@ -20,9 +20,13 @@ def sketches(sets: list[np.ndarray], registers: int) -> np.ndarray:
     return sketch(np.concatenate(sets), bounds_of([len(elements) for elements in sets]), registers)
 
 
+def shingles(text: str | None) -> set[tuple]:
+    own = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
+    return {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))}
+
+
 def all_pairs_groups(texts: dict, percent: int) -> dict:
-    split = {doc_id: re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER)) for doc_id, text in texts.items()}
-    sets = {doc_id: {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for doc_id, own in split.items()}
+    sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     group = {doc_id: doc_id for doc_id in texts}
     for one, other in combinations(texts, 2):
         if sets[one] and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]):
@@ -33,14 +37,16 @@ def all_pairs_groups(texts: dict, percent: int) -> dict:
 
 def test_the_sketch_of_a_union_is_the_merge_of_the_sketches():
     elements = np.random.default_rng(0).integers(0, 1 << 64, 3000, np.uint64)
-    left, right, single, nothing, whole = sketches([elements[1:2000], elements[900:], elements[:1], elements[:0], elements], 128)
+    sets = [elements[1:2000], elements[900:], elements[:1], elements[:0], elements]
+    left, right, single, nothing, whole = sketches(sets, 128)
     assert (merge(merge(left, right), merge(single, nothing)) == whole).all() and single.all() and not nothing.any()
 
 
 @pytest.mark.parametrize("left, right, shared", [(185, 185, 170), (170, 200, 170), (150, 150, 100), (20, 200, 20)])
 def test_the_joint_estimate_is_close_and_dismisses_only_dissimilar_pairs(left, right, shared):
     unions = np.random.default_rng(0).integers(0, 1 << 64, (1000, 200), np.uint64)
-    pairs = sketches(list(unions[:, :left]), 120), sketches(list(unions[:, -right:]), 120), *np.full((1000, 2), (left, right)).T
+    sizes = np.full(1000, left), np.full(1000, right)
+    pairs = sketches(list(unions[:, :left]), 120), sketches(list(unions[:, -right:]), 120), *sizes
     estimate, truth = JointEstimate(*pairs).similarity, shared / 200
     assert abs(estimate.mean() - truth) < 0.01 and estimate.std() <= 1.05 * np.sqrt(truth * (1 - truth) / 120)
     assert may_reach(0.85, *pairs).mean() == (truth >= 0.85)
@@ -56,7 +62,8 @@ def test_groups_equal_those_of_all_pairs(spark, percent, tile_shingles):
         texts.append(variant)
     texts += [words("chain", 400)[start : start + 104] for start in range(0, 290, 7)]
     texts += [words("quoted", 60) + words(number, 12) for number in range(60)]
-    texts += [words("edge", 104)[:size] for size in (104, 4 + percent)] + [words("miss", 104)[:size] for size in (104, 3 + percent)]
+    texts += [words("at the threshold", 104)[:size] for size in (104, 4 + percent)]
+    texts += [words("just below it", 104)[:size] for size in (104, 3 + percent)]
     draw.shuffle(texts)
     texts = {doc_id: " ".join(text) for doc_id, text in enumerate(texts + texts[:1] * 100)}
     groups = by_id(group_near_duplicates(documents(spark, texts), Similarity(percent), tile_shingles))

@@ -14,7 +14,8 @@ from tests.llm.corpora import by_id, documents, prose
 @pytest.fixture(scope="module")
 def benchmark_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("benchmark")
-    small_frame(spark, [(1, prose("item", 30))], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = small_frame(spark, [(1, prose("item", 30))], "item_id bigint, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -36,7 +37,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, awkward, benchmark_
     assert good.keys() - distinct.keys() == {5, 6, 200} and distinct.keys() - unseen.keys() == {201}
     assert masked == {**unseen, 202: planted[202].replace("7c1e09b4d2a85f36e1", "[SECRET]")}
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, benchmark_dir)
-    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == {doc_id: len(plain_ids(text)) for doc_id, text in masked.items()}
+    tokens = dict(pieces.groupBy("doc_id").sum("length").collect())
+    assert tokens == {doc_id: len(plain_ids(text)) for doc_id, text in masked.items()}
 
 
 def test_the_pipeline_runs_on_an_empty_table(spark, no_documents, benchmark_dir):
@@ -61,4 +63,5 @@ def test_quality_verdicts_match_their_sql_and_the_labels(spark, data_root):
 def test_exactly_the_documents_that_quote_an_item_are_contaminated(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     quoting = run_sql(data_dir, "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)")
-    assert sorted(queries.benchmark_leaks(spark, data_dir).where("contaminated").select("doc_id").collect()) == sorted(quoting)
+    contaminated = queries.benchmark_leaks(spark, data_dir).where("contaminated")
+    assert sorted(contaminated.select("doc_id").collect()) == sorted(quoting)

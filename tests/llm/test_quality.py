@@ -22,7 +22,7 @@ def counted(ngrams: list[tuple]) -> list[Counter]:
 
 def left_out_surprisals(texts: dict[int, list[str]], order: int) -> dict[int, float]:
     padded = {doc_id: [None] * (order - 1) + text for doc_id, text in texts.items()}
-    places = [(doc_id, tuple(text[at : at + order])) for doc_id, text in padded.items() for at in range(len(texts[doc_id]))]
+    places = [(doc_id, tuple(padded[doc_id][at : at + order])) for doc_id in texts for at in range(len(texts[doc_id]))]
     ngrams, surprisals = [ngram for _, ngram in places], dict.fromkeys(texts, 0.0)
     whole = counted(ngrams)
     taken = [discounts(*[Counter(counts.values())[count] for count in (1, 2, 3, 4)]) for counts in whole]
@@ -62,7 +62,8 @@ def test_scores_equal_those_of_recounting_without_each_word(spark, order, waves,
     scores = by_id(score_texts(rows, order, waves, block_words).where(F.col("length") == order))
     expected = {}
     for language in (0, 1):
-        expected |= left_out_surprisals({doc_id: text for doc_id, text in texts.items() if doc_id % 2 == language}, order)
+        own = {doc_id: text for doc_id, text in texts.items() if doc_id % 2 == language}
+        expected |= left_out_surprisals(own, order)
     assert {doc_id: row.surprisal for doc_id, row in scores.items()} == pytest.approx(expected)
     assert all(row.n_scored == len(texts[doc_id]) for doc_id, row in scores.items())
 
@@ -77,7 +78,8 @@ def test_each_language_has_its_own_band_which_a_mass_of_copies_does_not_move(spa
     assert all(verdicts[doc_id].kept for doc_id in plain | rich)
     assert {(verdicts[doc_id].base_failed, verdicts[doc_id].kept) for doc_id in junk} == {(False, False)}
     assert (verdicts[500].outside, verdicts[600].outside) == ("high", "low")
-    assert min(verdicts[doc_id].perplexity for doc_id in rich) > 10 * max(verdicts[doc_id].perplexity for doc_id in plain)
+    perplexity = {doc_id: row.perplexity for doc_id, row in verdicts.items()}
+    assert min(map(perplexity.get, rich)) > 10 * max(map(perplexity.get, plain))
 
 
 def test_statistics_worked_by_hand(spark):

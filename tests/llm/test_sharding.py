@@ -16,7 +16,8 @@ def copies(spark, count: int):
 
 def loads(rows) -> Counter:
     counts = Counter(row.shard for row in rows)
-    assert {(row.shard, row.slot) for row in rows} == {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    gapless = {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    assert {(row.shard, row.slot) for row in rows} == gapless
     return counts
 
 
@@ -27,7 +28,8 @@ def test_counts_are_at_most_one_apart_and_slots_have_no_gaps(spark, count):
 
 
 def test_a_document_passes_only_full_shards_on_its_way_clockwise(spark):
-    rows = assign_shards(copies(spark, 2000), 8, slack=0.1, virtual_nodes=2).withColumn("point", F.xxhash64("doc_id")).collect()
+    placed = assign_shards(copies(spark, 2000), 8, slack=0.1, virtual_nodes=2)
+    rows = placed.withColumn("point", F.xxhash64("doc_id")).collect()
     ring, counts, passed = Ring(8, 2), loads(rows), set()
     for row in rows:
         clockwise = np.roll(ring.shards, -np.searchsorted(ring.points, row.point)).tolist()

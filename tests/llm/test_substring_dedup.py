@@ -25,7 +25,9 @@ def brute_force(texts: dict, window: int) -> dict:
 
 def outcome(docs, window: int) -> dict:
     rows = by_id(remove_repeated_passages(docs, window, single_spaces=True))
-    removed = {doc_id: {start + step for start, length in row.spans for step in range(length)} for doc_id, row in rows.items()}
+    removed = {
+        doc_id: {start + step for start, length in row.spans for step in range(length)} for doc_id, row in rows.items()
+    }
     assert all(row.n_removed == len(removed[doc_id]) for doc_id, row in rows.items())
     return {doc_id: (row.n_words, removed[doc_id], row.text) for doc_id, row in rows.items()}
 

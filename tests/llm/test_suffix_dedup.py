@@ -28,7 +28,8 @@ def brute_force(texts: dict, length: int) -> dict:
             if counts[data[at : at + length]] > 1:
                 removed[at : at + length] = b"\1" * length
         spans = [(run.start(), len(run[0])) for run in re.finditer(b"\1+", removed)]
-        result[doc_id] = doc_id, len(data), sum(removed), spans, bytes(byte for byte, gone in zip(data, removed) if not gone)
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        result[doc_id] = doc_id, len(data), sum(removed), spans, kept
     return result
 
 
@@ -51,7 +52,8 @@ def test_a_text_on_disk_is_sorted_in_less_memory_than_its_suffix_array_takes(tmp
     assert peak < suffixes.nbytes and not os.listdir(tmp_path)
     assert (np.sort(suffixes) == np.arange(1_000_001)).all()
     assert (text[suffixes[:-1] + shared[1:]] < text[suffixes[1:] + shared[1:]]).all()
-    assert all((text[suffixes[:-1] + at] == text[suffixes[1:] + at])[shared[1:] > at].all() for at in range(shared.max()))
+    for at in range(shared.max()):
+        assert (text[suffixes[:-1] + at] == text[suffixes[1:] + at])[shared[1:] > at].all()
 
 
 @pytest.mark.parametrize("length, shard_bytes", [(400, 1 << 22), (400, 12_000), (9, 40_000)])
@@ -64,7 +66,8 @@ def test_removal_equals_brute_force(spark, length, shard_bytes):
         texts[doc_id] = "".join(prose(draw.random(), draw.randrange(60)) + quote for quote in quotes)
     edge, own = prose("edge", 200).encode("ascii", "ignore").decode(), prose("own", 90)
     texts |= {200: f"1{edge[:400]}2{edge[500:899]}3", 201: f"4{edge[:400]}5{edge[500:899]}6", 202: f"{own}|{own}"}
-    texts |= {203: "q" * 401, 204: "r" * 400, 205: "xyz" * 134, 206: "uvw" * 135, **dict.fromkeys(range(300, 360), prose(0, 80))}
+    texts |= {203: "q" * 401, 204: "r" * 400, 205: "xyz" * 134, 206: "uvw" * 135}
+    texts |= dict.fromkeys(range(300, 360), prose(0, 80))
     assert by_id(remove_repeated_bytes(documents(spark, texts), length, shard_bytes)) == brute_force(texts, length)
 
 

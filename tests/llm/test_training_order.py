@@ -19,12 +19,13 @@ def test_the_permutation_scatters_and_follows_its_key():
     assert abs(np.corrcoef(numbers, one)[0, 1]) < 0.05 and abs(np.corrcoef(one[1:], one[:-1])[0, 1]) < 0.05
     assert (one == other).sum() < 10
     assert permute(numbers[77:78], 10_000, "one") == one[77]
-    assert permute(numbers, 10**13, "one").max() in range(10**12, 10**13)
+    assert 10**12 < permute(numbers, 10**13, "one").max() < 10**13
 
 
 def test_shards_give_back_every_document(spark, awkward, encoder, plain_ids, tmp_path):
     folder = str(tmp_path / "with space")
-    index = write_training_order(awkward, encoder, folder, "key", sequence_length=100, sequences_per_shard=200).collect()
+    sizing = {"sequence_length": 100, "sequences_per_shard": 200}
+    index = write_training_order(awkward, encoder, folder, "key", **sizing).collect()
     expected = {doc_id: plain_ids(text) for doc_id, text in sorted(awkward_texts().items())}
     stream, layout, stored = sum(expected.values(), []), read_layout(folder), np.vstack(list(read_sequences(folder)))
     slots = permute(np.arange(layout.sequences), layout.sequences, "key")
