@@ -34,6 +34,7 @@ class State(NamedTuple):
     marks: Marks = {}
     appends: int = 0
     mixed: int = 0
+    change: str = "none"
 
 
 def stored_spec(name: str, home: Folder) -> TableSpec | None:
@@ -51,6 +52,7 @@ class Table:
         self._own, self._own_superseded, self._lock = set(), [], threading.RLock()
 
     def state(self) -> State:
+        """What the latest note says, once its swap is complete."""
         with self._lock:
             name = self._notes.last_name("0*")
             note = json.loads(self._notes.read_text(name)) if name else {"state": {}}
@@ -93,7 +95,7 @@ class Table:
 
     def last_replaced(self) -> DataFrame:
         """The rows of all that the latest change swapped out."""
-        folder = (self._attic / str(self.state().version)).make()
+        folder = (self._attic / self.state().change).make()
         return self.spark.read.schema(self.stored_schema()).parquet(folder.path, recursiveFileLookup=True)
 
     def files_of(self, choose: Callable[[DataFrame], DataFrame], parts: Collection[str] | None = None) -> list[str]:
@@ -147,10 +149,11 @@ class Table:
         self._commit(state, list(written), list(dropped), "" if dropped else f"{_APPENDED}{state.appends:012d}-")
 
     def _commit(self, state: State, written: list[str], dropped: list[str], prefix: str) -> None:
+        state = state._replace(change=f"{state.version:012d}-{uuid.uuid4().hex[:8]}")
         note = {"state": state._asdict(), "written": written, "dropped": dropped, "prefix": prefix}
         with self._lock:
             self._notes.write_new_text(f"{state.version:012d}.pending", json.dumps(note))
-            self._own_superseded += [f"{state.version}/{name}" for name in self._own.intersection(dropped)]
+            self._own_superseded += [f"{state.change}/{name}" for name in self._own.intersection(dropped)]
             self._own.update(self._swap(**note))
             for folder in self._own.intersection(written):
                 self.home.remove(folder)
@@ -159,7 +162,7 @@ class Table:
 
     def _swap(self, state: dict, written: list[str], dropped: list[str], prefix: str) -> list[str]:
         """Make the moves of a note that are not made yet, and return the files that came in one by one."""
-        version, attic = state["version"], self._attic / str(state["version"])
+        version, attic = state["version"], self._attic / state["change"]
         for name in dropped:
             self.home.move_once(name, attic, name)
         arrived = [name for folder in written for name in (self.home / folder).merge_into(self.home, prefix)]
@@ -177,4 +180,5 @@ class Table:
 
     def superseded(self) -> list[str]:
         """The folders that hold what was swapped out, or was written aside and never swapped in."""
+        self.state()
         return [f"{folder.path}/{name}" for folder in (self._attic, self.home / _STAGED) for name in folder.names()]

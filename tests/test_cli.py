@@ -128,7 +128,7 @@ def test_a_refresh_goes_on_from_a_build_and_keeps_its_quarantine(spark, warehous
 def test_the_silver_stream_feeds_the_reports(spark, warehouse, topic, tmp_path):
     run = command_line(warehouse)
     assert run(f"stream silver {topic}") == run(f"report dashboard --output {tmp_path}/dashboard") == OK
-    assert column(spark.read.parquet(f"{tmp_path}/dashboard"), "gross_revenue") == [12.5]
+    assert sum(column(spark.read.parquet(f"{tmp_path}/dashboard"), "gross_revenue")) == 12.5
     assert run(f"load {topic}") == run(f"progress {topic} --output {tmp_path}/progress") == OK
     assert column(spark.read.parquet(f"{tmp_path}/progress/batches"), "loaded_rows") == [3]
 

@@ -20,7 +20,7 @@ from eventlake.operators.markov import removal_effects
 from eventlake.operators.multiset import compare, same_checksum
 from eventlake.operators.quantiles import quantile, with_positions
 from eventlake.operators.running import with_running
-from eventlake.runtime import small_frame
+from eventlake.runtime import materialise, small_frame
 from eventlake.sources.warehouse import LANDING
 from tests.comparison import bag
 from tests.rows import keyed, moment
@@ -198,8 +198,8 @@ def test_landing_keeps_ordinary_ids_together_and_splits_a_stuck_one(spark):
     rows = session.range(total, numPartitions=32).selectExpr(
         "IF(id % 3 = 0, -1, id % 100000) AS event_id", "sha2(string(id), 256) AS raw_payload"
     )
-    landed = LANDING.distribute(rows).groupBy("event_id", F.spark_partition_id().alias("place"))
-    places = landed.agg(F.count("*").alias("rows"), F.max("raw_payload")).collect()
-    stuck = {row.place: row.rows for row in places if row.event_id == -1}
-    elsewhere = [row.event_id for row in places if row.place not in stuck]
+    landed = materialise(LANDING.distribute(rows))
+    places = landed.groupBy("event_id", "_metadata.file_name").count().collect()
+    stuck = {file: count for event_id, file, count in places if event_id == -1}
+    elsewhere = [event_id for event_id, file, _ in places if file not in stuck]
     assert max(stuck.values()) < total / 8 and len(set(elsewhere)) == len(elsewhere) > 80_000

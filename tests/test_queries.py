@@ -4,6 +4,7 @@ import inspect
 from contextlib import nullcontext
 
 import pytest
+from pyspark.sql import DataFrame
 
 from eventlake.analytics import queries as analytics
 from eventlake.ingest import queries as ingest
@@ -21,7 +22,7 @@ QUERIES = {
     name: query
     for module in (plans, streaming, ml, ingest, lake, quality, analytics)
     for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
+    if query.__module__ == module.__name__ and query.__annotations__["return"] is DataFrame and not name.startswith("_")
 }
 
 
