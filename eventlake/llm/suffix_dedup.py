@@ -36,7 +36,7 @@ from eventlake.llm.arrays import (
     to_structs,
     window_hashes,
 )
-from eventlake.llm.corpus import Columns, Store, arrow_schema, keep, map_slices, scratch_tables, texts_of
+from eventlake.llm.corpus import Columns, Store, annotated, arrow_schema, keep, map_slices, scratch_tables, texts_of
 from eventlake.llm.induced_sort import Workspace, sort_suffixes
 from eventlake.llm.words import octets
 from eventlake.operators.skew import salted_join
@@ -81,7 +81,7 @@ def remove_repeated_bytes(
         everywhere = salted_join(passages.select("passage", "doc_id", "start"), found, ["passage"])
         repeat = F.struct((F.col("start") + F.col("offset")).alias("first"), "strings")
         repeats = keep(everywhere.groupBy("doc_id").agg(F.collect_list(repeat).alias("repeats")))
-    return _cut(texts.join(repeats, "doc_id", "left"), length)
+    return _cut(annotated(texts, repeats, "left"), length)
 
 
 def _balanced_passages(texts: DataFrame, length: int, home_bytes: int, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -164,7 +164,7 @@ def _passages(texts: DataFrame, stretches: DataFrame, length: int, store: Store)
     homed = salted_join(stretches.drop("occurrences"), store(anchors.where("total > 1").drop("total")), ["anchor"])
     own = F.sort_array(F.collect_list(F.struct("first", "strings", "home"))).alias("stretches")
     schema = "home bigint, passage binary, doc_id bigint, start int, bytes int, text binary"
-    return map_slices(texts.join(homed.groupBy("doc_id").agg(own), "doc_id"), extract, schema)
+    return map_slices(annotated(texts, homed.groupBy("doc_id").agg(own)), extract, schema)
 
 
 def _repeats(shards: DataFrame, length: int, workspace: Workspace) -> DataFrame:
