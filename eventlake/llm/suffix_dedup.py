@@ -2,7 +2,7 @@
 
 A suffix array shows only the repeats inside its own shard, so equal strings must be sent to the same one:
 
-1. Each string's *anchor* is the least hash of its substrings of a third of its length. Equal strings have the
+1. Each string's *anchor* is the least hash of its substrings of half its length. Equal strings have the
    same anchor, and so do long stretches of neighbouring ones. An anchor that occurs once cannot repeat.
 2. Every other anchor gets a *home*, named after one of the places where it occurs. Neighbouring anchors mostly
    get the same, so a repeated passage travels in one piece, and equal passages travel once.
@@ -25,7 +25,6 @@ from eventlake.llm.arrays import (
     from_structs,
     merge_row_ranges,
     mix,
-    owners,
     range_mask,
     row_at,
     row_sums,
@@ -36,7 +35,17 @@ from eventlake.llm.arrays import (
     to_structs,
     window_hashes,
 )
-from eventlake.llm.corpus import Columns, Store, annotated, arrow_schema, keep, map_slices, scratch_tables, texts_of
+from eventlake.llm.corpus import (
+    SPANS,
+    Columns,
+    Store,
+    annotated,
+    arrow_schema,
+    keep,
+    map_slices,
+    scratch_tables,
+    texts_of,
+)
 from eventlake.llm.induced_sort import Workspace, sort_suffixes
 from eventlake.llm.words import octets
 from eventlake.operators.skew import salted_join
@@ -51,7 +60,7 @@ _HOME_BYTES = 1 << 14
 _ANCHOR_BATCH_BYTES = 64 << 10
 _SEPARATOR = 257
 _FOUND = "passage binary, offset int, strings int"
-_RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, length: bigint>>, kept binary"
+_RESULT = f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {SPANS}, kept binary"
 
 
 def remove_repeated_bytes(
@@ -75,9 +84,14 @@ def remove_repeated_bytes(
     texts, spark = texts_of(docs), docs.sparkSession
     with scratch_tables(spark) as store, brief_scratch_folder(spark, "queues") as shared:
         passages, distinct = _balanced_passages(texts, length, _CROWDED_SHARDS * shard_bytes, store)
-        shards = 1 + (distinct.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes
+        # Where every passage of a home has a copy, all their strings repeat and a sort could add nothing.
+        homes = distinct.groupBy("home").agg(F.min("copies").alias("fewest"), F.sum("bytes").alias("load"))
+        undecided = store(homes.where("fewest = 1"))
+        shards = 1 + (undecided.agg(F.sum("load")).first()[0] or 0) // shard_bytes
         mounted = shared.path.removeprefix("file:") if urlsplit(shared.path).scheme == "file" else None
-        found = store(_repeats(distinct.repartition(shards, "home"), length, Workspace(spill_folder or mounted)))
+        dealt = distinct.join(undecided, "home", "left_semi").repartition(shards, "home")
+        copied = distinct.where("copies > 1").selectExpr("passage", "0 AS offset", f"bytes - {length - 1} AS strings")
+        found = store(_repeats(dealt, length, Workspace(spill_folder or mounted)).unionByName(copied))
         everywhere = salted_join(passages.select("passage", "doc_id", "start"), found, ["passage"])
         repeat = F.struct((F.col("start") + F.col("offset")).alias("first"), "strings")
         repeats = keep(everywhere.groupBy("doc_id").agg(F.collect_list(repeat).alias("repeats")))
@@ -96,7 +110,7 @@ def _balanced_passages(texts: DataFrame, length: int, home_bytes: int, store: St
         return store(groups.agg(F.first("text").alias("text"), F.count("*").alias("copies")))
 
     whole = texts.withColumn("start", F.lit(0))
-    passages = store(_passages(texts, store(_stretches(whole, length, max(8, length // 3))), length, store))
+    passages = store(_passages(texts, store(_stretches(whole, length, max(8, length // 2))), length, store))
     distinct = distinct_of(passages)
     crowded = store(distinct.groupBy("home").agg(F.sum("bytes").alias("load")).where(F.col("load") > home_bytes))
     if crowded.isEmpty():
@@ -168,7 +182,7 @@ def _passages(texts: DataFrame, stretches: DataFrame, length: int, store: Store)
 
 
 def _repeats(shards: DataFrame, length: int, workspace: Workspace) -> DataFrame:
-    """Suffix-sort each partition's passages, and list the runs of repeated ``strings`` from each ``offset`` on."""
+    """Suffix-sort each partition, and list the runs of repeated ``strings`` in its passages that have no copy."""
     schema = arrow_schema(_FOUND)
 
     def sort_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +199,7 @@ def _repeats(shards: DataFrame, length: int, workspace: Workspace) -> DataFrame:
         if not listed:
             return
         passages = pa.concat_batches(listed)
-        bounds, copied = bounds_of(passages["bytes"].to_numpy() + 1), passages["copies"].to_numpy() > 1
+        bounds, single = bounds_of(passages["bytes"].to_numpy() + 1), passages["copies"].to_numpy() == 1
         suffixes, shared = sort_suffixes(text[: size + length], length, workspace)
         repeated = workspace.array(size + 1, bool)
         for piece in workspace.pieces(size + 1):
@@ -194,7 +208,7 @@ def _repeats(shards: DataFrame, length: int, workspace: Workspace) -> DataFrame:
         for rows in np.split(np.arange(len(passages)), run_bounds(bounds[:-1] // workspace.piece)[1:-1]):
             own = bounds[rows[0] : rows[-1] + 2]
             whole = range_mask(own[:-1] - own[0], own[1:] - own[0] - length, own[-1] - own[0])
-            marked = whole & (repeated[own[0] : own[-1]] | np.repeat(copied[rows], np.diff(own)))
+            marked = whole & repeated[own[0] : own[-1]] & np.repeat(single[rows], np.diff(own))
             first, end = (own[0] + np.flatnonzero(np.diff(marked, prepend=False))).reshape(-1, 2).T
             row = row_at(bounds, first)
             found = {"passage": passages["passage"].take(row), "offset": first - bounds[row], "strings": end - first}
