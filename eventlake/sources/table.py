@@ -143,7 +143,7 @@ class Table:
             raise SchemaMismatch(f"{self.spec.name} is stored as {self.stored_schema().simpleString()}")
         if not all(map(self.home.has, dropped)):
             raise RuntimeError(f"{self.spec.name} was changed by another writer")
-        version, _, noted, appends, mixed = self.state()
+        version, _, noted, appends, mixed, _ = self.state()
         numbers = (appends, appends) if dropped else (appends + bool(written), mixed)
         state = State(version + 1, self.spec.declaration(), {**noted, **(marks or {})}, *numbers)
         self._commit(state, list(written), list(dropped), "" if dropped else f"{_APPENDED}{state.appends:012d}-")
