@@ -35,6 +35,7 @@ from eventlake.llm.corpus import Columns, Store, arrow_schema, keep, map_slices,
 from eventlake.llm.setsketch import REGISTER, may_reach, sketch
 from eventlake.llm.words import Words
 from eventlake.operators.components import connected_components
+from eventlake.operators.prefilter import selective_join
 from eventlake.operators.skew import hot_keys, salted_join
 
 # A tile's side holds about this many shingles, where each document counts for at least a 512th of it.
@@ -88,11 +89,13 @@ def group_near_duplicates(
         firsts = store(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")))
         distinct = sketches.join(firsts, F.col("doc_id") == F.col("first"), "left_semi")
         members = store(_in_shared_buckets(distinct, similarity, store))
-        sets = store(_described(texts.join(members, "doc_id", "left_semi"), similarity, "shingles binary"))
-        stars = connected_components(_links_to_leaders(members, sets, similarity))
+        compared = selective_join(texts, store(members.select("doc_id").distinct()), "doc_id", "left_semi")
+        sets = store(_described(compared, similarity, "shingles binary"))
+        stars = connected_components(store(_links_to_leaders(members, sets, similarity)))
         tiles = _tiles(store(_with_component(members, "doc_id", stars)), tile_shingles, store)
-        components = connected_components(stars.union(_links_in_tiles(tiles, sets, similarity)))
-        copies = salted_join(sketches.drop("registers"), _with_component(firsts, "first", components), ["digest"], "left")
+        components = connected_components(stars.union(store(_links_in_tiles(tiles, sets, similarity))))
+        labelled = _with_component(firsts, "first", components)
+        copies = salted_join(sketches.drop("registers"), labelled, ["digest"], "left")
         component = F.coalesce("component", "doc_id")
         kept = (component == F.col("doc_id")).alias("kept")
         return keep(copies.select("doc_id", "n_shingles", component.alias("component_id"), kept))
@@ -133,7 +136,8 @@ def _described(texts: DataFrame, similarity: Similarity, set_column: str) -> Dat
 def _in_shared_buckets(sketches: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """A row for each document and ``band`` whose ``bucket`` holds others too, with the bucket's ``leader``."""
     width = _BAND_REGISTERS * REGISTER.itemsize
-    buckets = [F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width)) for band in range(similarity.bands)]
+    bands = [F.substring("registers", band * width + 1, width) for band in range(similarity.bands)]
+    buckets = [F.xxhash64(F.lit(band), values) for band, values in enumerate(bands)]
     banded = sketches.select("doc_id", "n_shingles", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
     ends = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     return salted_join(banded, store(ends.where("leader < last").drop("last")), ["bucket"])
@@ -153,12 +157,14 @@ def _links_to_leaders(members: DataFrame, sets: DataFrame, similarity: Similarit
     leaders = hot_keys(members.select("leader"))
 
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        one, other = (sets.select("doc_id", *columns).toDF(end, *[f"{end}_{name}" for name in columns]) for end in pairs.columns)
+        side = sets.select("doc_id", *columns)
+        one, other = (side.toDF(end, *[f"{end}_{name}" for name in columns]) for end in pairs.columns)
         return salted_join(pairs.join(one, "one"), other, ["other"], hot=leaders)
 
     def estimate(batch: pa.RecordBatch) -> Columns:
         sizes = batch["one_n_shingles"].to_numpy(), batch["other_n_shingles"].to_numpy()
-        likely = may_reach(similarity.percent / 100, _matrix(batch["one_registers"]), _matrix(batch["other_registers"]), *sizes)
+        registers = _matrix(batch["one_registers"]), _matrix(batch["other_registers"])
+        likely = may_reach(similarity.percent / 100, *registers, *sizes)
         return {end: batch[end].filter(likely) for end in ("one", "other")}
 
     def verify(batch: pa.RecordBatch) -> Columns:
@@ -188,10 +194,9 @@ def _tiles(members: DataFrame, tile_shingles: int, store: Store) -> DataFrame:
     stray, draw = F.col("component") != F.col("largest"), F.hash("doc_id")
     block = F.when(stray, F.pmod(draw, "stray_blocks")).otherwise(F.col("stray_blocks") + F.pmod(draw, "main_blocks"))
     partners = F.sequence(F.lit(0), F.col("stray_blocks") + F.when(stray, F.col("main_blocks")).otherwise(0) - 1)
-    seated = salted_join(members, store(mixed.where("stray_blocks > 0")), ["bucket"]).select(
+    return salted_join(members, store(mixed.where("stray_blocks > 0")), ["bucket"]).select(
         "bucket", "band", "doc_id", "component", block.alias("block"), partners.alias("partners")
     )
-    return seated
 
 
 def _links_in_tiles(seated: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -217,7 +222,8 @@ def _links_in_tiles(seated: DataFrame, sets: DataFrame, similarity: Similarity)
             for one, others in zip(left[runs[:-1]], np.split(right, runs[1:-1])):
                 others = others[after[others] != after[one]]
                 holder[numbers[bounds[one] : bounds[one + 1]]] = one
-                shared = row_sums(holder[numbers[spread(bounds[others], sizes[others])]] == one, bounds_of(sizes[others]))
+                theirs = numbers[spread(bounds[others], sizes[others])]
+                shared = row_sums(holder[theirs] == one, bounds_of(sizes[others]))
                 joined = after[np.append(others[similarity.holds(shared, sizes[one], sizes[others])], one)]
                 after[np.isin(after, joined)] = joined.min()
         return pa.table({"one": before[after != before], "other": after[after != before]}, link)
@@ -237,7 +243,8 @@ def _likely_pairs(seats: pa.Table | pa.RecordBatch, similarity: Similarity) -> I
     bucket, low, high, block, band, component, sizes = (
         seats[name].to_numpy() for name in (*_TILE, "block", "band", "component", "n_shingles")
     )
-    registers, tiles, blocks = _matrix(seats["registers"]), run_bounds(bucket, low, high), run_bounds(bucket, low, high, block)
+    registers = _matrix(seats["registers"])
+    tiles, blocks = run_bounds(bucket, low, high), run_bounds(bucket, low, high, block)
     first_partner = np.where(low == high, np.arange(len(seats)) + 1, blocks[owners(blocks) + 1])
     partners = tiles[owners(tiles) + 1] - first_partner
     for rows in np.split(np.arange(len(seats)), run_bounds(bounds_of(partners)[:-1] // _PAIRS_AT_ONCE)[1:-1]):
@@ -246,6 +253,6 @@ def _likely_pairs(seats: pa.Table | pa.RecordBatch, similarity: Similarity) -> I
         left, right = (end[fitting & (component[left] != component[right])] for end in (left, right))
         likely = may_reach(similarity.percent / 100, registers[left], registers[right], sizes[left], sizes[right])
         left, right = left[likely], right[likely]
-        agreeing = (registers[left] == registers[right]).reshape(len(left), similarity.bands, _BAND_REGISTERS).all(axis=2)
-        due = agreeing.argmax(axis=1) == band[left]
+        agreeing = (registers[left] == registers[right]).reshape(len(left), similarity.bands, _BAND_REGISTERS)
+        due = agreeing.all(axis=2).argmax(axis=1) == band[left]
         yield left[due], right[due]
