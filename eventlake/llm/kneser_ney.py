@@ -36,7 +36,7 @@ _SCORE = (
 )
 
 
-def score_texts(texts: DataFrame, order: int = 2, waves: int = 4, block_words: int = BLOCK_WORDS) -> DataFrame:
+def score_texts(texts: DataFrame, order: int = 2, waves: int = 5, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Score rows of ``doc_id``, ``text`` and ``language``, none of them null and no id repeated.
 
     A document gets a row for each ``length`` up to ``order``, from the model cut off at n-grams of that length.
@@ -57,7 +57,9 @@ def score_texts(texts: DataFrame, order: int = 2, waves: int = 4, block_words: i
         for length in range(order - 1, 0, -1):
             with scratch_tables(texts.sparkSession) as store_briefly:
                 derive = _shorter_requests(length, shards)
-                model[length] = store(answer(store_briefly(*_by_block(blocks, model[length + 1], derive, REQUEST, waves))))
+                asked = store_briefly(*_by_block(blocks, model[length + 1], derive, REQUEST, waves))
+                parts = [asked.where(F.col("shard").between(due.start, due.stop - 1)) for due in ranges]
+                model[length] = store(*map(answer, parts))
         replies = union_all(rows.withColumn("length", F.lit(length)) for length, rows in model.items())
         sums = replies.groupBy("language", "length").agg(*[F.sum(name).alias(name) for name in TALLIES])
         tallies = sums.groupBy("language").agg(F.sort_array(F.collect_list(F.struct("length", *TALLIES))).alias("all"))
