@@ -124,6 +124,10 @@ class _Level:
             decided = np.flatnonzero(np.append(own != following, True))
             rises = np.append(own < following, self.rising[piece.stop])[decided]
             self.rising[piece] = np.repeat(rises, np.diff(decided, prepend=-1))[:-1]
+        self.run_starts = workspace.array(len(text), self.index)
+        for piece in workspace.pieces(len(text) - 1):
+            starts = np.where(text[1:][piece] != text[piece], np.r_[piece] + 1, self.run_starts[piece.start])
+            self.run_starts[1:][piece] = np.maximum.accumulate(starts)
 
     def sort(self) -> Run:
         valleys = self._valleys()
@@ -210,6 +214,7 @@ class _Level:
 
     def _sweep(self, queue: _Queue, downward: bool) -> None:
         """Pop every suffix, and push the one that begins a symbol earlier if it is of the sweep's kind."""
+        unrolled = None
         for popped in queue.pops():
             suffixes, shared = queue.suffixes[popped].astype(np.int64), None
             if queue.prefixes is not None:
@@ -218,8 +223,26 @@ class _Level:
                 ahead = queue.suffixes[unknown + (popped.start - 1)]
                 shared[unknown] = self.prefixes.common(self._origin(ahead), self._origin(suffixes[unknown]))
             inducing = ((self.rising[suffixes - 1] == downward) & (suffixes > 0)).nonzero()[0]
+            symbol = int(self.text[suffixes[0]])
+            if symbol == unrolled or symbol == self.text[suffixes[-1]] and self._unroll(queue, downward, popped):
+                unrolled, inducing = symbol, inducing[self.text[suffixes[inducing] - 1] != symbol]
             self._pass_on(queue, downward, (suffixes, shared), inducing, 1)
 
+    def _unroll(self, queue: _Queue, downward: bool, popped: slice) -> bool:
+        """Push at once all that the last suffixes of a priority will induce within their runs of one symbol.
+
+        Repetitive text has long runs at some level, and each step back through them would be a pop of its own.
+        """
+        suffixes = queue.suffixes[popped]
+        priority, lengths = self._priorities(suffixes[:1], downward), suffixes - self.run_starts[suffixes]
+        are_last = self.rising[suffixes[0]] == downward and queue.tails[priority[0]] == popped.stop
+        if not (are_last and 0 < lengths.sum() <= self.workspace.piece):
+            return False
+        back = spread(1, lengths)
+        induced = (suffixes.repeat(lengths) - back)[back.argsort(kind="stable")]
+        queue.push(priority.repeat(len(back)), induced, np.full(len(back), _UNKNOWN))
+        return True
+
     def _pass_on(self, queue: _Queue, downward: bool, run: Run, chosen: np.ndarray, back: int) -> None:
         """Push the suffixes that begin ``back`` symbols before the chosen ones of a run.
 
