@@ -30,7 +30,8 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list("doc_id")).alias("doc_ids")
     )
     stored = read_training_order(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return stored.join(contents, "slot")
+    # Spark would take the stored sequences to be as few as their shards, and broadcast them.
+    return stored.join(contents.hint("merge"), "slot")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
