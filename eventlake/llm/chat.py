@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.operators.prefilter import flag_candidates
+
 TURNS_PER_PART = 128
 
 _RESTARTS = ["message", "edit", "regenerate", "delete"]
@@ -55,14 +57,16 @@ class Template:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def turns_as_events(turns: DataFrame) -> DataFrame:
+def turns_as_events(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The log of finished turns (``conv_id``, ``turn``, ``role``, ``text``): one ``message`` event per row.
 
-    Rows that share a turn, equal ones too, stay separate messages in the order of role and text.
+    Rows that share a turn, equal ones too, stay separate messages in the order of role and text. The log is
+    partitioned by part, so formatting it with the same ``turns_per_part`` needs no further shuffle.
     """
-    tie = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
+    part = [F.col("conv_id"), _part_of_turn(turns_per_part)]
+    tie = F.row_number().over(Window.partitionBy(*part, "turn").orderBy("role", "text"))
     as_event = {"message_id": tie, "seq": F.lit(0), "kind": F.lit("message")}
-    return turns.select("conv_id", "turn", "role", "text").withColumns(as_event)
+    return turns.select("conv_id", "turn", "role", "text").repartition(*part).withColumns(as_event)
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -73,7 +77,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     one named. Null texts and roles are empty, and a null id or turn is a value like any other, which sorts
     first. Other columns are ignored, and an empty log gives no rows.
     """
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    part = _part_of_turn(turns_per_part).alias("part")
     known = events.where(F.col("kind").isin("delta", *_RESTARTS))
     log = known.select("conv_id", part, "turn", "message_id", "seq", "kind", "role", "text").repartition(*_PART)
     event = F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", "text", "role")
@@ -132,11 +136,52 @@ def parse_turns(text: Column, template: Template = Template()) -> Column:
     return F.transform(F.array_remove(F.split(text, re.escape(template.turn_end)), ""), parse)
 
 
-def audit(rendered: DataFrame, template: Template = Template()) -> DataFrame:
+def split_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` of every conversation that may have several parts. Only ids and turn numbers are read."""
+    part = _part_of_turn(turns_per_part)
+    split = F.bool_or(part.isNull()) | (F.min(part) < F.max(part))
+    return events.groupBy("conv_id").agg(split.alias("split")).where("split").select("conv_id")
+
+
+def audit(rendered: DataFrame, template: Template = Template(), split: DataFrame | None = None) -> DataFrame:
     """Read rendered parts back, and give the size and digest of each conversation's turns and trained text.
 
-    A SHA-256 cannot be put together from parts, so this step, unlike the rendering, gathers each conversation.
+    A conversation of one part is digested where it lies. A SHA-256 cannot be put together from parts, so the
+    others are gathered, unlike in the rendering. They are found by reading ``rendered`` once more, unless the
+    log's ``split_conversations`` are given as ``split``; the job fails if one is missing there.
     """
+    if split is None:
+        split = rendered.groupBy("conv_id").count().where("count > 1")
+    conversation = F.xxhash64("conv_id")
+    parts = flag_candidates(
+        _read_back(rendered, template), conversation, split.select(conversation.alias("digest")), "split"
+    )
+    lines = F.array_join("lines", "").alias("lines")
+    reduced = parts.select(
+        "conv_id",
+        "formatted_chars",
+        F.size("lines").alias("n_turns"),
+        F.length("trained").alias("loss_chars"),
+        F.when(F.col("split"), F.struct("part", lines, "trained")).alias("texts"),
+        F.when(~F.col("split"), _digests(lines, F.col("trained"))).alias("digests"),
+    )
+    whole = reduced.groupBy("conv_id").agg(
+        *[F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars")],
+        F.sort_array(F.collect_list("texts")).alias("texts"),
+        F.collect_list("digests").alias("digests"),
+    )
+    digests = (
+        F.when(F.size("digests") == 0, _digests(F.array_join("texts.lines", ""), F.array_join("texts.trained", "")))
+        .when(F.size("digests") == 1, F.col("digests")[0])
+        .otherwise(F.raise_error("a conversation of several parts is not among the split ones"))
+    )
+    return whole.withColumn("digests", digests).select(
+        "conv_id", "n_turns", "digests.turns_sha256", "loss_chars", "digests.loss_sha256", "formatted_chars"
+    )
+
+
+def _read_back(rendered: DataFrame, template: Template) -> DataFrame:
+    """Each part's turns as ``lines`` of role and text, and the ``trained`` text under its mask, both unescaped."""
 
     def line(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
@@ -144,17 +189,17 @@ def audit(rendered: DataFrame, template: Template = Template()) -> DataFrame:
     def masked(span: Column) -> Column:
         return template.unescape(F.substr("text", (span["start"] + 1).cast("int"), span["length"]))
 
-    lines = F.transform(parse_turns(F.col("text"), template), line).alias("lines")
-    part = F.struct("part", lines, F.array_join(F.transform("loss_mask", masked), "").alias("trained"))
-    whole = rendered.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length("text")).alias("formatted_chars")
-    )
-    all_lines, trained = F.flatten("parts.lines"), F.array_join("parts.trained", "")
-    return whole.select(
-        "conv_id",
-        F.size(all_lines).cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
-        F.length(trained).cast("bigint").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
-        "formatted_chars",
+    return rendered.select(
+        *_PART,
+        F.transform(parse_turns(F.col("text"), template), line).alias("lines"),
+        F.array_join(F.transform("loss_mask", masked), "").alias("trained"),
+        F.length("text").alias("formatted_chars"),
     )
+
+
+def _digests(lines: Column, trained: Column) -> Column:
+    return F.struct(F.sha2(lines, 256).alias("turns_sha256"), F.sha2(trained, 256).alias("loss_sha256"))
+
+
+def _part_of_turn(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part)

@@ -6,9 +6,18 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from eventlake.llm.chat import Template, audit, fold_events, format_conversations, parse_turns, turns_as_events
+from eventlake.llm.chat import (
+    Template,
+    audit,
+    fold_events,
+    format_conversations,
+    parse_turns,
+    split_conversations,
+    turns_as_events,
+)
 from eventlake.runtime import small_frame
 
 EVENT = "conv_id bigint, turn bigint, message_id int, seq bigint, kind string, role string, text string"
@@ -93,6 +102,26 @@ def test_formatting_shuffles_once_and_runs_no_python(spark, capsys):
     assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_conversations_of_one_part_and_of_several_are_digested_alike(spark):
+    numbers = {1: [0, 1, 2], 2: [0, 127, 128], 3: [None, 0, 1], 4: [-1, 0, 2**62], 5: [-3, -2, -1], None: [0, 1, 999]}
+    rows = [(conv_id, turn, "assistant", text) for conv_id, own in numbers.items() for turn, text in zip(own, "cab")]
+    turns = small_frame(spark, rows[::-1], TURN)
+    rendered, split = format_conversations(turns_as_events(turns)), split_conversations(turns)
+    assert {row.conv_id for row in split.collect()} == {2, 3, 4, None}
+    expected = dict.fromkeys(numbers, (3, sha256("assistant\nc\nassistant\na\nassistant\nb\n"), 3, sha256("cab")))
+    for known in (split, None):
+        assert {row.conv_id: row[1:5] for row in audit(rendered, split=known).collect()} == expected
+    with pytest.raises(SparkRuntimeException, match="several parts"):
+        audit(rendered, split=split.where("conv_id != 2")).collect()
+
+
+def test_finished_turns_are_formatted_and_audited_with_one_shuffle_of_their_texts(spark, capsys):
+    turns = small_frame(spark, [(1, 0, "user", "hi"), (1, 1, "assistant", "hello")], TURN)
+    audit(format_conversations(turns_as_events(turns)), split=split_conversations(turns)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("text#" in columns for columns in shuffled) == 1
+
+
 def test_a_template_that_could_not_be_escaped_is_refused():
     with pytest.raises(ValueError):
         Template(turn_end="<<END")
