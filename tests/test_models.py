@@ -53,7 +53,8 @@ def test_a_stored_model_scores_alike_and_copes_with_unseen_values(spark, odd_dir
     silver, path = silver_of(spark, odd_dir), str(tmp_path / "model")
     trained = keyed(outcomes.SESSION_CONVERSION.train_and_score(silver, TRAIN_BEFORE, path), "session_id", "score")
     stranger = frame(spark, [event("x", "unheard_of", session_id="new", user_id="new", source="radio", device=None)])
-    scored = keyed(outcomes.SESSION_CONVERSION.score(silver.union(stranger), path), "session_id", "score")
+    with_stranger = silver.union(stranger.select(*silver.columns))
+    scored = keyed(outcomes.SESSION_CONVERSION.score(with_stranger, path), "session_id", "score")
     assert 0 < scored.pop("new") < 1
     assert scored == pytest.approx(trained)
 
@@ -148,7 +149,7 @@ def test_planted_machines_are_flagged_and_few_others(spark, large_sample_dir):
     kinds = ["page_view", "page_view", "add_to_cart", "checkout_started", "order_created", "order_paid"]
     shopper = [event("e", kind, at=45 * step, session_id="shopper") for step, kind in enumerate(kinds)]
     many_order_lines = shopper[-3:] * 40
-    silver = silver_of(spark, large_sample_dir).union(frame(spark, planted + shopper + many_order_lines))
-    flagged = keyed(bots.score_sessions(silver), "session_id", "is_bot")
+    silver, added = silver_of(spark, large_sample_dir), frame(spark, planted + shopper + many_order_lines)
+    flagged = keyed(bots.score_sessions(silver.union(added.select(*silver.columns))), "session_id", "is_bot")
     assert (flagged["crawler"], flagged["script"], flagged["shopper"]) == (True, True, False)
     assert sum(flagged.values()) < 0.02 * len(flagged)
