@@ -35,6 +35,7 @@ REJECTS = TableSpec(
     "ods.rejected_messages",
     "Messages that could not be landed, unchanged, so that they can be mended and sent again",
     extended(subset(MESSAGE, *MESSAGE_POSITION, "msg_key", "msg_value"), *REJECTION_COLUMNS),
+    distribute=lambda rows: rows.hint("rebalance"),
 )
 LOAD_LOG = TableSpec(
     "meta.load_log",

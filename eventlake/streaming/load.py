@@ -24,6 +24,8 @@ DEFAULT_LIMITS = BatchLimits()
 
 _CUT = "load cut"
 _OFFSETS_PER_BLOCK = 16_384
+# A full batch of the default size gives each of this many tasks about 3,000 messages.
+_MAX_PARSING_TASKS = 64
 
 
 class _Paused(Exception):
@@ -56,7 +58,8 @@ def start_load(
                     raise _Paused
                 land(warehouse, rows, {**trigger.marks, _CUT: {**cut, "batch": number}})
 
-    return start_batches("load", prepare(messages), warehouse, LOAD_TABLES, apply, limits.seconds if follow else None)
+    prepared = prepare(_spread(messages))
+    return start_batches("load", prepared, warehouse, LOAD_TABLES, apply, limits.seconds if follow else None)
 
 
 def run_load(messages: DataFrame, warehouse: Warehouse, limits: BatchLimits = DEFAULT_LIMITS, **options) -> None:
@@ -68,6 +71,12 @@ def run_load(messages: DataFrame, warehouse: Warehouse, limits: BatchLimits = DE
             raise
 
 
+def _spread(messages: DataFrame) -> DataFrame:
+    """Deal messages out before they are parsed, since a source gives only a task per file or topic partition."""
+    tasks = min(int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_PARSING_TASKS)
+    return messages.repartition(tasks, *MESSAGE_POSITION)
+
+
 @contextmanager
 def _within(prepared: DataFrame, limits: BatchLimits) -> Iterator[Iterator[DataFrame]]:
     """Cut messages into batches within the limits, in the order of their positions."""
