@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.arrays import GOLDEN, bounds_of, from_binary, mix, row_at
+from eventlake.llm.arrays import GOLDEN, bounds_of, from_binary, mix, owners, row_at
 from eventlake.llm.corpus import BATCH_BYTES, Columns, arrow_schema, keep, map_slices, scratch_tables, slices
 from eventlake.llm.ngram_counts import REQUEST, TALLIES, answer, read_replies, request
 from eventlake.llm.words import Words, alphanumeric
@@ -32,7 +32,7 @@ _WORDS_AT_ONCE = 50_000
 _BLOCK = "block bigint, language string, words bigint, doc_ids binary, vocabulary binary, tokens binary"
 _SCORE = (
     "doc_id bigint, language string, length int, n_scored bigint, "
-    "surprisal double, squared_surprisal double, novelty double"
+    "surprisal double, squared_surprisal double, novelty double, unaided_surprisal double"
 )
 
 
@@ -42,6 +42,8 @@ def score_texts(texts: DataFrame, order: int = 2, waves: int = 5, block_words: i
     A document gets a row for each ``length`` up to ``order``, from the model cut off at n-grams of that length.
     Words without a letter or digit are skipped. Over the other ``n_scored`` words, a row sums the ``surprisal``
     in nats, its square, and the ``novelty``: one over the corpus's count of each of the longest n-grams.
+    In the ``unaided_surprisal``, a word has the help of its context only if the document itself repeats that
+    n-gram, and is otherwise scored as a single word. So near copies cannot teach the model a text by heart.
 
     The large shuffles run in ``waves``, of which only one takes shuffle space at a time. Neither that nor
     ``block_words``, which bounds a task's memory, changes a score.
@@ -133,6 +135,11 @@ class _Order:
         somewhere[self.at] = np.arange(len(self.at), dtype=np.int32)
         return shorter.at[somewhere - 1], shorter.at[somewhere]
 
+    def repeated(self, bounds: np.ndarray) -> np.ndarray:
+        """Mark the tokens whose n-gram occurs more than once in their own document."""
+        _, pair, counts = np.unique(owners(bounds) << 32 | self.at, return_inverse=True, return_counts=True)
+        return (counts > 1)[pair]
+
 
 class _Block:
     def __init__(self, row: pa.Table | pa.RecordBatch):
@@ -189,19 +196,24 @@ def _scores(row: pa.Table, replies: pa.Table) -> Columns:
     lengths = replies["length"].to_numpy()
     model = [read_replies(replies.filter(lengths == n), len(order.hashes))[0] for n, order in enumerate(orders, 1)]
     words, bounds = np.flatnonzero(block.tokens), np.append(block.starts, len(block.tokens))
-    sums = np.zeros((3, len(orders), len(block.starts)))
+    repeated = [order.repeated(bounds) for order in orders[1:]]
+    sums = np.zeros((4, len(orders), len(block.starts)))
     for some in np.array_split(words, 1 + len(words) // _WORDS_AT_ONCE):
         doc, novelty = row_at(bounds, some), 1 / model[-1][orders[-1].at[some], 0]
         for n in range(1, len(orders) + 1):
             surprisal = -np.log(_probabilities(some, orders[:n], model[:n], tallies[:n], np.ones(len(some), bool)))
-            for total, values in zip(sums[:, n - 1], (surprisal, surprisal**2, novelty)):
+            if n == 1:
+                unaided = alone = surprisal
+            else:
+                unaided = np.where(repeated[n - 2][some], surprisal, alone)
+            for total, values in zip(sums[:, n - 1], (surprisal, surprisal**2, novelty, unaided)):
                 np.add.at(total, doc, values)
     return {
         "doc_id": np.tile(from_binary(row["doc_ids"], np.int64)[0], len(orders)),
         "language": pa.repeat(row["language"][0], sums[0].size),
         "length": np.repeat(np.arange(len(orders)) + 1, len(block.starts)),
         "n_scored": np.tile(np.diff(bounds) - 1, len(orders)),
-        **dict(zip(("surprisal", "squared_surprisal", "novelty"), sums.reshape(3, -1))),
+        **dict(zip(("surprisal", "squared_surprisal", "novelty", "unaided_surprisal"), sums.reshape(4, -1))),
     }
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.arrays import GOLDEN, merge_ranges, owners, row_sums, run_heads, spread, window_hashes
-from eventlake.llm.corpus import Columns, keep, map_slices, texts_of
+from eventlake.llm.corpus import Columns, keep, map_slices, scratch_tables, texts_of
 from eventlake.llm.kneser_ney import score_texts
 from eventlake.llm.words import Words
 from eventlake.operators.skew import salted_join
+from eventlake.runtime import broadcast_if_small
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -49,15 +50,21 @@ def judge_quality(docs: DataFrame, band: Band = Band(), order: int = 2) -> DataF
     A document is kept if neither holds. ``order`` is the length of the model's n-grams. Its lower orders have
     bands too: copies do not change their counts, so junk cannot pass by being repeated.
 
+    Each distinct text of a language is counted and scored once, and its copies share the verdict. Near copies do
+    lower each other's perplexity, so a text is ``low`` only if it is too predictable without their help as well.
+
     A null or empty text has no words and no perplexity, and fails. A null or missing ``lang`` is a language of
     its own. Rows without an id are left out, a repeated id counts once, other columns are ignored, and an
     empty table gives no rows.
     """
     lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
     texts = texts_of(docs, F.coalesce(lang, F.lit("")).alias("language"))
-    scores = score_texts(texts, order).where("n_scored > 0").withColumn("mean", F.expr("surprisal / n_scored"))
+    copies = _copies(texts)
+    distinct = texts.join(broadcast_if_small(copies), "doc_id", "left_anti")
+    scores = score_texts(distinct, order).where("n_scored > 0").withColumn("mean", F.expr("surprisal / n_scored"))
     error = band.standard_errors * F.expr("sqrt(greatest(squared_surprisal / n_scored - mean * mean, 0) / n_scored)")
-    outside = F.when(F.col("mean") + error < F.col("lower"), "low").when(F.col("mean") - error > F.col("upper"), "high")
+    unaided = F.greatest("mean", F.expr("unaided_surprisal / n_scored"))
+    outside = F.when(unaided + error < F.col("lower"), "low").when(F.col("mean") - error > F.col("upper"), "high")
     judged = salted_join(scores, keep(_limits(scores, band)), _MODEL).withColumn("outside", outside)
     verdicts = judged.groupBy("doc_id").agg(
         F.round(F.exp(F.max_by("mean", "length")), 3).alias("perplexity"),
@@ -65,7 +72,7 @@ def judge_quality(docs: DataFrame, band: Band = Band(), order: int = 2) -> DataF
     )
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     statistics = text_statistics(texts)
-    return statistics.join(verdicts, "doc_id", "left").select(
+    return statistics.join(_shared(keep(verdicts), copies), "doc_id", "left").select(
         *statistics.columns,
         base_failed.alias("base_failed"),
         (~base_failed & F.col("outside").isNull()).alias("kept"),
@@ -74,10 +81,26 @@ def judge_quality(docs: DataFrame, band: Band = Band(), order: int = 2) -> DataF
     )
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that repeats the text and language of a lower one, with the ``first`` of those."""
+    content = ["language", "digest"]
+    with scratch_tables(texts.sparkSession) as store:
+        digests = store(texts.select("doc_id", "language", F.unhex(F.sha2("text", 256)).alias("digest")))
+        groups = digests.groupBy(*content).agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
+        members = salted_join(digests, store(groups.where("members > 1")), content)
+        return keep(members.where("doc_id != first").select("doc_id", "first"))
+
+
+def _shared(verdicts: DataFrame, copies: DataFrame) -> DataFrame:
+    """The verdicts, and for each copy that of its first."""
+    handed_on = salted_join(copies, verdicts.withColumnRenamed("doc_id", "first"), ["first"])
+    return verdicts.unionByName(handed_on.drop("first"))
+
+
 def _limits(scores: DataFrame, band: Band) -> DataFrame:
     """Each language's band, from a histogram of all its documents.
 
-    A document weighs as much as its n-grams are its own, so that a mass of copies, which the model knows by
+    A document weighs as much as its n-grams are its own, so that a mass of near copies, which the model knows by
     heart, counts like one document and cannot pull the band away from all the others.
     """
     weight = F.sum(F.ceil(1e6 * F.col("novelty") / F.col("n_scored"))).alias("weight")

@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventlake.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, score_texts
 from eventlake.llm.quality import judge_quality, text_statistics
+from eventlake.runtime import small_frame
 from tests.llm.corpora import awkward_texts, by_id, documents, prose, words
 
 
@@ -70,18 +72,44 @@ def test_scores_equal_those_of_recounting_without_each_word(spark, order, waves,
 
 def test_each_language_has_its_own_band_which_a_mass_of_copies_does_not_move(spark):
     plain = {doc_id: fluent("a", doc_id, 150, 4) for doc_id in range(200)}
-    # Made-up junk: fluent words in a random order, and one stock phrase that leaves nothing to predict.
+    # Made-up junk: fluent words in a random order, and one stock phrase of words that the language lacks.
     junk = {500: " ".join(random.Random(0).sample(plain[0].split(), 150))}
     junk |= dict.fromkeys(range(600, 1100), " ".join(f"stock{number}" for number in range(100)))
     rich = {doc_id: fluent("b", doc_id, 150, 60) for doc_id in range(200, 400)}
-    verdicts = by_id(judge_quality(documents(spark, plain | junk, "a").union(documents(spark, rich, "b"))))
+    # Made-up junk that leaves nothing to predict.
+    chant = {501: "buy now " * 300}
+    verdicts = by_id(judge_quality(documents(spark, plain | junk | chant, "a").union(documents(spark, rich, "b"))))
     assert all(verdicts[doc_id].kept for doc_id in plain | rich)
     assert {(verdicts[doc_id].base_failed, verdicts[doc_id].kept) for doc_id in junk} == {(False, False)}
-    assert (verdicts[500].outside, verdicts[600].outside) == ("high", "low")
+    assert (verdicts[500].outside, verdicts[600].outside, verdicts[501].outside) == ("high", "high", "low")
     perplexity = {doc_id: row.perplexity for doc_id, row in verdicts.items()}
     assert min(map(perplexity.get, rich)) > 10 * max(map(perplexity.get, plain))
 
 
+def varied_texts() -> dict[int, str]:
+    """So many different words that the copies of one text outweigh all other uses of its words."""
+    return {doc_id: prose(doc_id, 60) for doc_id in range(1000)}
+
+
+def test_copies_change_no_verdict_and_share_that_of_their_own_language(spark):
+    texts, copies = varied_texts(), range(1000, 1500)
+    alone = by_id(judge_quality(documents(spark, texts)))
+    docs = documents(spark, texts | dict.fromkeys(copies, texts[7])).union(documents(spark, {-1: texts[7]}, "de"))
+    verdicts = by_id(judge_quality(docs))
+    assert alone[7].kept and {verdicts[doc_id][1:] for doc_id in copies} == {alone[7][1:]}
+    assert {doc_id: verdicts[doc_id] for doc_id in texts} == alone
+    assert verdicts[-1].perplexity != alone[7].perplexity
+
+
+@pytest.mark.parametrize("ending", ["", " page{}"])
+def test_a_text_that_holds_a_third_of_all_rows_leaves_one_document(spark, tmp_path, ending):
+    texts = varied_texts()
+    copies = {doc_id: texts[7] + ending.format(doc_id) for doc_id in range(1000, 1500)}
+    documents(spark, texts | copies).write.parquet(f"{tmp_path}/documents.parquet")
+    small_frame(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert by_id(corpus_pipeline.run(spark, str(tmp_path))).keys() == texts.keys()
+
+
 def test_statistics_worked_by_hand(spark):
     texts = {1: "é#\n \né#\n \né# \n<🙂>|\né#", 2: "a b c d e f g h x a b c d e f g h y", 3: "o " * 9, 4: "o " * 8}
     assert sorted(text_statistics(documents(spark, texts)).collect()) == [
