@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlake.llm.corpus import keep, without
 from eventlake.llm.decontamination import find_leaks
 from eventlake.llm.near_duplicates import group_near_duplicates
-from eventlake.llm.packing import pack_documents
+from eventlake.llm.packing import assemble, pack_documents
 from eventlake.llm.quality import judge_quality
 from eventlake.llm.queries import read_table
 from eventlake.llm.secrets import train_scanner
@@ -47,8 +47,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 1024. A null or empty text is the end id alone."""
-    return pack_documents(docs, Encoder(spark))
+    """Place every document's tokens in sequences of 1024, as pieces that carry their ``ids``.
+
+    A null or empty text is the end id alone.
+    """
+    return pack_documents(docs, Encoder(spark), with_ids=True)
 
 
 STAGES = [
@@ -71,10 +74,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack the documents of a data set.")
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the training sequences")
     settings = parser.parse_args()
     spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
-    run(spark, settings.data).write.parquet(settings.output)
+    assemble(run(spark, settings.data)).write.parquet(settings.output)
 
 
 if __name__ == "__main__":

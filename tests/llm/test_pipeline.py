@@ -1,5 +1,6 @@
 """Each stage's decisions take effect, and the queries agree with plain SQL and with the sample's labels."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -41,6 +42,20 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, awkward, benchmark_
     assert tokens == {doc_id: len(plain_ids(text)) for doc_id, text in masked.items()}
 
 
+def test_the_command_writes_sequences_with_the_tokens_of_the_masked_texts(spark, tmp_path, monkeypatch, plain_ids):
+    # The password is made up for the test.
+    texts = {1: prose(1, 40), 2: prose(2, 50), 3: f"{prose(3, 40)} password=7c1e09b4d2a85f36e1"}
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    small_frame(spark, [], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), f"{tmp_path}/sequences"])
+    corpus_pipeline.main()
+    written = {}
+    for row in spark.read.parquet(f"{tmp_path}/sequences").collect():
+        written.update(zip(row.doc_ids, map(list, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))))
+    texts[3] = texts[3].replace("7c1e09b4d2a85f36e1", "[SECRET]")
+    assert written == {doc_id: plain_ids(text) for doc_id, text in texts.items()}
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, no_documents, benchmark_dir):
     no_documents.write.parquet(f"{benchmark_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, benchmark_dir).isEmpty()
