@@ -3,11 +3,13 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.arrays import bounds_of, row_at, row_sums, run_bounds, spread, window_hashes
 from eventlake.llm.cgk import MAX_WORDS, PassageIndex
 from eventlake.llm.corpus import Columns, keep, map_slices, texts_of
 from eventlake.llm.words import Words, alphanumeric
@@ -15,6 +17,8 @@ from eventlake.llm.words import Words, alphanumeric
 BENCHMARK_BLOCK_BYTES = 4 << 20
 
 _BATCH_BYTES = 4 << 20
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\p{Yi}]"
+_WIDE_PUNCTUATION = r"[^\p{L}\p{M}\p{N}\x00-\x7f]"
 
 
 def find_leaks(
@@ -24,14 +28,18 @@ def find_leaks(
     recall: float = 0.99,
     min_words: int = 8,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
+    min_chars: int = 12,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` that match, with the least number of word edits, ``distance``.
 
-    Case, spacing and ASCII punctuation do not count. A document matches an item if some stretch of it differs
-    from the item by at most ``edit_percent`` edits per hundred words. An item of more than 64 words is cut into
-    equal passages, any of which makes a match; so a long item is also found if only part of it leaked. Items of
-    fewer than ``min_words`` words prove nothing and match nothing. Every match is verified. Unchanged copies
-    are always found, and those with the most edits allowed with the probability ``recall``.
+    Case, spacing and punctuation do not count, and in scripts without spaces each character is a word. A document
+    matches an item if some stretch of it differs from the item by at most ``edit_percent`` edits per hundred words.
+    Every match is verified. Unchanged copies are always found, and those with the most edits allowed with the
+    probability ``recall``.
+
+    An item of more than 64 words is also found if only part of it leaked: any 64 consecutive words match if they
+    are unchanged, and passages that overlap by half match with edits too. An item of fewer than ``min_words`` words
+    matches only unchanged, and proves nothing unless its words have ``min_chars`` characters together.
 
     The documents are not shuffled. The benchmark (``item_id``, ``text``) goes to the tasks in blocks of about
     ``block_bytes``, and the documents are read once for each block.
@@ -46,16 +54,54 @@ def find_leaks(
     for items in _blocks(benchmark, block_bytes):
         words = _words(items["text"].combine_chunks())
         whole = np.split(words.hashes(), words.bounds[1:-1])
-        cut = [np.array_split(item, -(-len(item) // MAX_WORDS)) if len(item) >= min_words else [] for item in whole]
-        item_ids = items["item_id"].combine_chunks().take(np.repeat(np.arange(len(cut)), [len(own) for own in cut]))
+        cut = [_passages(item) if len(item) >= min_words else [] for item in whole]
+        item_ids = items["item_id"].combine_chunks()
         index = PassageIndex([passage for own in cut for passage in own], edit_percent, recall)
-        matches = keep(_matches(texts, index, item_ids))
+        indexes = [(index, item_ids.take(np.repeat(np.arange(len(cut)), [len(own) for own in cut])))]
+        chars = row_sums(alphanumeric(words.data) & (words.data >> 6 != 2), words.text_bounds)
+        exact = (words.counts > MAX_WORDS) | ((words.counts < min_words) & (chars >= min_chars))
+        widths = np.minimum(words.counts, MAX_WORDS) * exact
+        for width in np.unique(widths[widths > 0]).tolist():
+            chosen = np.flatnonzero(widths == width)
+            indexes.append((_ExactIndex([whole[number] for number in chosen], width), item_ids.take(chosen)))
+        matches = keep(_matches(texts, indexes))
         found = matches if found is None else found.unionByName(matches)
     return found.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
 
 
+class _ExactIndex:
+    """Every stretch of ``width`` words in some items, to be found unchanged."""
+
+    def __init__(self, items: list[np.ndarray], width: int):
+        self.words, self.bounds, self.width = np.concatenate(items), bounds_of([len(item) for item in items]), width
+        distinct = [np.unique(window_hashes(item, width), return_index=True)[1] for item in items]
+        starts = np.concatenate([first + own for first, own in zip(self.bounds, distinct)])
+        hashes = window_hashes(self.words, width)[starts]
+        order = np.argsort(hashes)
+        self.starts, self.runs, self.hashes = starts[order], run_bounds(hashes[order]), pd.Index(np.unique(hashes))
+
+    def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Yield rows of text, item and the distance 0."""
+        run = self.hashes.get_indexer(window_hashes(words, self.width))
+        known = np.flatnonzero(run >= 0)
+        known = known[known + self.width <= bounds[row_at(bounds, known) + 1]]
+        known = known[np.unique(row_at(bounds, known) << 32 | run[known], return_index=True)[1]]
+        first, end = self.runs[run[known]], self.runs[run[known] + 1]
+        here, there = np.repeat(known, end - first), self.starts[spread(first, end - first)]
+        same = np.logical_and.reduce([words[here + step] == self.words[there + step] for step in range(self.width)])
+        pairs = np.unique((row_at(bounds, here) << 32 | row_at(self.bounds, there))[same])
+        yield np.column_stack([pairs >> 32, pairs & 0xFFFFFFFF, np.zeros_like(pairs)])
+
+
 def _words(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(texts), alphanumeric)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), f"({_UNSPACED})|{_WIDE_PUNCTUATION}", r" \1 ")
+    return Words(spaced, alphanumeric)
+
+
+def _passages(item: np.ndarray) -> list[np.ndarray]:
+    """The item in equal parts of at most 64 words, and a passage of the same size across each cut."""
+    parts = np.array_split(item, -(-len(item) // MAX_WORDS))
+    return parts + [np.append(left, right)[len(left) // 2 :][: len(left)] for left, right in zip(parts, parts[1:])]
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -65,10 +111,15 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
 
 
-def _matches(texts: DataFrame, index: PassageIndex, item_ids: pa.Array) -> DataFrame:
+def _matches(texts: DataFrame, indexes: list[tuple[PassageIndex | _ExactIndex, pa.Array]]) -> DataFrame:
+    item_ids, firsts = pa.concat_arrays([ids for _, ids in indexes]), bounds_of([len(ids) for _, ids in indexes])
+
     def search(batch: pa.RecordBatch) -> Columns:
         words = _words(batch["text"])
-        text, passage, distance = np.vstack([np.zeros((0, 3), np.int64), *index.search(words.hashes(), words.bounds)]).T
+        hashes, found = words.hashes(), [np.zeros((0, 3), np.int64)]
+        for (index, _), first in zip(indexes, firsts):
+            found += [rows + [0, first, 0] for rows in index.search(hashes, words.bounds)]
+        text, passage, distance = np.vstack(found).T
         return {"doc_id": batch["doc_id"].take(text), "item_id": item_ids.take(passage), "distance": distance}
 
     return map_slices(texts, search, "doc_id bigint, item_id bigint, distance int", size=_BATCH_BYTES)

@@ -72,6 +72,27 @@ def test_case_and_punctuation_hide_nothing_and_no_match_spans_two_documents(spar
     assert leaks(side_by_side, benchmark) == {(1, 1): 0, (4, 2): 0}
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    items = [(1, "Who painted the harbour?"), (2, "小镇的图书馆每天早上几点开门"), (3, "Lighthousekeeper")]
+    texts = {
+        1: "They asked “who painted the harbour” twice",
+        2: f"他问我{items[1][1]}我不知道",
+        3: "the lighthousekeeper, who painted",
+        4: "the harbour, and who painted a harbour",
+    }
+    side_by_side = documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
+    assert leaks(side_by_side, small_frame(spark, items, ITEM)) == {(1, 1): 0, (2, 2): 0, (3, 3): 0}
+
+
+def test_a_stretch_from_anywhere_in_a_long_item_is_found(spark):
+    item = words("long", 128)
+    stretches = {start: item[start : start + 64] for start in range(65)} | {100: item[14:114]}
+    changed = {101: item[30:64] + ["other"] + item[65:98]}
+    texts = {doc_id: " ".join(words(doc_id, 9) + leak) for doc_id, leak in (stretches | changed).items()}
+    benchmark = small_frame(spark, [(1, " ".join(item)), (2, prose("other", 128))], ITEM)
+    assert leaks(documents(spark, texts), benchmark) == {(doc_id, 1): 0 for doc_id in stretches} | {(101, 1): 1}
+
+
 def test_awkward_documents_and_items(spark, awkward, no_documents):
     copied, at_the_end = prose("copied", 30), " ".join(awkward_texts()[7].split()[-12:])
     items = [(1, copied), (1, copied), (None, at_the_end), (2, None), (3, ""), (4, "?!"), (5, "again " * 10)]
