@@ -33,17 +33,27 @@ DICTIONARY = tuple(
 )
 
 _CONTEXT_CHARS = 48
-_LEAD = r"""[=:][ \t]{0,2}["']?"""
-_CANDIDATE = "|".join(
+_PASSWORD_WORDS = "password|passwd|pwd"
+_SECRET_WORDS = f"{_PASSWORD_WORDS}|secret|token|key|credential|auth|bearer"
+_LEAD = r"""[=:](?:=>?|>)?+[ \t]*+["']?"""
+# Values that are suspect by their shape, whatever stands before them.
+_SHAPED = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
         r"""[=:][ \t]{0,2}(?!["']?-----BEGIN)(?:["'][^\s"']{8,}+|[^\s"',;=:&?@<>()]{8,}+={0,2}+(?!\w))""",
         r"(?<![\w+/-])(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]{16,}+(?:={1,2}+(?!\S))?)",
     ]
 )
+_ANNOUNCEMENT = rf"""[=:](?<=(?i:{_SECRET_WORDS})["']?[ \t]{{0,32}}[=:])(?:=>?|>)?+"""
+_ANNOUNCED = rf"""{_ANNOUNCEMENT}[ \t]*+(?!["']?-----BEGIN)"""
+_QUOTED = "|".join(rf"{quote}(?:[^{quote}\\\n]++|\\.)++(?={quote})" for quote in "\"'")
+# Up to white space, a closing quote, or the announcement of a value that may reach beyond these.
+_UNQUOTED = rf"""["']?+(?!["'])(?:(?!{_ANNOUNCEMENT}[ \t"']|["'](?:[\s,;)\]}}>]|$))\S)++"""
+_CANDIDATE = f"{_ANNOUNCED}(?:{_QUOTED}|{_UNQUOTED})|{_SHAPED}"
+# A whole value may be a list of settings, of which only one is a secret.
+_PART = rf"""{_ANNOUNCED}["']?+[^\s"',;&?]++|{_SHAPED}"""
 # How the credentials of well-known services begin.
 _ISSUED = r"^(A[KS]IA[A-Z0-9]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|AIza|eyJ|-----BEGIN)"
-_SECRET_WORDS = "password|passwd|pwd|secret|token|key|credential|auth|bearer"
 _HARMLESS_WORDS = r"commit|revision|sha\d*|md5|checksum|digest|hash|etag|uuid|id|version|url|path|name"
 
 
@@ -98,20 +108,34 @@ class Scanner:
         return self._scanned(rows).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def _scanned(self, rows: DataFrame) -> DataFrame:
-        """Add the candidates as ``matches``, their ``scores``, and the ``gaps`` around them if there are any."""
+        """Add the candidates as ``matches``, their ``scores``, and the ``gaps`` around them if there are any.
 
-        def describe(match: Column, number: Column) -> Column:
-            lead = F.regexp_extract(match, f"^{_LEAD}", 0)
-            earlier = F.concat_ws("", F.get("matches", number - 1), F.get("gaps", number), lead)
-            before = F.right(earlier, F.lit(_CONTEXT_CHARS))
-            after = F.left(F.get("gaps", number + 1), F.lit(_CONTEXT_CHARS))
-            return features(_value(match), before, after, F.col("path"), self.dictionary)
+        A candidate has the highest score of itself and its parts, so a harmless value cannot hide a secret in it.
+        """
+
+        def cuts(found: Column) -> Column:
+            def by(pattern: str) -> Column:
+                parts = F.regexp_extract_all(found["match"], F.lit(pattern), 0).alias("parts")
+                return F.struct(found.alias("whole"), parts, F.split(found["match"], pattern).alias("gaps"))
+
+            inner = F.transform(F.array(by(_PART), by(_SHAPED)), parts_of)
+            return F.array_distinct(F.concat(F.array(found), F.flatten(inner)))
+
+        def parts_of(cut: Column) -> Column:
+            return _in_context(cut["parts"], cut["gaps"], cut["whole"]["before"], cut["whole"]["after"])
+
+        def describe(found: Column) -> Column:
+            lead = F.regexp_extract(found["match"], f"^{_LEAD}", 0)
+            before = F.right(F.concat(found["before"], lead), F.lit(_CONTEXT_CHARS))
+            return features(_value(found["match"]), before, found["after"], F.col("path"), self.dictionary)
 
+        candidates = _in_context(F.col("matches"), F.col("gaps"), F.lit(""), F.lit(""))
+        scores = f"transform(described, parts -> array_max(transform(parts, features -> {self.forest})))"
         return (
             rows.withColumn("matches", F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
             .withColumn("gaps", F.when(F.size("matches") > 0, F.split("text", _CANDIDATE)))
-            .withColumn("described", F.transform("matches", describe))
-            .withColumn("scores", F.expr(f"transform(described, features -> {self.forest})"))
+            .withColumn("described", F.transform(candidates, lambda found: F.transform(cuts(found), describe)))
+            .withColumn("scores", F.expr(scores))
         )
 
 
@@ -162,7 +186,9 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
         value.rlike(_ISSUED),
         path.rlike(r"(?i)test|example|sample|fixture|\.md$|\.lock$"),
         path.rlike(r"(?i)\.env|config|credential|setting|\.ya?ml$|\.pem$"),
-        before.rlike(rf"(?i)({_SECRET_WORDS})\W{{1,6}}$|://\w+:$"),
+        before.rlike(rf"(?i)({_SECRET_WORDS})(\W{{1,6}}|\W?[ \t]*{_LEAD})$|://\w+:$"),
+        before.rlike(rf"""(?i)({_PASSWORD_WORDS})(=|\W?[ \t]*{_LEAD}(?<=["']))$"""),
+        value.rlike(r"(?i)^(null|none|nil|true|false|undefined)\W*$|^(\$\{|\{\{|<\w+>$)|^[a-z_.]+[(\[]"),
         before.rlike(rf"(?i)(?<![a-z])({_HARMLESS_WORDS})\W{{1,6}}$"),
         before.rlike(f"{_LEAD}$"),
         after.rlike(r"(?i)^\W{0,6}(example|sample|placeholder|dummy)"),
@@ -174,6 +200,19 @@ def _features_of(findings: DataFrame, dictionary: Sequence[str]) -> Column:
     return features(*[findings[name] for name in ("value", "before", "after", "path")], dictionary)
 
 
+def _in_context(matches: Column, gaps: Column, before: Column, after: Column) -> Column:
+    """Each ``match`` with the text ``before`` and ``after`` it, given what stands around them all."""
+
+    def placed(match: Column, number: Column) -> Column:
+        earlier = F.concat_ws("", F.coalesce(F.get(matches, number - 1), before), F.get(gaps, number))
+        later = F.concat_ws("", F.get(gaps, number + 1), F.when(number + 1 == F.size(matches), after))
+        reach = F.lit(_CONTEXT_CHARS)
+        around = F.right(earlier, reach).alias("before"), F.left(later, reach).alias("after")
+        return F.struct(match.alias("match"), *around)
+
+    return F.transform(matches, placed)
+
+
 def _value(match: Column) -> Column:
     return F.regexp_replace(match, f"^{_LEAD}", "")
 

@@ -25,6 +25,8 @@ _ANNOUNCING = (
     "Authorization: Bearer ",
     "postgres://app:",
 )
+_ASSIGNING = ("password=", 'password = "', '"pwd": "', "DB_PASSWD=", "'password' => '")
+_MENTIONING = ("the key: ", "a secret: ", "key=", "next token: ", "Password: ", "auth = ", '"key": "')
 _HARMLESS = ("commit ", "sha256: ", 'checksum = "', "request_id=", '"etag": "', "version: ", 'name = "', "colour: ")
 _PROSE = ("", "and then ", "as it says in the ", "was there.\n", "see (", "the key to it is ")
 _AFTER = ("", "\n", '"\n', " and so on", ", which", ". The")
@@ -69,7 +71,13 @@ def starter_findings(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
         joined("\n", "-----BEGIN PRIVATE KEY-----", F.col("base64"), "-----END PRIVATE KEY-----"),
     ]
     random = [some("hex", 12, 64), some("mixed", 10, 48), some("base64", 20, 64)]
-    passwords = [joined("", F.initcap(words[0]), some("digits", 2, 4), "!", some("mixed", 3, 6))]
+    symbol = one_of("symbol", list("!#%&,;:?@<>)"))
+    passwords = [
+        joined("", F.initcap(words[0]), some("digits", 2, 4), "!", some("mixed", 3, 6)),
+        joined("", some("letters", 3, 9), some("digits", 1, 4)),
+        joined("", some("mixed", 2, 9), symbol, F.right("mixed", 2 + draw("rest", 8)), some("digits", 1)),
+    ]
+    wording = [some("letters", 2, 12), joined(" ", some("letters", 3, 8), words[0], F.right("letters", F.lit(6)))]
     plain = [
         some("letters", 16, 32),
         F.initcap(some("letters", 16, 32)),
@@ -85,10 +93,14 @@ def starter_findings(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
         joined(".", *words[:3]),
         joined("", "${", F.upper(joined("_", *words[:2])), "}"),
         F.repeat(one_of("filler", ["x", "X", "*", "0"]), 8 + draw("length", 32)),
+        one_of("blank", ["null", "None", "true", "false", "***", "...", "xxx", "<password>"]),
+        joined("", words[0], ".", words[1], one_of("call", ["()", '("', '["']), F.upper(words[2])),
     ]
     kinds = [
         (issued, _ANNOUNCING + _HARMLESS + 3 * _PROSE, True),
         (random + passwords, _ANNOUNCING, True),
+        (passwords + wording + [some("digits", 4, 10)], _ASSIGNING, True),
+        (wording + words[:1], _MENTIONING + _HARMLESS, False),
         (random, _HARMLESS + _PROSE, False),
         (plain, _HARMLESS + 3 * _PROSE, False),
         (placeholders, _ANNOUNCING + _PROSE, False),
