@@ -37,6 +37,8 @@ _NEXT_FRACTION = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*+[,\]}])"
 )
+# A number that a double may not give back as it was written. Short ones such as 12.5 or 199.99 are safe; 12.50 is not.
+_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?+(?![1-9]\d{0,4}+\.\d[1-9]?+(?![\deE]))\d++[.eE])"
 # No sender can know this text. It marks what is put around or into a message, and never reaches a result.
 _SEAL = f"#{uuid.uuid4().hex}#"
 
@@ -66,10 +68,13 @@ def with_texts(rows: DataFrame, text: Column | str, names: Sequence[str]) -> Dat
     """Like ``with_members``, with each member as text: strings unescaped, any other value as its JSON text.
 
     The parser would squeeze a number with a fraction or an exponent through a double. Such numbers are therefore
-    put into sealed strings before, and taken out of them after, so that they keep every character.
+    put into sealed strings before, and taken out of them after, so that they keep every character. Sealing costs
+    more than parsing, so a text in which nothing even looks like a fragile number goes without it.
     """
+    text = F.col(text) if isinstance(text, str) else text
     sealed = F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_SEAL}$2{_SEAL}"')
-    parsed = with_members(rows, sealed, StructType([StructField(name, TEXT) for name in names]))
+    safe = F.when(text.rlike(_FRAGILE_NUMBER), sealed).otherwise(text)
+    parsed = with_members(rows, safe, StructType([StructField(name, TEXT) for name in names]))
     unsealed = ", ".join(
         f"IF(contains(members.{name}, '{_SEAL}'), "
         f"""regexp_replace(members.{name}, '"?{_SEAL}([^#]+){_SEAL}"?', '$1'), members.{name}) AS {name}"""

@@ -1,5 +1,8 @@
 """Turns JSON messages into landing rows. The same rules serve the stream, batch replays and audits."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +23,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     event = F.struct(*[typed(F.col(f"members.{field.name}"), field.dataType).alias(field.name) for field in EVENT])
     # A generator again, so that a filter on the outcome does not convert each value a second time.
     converted = parsed.select("*", F.inline(F.array(event)))
-    missing = labels_that_apply({name: F.isnull(name) for name in REQUIRED_COLUMNS})
-    bad_fields = F.when(F.isnotnull("members") & (missing != ""), missing)
+    missing = {name: F.isnull(name) for name in REQUIRED_COLUMNS}
+    incomplete = reduce(or_, missing.values())
+    bad_fields = F.when(F.isnotnull("members") & incomplete, labels_that_apply(missing))
     reason = (
         F.when(F.isnull("msg_value") | (F.col("msg_value") == ""), "no_value")
         .when(F.isnull("members"), "not_object")
-        .when(missing != "", "required_field")
+        .when(incomplete, "required_field")
     )
     return converted.withColumns({"reason": reason, "bad_fields": bad_fields})
 

@@ -3,11 +3,24 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from eventlake.operators.prefilter import KeyFilter
+from eventlake.operators.prefilter import KeyFilter, split_candidates
 from eventlake.sources.table import Marks, Table
 
 
+def contested_keys(table: Table, batch: DataFrame, key: str) -> DataFrame:
+    """The ``digest`` of each key that comes twice in a batch or is stored already, then with its ``_file``.
+
+    Only the key column is read. A collision of digests can add a key or a file, but never lose one.
+    """
+    digest = F.xxhash64(key).alias("digest")
+    arrived = batch.select(digest)
+    stored, _ = split_candidates(table.read_with_files(), key, arrived)
+    located = arrived.groupBy("digest").count().join(stored.select(digest, "_file"), "digest", "left")
+    return located.where("count > 1 OR _file IS NOT NULL").drop("count")
+
+
 class KeyedChange:
     """Finds the ``stored`` rows of some keys, so that others can be put in their place.
 
@@ -17,10 +30,10 @@ class KeyedChange:
 
     def __init__(self, table: Table, keys: KeyFilter, parts: Collection[str] | None = None):
         self._table = table
-        self._files = table.files_of(keys.matching, parts)
-        touched = table.read(self._files)
-        self.stored, self._others = keys.matching(touched), keys.others(touched)
+        self.files = table.files_of(keys.matching, parts)
+        touched = table.read(self.files)
+        self.stored, self.others = keys.matching(touched), keys.others(touched)
 
     def commit(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Put these rows in the place of the stored ones, unless the change with these marks was made before."""
-        self._table.exchange(self._files, self._others.unionByName(self._table.spec.regrouped(rows)), marks)
+        self._table.exchange(self.files, self.others.unionByName(self._table.spec.regrouped(rows)), marks)

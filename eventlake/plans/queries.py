@@ -12,7 +12,7 @@ from eventlake.operators import multiset
 from eventlake.plans import build, erasure, evolution, history, incremental, layers, silver
 from eventlake.plans.bootstrap import bootstrap, describe_catalog
 from eventlake.plans.layers import bronze_of, gold_side_by_side, silver_of, to_bronze
-from eventlake.runtime import cached, concurrently, materialise, small_frame, union_all
+from eventlake.runtime import concurrently, materialise, small_frame, staged, union_all
 from eventlake.schema import OPTIONAL_FIELDS
 from eventlake.sources import dataset
 from eventlake.sources.warehouse import BRONZE, CHECKPOINTS, LANDING, SILVER, Warehouse
@@ -132,7 +132,7 @@ def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = Warehouse.scratch(spark)
     warehouse.table(LANDING).append(dataset.raw_events(spark, data_dir))
     incremental.refresh_layers(warehouse)
-    with cached(prepare(dataset.topic_messages(spark, data_dir))) as messages:
+    with staged(prepare(dataset.topic_messages(spark, data_dir))) as messages:
         land(warehouse, messages)
     return build.control_totals(incremental.refresh_layers(warehouse))
 

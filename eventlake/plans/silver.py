@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlake.functions.measures import sums
-from eventlake.operators.prefilter import KeyFilter, selective_join
-from eventlake.operators.upsert import KeyedChange
+from eventlake.operators.prefilter import KeyFilter, selective_join, split_candidates
+from eventlake.operators.upsert import KeyedChange, contested_keys
 from eventlake.plans.evolution import with_optional_fields
 from eventlake.plans.layers import ADDITIVE_FIGURES, PREFERENCE, identifiable, latest_deliveries, minute_figures
 from eventlake.runtime import materialise, staged, union_all
 from eventlake.schema import COUNT, EVENT, EVENT_COLUMNS, MINUTE_FIGURES, OPTIONAL, TEXT, extended, same_columns
 from eventlake.sources.spec import TableSpec
-from eventlake.sources.table import Marks, Table
+from eventlake.sources.table import Marks, Table, files_named_in
 from eventlake.sources.warehouse import SILVER, Warehouse
 
 WIDE_SILVER = replace(SILVER, schema=StructType(EVENT.fields + OPTIONAL.fields))
@@ -51,32 +51,46 @@ def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, marks: Marks | None
 
 
 def merge_into_silver(warehouse: Warehouse, bronze_batch: DataFrame, marks: Marks | None = None) -> None:
-    """Upsert stored or cached deliveries. A stale one never replaces a newer row, so merging twice changes nothing."""
+    """Upsert stored or cached deliveries. A stale one never replaces a newer row, so merging twice changes nothing.
+
+    One pass over the ids finds the events that have more than one row. A row without a rival wins unranked.
+    """
     silver, deliveries = silver_table(warehouse), identifiable(bronze_batch)
-    if not silver.has(marks):
-        change = KeyedChange(silver, KeyFilter(deliveries, "event_id"))
-        _commit(warehouse, change, change.stored.unionByName(_fitted_to(silver, deliveries)), marks or {})
+    if silver.has(marks):
+        return
+    with staged(contested_keys(silver, deliveries, "event_id")) as contested:
+        files = files_named_in(contested)
+        stored, others = split_candidates(silver.read(files), "event_id", contested)
+        rivals, lone = (_fitted_to(silver, rows) for rows in split_candidates(deliveries, "event_id", contested))
+        latest = latest_deliveries(stored.unionByName(rivals)).unionByName(lone)
+        _commit(warehouse, files, others, latest, marks or {})
 
 
 def restate_silver(warehouse: Warehouse, ids: KeyFilter, bronze: DataFrame) -> None:
     """Forget what silver holds of some events, and decide them anew from these deliveries of them."""
     silver = silver_table(warehouse)
-    _commit(warehouse, KeyedChange(silver, ids), _fitted_to(silver, bronze), {})
+    change = KeyedChange(silver, ids)
+    _commit(warehouse, change.files, change.others, latest_deliveries(_fitted_to(silver, bronze)), {})
 
 
-def _commit(warehouse: Warehouse, change: KeyedChange, deliveries: DataFrame, marks: Marks) -> None:
-    """Store the latest deliveries, but first what they add to each minute and what the replaced rows take away."""
-    changes, (build, merges) = warehouse.table(MINUTE_CHANGES), lineage_of(silver_table(warehouse))
+def _commit(warehouse: Warehouse, files: list[str], others: DataFrame, latest: DataFrame, marks: Marks) -> None:
+    """Swap files for the ``others`` in them and the latest deliveries, but first store how each minute changes.
+
+    That is the difference between the new files and the old ones, which takes a few columns and no join.
+    """
+    silver, changes = silver_table(warehouse), warehouse.table(MINUTE_CHANGES)
+    build, merges = lineage_of(silver)
     lineage, label = [build, merges + 1], {"build": F.lit(build), "merge": F.lit(merges + 1).cast(COUNT)}
-    with staged(latest_deliveries(deliveries)) as latest:
-        taken_back = minute_figures(change.stored).withColumns({name: -F.col(name) for name in ADDITIVE_FIGURES})
-        net = minute_figures(latest).union(taken_back).groupBy("metric_minute").agg(*sums(*ADDITIVE_FIGURES))
-        moved = net.where(" OR ".join(f"{name} != 0" for name in ADDITIVE_FIGURES)).withColumns(label)
-        # A merge that stopped before it reached silver has left changes under the same number.
-        stopped = changes.mark(LINEAGE) == lineage
-        left_over = changes.files_of(lambda rows: rows.where(F.col("merge") == merges + 1)) if stopped else []
-        changes.publish(changes.write(moved), left_over, {LINEAGE: lineage})
-        change.commit(latest, {**marks, LINEAGE: lineage})
+    written = silver.write(others.unionByName(silver.spec.regrouped(latest)))
+    added, removed = (minute_figures(silver.read(parts)) for parts in (written, files))
+    taken_back = removed.withColumns({name: -F.col(name) for name in ADDITIVE_FIGURES})
+    net = added.union(taken_back).groupBy("metric_minute").agg(*sums(*ADDITIVE_FIGURES))
+    moved = net.where(" OR ".join(f"{name} != 0" for name in ADDITIVE_FIGURES)).withColumns(label)
+    # A merge that stopped before it reached silver has left changes under the same number.
+    stopped = changes.mark(LINEAGE) == lineage
+    left_over = changes.files_of(lambda rows: rows.where(F.col("merge") == merges + 1)) if stopped else []
+    changes.publish(changes.write(moved), left_over, {LINEAGE: lineage})
+    silver.publish(written, files, {**marks, LINEAGE: lineage})
 
 
 def backfill_optional_fields(warehouse: Warehouse) -> Table:

@@ -43,6 +43,11 @@ def stored_spec(name: str, home: Folder) -> TableSpec | None:
     return note and TableSpec.declared_as(name, json.loads((home / _NOTES).read_text(note))["state"]["declaration"])
 
 
+def files_named_in(rows: DataFrame) -> list[str]:
+    """The distinct names in the column ``_file``."""
+    return [row[0] for row in rows.select("_file").dropna().distinct().collect()]
+
+
 class Table:
     """A stored table. What it no longer holds goes to the ``attic``, so read it anew after a change."""
 
@@ -98,13 +103,17 @@ class Table:
         folder = (self._attic / self.state().change).make()
         return self.spark.read.schema(self.stored_schema()).parquet(folder.path, recursiveFileLookup=True)
 
+    def read_with_files(self, parts: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, with the name of each row's file in the column ``_file``."""
+        file = F.substring_index("_metadata.file_path", "/", -2 if self.spec.dated_by else -1)
+        filled = self.parts() if parts is None else parts
+        return self.read(parts).withColumn("_file", file if filled else F.lit(None).cast("string"))
+
     def files_of(self, choose: Callable[[DataFrame], DataFrame], parts: Collection[str] | None = None) -> list[str]:
         """The files with a row that ``choose`` keeps. Only the columns it looks at are scanned."""
         if not (self.parts() if parts is None else parts):
             return []
-        file = F.substring_index("_metadata.file_path", "/", -2 if self.spec.dated_by else -1)
-        chosen = choose(self.read(parts).withColumn("_file", file))
-        return [row[0] for row in chosen.select("_file").distinct().collect()]
+        return files_named_in(choose(self.read_with_files(parts)))
 
     def create(self) -> "Table":
         """Create the table, empty, unless it exists."""

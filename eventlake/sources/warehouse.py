@@ -6,7 +6,9 @@ import uuid
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventlake.functions.time import date_of
 from eventlake.runtime import scratch_folder
 from eventlake.schema import CHECKPOINT, EVENT, FUNNEL_COUNTS, GOLD_FIGURES, ORDER_COUNTS, REQUIRED_COLUMNS, subset
 from eventlake.sources.catalog import Catalog
@@ -16,12 +18,19 @@ from eventlake.sources.table import Table, stored_spec
 
 DATABASES = ("ods", "dwh", "analytics", "meta")
 
+_ID_BUCKETS = 32
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*\.[a-z][a-z0-9_]*")
 
 
 def _by_event_id(rows: DataFrame) -> DataFrame:
-    """Hash by id. Spark splits the partition of a stuck id, and merges those that are too small."""
-    return rows.hint("rebalance", "event_id")
+    """Hash ids into buckets. Spark splits a large one, such as that of a stuck id, and merges small ones.
+
+    Stamped rows get buckets for each day, or every task would write a small file for every day.
+    """
+    keys = {"_bucket": F.pmod(F.xxhash64("event_id"), F.lit(_ID_BUCKETS))}
+    if "ingested_at" in rows.columns:
+        keys["_day"] = date_of("ingested_at")
+    return rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
 
 
 LANDING = TableSpec(

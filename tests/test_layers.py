@@ -193,6 +193,15 @@ def test_refreshes_that_are_stopped_midway_still_equal_a_full_build(warehouse, l
     assert_equals_a_full_build(warehouse)
 
 
+def test_a_refresh_equals_a_full_build_when_ids_collide_in_the_bitmap(warehouse, monkeypatch):
+    monkeypatch.setattr("eventlake.operators.prefilter.BITMAP_WORDS", 1)
+    land(warehouse, *(event(f"e{n}", "order_paid", at=n % 3 * DAY, price="1") for n in range(100)))
+    refresh_layers(warehouse)
+    land(warehouse, *(event(f"e{n}", "order_paid", at=DAY, price="2") for n in [*range(80, 180), 90, 170]))
+    refresh_layers(warehouse)
+    assert_equals_a_full_build(warehouse)
+
+
 def test_a_refresh_survives_the_compaction_of_its_tables(warehouse):
     for number, name in enumerate("abca"):
         land(warehouse, event(name, "order_paid", at=number * 60, price="1"))

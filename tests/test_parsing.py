@@ -49,6 +49,15 @@ def test_members_are_typed_leniently_and_reject_nothing(spark, name):
     assert keyed(parse_messages(messages(spark, expected)), "msg_value", name, "reason") == expected
 
 
+def test_a_number_keeps_its_spelling_whether_or_not_a_double_would(spark):
+    wholes = ("0", "7", "99999", "100000", "12345678", "9007199254740993")
+    endings = ("", ".0", ".5", ".05", ".99", ".00", ".50", ".125", ".0001", "e2", ".5E2", ".25e-1")
+    numbers = [sign + whole + ending for sign in ("", "-") for whole in wholes for ending in endings]
+    places = {"{}": "{}", " \n{} ": "{}", "[{}]": "[{}]", "[1.5,\t{}]": "[1.5,{}]"}
+    expected = {body(device=sent.format(n)): kept.format(n) for n in numbers for sent, kept in places.items()}
+    assert keyed(parse_messages(messages(spark, expected)), "msg_value", "device") == expected
+
+
 def test_only_one_whole_json_object_is_a_message(spark):
     broken = [
         *[" ", "null", "7", '"text"', "text", "[]", f"[{body()}]", body()[:-1], body()[1:]],

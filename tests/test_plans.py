@@ -22,7 +22,7 @@ from eventlake.plans.layers import (
     silver_of,
     with_tiebreaks,
 )
-from eventlake.plans.silver import rebuild_silver
+from eventlake.plans.silver import merge_into_silver, rebuild_silver
 from eventlake.quality import queries as quality
 from eventlake.sources import dataset
 from tests.rows import column, event, frame, moment
@@ -67,6 +67,34 @@ def test_a_silver_rebuild_shuffles_once(spark, warehouse, sample_dir, monkeypatc
     assert [len(shuffled_columns(plan)) for plan in plans] == [1]
 
 
+def test_a_merge_ranks_only_the_rows_that_have_a_rival(spark, warehouse, monkeypatch):
+    ranked = []
+
+    def rank(deliveries):
+        ranked.extend(column(deliveries, "event_id"))
+        return latest_deliveries(deliveries)
+
+    silver = rebuild_silver(warehouse, frame(spark, map(event, ["resent", "untouched"])))
+    monkeypatch.setattr("eventlake.plans.silver.latest_deliveries", rank)
+    merge_into_silver(warehouse, frame(spark, map(event, ["lone", "resent", "twice", "twice"])))
+    assert ranked == ["resent", "resent", "twice", "twice"]
+    assert column(silver.read(), "event_id") == ["lone", "resent", "twice", "untouched"]
+
+
+def test_a_large_merge_writes_payloads_once_and_shuffles_none_for_a_join(spark, warehouse, large, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *given, **options):
+        if "raw_payload" in writer._df.columns:
+            plans.append(plan_of(writer._df))
+        write(writer, *given, **options)
+
+    rebuild_silver(warehouse, frame(spark, map(event, "ab")))
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    merge_into_silver(warehouse, frame(spark, map(event, "bc")))
+    assert [set(re.findall(r"\w+Join", plan)) for plan in plans] == [{"BroadcastHashJoin"}]
+
+
 def test_gold_reads_only_its_own_rows_and_columns_of_stored_events(spark, sample_dir):
     plan = plan_of(REVENUE_MODEL.from_silver(dataset.raw_events(spark, sample_dir)))
     assert "EqualTo(event_type,order_paid)" in plan

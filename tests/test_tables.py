@@ -7,6 +7,7 @@ from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from eventlake import runtime
@@ -99,6 +100,24 @@ def test_the_landing_table_is_plain_parquet_by_day_and_its_note_does_not_grow(sp
     assert column(table.read_appends(1, 3), "event_id") == ["e1", "e2"]
 
 
+def test_more_tasks_do_not_scatter_a_landed_day_over_more_files(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "80")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = Warehouse.scratch(session).table(LANDING)
+    table.append(frame(session, [event(f"e{number}", at=number % 2 * DAY) for number in range(600)]))
+    assert table.read().count() == 600
+    assert max(len(table.read([day]).inputFiles()) for day in table.parts()) <= 32
+
+
+def test_only_columns_of_few_values_get_a_dictionary(spark, warehouse):
+    table = warehouse.table(BRONZE).replace(ids(spark, *["a"] * 50).coalesce(1))
+    (file,) = table.read().inputFiles()
+    chunks = pq.read_metadata(file.removeprefix("file://")).row_group(0).to_dict()["columns"]
+    coded = {chunk["path_in_schema"] for chunk in chunks if chunk["has_dictionary_page"]}
+    assert "event_type" in coded and not coded & {"user_id", "session_id", "event_time", "ingested_at"}
+
+
 def test_only_files_of_the_same_run_are_ever_removed(spark, warehouse):
     def superseded() -> list[str]:
         return column(spark.read.parquet(*table.superseded(), recursiveFileLookup=True), "event_id")
